@@ -1,0 +1,156 @@
+"""Expectations for work that is not finished or not yet begun."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from boreline.analytics.assembly_runs import sized_metrics
+from boreline.functions.clock import in_hours, period_start, timestamp
+from boreline.functions.depth import floor_to
+from boreline.functions.readings import is_above, is_good, on_bottom
+from boreline.operators.percentiles import aggregate_with_percentiles
+from boreline.operators.samples import Windows, section_samples
+from boreline.schemas import SECTION_KEY, WELL
+from boreline.sources.scratch import checkpointed
+
+SETTINGS = ("wt_on_bit", "rotary", "pump_rate")
+
+
+def predict_run_rop(
+    bha: DataFrame, documents: DataFrame, wellbore: DataFrame, updated_from: datetime, prior_runs: float = 10.0
+) -> DataFrame:
+    """Predict the effective rate per run and section of wells edited from a time on, from the others.
+
+    The prediction is the geometric mean rate of the same section and hole size, pulled towards the
+    section's mean as if by ``prior_runs`` more runs. An unseen section gets the overall mean.
+    """
+    recent = wellbore.where(F.col("updated_at") >= timestamp(updated_from)).selectExpr("well_uid", "true AS is_recent")
+    examples = checkpointed(
+        sized_metrics(bha, documents, "effective_rop")
+        .where("effective_rop > 0 AND hole_section <> 'all'")
+        .groupBy("bha_id", "hole_section", "hole_size", "well_uid")
+        .agg(F.avg("effective_rop").alias("effective_rop"))
+        .join(recent.distinct(), "well_uid", "left"),
+        overall=F.expr("avg(if(is_recent, NULL, ln(effective_rop)))"),
+    )
+    training = examples.frame.where("is_recent IS NULL").withColumn("level", F.log("effective_rop"))
+    by_section = training.groupBy("hole_section").agg(F.avg("level").alias("section_level"))
+    by_size = training.groupBy("hole_section", "hole_size").agg(F.sum("level").alias("total"), F.count("*").alias("runs"))
+    shrunk = (F.col("total") + prior_runs * F.col("section_level")) / (F.col("runs") + prior_runs)
+    predicted = F.exp(F.coalesce(shrunk, "section_level", F.lit(examples.measures["overall"])))
+    return (
+        examples.frame.where("is_recent")
+        .join(by_section, "hole_section", "left")
+        .join(by_size, ["hole_section", "hole_size"], "left")
+        .select("bha_id", "hole_section", "hole_size", "effective_rop", predicted.alias("predicted_rop"))
+    )
+
+
+def finish_forecast(traces: DataFrame, windows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """When each well that is still drilling will finish its section.
+
+    ``windows`` are section windows, whose open ones end at the time of the forecast. A well is still
+    drilling if its latest section is open and its rig has not been released; other open sections
+    merely lack an end date. The forecast is counted from that time, and its ``basis`` is:
+
+    * ``footage``: the hole still missing from the section's median footage, at a pace that moves
+      from the fleet's median to the well's own as the well gets further.
+    * ``duration``: for a well without usable samples, what is left of the median duration.
+    * ``unknown``: no well has finished this section yet.
+
+    A section that has outrun the median is expected to need another tenth of it.
+    """
+    windows = checkpointed(windows)
+    is_latest = F.col("start_ts") == F.max("start_ts").over(Window.partitionBy(WELL))
+    sections = checkpointed(
+        windows.frame.withColumns({"is_latest": is_latest, "hours": in_hours(F.expr("end_ts - start_ts"))})
+        .where("hours > 0")
+        .join(_sampled_progress(traces, windows), list(SECTION_KEY), "left")
+        # The footage is scaled up to the whole window, provided samples span most of it.
+        .withColumn("footage", F.expr("if(sampled_hours >= 0.5 * hours AND pace > 0, pace * hours, NULL)"))
+    ).frame
+    finished = sections.where("NOT is_open")
+    usual = aggregate_with_percentiles(
+        finished.selectExpr(
+            "hole_section",
+            "stack(3, 'hours', hours, 'footage', footage, 'pace', footage / hours) AS (measure, value)",
+        ).where("value IS NOT NULL"),
+        ["hole_section", "measure"],
+        "value",
+        {"median": 0.5},
+    )
+    usual = usual.groupBy("hole_section").agg(
+        *(F.expr(f"max(if(measure = '{name}', median, NULL)) AS usual_{name}") for name in ("hours", "footage", "pace"))
+    )
+    done = "least(footage / usual_footage, 1)"
+    by_footage = f"greatest(usual_footage - footage, usual_footage / 10) / ({done} * pace + (1 - {done}) * usual_pace)"
+    return (
+        sections.where("is_open AND is_latest")
+        .join(catalog.select(WELL, "rig_release"), WELL)
+        .where("rig_release IS NULL OR rig_release > end_ts")
+        .join(usual, "hole_section", "left")
+        .withColumn("has_footage", F.expr("footage IS NOT NULL AND usual_footage IS NOT NULL"))
+        .withColumn("remaining", F.expr(f"if(has_footage, {by_footage}, greatest(usual_hours - hours, usual_hours / 10))"))
+        .selectExpr(
+            *SECTION_KEY,
+            "start_ts",
+            "hours AS hours_so_far",
+            "footage AS footage_so_far",
+            "usual_footage",
+            "CASE WHEN has_footage THEN 'footage' WHEN usual_hours > 0 THEN 'duration' ELSE 'unknown' END AS basis",
+            "coalesce(hours > 3 * usual_hours, false) AS is_overdue",
+            "remaining AS remaining_hours",
+            "try_add(end_ts, try_multiply(INTERVAL 1 MINUTE, round(60 * remaining))) AS forecast_end_ts",
+        )
+    )
+
+
+def _sampled_progress(traces: DataFrame, windows: Windows) -> DataFrame:
+    """Per window, the hours that its samples span and the feet per hour made over them.
+
+    Depths are averaged by the hour first, which takes the sting out of single bad readings.
+    """
+    hourly = (
+        section_samples(traces.where(is_good("hole_depth")), windows)
+        .withColumn("hour", period_start("timepoint", "1 hour"))
+        .groupBy(*SECTION_KEY, "hour")
+        .agg(F.expr("avg(hole_depth) AS depth"), F.expr("min(timepoint) + (max(timepoint) - min(timepoint)) / 2 AS at"))
+    )
+    span = in_hours(F.expr("max(at) - min(at)"))
+    pace = F.try_divide(F.expr("max_by(depth, hour) - min_by(depth, hour)"), span)
+    return hourly.groupBy(*SECTION_KEY).agg(span.alias("sampled_hours"), pace.alias("pace"))
+
+
+def parameter_advice(traces: DataFrame, windows: Windows, band_ft: int = 500, fastest_share: float = 0.25) -> DataFrame:
+    """Per section and depth band, the settings of the wells that drilled it fastest.
+
+    Every well counts once per band, however densely it was sampled. The advice is the mean setting
+    of the ``fastest_share`` of wells, so it never leaves the range that rigs have really run.
+    ``well_count`` and ``advised_from`` tell how much experience is behind it.
+    """
+    band = ["hole_section", "depth_from"]
+    usable = on_bottom() & is_good("hole_depth") & is_above(0, "rop", *SETTINGS)
+    wells = checkpointed(
+        section_samples(traces.where(usable), windows)
+        .groupBy(*SECTION_KEY, floor_to("hole_depth", band_ft).alias("depth_from"))
+        .agg(*(F.avg(name).alias(name) for name in ("rop", *SETTINGS)))
+    ).frame
+    fractions = {"usual_rop": 0.5, "fast_rop": 1 - fastest_share}
+    fleet = aggregate_with_percentiles(wells, band, "rop", fractions, F.count("*").alias("well_count"))
+    return (
+        wells.join(checkpointed(fleet).for_join(), band)
+        .where("rop >= fast_rop")
+        .groupBy(*band, "well_count", "usual_rop")
+        .agg(F.count("*").alias("advised_from"), *(F.avg(name).alias(name) for name in ("rop", *SETTINGS)))
+        .selectExpr(
+            *band,
+            f"depth_from + {band_ft} AS depth_to",
+            *SETTINGS,
+            "rop AS expected_rop",
+            "usual_rop",
+            f"{band_ft} / usual_rop - {band_ft} / rop AS hours_saved",
+            "well_count",
+            "advised_from",
+        )
+    )

@@ -1,0 +1,152 @@
+"""Models of the sensor readings.
+
+Each is fitted from sufficient statistics that one aggregation gathers over all its samples, and is
+applied as a plain column expression.
+"""
+
+from collections.abc import Sequence
+from datetime import datetime
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from boreline.functions.clock import timestamp
+from boreline.functions.readings import activity, is_above, is_clean, is_present, on_bottom, present_columns
+from boreline.operators.moments import Moments, all_vary, covariance_name, linear_expression, moment_aggregates
+from boreline.operators.samples import Windows, section_samples
+from boreline.operators.series import sample_series
+from boreline.schemas import CHANNELS, SECTION_KEY, SENSORS, WELL
+
+# One normal sample in a thousand has a larger squared distance: chi-squared with seven degrees.
+ANOMALY_SCORE = 24.32
+
+# A correlation matrix with an eigenvalue below this has no inverse worth the name.
+_SINGULAR = 1e-12
+
+
+def rop_response(traces: DataFrame, windows: Windows, min_samples: int = 30) -> DataFrame:
+    """Per section window, the least-squares fit of ``ln rop`` on ``ln wt_on_bit`` and ``ln rotary``.
+
+    The fit is null where a channel is constant or the two settings moved as one.
+    """
+    logs = {"rate": "rop", "weight": "wt_on_bit", "speed": "rotary"}
+    moments = (
+        section_samples(traces.where(on_bottom() & is_above(0, *logs.values())), windows)
+        .withColumns({name: F.log(channel) for name, channel in logs.items()})
+        .groupBy(*SECTION_KEY)
+        .agg(*moment_aggregates(list(logs)))
+        .where(F.col("sample_count") >= min_samples)
+    )
+
+    def cov(first: str, second: str) -> Column:
+        return F.col(covariance_name(first, second))
+
+    spread, shared = cov("weight", "weight") * cov("speed", "speed"), cov("weight", "speed")
+    is_solvable = all_vary(*logs) & (shared * shared <= 0.9999 * spread)
+
+    def exponent(own: str, other: str) -> Column:
+        explained = cov(own, "rate") * cov(other, other) - cov(other, "rate") * shared
+        return F.when(is_solvable, F.try_divide(explained, spread - shared * shared))
+
+    weight, speed = F.col("weight_exponent"), F.col("rotary_exponent")
+    fitted = moments.withColumns(
+        {"weight_exponent": exponent("weight", "speed"), "rotary_exponent": exponent("speed", "weight")}
+    )
+    r_squared = F.try_divide(weight * cov("weight", "rate") + speed * cov("speed", "rate"), cov("rate", "rate"))
+    intercept = F.expr("mean_rate - weight_exponent * mean_weight - rotary_exponent * mean_speed AS intercept")
+    return fitted.select(*SECTION_KEY, "sample_count", intercept, weight, speed, r_squared.alias("r_squared"))
+
+
+def fit_rop(training: DataFrame) -> Column:
+    """Fit a power law for ``rop`` in depth and the other channels, and return its prediction.
+
+    Predictions stay within the rates seen in training, and are null if there were none.
+    """
+    features = [name for name in SENSORS if name != "rop"]
+    names = [*features, "rop"]
+    logged = training.selectExpr(*(f"{_compressed(name)} AS {name}" for name in features), "ln(rop) AS rop")
+    (totals,) = logged.agg(*moment_aggregates(names)).collect()
+    if not totals.sample_count:
+        return F.lit(None).cast("double")
+    moments = Moments.from_row(totals, names)
+    scaled, *_ = np.linalg.lstsq(moments.correlation[:-1, :-1], moments.correlation[:-1, -1], rcond=1e-9)
+    weights = scaled * moments.scale[-1] / moments.scale[:-1]
+    offset = F.expr(linear_expression([_compressed(name) for name in features], weights, moments.mean[:-1]))
+    mean, low, high = (F.lit(float(bound[-1])) for bound in (moments.mean, moments.low, moments.high))
+    return F.exp(F.greatest(low, F.least(high, mean + offset)))
+
+
+def predict_rop(traces: DataFrame, train_before: datetime) -> DataFrame:
+    """Learn the rate from clean drilling samples before a time, and score all those from then on."""
+    samples = traces.where(on_bottom() & is_clean() & is_above(0, "rop")).select(WELL, "timepoint", *SENSORS)
+    is_training = F.col("timepoint") < timestamp(train_before)
+    predicted = fit_rop(samples.where(is_training))
+    scored = sample_series(samples.where(~is_training), [WELL]).numbered("sample_no")
+    return scored.select(WELL, "sample_no", "timepoint", "rop", predicted.alias("predicted_rop"))
+
+
+def fit_activity(training: DataFrame, channels: Sequence[str] = CHANNELS) -> Column:
+    """Fit Gaussian naive Bayes for ``activity`` and return its prediction; null without training rows.
+
+    All activities get the same prior, so the rarer sliding is found as reliably as rotating.
+    """
+    classes = (
+        training.groupBy("activity")
+        .agg(
+            F.expr(f"array({', '.join(f'avg({_compressed(name)})' for name in channels)}) AS means"),
+            F.expr(f"array({', '.join(f'var_pop({_compressed(name)})' for name in channels)}) AS variances"),
+        )
+        .collect()
+    )
+    if not classes:
+        return F.lit(None).cast("string")
+    means, variances = np.array([row.means for row in classes]), np.array([row.variances for row in classes])
+    # Some channels are exactly zero in some states; a little width keeps one stray value from vetoing.
+    variances += 1e-3 * (means.var(axis=0) + variances.mean(axis=0)) + 1e-9
+    options = []
+    for row, mean, variance in zip(classes, means.tolist(), variances.tolist(), strict=True):
+        terms = zip(map(_compressed, channels), mean, variance, strict=True)
+        misfit = " + ".join(f"pow({value} - ({mu!r}D), 2) / {width!r}D + ln({width!r}D)" for value, mu, width in terms)
+        options.append(F.struct(F.expr(misfit).alias("misfit"), F.lit(row.activity).alias("activity")))
+    return F.array_min(F.array(*options))["activity"]
+
+
+def classify_rig_state(traces: DataFrame, train_before: datetime) -> DataFrame:
+    """Learn rotating, sliding or other from coded clean samples before a time, and label the rest."""
+    named = activity()
+    coarse = F.when(is_present("rsup", "rsub"), F.when(named.isin("rotating", "sliding"), named).otherwise("other"))
+    samples = traces.where(is_clean()).drop("loaded_at").withColumn("activity", coarse)
+    is_training = F.col("activity").isNotNull() & (F.col("timepoint") < timestamp(train_before))
+    predicted = fit_activity(samples.where(is_training))
+    others = samples.where(~is_training).withColumns(present_columns(["rsup", "rsub"]))
+    scored = sample_series(others, [WELL]).numbered("sample_no")
+    return scored.select(WELL, "sample_no", "timepoint", "activity", predicted.alias("predicted_activity"))
+
+
+def anomaly_scores(traces: DataFrame, windows: Windows, threshold: float = ANOMALY_SCORE) -> DataFrame:
+    """Clean on-bottom samples whose squared Mahalanobis distance from their section's mean is large.
+
+    A section whose covariance has no inverse gives no rows.
+    """
+    samples = section_samples(traces.where(on_bottom() & is_clean()), windows)
+    score = F.lit(None).cast("double")
+    for section in samples.groupBy("hole_section").agg(*moment_aggregates(CHANNELS)).collect():
+        distance = _squared_distance(Moments.from_row(section, CHANNELS))
+        score = F.when(F.col("hole_section") == section.hole_section, distance).otherwise(score)
+    scored = samples.select(*SECTION_KEY, "timepoint", "hole_depth", score.alias("score"))
+    return scored.where(F.col("score") > threshold)
+
+
+def _squared_distance(moments: Moments) -> Column:
+    correlation = moments.correlation
+    if not np.isfinite(correlation).all() or np.linalg.eigvalsh(correlation)[0] < _SINGULAR:
+        return F.lit(None)
+    whitening = np.linalg.inv(np.linalg.cholesky(correlation)) / moments.scale
+    axes = [linear_expression(CHANNELS[:n], row[:n], moments.mean[:n]) for n, row in enumerate(whitening, start=1)]
+    return F.expr(" + ".join(f"pow({axis}, 2)" for axis in axes))
+
+
+def _compressed(name: str) -> str:
+    """A logarithm that accepts the zero and slightly negative readings of an idle sensor."""
+    return f"log1p(greatest({name}, 0D))"
