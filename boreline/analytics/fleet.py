@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from boreline.functions.clock import in_hours
 from boreline.functions.depth import floor_to, hours_per_bin
 from boreline.functions.readings import is_clean, is_present, on_bottom
-from boreline.operators.moments import covariance_name, moment_aggregates
+from boreline.operators.moments import covariance_name, moments_of
 from boreline.operators.percentiles import aggregate_with_percentiles
 from boreline.operators.samples import Windows, label_well, section_samples
 from boreline.schemas import CHANNELS, MODE_KEY, WELL
@@ -116,10 +116,7 @@ def channel_correlations(traces: DataFrame, windows: Windows) -> DataFrame:
         return f"'{first}', '{second}', if({both_vary}, try_divide({covariance_name(first, second)}, {spread}), NULL)"
 
     pairs = [pair(first, second) for first, second in combinations(sorted(CHANNELS), 2)]
-    return (
-        section_samples(traces.where(on_bottom() & is_clean()), windows)
-        .groupBy("hole_section")
-        .agg(*moment_aggregates(CHANNELS))
-        .selectExpr("*", f"stack({len(pairs)}, {', '.join(pairs)}) AS (channel_a, channel_b, correlation)")
-        .select("hole_section", "channel_a", "channel_b", "sample_count", "correlation")
-    )
+    samples = section_samples(traces.where(on_bottom() & is_clean()), windows)
+    correlations = F.expr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (channel_a, channel_b, correlation)")
+    sections = moments_of(samples, ["hole_section"], CHANNELS).frame.select("*", correlations)
+    return sections.select("hole_section", "channel_a", "channel_b", "sample_count", "correlation")

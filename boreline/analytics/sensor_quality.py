@@ -156,18 +156,21 @@ def fill_dropouts(traces: DataFrame, max_age_seconds: int = OUTAGE_SECONDS) -> D
 
     samples = cast_channels(traces.select(WELL, "timepoint", *SENSORS))
     carries = {f"{name}_carried": before(F.max, sort_key_if_good(name)) for name in CHANNELS}
-    slices = sample_series(samples, [WELL], **carries).slices()
-
-    def last_good(name: str, column: str) -> Column:
-        in_slice = F.last(F.expr(f"if({name} <> {NO_READING}D, {column}, NULL)"), ignorenulls=True)
-        return F.coalesce(in_slice.over(so_far), F.expr(f"{name}_carried.{column}"))
-
-    so_far = slices.so_far
-    sourced = slices.rows.withColumns(
-        {"sample_no": slices.position}
-        | {f"{name}_last": last_good(name, name) for name in CHANNELS}
-        | {f"{name}_last_ts": last_good(name, "timepoint") for name in CHANNELS}
-    ).withColumn("oldest_usable", F.col("timepoint") - seconds(max_age_seconds))
+    series = sample_series(samples, [WELL], **carries)
+    slices = series.bare_slices()
+    so_far = slices.over_last("UNBOUNDED")
+
+    # For each channel, its last good value and the time of it: in the slice, or else before it.
+    in_slice, carried = {}, {}
+    for name in CHANNELS:
+        for target, column in ((f"{name}_last", name), (f"{name}_last_ts", "timepoint")):
+            in_slice[target] = F.expr(f"last(if({name} <> {NO_READING}D, {column}, NULL)) IGNORE NULLS {so_far}")
+            carried[f"{target}_before"] = F.expr(f"{name}_carried.{column}")
+    searched = slices.rows.withColumns({"row_no": F.expr(f"row_number() {slices.over}"), **in_slice})
+    sourced = series.deriving(carried).with_census(searched).withColumns(
+        {target: F.expr(f"coalesce({target}, {target}_before)") for target in in_slice}
+        | {"sample_no": F.expr("rows_before + row_no"), "oldest_usable": F.col("timepoint") - seconds(max_age_seconds)}
+    )
     filled = [f"if({name}_last_ts >= oldest_usable AND NOT {name} <=> {name}_last, 1, 0)" for name in CHANNELS]
     return sourced.selectExpr(
         WELL,

@@ -2,10 +2,12 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boreline.jobs.concurrency import side_by_side
 from boreline.jobs.inputs import read_phases
 from boreline.modes import CURVE_LATERAL, Mode, modes_named
 from boreline.operators.footage import BEST_COLUMNS, DAY_ROWS, NEXT_COLUMNS, argmax_progress, checked_lags
@@ -39,28 +41,34 @@ def run_analysis(
 
     windows = checkpointed(phase_windows(phases, chosen, as_of))
     channels = list(dict.fromkeys(name for mode in chosen for name in mode.channels))
-    profiles = checkpointed(label_well(cumulative_hours(mode_profiles(traces, windows, chosen, channels)), windows)).frame
-    depths = sample_series(depth_samples(traces, windows), MODE_KEY)
-    footage = checkpointed(argmax_progress(depths, lags, look_ahead=CURVE_LATERAL in chosen)).frame
 
-    for mode in chosen:
-        is_own = F.col("phase_mode") == mode.name
-        hours, following = (("cum_hours", "is_infinite"), NEXT_COLUMNS) if mode is CURVE_LATERAL else ((), ())
-        profile = profiles.where(is_own).select(WELL, "depth", *mode.channels, *hours, "well_name")
-        overwrite_table(profile, f"{folder}/{mode.name}/profile")
-        best = footage.where(is_own).select(WELL, "lag_rows", *BEST_COLUMNS, *following)
-        overwrite_table(best, f"{folder}/{mode.name}/best_footage")
+    def store_profiles() -> list[DataFrame]:
+        bins = checkpointed(label_well(cumulative_hours(mode_profiles(traces, windows, chosen, channels)), windows)).frame
+        for mode in chosen:
+            hours = ("cum_hours", "is_infinite") if mode is CURVE_LATERAL else ()
+            _store(bins, mode, ["depth", *mode.channels, *hours, "well_name"], f"{folder}/{mode.name}/profile")
+        return [bins.select(*MODE_KEY, "depth")]
+
+    def store_footage() -> list[DataFrame]:
+        depths = sample_series(depth_samples(traces, windows), MODE_KEY)
+        best = checkpointed(argmax_progress(depths, lags, look_ahead=CURVE_LATERAL in chosen)).frame
+        for mode in chosen:
+            following = NEXT_COLUMNS if mode is CURVE_LATERAL else ()
+            _store(best, mode, ["lag_rows", *BEST_COLUMNS, *following], f"{folder}/{mode.name}/best_footage")
+        return [depths.census.select(*MODE_KEY, "slice_rows"), best.select(*MODE_KEY, "max_footage")]
 
     findings = [
         in_modes(phases, chosen).select(*MODE_KEY, "is_stale"),
         windows.frame.selectExpr(*MODE_KEY, "true AS has_window"),
-        depths.census.select(*MODE_KEY, "slice_rows"),
-        profiles.select(*MODE_KEY, "depth"),
-        footage.select(*MODE_KEY, "max_footage"),
+        *chain.from_iterable(side_by_side(spark, store_profiles, store_footage)),
     ]
     return overwrite_table(_log(catalog, chosen, findings), f"{folder}/log")
 
 
+def _store(results: DataFrame, mode: Mode, columns: Sequence[str], path: str) -> None:
+    overwrite_table(results.where(F.col("phase_mode") == mode.name).select(WELL, *columns), path)
+
+
 def _log(catalog: DataFrame, modes: Sequence[Mode], findings: Sequence[DataFrame]) -> DataFrame:
     """One row per well and mode. The findings are stacked and grouped, one shuffle for all of them."""
     stacked = catalog.select(WELL, F.explode(F.lit([mode.name for mode in modes])).alias("phase_mode"), "api")

@@ -15,7 +15,9 @@ from boreline.sources.versioned import VersionedTable, by_hash, by_month
 
 def parse_changes(changes: DataFrame) -> DataFrame:
     """Each change once, with its typed ``bha``, ``is_valid`` for its text and ``is_usable`` overall."""
-    parsed = parse_documents(changes.dropDuplicates(["change_id"]))
+    # Parsing costs far more per byte than Spark assumes when it merges small shuffle partitions.
+    partitions = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parsed = parse_documents(changes.distinct().repartition(partitions, "change_id"))
     return parsed.withColumns(
         {
             "is_usable": F.expr("uid IS NOT NULL AND (change_type = 'delete' OR change_type = 'upsert' AND is_valid)"),

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boreline.functions.clock import timestamp
+from boreline.jobs.concurrency import side_by_side
 from boreline.modes import modes_named
-from boreline.operators.assemblies import distinct_wells, filter_hole_size
+from boreline.operators.assemblies import filter_hole_size
 from boreline.operators.phases import MAKING_HOLE, ORIGINAL_DRILLING, drill_phases, phase_windows
 from boreline.operators.samples import filter_wells, strictly_between
 from boreline.schemas import WELL
@@ -20,7 +21,7 @@ from boreline.sources.tables import DataLocation, read_table
 
 # The longest list of keys, and the most ranges of wells and times, that one request carries.
 MAX_LISTED_KEYS = 1000
-MAX_RANGES = 32
+MAX_RANGES = 8
 
 
 def extract_tables(
@@ -39,6 +40,7 @@ def extract_tables(
     narrowed by what the earlier ones returned.
     """
     chosen, copies = modes_named(modes), {}
+    wanted_wells = filter_wells(read_table(spark, sources, "well_info"), well_ids)
     runs = read_table(spark, sources, "bha")
     if hole_sizes is not None:
         runs = filter_hole_size(runs, *hole_sizes)
@@ -50,19 +52,22 @@ def extract_tables(
     def matching(table: str, key: str, wanted: DataFrame) -> DataFrame:
         return _having_keys(read_table(spark, sources, table), key, wanted)
 
-    catalog = copy("well_info", filter_wells(read_table(spark, sources, "well_info"), well_ids))
-    header = copy("well_header", matching("well_header", "wellida", catalog.select("api")))
-    is_original = F.col("jobtyp") == ORIGINAL_DRILLING
-    job = copy("well_job", matching("well_job", "idwell", header.select("idwell")).where(is_original))
-    sections = [section for mode in chosen for section in mode.sections]
-    makes_hole = F.col("code1").isin(sections) & (F.col("code2") == MAKING_HOLE) & (F.col("code3") == MAKING_HOLE)
-    phase = copy("job_phase", matching("job_phase", "idrecparent", job.select("idrec")).where(makes_hole))
-    windows = phase_windows(drill_phases(catalog, header, job, phase), chosen, as_of)
-    copy("traces", samples_within(read_table(spark, sources, "traces"), windows))
-
-    wells = distinct_wells(copy("bha", runs))
-    copy("bha_docs", matching("bha_docs", "uid", distinct_wells(copy("wellbore", matching("wellbore", "well_uid", wells)))))
-
+    def from_warehouse() -> None:
+        catalog = copy("well_info", wanted_wells)
+        header = copy("well_header", matching("well_header", "wellida", catalog.select("api")))
+        is_original = F.col("jobtyp") == ORIGINAL_DRILLING
+        job = copy("well_job", matching("well_job", "idwell", header.select("idwell")).where(is_original))
+        sections = [section for mode in chosen for section in mode.sections]
+        makes_hole = F.col("code1").isin(sections) & (F.col("code2") == MAKING_HOLE) & (F.col("code3") == MAKING_HOLE)
+        phase = copy("job_phase", matching("job_phase", "idrecparent", job.select("idrec")).where(makes_hole))
+        windows = phase_windows(drill_phases(catalog, header, job, phase), chosen, as_of)
+        copy("traces", samples_within(read_table(spark, sources, "traces"), windows))
+
+    def from_equipment_systems() -> None:
+        wellbore = copy("wellbore", matching("wellbore", "well_uid", copy("bha", runs).select("well_uid")))
+        copy("bha_docs", matching("bha_docs", "uid", wellbore.select("well_uid")))
+
+    side_by_side(spark, from_warehouse, from_equipment_systems)
     counts = (rows.selectExpr(f"'{table}' AS table_name", "count(*) AS row_count") for table, rows in copies.items())
     return reduce(DataFrame.union, counts)
 

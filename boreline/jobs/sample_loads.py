@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boreline.functions.readings import is_present, present
+from boreline.jobs.concurrency import side_by_side
 from boreline.operators.ranking import first_per_group
 from boreline.operators.samples import cast_channels
 from boreline.schemas import CHANNELS, READINGS, WELL
@@ -21,8 +22,12 @@ def validated_load(traces: DataFrame, catalog: DataFrame, folder: str) -> DataFr
     outcome = F.when(F.col("is_known").isNull(), "unknown_well").when(is_present("hole_depth"), "accepted")
     judged = traces.join(known.for_join(), WELL, "left").withColumn("outcome", outcome.otherwise("no_depth"))
     usable = cast_channels(judged.where("outcome = 'accepted'").select(*traces.columns))
-    accepted = overwrite_table(usable, f"{folder}/accepted")
-    rejected = overwrite_table(judged.where("outcome <> 'accepted'").drop("is_known"), f"{folder}/quarantine")
+    unusable = judged.where("outcome <> 'accepted'").drop("is_known")
+    accepted, rejected = side_by_side(
+        traces.sparkSession,
+        lambda: overwrite_table(usable, f"{folder}/accepted"),
+        lambda: overwrite_table(unusable, f"{folder}/quarantine"),
+    )
     return accepted.withColumn("outcome", F.lit("accepted")).unionByName(rejected)
 
 

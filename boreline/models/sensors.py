@@ -6,6 +6,7 @@ applied as a plain column expression.
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from boreline.functions.clock import timestamp
 from boreline.functions.readings import activity, is_above, is_clean, is_present, on_bottom, present_columns
-from boreline.operators.moments import Moments, all_vary, covariance_name, linear_expression, moment_aggregates
+from boreline.operators.moments import Moments, covariance_name, moments_of
 from boreline.operators.samples import Windows, section_samples
 from boreline.operators.series import sample_series
 from boreline.schemas import CHANNELS, SECTION_KEY, SENSORS, WELL
@@ -22,7 +23,7 @@ from boreline.schemas import CHANNELS, SECTION_KEY, SENSORS, WELL
 ANOMALY_SCORE = 24.32
 
 # A correlation matrix with an eigenvalue below this has no inverse worth the name.
-_SINGULAR = 1e-12
+_SINGULAR = 1e-9
 
 
 def rop_response(traces: DataFrame, windows: Windows, min_samples: int = 30) -> DataFrame:
@@ -31,11 +32,18 @@ def rop_response(traces: DataFrame, windows: Windows, min_samples: int = 30) ->
     The fit is null where a channel is constant or the two settings moved as one.
     """
     logs = {"rate": "rop", "weight": "wt_on_bit", "speed": "rotary"}
+    # Within one window the logarithms barely vary, so Spark's stable covariances are worth their cost.
+    covariances = [F.covar_pop(*pair).alias(covariance_name(*pair)) for pair in combinations_with_replacement(logs, 2)]
     moments = (
         section_samples(traces.where(on_bottom() & is_above(0, *logs.values())), windows)
         .withColumns({name: F.log(channel) for name, channel in logs.items()})
         .groupBy(*SECTION_KEY)
-        .agg(*moment_aggregates(list(logs)))
+        .agg(
+            F.expr("count(*) AS sample_count"),
+            F.expr(" AND ".join(f"min({name}) < max({name})" for name in logs)).alias("all_vary"),
+            *(F.expr(f"avg({name}) AS mean_{name}") for name in logs),
+            *covariances,
+        )
         .where(F.col("sample_count") >= min_samples)
     )
 
@@ -43,7 +51,7 @@ def rop_response(traces: DataFrame, windows: Windows, min_samples: int = 30) ->
         return F.col(covariance_name(first, second))
 
     spread, shared = cov("weight", "weight") * cov("speed", "speed"), cov("weight", "speed")
-    is_solvable = all_vary(*logs) & (shared * shared <= 0.9999 * spread)
+    is_solvable = F.col("all_vary") & (shared * shared <= 0.9999 * spread)
 
     def exponent(own: str, other: str) -> Column:
         explained = cov(own, "rate") * cov(other, other) - cov(other, "rate") * shared
@@ -66,13 +74,14 @@ def fit_rop(training: DataFrame) -> Column:
     features = [name for name in SENSORS if name != "rop"]
     names = [*features, "rop"]
     logged = training.selectExpr(*(f"{_compressed(name)} AS {name}" for name in features), "ln(rop) AS rop")
-    (totals,) = logged.agg(*moment_aggregates(names)).collect()
-    if not totals.sample_count:
+    totals = moments_of(logged.withColumn("model", F.lit(0)), ["model"], names).frame.first()
+    if totals is None:
         return F.lit(None).cast("double")
     moments = Moments.from_row(totals, names)
     scaled, *_ = np.linalg.lstsq(moments.correlation[:-1, :-1], moments.correlation[:-1, -1], rcond=1e-9)
     weights = scaled * moments.scale[-1] / moments.scale[:-1]
-    offset = F.expr(linear_expression([_compressed(name) for name in features], weights, moments.mean[:-1]))
+    terms = zip(map(_compressed, features), weights.tolist(), moments.mean[:-1].tolist(), strict=True)
+    offset = F.expr(" + ".join(f"{weight!r}D * ({value} - {mean!r}D)" for value, weight, mean in terms))
     mean, low, high = (F.lit(float(bound[-1])) for bound in (moments.mean, moments.low, moments.high))
     return F.exp(F.greatest(low, F.least(high, mean + offset)))
 
@@ -130,21 +139,32 @@ def anomaly_scores(traces: DataFrame, windows: Windows, threshold: float = ANOMA
     A section whose covariance has no inverse gives no rows.
     """
     samples = section_samples(traces.where(on_bottom() & is_clean()), windows)
-    score = F.lit(None).cast("double")
-    for section in samples.groupBy("hole_section").agg(*moment_aggregates(CHANNELS)).collect():
-        distance = _squared_distance(Moments.from_row(section, CHANNELS))
-        score = F.when(F.col("hole_section") == section.hole_section, distance).otherwise(score)
-    scored = samples.select(*SECTION_KEY, "timepoint", "hole_depth", score.alias("score"))
-    return scored.where(F.col("score") > threshold)
+    sections = moments_of(samples, ["hole_section"], CHANNELS)
+    cells = list(zip(*np.tril_indices(len(CHANNELS)), strict=True))
+    weights = F.lit(None).cast("array<double>")
+    for section in sections.frame.collect():
+        whitening = _whitening(Moments.from_row(section, CHANNELS))
+        if whitening is not None:
+            listed = F.expr(f"array({', '.join(f'{float(whitening[cell])!r}D' for cell in cells)})")
+            weights = F.when(F.col("hole_section") == section.hole_section, listed).otherwise(weights)
+    models = sections.for_join().withColumn("weights", weights).selectExpr(
+        "hole_section",
+        *(f"mean_{name}" for name in CHANNELS),
+        *(f"weights[{n}] AS weight_{axis}_{CHANNELS[channel]}" for n, (axis, channel) in enumerate(cells)),
+    )
+    centred = samples.join(models, "hole_section").withColumns({name: F.expr(f"{name} - mean_{name}") for name in CHANNELS})
+    axes = [" + ".join(f"weight_{axis}_{name} * {name}" for name in CHANNELS[: axis + 1]) for axis in range(len(CHANNELS))]
+    # Behind a generator the score is worked out once; Spark would otherwise copy it into the filter.
+    score = f"explode(array({' + '.join(f'pow({axis}, 2)' for axis in axes)})) AS score"
+    return centred.selectExpr(*SECTION_KEY, "timepoint", "hole_depth", score).where(F.col("score") > threshold)
 
 
-def _squared_distance(moments: Moments) -> Column:
+def _whitening(moments: Moments) -> np.ndarray | None:
+    """The lower triangular matrix that turns centred samples into uncorrelated unit variables."""
     correlation = moments.correlation
     if not np.isfinite(correlation).all() or np.linalg.eigvalsh(correlation)[0] < _SINGULAR:
-        return F.lit(None)
-    whitening = np.linalg.inv(np.linalg.cholesky(correlation)) / moments.scale
-    axes = [linear_expression(CHANNELS[:n], row[:n], moments.mean[:n]) for n, row in enumerate(whitening, start=1)]
-    return F.expr(" + ".join(f"pow({axis}, 2)" for axis in axes))
+        return None
+    return np.linalg.inv(np.linalg.cholesky(correlation)) / moments.scale
 
 
 def _compressed(name: str) -> str:

@@ -1,7 +1,5 @@
 """Which wells, and which stretches of hole, were drilled alike."""
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -28,14 +26,19 @@ def drilling_regimes(profile: DataFrame, regimes: int = 5, seed: int = 0) -> Dat
     Regimes are numbered by rising mean penetration rate; ``distance`` is to the regime's centre.
     """
     bins = standardised(profile.select(WELL, "depth", *CHANNELS).dropna(), CHANNELS)
-    if not bins.row_count:
-        return bins.frame.selectExpr(WELL, "depth", "1 AS regime", "0D AS distance")
-
     # The starting centres depend on how rows are laid out, so the layout is fixed by the data alone.
-    laid_out = bins.frame.repartition(math.ceil(bins.row_count / _BINS_PER_TASK), WELL, "depth")
-    points = checkpointed(laid_out.sortWithinPartitions(WELL, "depth").select(WELL, "depth", "point")).frame
-    points = points.withColumn("features", array_to_vector(F.col("point")))
-    model = KMeans(k=regimes, seed=seed, initSteps=regimes, maxIter=100, tol=5e-3, predictionCol="cluster").fit(points)
+    laid_out = bins.frame.repartition(1 + bins.row_count // _BINS_PER_TASK, WELL, "depth")
+    saved = checkpointed(
+        laid_out.sortWithinPartitions(WELL, "depth").select(WELL, "depth", "point"),
+        # The sketch counts exactly as long as there are only a handful of different points.
+        different=F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("point"))),
+    )
+    count = min(saved.measures["different"], regimes)
+    if count <= 1:
+        return saved.frame.selectExpr(WELL, "depth", "1 AS regime", f"{_length('point')} AS distance")
+
+    points = saved.frame.withColumn("features", array_to_vector(F.col("point")))
+    model = KMeans(k=count, seed=seed, initSteps=count, maxIter=100, tol=0.01, predictionCol="cluster").fit(points)
     assigned = model.transform(points)
 
     centre = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(CHANNELS))))
@@ -43,6 +46,10 @@ def drilling_regimes(profile: DataFrame, regimes: int = 5, seed: int = 0) -> Dat
     centres.sort(key=lambda row: (row.centre[CHANNELS.index("rop")], row.cluster))
     regime = F.array_position(F.lit([row.cluster for row in centres]), F.col("cluster")).cast("int")
     own_centre = F.element_at(F.lit([row.centre for row in centres]), regime)
-    distance = "sqrt(aggregate(zip_with(point, centre, (a, b) -> a - b), 0D, (total, gap) -> total + gap * gap))"
     labelled = assigned.withColumns({"regime": regime, "centre": own_centre})
+    distance = _length("zip_with(point, centre, (own, middle) -> own - middle)")
     return labelled.selectExpr(WELL, "depth", "regime", f"{distance} AS distance")
+
+
+def _length(vector: str) -> str:
+    return f"sqrt(aggregate({vector}, 0D, (total, part) -> total + part * part))"

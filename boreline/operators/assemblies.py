@@ -7,7 +7,7 @@ from numbers import Integral, Real
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boreline.functions.readings import present
+from boreline.functions.readings import present, present_columns
 from boreline.schemas import METRIC_SECTIONS, METRICS
 from boreline.sources.scratch import checkpointed
 
@@ -110,21 +110,26 @@ def record_metrics(section: str = "all", prefix: str = "") -> list[Column]:
 
 def flatten_metrics(records: DataFrame) -> DataFrame:
     """Replace ``record`` by its identity, its sections and 30 ``<section>_<metric>`` columns."""
-    metrics = [one for section, prefix in METRIC_SECTIONS.items() for one in record_metrics(section, f"{prefix}_")]
-    return records.select("*", *record_identity(), "record.sections", *metrics).drop("record")
+    paths = {
+        f"{prefix}_{name}": f"record.{key}.section.`{section}`"
+        for section, prefix in METRIC_SECTIONS.items()
+        for key, name in METRICS.items()
+    }
+    # Unpacking and cleaning in one projection would generate a method too long for the JIT compiler.
+    unpacked = F.expr(f"inline(array(struct({', '.join(f'{path} AS {name}' for name, path in paths.items())})))")
+    flat = records.select("*", *record_identity(), "record.sections", unpacked).drop("record")
+    return flat.withColumns(present_columns(paths))
 
 
 def section_metrics(documents: DataFrame, metrics: tuple[str, ...] = tuple(METRICS.values())) -> DataFrame:
     """One row per run record and ``hole_section`` that has at least one of the ``metrics``."""
     keys = [key for name in metrics for key in METRICS if METRICS[key] == name]
     cells = [
-        cell
-        for section in METRIC_SECTIONS
-        for cell in (F.lit(section), *(present(f"record.{key}.section.`{section}`") for key in keys))
+        cell for section in METRIC_SECTIONS for cell in (f"'{section}'", *(f"record.{key}.section.`{section}`" for key in keys))
     ]
-    per_section = F.stack(F.lit(len(METRIC_SECTIONS)), *cells).alias("hole_section", *metrics)
-    rows = explode_runs(documents).select("uid", "record_no", F.expr("record._id AS bha_id"), per_section)
-    return rows.where(F.coalesce(*metrics).isNotNull())
+    per_section = f"stack({len(METRIC_SECTIONS)}, {', '.join(cells)}) AS (hole_section, {', '.join(metrics)})"
+    rows = explode_runs(documents).selectExpr("uid", "record_no", "record._id AS bha_id", per_section)
+    return rows.withColumns(present_columns(metrics)).where(F.coalesce(*metrics).isNotNull())
 
 
 def join_bha_performance(runs: DataFrame, records: DataFrame) -> DataFrame:
@@ -138,7 +143,8 @@ def run_performance(runs: DataFrame, documents: DataFrame) -> DataFrame:
     Only the documents of the runs' own wells are searched. Repeated records multiply.
     """
     records = flatten_metrics(explode_runs(semi_join_documents(documents, distinct_wells(runs))))
-    return join_bha_performance(runs, records).select("bha_id", "updated_at", *REPORT_LABELS)
+    matched = join_bha_performance(runs, records).withColumn("hole_size", present("hole_size"))
+    return matched.select("bha_id", "updated_at", *REPORT_LABELS)
 
 
 def bha_report(

@@ -55,7 +55,7 @@ def argmax_progress(series: Series, lags: Sequence[int], look_ahead: bool = Fals
 
     # Rows are still sorted by block, so reducing each block needs neither a sort nor a shuffle.
     per_block = (
-        depth_progress(series, lags, look_ahead)
+        depth_progress(series.where(F.col("series_rows") > min(lags)), lags, look_ahead)
         .groupBy(*series.keys, "block")
         .agg(F.expr(f"array({', '.join(map(best_of_block, lags))}) AS bests"))
         .select(*series.keys, F.inline("bests"))

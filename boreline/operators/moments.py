@@ -1,40 +1,60 @@
-"""Means and covariances in one pass, the basis of correlations and linear models."""
+"""Means and covariances per group, the basis of correlations and linear models."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from boreline.sources.scratch import Snapshot, checkpointed
+
+# A variance below this share of the squared mean has lost too many digits to plain sums of products.
+_CANCELLATION = 1e-5
+
 
 def covariance_name(first: str, second: str) -> str:
-    """The column in which :func:`moment_aggregates` puts the covariance of two columns."""
+    """The column in which :func:`moments_of` puts the covariance of two columns."""
     return "_".join(["cov", *sorted([first, second])])
 
 
-def moment_aggregates(names: Sequence[str]) -> list[Column]:
-    """``sample_count``, each column's ``mean_``, ``min_`` and ``max_``, and all population covariances.
+def moments_of(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> Snapshot:
+    """Per key: ``sample_count``, each column's ``mean_``, ``min_`` and ``max_``, and all covariances.
 
-    The columns must hold no nulls. Spark merges these aggregates in a numerically stable way.
+    The columns must hold no nulls. Plain sums of products are several times faster than a
+    ``covar_pop`` per pair, and precise unless a column barely varies around a large mean. Only then
+    are the rows read a second time, to sum their offsets from the mean instead.
     """
-    pairs = combinations_with_replacement(names, 2)
-    return [
+    keys = list(keys)
+    is_imprecise = " OR ".join(
+        f"min_{name} < max_{name} AND {covariance_name(name, name)} < {_CANCELLATION}D * mean_{name} * mean_{name}"
+        for name in names
+    )
+    plain = checkpointed(_sum_products(rows, keys, names, "{0}"), imprecise=F.expr(f"count_if({is_imprecise})"))
+    if not plain.measures["imprecise"]:
+        return plain
+    centres = plain.for_join().selectExpr(*keys, *(f"mean_{name} AS centre_{name}" for name in names))
+    return checkpointed(_sum_products(rows.join(centres, keys), keys, names, "({0} - centre_{0})"))
+
+
+def _sum_products(rows: DataFrame, keys: list[str], names: Sequence[str], offset: str) -> DataFrame:
+    def covariance(first: str, second: str) -> Column:
+        one, other = offset.format(first), offset.format(second)
+        excess = f"sum({one} * {other}) - sum({one}) * sum({other}) / count(*)"
+        return F.expr(f"({excess}) / count(*) AS {covariance_name(first, second)}")
+
+    return rows.groupBy(*keys).agg(
         F.expr("count(*) AS sample_count"),
-        *(F.expr(f"{kind}({name}) AS {kind}_{name}") for name in names for kind in ("mean", "min", "max")),
-        *(F.expr(f"covar_pop({first}, {second}) AS {covariance_name(first, second)}") for first, second in pairs),
-    ]
-
-
-def all_vary(*names: str) -> Column:
-    """True where none of the columns is constant; a computed variance need not be exactly zero."""
-    return F.expr(" AND ".join(f"min_{name} < max_{name}" for name in names))
+        *(F.expr(f"sum({name}) / count(*) AS mean_{name}") for name in names),
+        *(F.expr(f"{kind}({name}) AS {kind}_{name}") for name in names for kind in ("min", "max")),
+        *(covariance(first, second) for first, second in combinations_with_replacement(names, 2)),
+    )
 
 
 @dataclass(frozen=True)
 class Moments:
-    """One row of :func:`moment_aggregates` as arrays. Constant columns have exactly zero covariance."""
+    """One row of :func:`moments_of` as arrays. Constant columns have exactly zero covariance."""
 
     mean: np.ndarray
     covariance: np.ndarray
@@ -50,15 +70,9 @@ class Moments:
     @property
     def scale(self) -> np.ndarray:
         """The standard deviations, with 1 for constant columns so that it can be divided by."""
-        deviation = np.sqrt(np.diag(self.covariance))
-        return np.where(deviation > 0, deviation, 1.0)
+        variance = np.diag(self.covariance)
+        return np.sqrt(np.where(variance > 0, variance, 1.0))
 
     @property
     def correlation(self) -> np.ndarray:
         return self.covariance / np.outer(self.scale, self.scale)
-
-
-def linear_expression(names: Sequence[str], weights: Sequence[float], centre: Sequence[float]) -> str:
-    """The sum of ``weight * (column - centre)`` over the columns, as an SQL expression."""
-    terms = zip(names, weights, centre, strict=True)
-    return " + ".join(f"{float(weight)!r}D * ({name} - ({float(middle)!r}D))" for name, weight, middle in terms)

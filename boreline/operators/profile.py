@@ -9,45 +9,23 @@ from boreline.functions.depth import STAND_FT, depth_bucket, hours_per_bin, time
 from boreline.functions.readings import ROTATING, SLIDING
 from boreline.modes import CURVE_LATERAL, INTERMEDIATE, Mode
 from boreline.operators.samples import Windows, drilling_samples, label_well
-from boreline.operators.series import Series, overall, sample_series
+from boreline.operators.series import Series, overall
+from boreline.operators.smoothing import SMOOTHING_ROWS, rolling_mean, smoothable_series
 from boreline.schemas import CHANNELS, MODE_KEY, WELL
 from boreline.sources.scratch import checkpointed
 
-SMOOTHING_ROWS = 90
-
 # A million stands is twice the Earth's diameter. A depth range beyond it is a corrupt reading, and
 # listing its empty bins would stop the run for all wells, so such a well has no profile.
 IMPOSSIBLE_BIN_COUNT = 1_000_000
 
 
-def rolling_mean(series: Series, channels: Sequence[str], window_rows: int = SMOOTHING_ROWS) -> DataFrame:
-    """Add ``sample_no`` and replace channels by their mean over the last ``window_rows`` samples.
-
-    A mean is null unless all its values are present. Spark would re-add a sliding frame for every
-    row, and differences of running totals let one spike spoil all later means. So sums are built
-    from shorter sums instead: 90 = 2 x 3 x 3 x 5 takes nine additions a row, of values in the frame.
-    """
-    if window_rows < 1:
-        raise ValueError(f"window_rows must be at least 1, got {window_rows}")
-    blocks = series.blocks(look_back=window_rows - 1)
-    rows = blocks.rows.withColumns({"sample_no": blocks.position, **{f"{name}_sum": F.expr(name) for name in channels}})
-    summed = 1
-    for factor in _prime_factors(window_rows):
-        longer_sums = {}
-        for name in channels:
-            earlier = [f"lag({name}_sum, {step * summed}) {blocks.over}" for step in range(1, factor)]
-            longer_sums[f"{name}_sum"] = F.expr(" + ".join([f"{name}_sum", *earlier]))
-        rows, summed = rows.withColumns(longer_sums), summed * factor
-    return rows.where("is_own").withColumns({name: F.expr(f"{name}_sum / {window_rows}") for name in channels})
-
-
-def bounded_series(samples: DataFrame, keys: Sequence[str] = MODE_KEY) -> Series:
-    """Slice samples so that each knows ``depth_in`` and ``depth_out`` of its series.
+def bounded_series(samples: DataFrame, channels: Sequence[str], keys: Sequence[str] = MODE_KEY) -> Series:
+    """Slice samples for smoothing, so that each also knows ``depth_in`` and ``depth_out`` of its series.
 
     These are the whole feet of the first and last sample by time, not the least and greatest depth.
     """
     point = time_depth_point()
-    series = sample_series(samples, keys, depth_in=overall(F.min, point), depth_out=overall(F.max, point))
+    series = smoothable_series(samples, keys, channels, depth_in=overall(F.min, point), depth_out=overall(F.max, point))
     return series.deriving({name: whole_feet(F.col(f"{name}.hole_depth")) for name in ("depth_in", "depth_out")})
 
 
@@ -99,7 +77,7 @@ def depth_profile(
     """
     if bin_ft <= 0:
         raise ValueError(f"bin_ft must be positive, got {bin_ft}")
-    series = bounded_series(samples, keys)
+    series = bounded_series(samples, channels, keys)
     binned = assign_bins(rolling_mean(series, channels, window_rows), bin_ft)
     return bin_mean(fill_bin_spine(binned, bin_edges(depth_bounds(series), bin_ft)), channels, keys, bin_ft, extras)
 
@@ -130,8 +108,8 @@ def intermediate_profile(
     """Weight on bit, rotary speed and penetration rate per bin of each intermediate window."""
     windows = checkpointed(windows)
     samples = drilling_samples(traces, windows, [INTERMEDIATE])
-    profile = depth_profile(samples, INTERMEDIATE.channels, window_rows=window_rows, bin_ft=bin_ft)
-    return label_well(profile, windows).drop("phase_mode")
+    profile = depth_profile(samples, INTERMEDIATE.channels, [WELL], window_rows, bin_ft)
+    return label_well(profile, windows, [WELL])
 
 
 def curve_lateral_profile(
@@ -140,8 +118,8 @@ def curve_lateral_profile(
     """All seven channels and the cumulative hours per bin of each curve and lateral window."""
     windows = checkpointed(windows)
     samples = drilling_samples(traces, windows, [CURVE_LATERAL])
-    profile = depth_profile(samples, CURVE_LATERAL.channels, window_rows=window_rows, bin_ft=bin_ft)
-    return label_well(cumulative_hours(profile, bin_ft=bin_ft), windows).drop("phase_mode")
+    profile = depth_profile(samples, CURVE_LATERAL.channels, [WELL], window_rows, bin_ft)
+    return label_well(cumulative_hours(profile, [WELL], bin_ft), windows, [WELL])
 
 
 def intermediate_profile_with_sliding(traces: DataFrame, windows: Windows) -> DataFrame:
@@ -159,21 +137,10 @@ def intermediate_profile_with_sliding(traces: DataFrame, windows: Windows) -> Da
 
 def smoothed_traces(traces: DataFrame, windows: Windows, window_rows: int = SMOOTHING_ROWS) -> DataFrame:
     """The smoothed channels of the curve and lateral at full resolution."""
-    series = sample_series(drilling_samples(traces, windows, [CURVE_LATERAL]), [WELL])
+    series = smoothable_series(drilling_samples(traces, windows, [CURVE_LATERAL]), [WELL], CHANNELS)
     return rolling_mean(series, CHANNELS, window_rows).select(WELL, "sample_no", "timepoint", "hole_depth", *CHANNELS)
 
 
 def _bin_count(bin_ft: int) -> Column:
     count = f"floor((double(depth_out) - depth_in) / {bin_ft})"
     return F.expr(f"if({count} < {IMPOSSIBLE_BIN_COUNT}, {count}, 0)")
-
-
-def _prime_factors(number: int) -> list[int]:
-    factors, candidate = [], 2
-    while number > 1:
-        if number % candidate:
-            candidate += 1
-        else:
-            factors.append(candidate)
-            number //= candidate
-    return factors

@@ -76,9 +76,9 @@ def depth_samples(traces: DataFrame, windows: Windows) -> DataFrame:
     return join_traces_to_windows(with_depth, windows)
 
 
-def label_well(rows: DataFrame, windows: Windows) -> DataFrame:
+def label_well(rows: DataFrame, windows: Windows, keys: Sequence[str] = MODE_KEY) -> DataFrame:
     """Add the well's name in the operations records to results per window."""
-    return rows.join(checkpointed(windows).for_join().select(*MODE_KEY, "well_name"), list(MODE_KEY))
+    return rows.join(checkpointed(windows).for_join().select(*keys, "well_name"), list(keys))
 
 
 def window_samples(traces: DataFrame, windows: Windows, modes: Sequence[Mode] = MODES) -> DataFrame:

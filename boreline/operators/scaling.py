@@ -12,9 +12,12 @@ from boreline.sources.scratch import Snapshot, checkpointed
 def standardised(rows: DataFrame, names: Sequence[str]) -> Snapshot:
     """Save the rows and add ``point``: the columns as an array of population z-scores.
 
-    A constant column scores 0.
+    A column that is constant, but for the rounding of earlier sums, scores 0.
     """
-    spreads = {f"spread_{name}": F.expr(f"if(min({name}) < max({name}), stddev_pop({name}), NULL)") for name in names}
+    spreads = {
+        f"spread_{name}": F.expr(f"if(stddev_pop({name}) > 1e-9 * abs(avg({name})), stddev_pop({name}), NULL)")
+        for name in names
+    }
     saved = checkpointed(rows, **spreads, **{f"mean_{name}": F.avg(name) for name in names})
     found = saved.measures
     scores = [

@@ -34,6 +34,7 @@ class Carry:
     merge: Merge
     value: Column | str
     reach: str
+    is_measured: bool = False
 
 
 def before(merge: Merge, value: Column | str) -> Carry:
@@ -46,9 +47,9 @@ def after(merge: Merge, value: Column | str) -> Carry:
     return Carry(merge, value, "after")
 
 
-def overall(merge: Merge, value: Column | str) -> Carry:
-    """The aggregate over the whole series."""
-    return Carry(merge, value, "overall")
+def overall(merge: Merge, value: Column | str, is_measured: bool = False) -> Carry:
+    """The aggregate over the whole series; if measured, its maximum is among the census' measures."""
+    return Carry(merge, value, "overall", is_measured)
 
 
 @dataclass(frozen=True)
@@ -78,18 +79,22 @@ class Pieces:
         """:attr:`window` as an ``OVER`` clause."""
         return f"OVER (PARTITION BY {', '.join(self.partition)} ORDER BY {', '.join(self.order)})"
 
+    def over_last(self, preceding: int | str) -> str:
+        """An ``OVER`` clause for the current row and a number of rows, or ``UNBOUNDED``, before it."""
+        return f"{self.over.removesuffix(')')} ROWS {preceding} PRECEDING)"
+
     @property
     def position(self) -> Column:
         """A row's place in its whole series, from 1."""
-        return F.expr(f"rows_before + row_number() {self.over}")
+        return F.expr(f"min(rows_before) {self.over_last('UNBOUNDED')} + row_number() {self.over}")
 
 
 @dataclass(frozen=True)
 class Series:
     """Sliced rows and their census.
 
-    Besides the carries, the census gives each slice ``slice_rows``, ``rows_before`` and
-    ``series_rows``. Keys must not be null.
+    Besides the carries, the census gives each slice ``slice_rows``, ``rows_before``,
+    ``series_rows`` and the series' ``longest_slice``. Keys must not be null.
     """
 
     rows: DataFrame
@@ -98,31 +103,37 @@ class Series:
     keys: tuple[str, ...]
     slicing: tuple[str, ...]
     order: tuple[str, ...]
+    is_filtered: bool = False
 
     def where(self, condition: Column) -> "Series":
         """Keep the slices whose census row meets the condition; the others are never shuffled."""
-        census = self.census.where(condition)
-        ids = [*self.keys, *self.slicing]
-        rows = self.rows.join(self.measured.for_join(census.select(*ids)), ids, "left_semi")
-        return replace(self, census=census, rows=rows)
+        return replace(self, census=self.census.where(condition), is_filtered=True)
 
     def deriving(self, columns: Mapping[str, Column]) -> "Series":
         """Add or replace census columns, working them out once per slice rather than per row."""
         return replace(self, census=self.census.withColumns(dict(columns)))
 
-    def with_census(self) -> DataFrame:
-        """The rows, each bearing its slice's census columns."""
-        return self.rows.join(self.measured.for_join(self.census), [*self.slicing, *self.keys])
+    def with_census(self, rows: DataFrame) -> DataFrame:
+        """Give rows of this series the census columns of their slice."""
+        return rows.join(self.measured.for_join(self.census), [*self.slicing, *self.keys])
+
+    def bare_slices(self) -> Pieces:
+        """Each slice as a piece. Windows that need no census columns are cheaper without them."""
+        rows, partition = self.rows, (*self.slicing, *self.keys)
+        if self.is_filtered:
+            rows = rows.join(self.measured.for_join(self.census), list(partition), "left_semi")
+        return Pieces(rows.repartition(*partition), partition, self.order)
 
     def slices(self) -> Pieces:
-        """Each slice as a piece. The census is joined after the shuffle, so it does not widen it."""
-        partition = (*self.slicing, *self.keys)
-        return Pieces(replace(self, rows=self.rows.repartition(*partition)).with_census(), partition, self.order)
+        """Each slice as a piece, with its census columns. They are joined after the shuffle."""
+        bare = self.bare_slices()
+        return replace(bare, rows=self.with_census(bare.rows))
 
     def numbered(self, name: str) -> DataFrame:
-        """The rows with their place in the series."""
-        slices = self.slices()
-        return slices.rows.withColumn(name, slices.position)
+        """The rows with their census columns and their place in the series."""
+        bare = self.bare_slices()
+        counted = self.with_census(bare.rows.withColumn(name, F.expr(f"row_number() {bare.over}")))
+        return counted.withColumn(name, F.expr(f"rows_before + {name}"))
 
     def blocks(self, look_back: int, look_ahead: int = 0) -> Pieces:
         """Groups of slices, padded with copies of their neighbours for ``lag`` and ``lead``.
@@ -133,24 +144,13 @@ class Series:
         size = max(task_rows(self.rows.sparkSession) // 8, 2 * (look_back + look_ahead), 1)
         # A slice belongs to the block of its first row. Earlier slices that look ahead into it end
         # within reach, so they start no earlier than one longest slice before that.
-        longest = f"max(slice_rows) OVER (PARTITION BY {', '.join(self.keys)})"
-        earliest = f"greatest(rows_before - {look_ahead} - {longest}, 0)" if look_ahead else "rows_before"
-        routes = (
-            self.census.withColumn("first_block", F.expr(f"{earliest} div {size}"))
-            .selectExpr(
-                "* EXCEPT (first_block)",
-                f"explode(sequence(first_block, (rows_before + slice_rows - 1 + {look_back}) div {size})) AS block",
-            )
-            .withColumns(
-                {
-                    "is_own": F.expr(f"block = rows_before div {size}"),
-                    "rows_before": F.min("rows_before").over(Window.partitionBy(*self.keys, "block")),
-                }
-            )
-        )
+        first_row = f"greatest(rows_before - {look_ahead} - longest_slice, 0)" if look_ahead else "rows_before"
+        last_row = f"(rows_before + slice_rows - 1 + {look_back})"
+        routes = self.census.selectExpr("*", f"explode(sequence({first_row} div {size}, {last_row} div {size})) AS block")
         most_copies = 2 + (look_back + look_ahead + 2 * self.measured.measures["largest"]) // size
         rows = self.rows.join(self.measured.for_join(routes, most_copies), [*self.slicing, *self.keys])
-        return Pieces(rows, (*self.keys, "block"), self.order)
+        marked = rows.withColumn("is_own", F.expr(f"block = rows_before div {size}"))
+        return Pieces(marked, (*self.keys, "block"), self.order)
 
 
 def cut_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str], coarse: Column, **carries: Carry) -> Series:
@@ -191,10 +191,12 @@ def _take_census(
         {
             "rows_before": F.coalesce(F.sum("slice_rows").over(other_slices("before")), F.lit(0)),
             "series_rows": F.sum("slice_rows").over(other_slices("overall")),
+            "longest_slice": F.max("slice_rows").over(other_slices("overall")),
             **{name: carry.merge(name).over(other_slices(carry.reach)) for name, carry in carries.items()},
         }
     )
-    return checkpointed(census, largest=F.expr("coalesce(max(slice_rows), 0)"))
+    greatest = {name: F.max(name) for name, carry in carries.items() if carry.is_measured}
+    return checkpointed(census, largest=F.expr("coalesce(max(slice_rows), 0)"), **greatest)
 
 
 def _split_large_slices(

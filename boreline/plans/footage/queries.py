@@ -10,6 +10,7 @@ from boreline.modes import CURVE_LATERAL, INTERMEDIATE
 from boreline.operators import footage
 from boreline.operators.samples import depth_samples
 from boreline.plans.common import AS_OF, read_traces, read_windows
+from boreline.schemas import WELL
 from boreline.sources.scratch import checkpointed
 from boreline.sources.tables import DataLocation, read_tables
 
@@ -21,7 +22,7 @@ def intermediate_best_footage(
 ) -> DataFrame:
     """The most footage each well drilled within 24 hours of samples in its intermediate section."""
     samples = depth_samples(read_traces(spark, data), read_windows(spark, data, [INTERMEDIATE], as_of))
-    return footage.best_24h_footage(samples, lag_rows).drop("phase_mode")
+    return footage.best_24h_footage(samples, lag_rows, keys=[WELL])
 
 
 def curve_lateral_best_footage(
@@ -29,7 +30,7 @@ def curve_lateral_best_footage(
 ) -> DataFrame:
     """Each well's best 24 hours of samples in the curve and lateral, and the 24 hours after."""
     samples = depth_samples(read_traces(spark, data), read_windows(spark, data, [CURVE_LATERAL], as_of))
-    return footage.next_24h_footage(samples, lag_rows).drop("phase_mode")
+    return footage.next_24h_footage(samples, lag_rows, keys=[WELL])
 
 
 def best_24h_footage(

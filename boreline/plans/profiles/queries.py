@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from boreline.functions.clock import timestamp
 from boreline.jobs.analysis_run import run_analysis
-from boreline.jobs.extract import samples_within
 from boreline.jobs.inputs import read_phases
 from boreline.jobs.profile_store import ProfileArchive, append_profile_csv, refresh_profiles
 from boreline.modes import CURVE_LATERAL, INTERMEDIATE
 from boreline.operators import profile
 from boreline.operators.phases import phase_windows
-from boreline.operators.samples import filter_wells
+from boreline.operators.samples import filter_wells, strictly_between
 from boreline.plans.common import AS_OF, output_folder, read_traces, read_windows
 from boreline.schemas import WELL
 from boreline.sources.scratch import checkpointed
@@ -63,8 +62,10 @@ def selected_well_profile(
         well_ids = [row[WELL] for row in sized.orderBy(F.desc("count"), WELL).take(1)]
     else:
         well_ids = [well_id]
-    windows = checkpointed(phase_windows(read_phases(spark, data, well_ids=well_ids), [CURVE_LATERAL], as_of))
-    return profile.curve_lateral_profile(samples_within(traces, windows.frame), windows)
+    windows = phase_windows(read_phases(spark, data, well_ids=well_ids), [CURVE_LATERAL], as_of)
+    window = checkpointed(windows, start=F.min("start_ts").cast("string"), end=F.max("end_ts").cast("string"))
+    start, end = (F.lit(window.measures[bound]).cast("timestamp_ntz") for bound in ("start", "end"))
+    return profile.curve_lateral_profile(filter_wells(traces, well_ids).where(strictly_between(start, end)), window)
 
 
 def well_analysis_run(

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from boreline.functions import depth
 from boreline.jobs import profile_store
 from boreline.modes import CURVE_LATERAL, INTERMEDIATE, MODES
-from boreline.operators import profile
+from boreline.operators import profile, smoothing
 from boreline.operators.samples import drilling_samples
-from boreline.operators.series import Series, sample_series
+from boreline.operators.series import Series
 from boreline.plans.common import output_folder, read_traces, read_windows
 from boreline.schemas import MODE_KEY
 from boreline.sources.csv import read_csv
@@ -19,19 +19,23 @@ def _drilling(spark: SparkSession, data: DataLocation) -> DataFrame:
     return drilling_samples(read_traces(spark, data), read_windows(spark, data), MODES)
 
 
+def _bounded(spark: SparkSession, data: DataLocation) -> Series:
+    return profile.bounded_series(_drilling(spark, data), ["rop"])
+
+
 def _binned(series: Series) -> DataFrame:
-    return profile.assign_bins(series.with_census())
+    return profile.assign_bins(series.with_census(series.rows))
 
 
 def rolling_mean(spark: SparkSession, data: DataLocation) -> DataFrame:
     """The smoothed penetration rate at every drilling sample."""
-    smoothed = profile.rolling_mean(sample_series(_drilling(spark, data), MODE_KEY), ["rop"])
+    smoothed = smoothing.rolling_mean(smoothing.smoothable_series(_drilling(spark, data), MODE_KEY, ["rop"]), ["rop"])
     return smoothed.select(*MODE_KEY, "sample_no", "hole_depth", "rop")
 
 
 def depth_bounds(spark: SparkSession, data: DataLocation) -> DataFrame:
     """The whole feet at which drilling began and ended in each window."""
-    return profile.depth_bounds(profile.bounded_series(_drilling(spark, data)))
+    return profile.depth_bounds(_bounded(spark, data))
 
 
 def bin_edges(spark: SparkSession, data: DataLocation) -> DataFrame:
@@ -42,12 +46,12 @@ def bin_edges(spark: SparkSession, data: DataLocation) -> DataFrame:
 
 def depth_bucket(spark: SparkSession, data: DataLocation) -> DataFrame:
     """The bin of every drilling sample that lies in one."""
-    return _binned(profile.bounded_series(_drilling(spark, data))).select(*MODE_KEY, "timepoint", "hole_depth", "bin")
+    return _binned(_bounded(spark, data)).select(*MODE_KEY, "timepoint", "hole_depth", "bin")
 
 
 def fill_bin_spine(spark: SparkSession, data: DataLocation) -> DataFrame:
     """How many samples each bin holds, empty bins included."""
-    series = profile.bounded_series(_drilling(spark, data))
+    series = _bounded(spark, data)
     filled = profile.fill_bin_spine(_binned(series), profile.bin_edges(profile.depth_bounds(series)))
     return filled.groupBy(*MODE_KEY, "bin").agg(F.count("hole_depth").alias("sample_count"))
 

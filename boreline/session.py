@@ -9,6 +9,8 @@ DEFAULT_OPTIONS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Sensor files hold many rows per byte, so even small ones are worth dividing between all cores.
+    "spark.sql.files.openCostInBytes": "1m",
     # A job is several queries that share generated classes; the default cache holds only 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording Python call sites doubles the time needed to build a wide plan.

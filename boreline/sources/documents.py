@@ -47,6 +47,8 @@ def _typed(variant: str, declared: DataType, path: str = "$") -> str:
         return f"transform(try_cast({value} AS array<variant>), item -> {_typed('item', declared.elementType)})"
     if isinstance(declared, StructType):
         fields = ", ".join(f"'{one.name}', {_typed(variant, one.dataType, f'{path}.{one.name}')}" for one in declared)
-        return f"if({_is_object(value)}, named_struct({fields}), NULL)"
-    json_types = "^STRING" if isinstance(declared, StringType) else "^(BIGINT|DECIMAL|DOUBLE)"
-    return f"if(schema_of_variant({value}) RLIKE '{json_types}', try_cast({value} AS {declared.simpleString()}), NULL)"
+        return f"named_struct({fields})" if path != "$" else f"if({_is_object(value)}, named_struct({fields}), NULL)"
+    # As JSON text, only a string starts with a quote and only a number reads as one.
+    if isinstance(declared, StringType):
+        return f"""if(startswith(to_json({value}), '"'), string({value}), NULL)"""
+    return f"try_cast(nullif(to_json({value}), 'null') AS {declared.simpleString()})"
