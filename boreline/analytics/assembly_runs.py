@@ -60,7 +60,8 @@ def hole_size_benchmark(bha: DataFrame, documents: DataFrame) -> DataFrame:
         F.expr("sum(slide_percentage * footage_drilled) AS slide_total"),
         F.expr("sum(if(slide_percentage IS NULL, NULL, footage_drilled)) AS slide_weight"),
     )
-    return benchmark.selectExpr("* EXCEPT (slide_total, slide_weight)", "slide_total / slide_weight AS slide_percentage")
+    slide_percentage = "slide_total / slide_weight AS slide_percentage"
+    return benchmark.selectExpr("* EXCEPT (slide_total, slide_weight)", slide_percentage)
 
 
 def top_runs(bha: DataFrame, documents: DataFrame, wellbore: DataFrame, places: int = 10) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from boreline.functions.clock import in_hours
 from boreline.functions.depth import floor_to, hours_per_bin
 from boreline.functions.readings import is_clean, is_present, on_bottom
+from boreline.operators.joins import lookup_join
 from boreline.operators.moments import covariance_name, moments_of
 from boreline.operators.percentiles import aggregate_with_percentiles
 from boreline.operators.samples import Windows, label_well, section_samples
@@ -57,7 +58,7 @@ def hours_versus_fleet(profiles: DataFrame, windows: Windows) -> DataFrame:
     """Each well's drilling hours against those that the fleet's median pace needs for its bins."""
     bins = checkpointed(profiles.where("rop > 0")).frame
     hours = (
-        bins.join(checkpointed(median_pace(bins)).for_join(), _MODE_DEPTH)
+        lookup_join(bins, median_pace(bins), _MODE_DEPTH)
         .groupBy(*MODE_KEY)
         .agg(
             F.count("*").alias("bin_count"),

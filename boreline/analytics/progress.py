@@ -9,12 +9,12 @@ from boreline.functions.clock import period_start
 from boreline.functions.depth import time_depth_point
 from boreline.functions.readings import is_present
 from boreline.operators.footage import DAY_ROWS, depth_progress
-from boreline.operators.joins import attach_to_samples
+from boreline.operators.joins import lookup_join
 from boreline.operators.ranking import first_per_group, top_per_group
 from boreline.operators.samples import Windows, label_well
 from boreline.operators.series import after, cut_series, sample_series
 from boreline.schemas import MODE_KEY, WELL
-from boreline.sources.scratch import checkpointed, stored
+from boreline.sources.scratch import stored
 
 # A lag that still gives a result on short or thinned records.
 SHORT_ROWS = 120
@@ -36,8 +36,8 @@ def best_footage_by_clock(samples: DataFrame, keys: Sequence[str] = MODE_KEY) ->
     keys = list(keys)
     samples = stored(_contending_samples(samples, keys)).frame
     gains = _with_day_earlier(samples, keys).withColumn("max_footage", F.expr("end_depth - start_depth"))
-    best = checkpointed(first_per_group(gains, keys, [F.desc("max_footage"), "to_ts", F.desc("end_depth")]))
-    following = attach_to_samples(samples, best, on=keys).where("timepoint BETWEEN to_ts AND to_ts + INTERVAL 1 DAY")
+    best = first_per_group(gains, keys, [F.desc("max_footage"), "to_ts", F.desc("end_depth")])
+    following = lookup_join(samples, best, keys).where("timepoint BETWEEN to_ts AND to_ts + INTERVAL 1 DAY")
     next_footage = F.max(time_depth_point())["hole_depth"] - F.col("end_depth")
     described = ("max_footage", "from_ts", "to_ts", "start_depth", "end_depth")
     return following.groupBy(*keys, *described).agg(next_footage.alias("next_footage"))
@@ -72,7 +72,7 @@ def _contending_samples(samples: DataFrame, keys: list[str]) -> DataFrame:
         .groupBy(*keys, F.col("related").alias("hour"))
         .agg(F.expr("bool_or(related = contender) AS can_win"))
     )
-    return hourly.join(checkpointed(needed).for_join(), [*keys, "hour"]).drop("hour")
+    return lookup_join(hourly, needed, [*keys, "hour"]).drop("hour")
 
 
 def _with_day_earlier(samples: DataFrame, keys: list[str]) -> DataFrame:
@@ -109,7 +109,8 @@ def footage_leaderboard(best: DataFrame, windows: Windows, places: int = 10) ->
     """
     monthly = best.withColumn("month_start", F.expr("trunc(to_date(to_ts), 'month')"))
     leaders = top_per_group(monthly, ["phase_mode", "month_start"], [F.desc("max_footage"), "to_ts", WELL], places)
-    earlier = "PARTITION BY phase_mode ORDER BY to_ts RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING"
+    earlier = """PARTITION BY phase_mode ORDER BY to_ts
+                 RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING"""
     marked = leaders.withColumn("is_record", F.expr(f"coalesce(max_footage > max(max_footage) OVER ({earlier}), true)"))
     return label_well(marked, windows).select(
         "phase_mode", "month_start", "place", WELL, "well_name", "max_footage", "to_ts", "is_record"
@@ -118,9 +119,9 @@ def footage_leaderboard(best: DataFrame, windows: Windows, places: int = 10) ->
 
 def days_versus_depth(traces: DataFrame, catalog: DataFrame) -> DataFrame:
     """Depth reached and footage made on each day since the spud, days without samples included."""
-    spuds = checkpointed(catalog.where("spud IS NOT NULL").select(WELL, "spud"))
+    spuds = catalog.where("spud IS NOT NULL").select(WELL, "spud")
     days = (
-        attach_to_samples(traces.where(is_present("hole_depth")), spuds)
+        lookup_join(traces.where(is_present("hole_depth")), spuds, [WELL])
         .where("timepoint >= spud")
         .groupBy(WELL, F.expr("extract(DAY FROM timepoint - spud) + 1 AS sampled_day"))
         .agg(F.expr("count(*) AS samples"), F.expr("min(hole_depth) AS low"), F.expr("max(hole_depth) AS high"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from boreline.functions.identifiers import api_key, name_key
 from boreline.operators.assemblies import explode_runs, record_identity, record_metrics
 from boreline.operators.components import connected_components
+from boreline.operators.joins import lookup_join
 from boreline.operators.series import after, before, cut_series
 from boreline.schemas import WELL
 from boreline.sources.scratch import checkpointed, stored
@@ -23,7 +24,8 @@ RECORD_ISSUES = {
 
 def audit_run_records(documents: DataFrame) -> DataFrame:
     """One row per run record and each of the :data:`RECORD_ISSUES` that it has."""
-    records = explode_runs(documents).select("uid", "record_no", "record.sections", *record_identity(), *record_metrics())
+    fields = ("record.sections", *record_identity(), *record_metrics())
+    records = explode_runs(documents).select("uid", "record_no", *fields)
     issues = ", ".join(f"if({condition}, '{issue}', NULL)" for issue, condition in RECORD_ISSUES.items())
     found = records.selectExpr("uid", "record_no", "bha_id", f"explode(array({issues})) AS issue")
     return found.where("issue IS NOT NULL")
@@ -79,7 +81,8 @@ def reconcile_catalog(catalog: DataFrame, header: DataFrame, traces: DataFrame)
                       WHEN on_both_sides THEN 'format_mismatch'
                       WHEN header_wells = 0 THEN 'catalog_only'
                       ELSE 'header_only' END AS outcome"""
-    return numbers.join(keys, "key", "left").selectExpr("api", "catalog_wells", "header_wells", "sample_count", outcome)
+    compared = lookup_join(numbers, keys, ["key"], "left")
+    return compared.selectExpr("api", "catalog_wells", "header_wells", "sample_count", outcome)
 
 
 def audit_phases(phase: DataFrame, job: DataFrame) -> DataFrame:
@@ -137,7 +140,7 @@ def identity_clusters(catalog: DataFrame, header: DataFrame, wellbore: DataFrame
 
     # Linking each record to one holder of the key connects them all without listing their pairs.
     held = named.select("node", F.explode(keys).alias("key")).where("key IS NOT NULL")
-    edges = held.join(held.groupBy("key").agg(F.min("node").alias("other")), "key").select("node", "other")
+    edges = lookup_join(held, held.groupBy("key").agg(F.min("node").alias("other")), ["key"]).select("node", "other")
     members = stored(connected_components(named.select("origin", "record_id", "node").distinct(), edges)).frame
     clusters = members.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    return members.join(clusters, "component").select("origin", "record_id", "cluster_id", "cluster_size")
+    return lookup_join(members, clusters, ["component"]).select("origin", "record_id", "cluster_id", "cluster_size")

@@ -12,7 +12,7 @@ from boreline.analytics.assembly_runs import run_depths
 from boreline.functions.depth import STAND_FT, floor_to
 from boreline.functions.identifiers import name_key
 from boreline.functions.readings import is_above, is_clean, is_present, on_bottom
-from boreline.operators.joins import attach_to_samples
+from boreline.operators.joins import lookup_join
 from boreline.operators.percentiles import aggregate_with_percentiles
 from boreline.operators.samples import cast_channels
 from boreline.schemas import CHANNELS, WELL
@@ -93,6 +93,5 @@ def _match_stretches(samples: DataFrame, runs: DataFrame) -> tuple[DataFrame, Da
             }
         )
     )
-    stretches = checkpointed(covered.frame.select(*_STRETCH).distinct())
-    matched = attach_to_samples(samples, stretches, on=[WELL, "depth_from"])
+    matched = lookup_join(samples, covered.frame.select(*_STRETCH).distinct(), [WELL, "depth_from"])
     return matched.where("hole_depth > above AND hole_depth <= through"), covered.for_join()

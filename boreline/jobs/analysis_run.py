@@ -43,7 +43,8 @@ def run_analysis(
     channels = list(dict.fromkeys(name for mode in chosen for name in mode.channels))
 
     def store_profiles() -> list[DataFrame]:
-        bins = checkpointed(label_well(cumulative_hours(mode_profiles(traces, windows, chosen, channels)), windows)).frame
+        profiles = cumulative_hours(mode_profiles(traces, windows, chosen, channels))
+        bins = checkpointed(label_well(profiles, windows)).frame
         for mode in chosen:
             hours = ("cum_hours", "is_infinite") if mode is CURVE_LATERAL else ()
             _store(bins, mode, ["depth", *mode.channels, *hours, "well_name"], f"{folder}/{mode.name}/profile")

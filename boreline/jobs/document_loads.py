@@ -16,8 +16,8 @@ from boreline.sources.versioned import VersionedTable, by_hash, by_month
 def parse_changes(changes: DataFrame) -> DataFrame:
     """Each change once, with its typed ``bha``, ``is_valid`` for its text and ``is_usable`` overall."""
     # Parsing costs far more per byte than Spark assumes when it merges small shuffle partitions.
-    partitions = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parsed = parse_documents(changes.distinct().repartition(partitions, "change_id"))
+    cores = changes.sparkSession.sparkContext.defaultParallelism
+    parsed = parse_documents(changes.distinct().repartition(cores, "change_id"))
     return parsed.withColumns(
         {
             "is_usable": F.expr("uid IS NOT NULL AND (change_type = 'delete' OR change_type = 'upsert' AND is_valid)"),
@@ -58,7 +58,8 @@ def load_documents(changes: DataFrame, folder: str) -> DataFrame:
     """
     parsed = stored(parse_changes(changes.where("change_type = 'upsert'"))).frame
     documents = overwrite_table(parsed.where("is_valid").select("change_id", "uid", "bha"), f"{folder}/documents")
-    rejected = overwrite_table(parsed.where("NOT is_valid").select("change_id", "uid", "doc_json"), f"{folder}/quarantine")
+    invalid = parsed.where("NOT is_valid").select("change_id", "uid", "doc_json")
+    rejected = overwrite_table(invalid, f"{folder}/quarantine")
     records = overall_records(documents, "change_id", "uid")
     return rejected.selectExpr("change_id", "0 AS record_no", "uid", "'rejected' AS outcome").unionByName(
         records.withColumn("outcome", F.expr("if(record_no = 0, 'empty', 'ok')")), allowMissingColumns=True
@@ -79,8 +80,9 @@ class DocumentStore:
     def seed(self, documents: DataFrame) -> None:
         """Start from an export of the documents; does nothing if the store already exists."""
         if not self._table.exists:
-            unchanged = ("bigint(NULL) AS change_id", "cast(NULL AS timestamp_ntz) AS changed_at", "false AS is_deleted")
-            self._table.write(documents.where("uid IS NOT NULL").selectExpr("uid", "bha", *unchanged))
+            no_change = ("bigint(NULL) AS change_id", "cast(NULL AS timestamp_ntz) AS changed_at")
+            named = documents.where("uid IS NOT NULL")
+            self._table.write(named.selectExpr("uid", "bha", *no_change, "false AS is_deleted"))
 
     def apply(self, changes: DataFrame) -> None:
         """Apply upserts and deletes, and quarantine the changes that are unusable."""

@@ -12,6 +12,7 @@ from boreline.functions.clock import timestamp
 from boreline.jobs.concurrency import side_by_side
 from boreline.modes import modes_named
 from boreline.operators.assemblies import filter_hole_size
+from boreline.operators.joins import lookup_join
 from boreline.operators.phases import MAKING_HOLE, ORIGINAL_DRILLING, drill_phases, phase_windows
 from boreline.operators.samples import filter_wells, strictly_between
 from boreline.schemas import WELL
@@ -36,8 +37,8 @@ def extract_tables(
     """Write ``<table>.parquet`` under ``folder`` and return each table's ``row_count``.
 
     The modes' profiles and footage for the wells, and the assembly report for the hole sizes, come
-    out the same on the extract as on the sources. Each source is read once, and each request is
-    narrowed by what the earlier ones returned.
+    out the same on the extract as on the sources. Each request is narrowed by what the earlier
+    ones returned.
     """
     chosen, copies = modes_named(modes), {}
     wanted_wells = filter_wells(read_table(spark, sources, "well_info"), well_ids)
@@ -79,28 +80,28 @@ def samples_within(traces: DataFrame, windows: DataFrame) -> DataFrame:
     wells and times that cover the windows, and the join then discards the surplus.
     """
     spans = checkpointed(
-        windows.where("start_ts < end_ts").selectExpr(f"{WELL} AS well", "start_ts", "end_ts"),
-        edges=F.percentile_approx("well", [step / MAX_RANGES for step in range(1, MAX_RANGES)]),
+        windows.where("start_ts < end_ts").groupBy(WELL).agg(F.expr("collect_list(struct(start_ts, end_ts)) AS spans")),
+        edges=F.percentile_approx(WELL, [step / MAX_RANGES for step in range(1, MAX_RANGES)]),
     )
-    is_inside = (F.col(WELL) == F.col("well")) & strictly_between(F.col("start_ts"), F.col("end_ts"))
-    return traces.where(_covering_ranges(spans)).join(spans.for_join(), is_inside, "left_semi")
+    is_inside = F.exists("spans", lambda span: strictly_between(span["start_ts"], span["end_ts"]))
+    return lookup_join(traces.where(_covering_ranges(spans)), spans, [WELL]).where(is_inside).drop("spans")
 
 
 def _covering_ranges(spans: Snapshot) -> Column:
     if not spans.row_count:
         return F.lit(False)
-    group = F.size(F.filter(F.lit(list(spans.measures["edges"])), lambda edge: edge < F.col("well")))
-    ranges = spans.frame.groupBy(group).agg(F.min("well"), F.max("well"), F.min("start_ts"), F.max("end_ts")).collect()
+    group = F.size(F.filter(F.lit(list(spans.measures["edges"])), lambda edge: edge < F.col(WELL)))
+    bounds = (F.min(WELL), F.max(WELL), F.min(F.array_min("spans.start_ts")), F.max(F.array_max("spans.end_ts")))
     conditions = (
         F.col(WELL).between(low, high) & strictly_between(timestamp(start), timestamp(end))
-        for _, low, high, start, end in ranges
+        for _, low, high, start, end in spans.frame.groupBy(group).agg(*bounds).collect()
     )
     return reduce(operator.or_, conditions)
 
 
 def _having_keys(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """The rows whose key is wanted: asked for by name if the keys are few, else found by a join."""
-    keys = checkpointed(wanted.toDF("wanted").dropna().distinct())
+    keys = checkpointed(wanted.toDF(key).dropna().distinct())
     if keys.row_count <= MAX_LISTED_KEYS:
-        return rows.where(F.col(key).isin([row.wanted for row in keys.frame.collect()]))
-    return rows.join(keys.for_join(), F.col(key) == F.col("wanted"), "left_semi")
+        return rows.where(F.col(key).isin([row[key] for row in keys.frame.collect()]))
+    return lookup_join(rows, keys, [key], "left_semi").select(*rows.columns)

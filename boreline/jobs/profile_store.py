@@ -74,9 +74,8 @@ def refresh_profiles(
     )
     if table.exists and not changed.row_count:
         return
-    wells = changed.for_join().select(WELL)
-    profile = curve_lateral_profile(traces, filter_wells(windows, wells)).withColumn("refreshed", F.lit(table.exists))
-    table.replace(wells, profile, loaded_through=changed.measures["newest"])
+    profile = curve_lateral_profile(traces, filter_wells(windows, changed)).withColumn("refreshed", F.lit(table.exists))
+    table.replace(changed.for_join().select(WELL), profile, loaded_through=changed.measures["newest"])
 
 
 def _in_reading_order(profile: DataFrame) -> DataFrame:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from boreline.functions.readings import is_present, present
 from boreline.jobs.concurrency import side_by_side
+from boreline.operators.joins import lookup_join
 from boreline.operators.ranking import first_per_group
 from boreline.operators.samples import cast_channels
 from boreline.schemas import CHANNELS, READINGS, WELL
 from boreline.sources.parquet import overwrite_table
-from boreline.sources.scratch import checkpointed
 from boreline.sources.versioned import VersionedTable
 
 
@@ -18,9 +18,9 @@ def validated_load(traces: DataFrame, catalog: DataFrame, folder: str) -> DataFr
 
     Both are overwritten. Returns all rows as read back, with their ``outcome``.
     """
-    known = checkpointed(catalog.select(WELL, F.lit(True).alias("is_known")))
+    known = catalog.select(WELL, F.lit(True).alias("is_known"))
     outcome = F.when(F.col("is_known").isNull(), "unknown_well").when(is_present("hole_depth"), "accepted")
-    judged = traces.join(known.for_join(), WELL, "left").withColumn("outcome", outcome.otherwise("no_depth"))
+    judged = lookup_join(traces, known, [WELL], "left").withColumn("outcome", outcome.otherwise("no_depth"))
     usable = cast_channels(judged.where("outcome = 'accepted'").select(*traces.columns))
     unusable = judged.where("outcome <> 'accepted'").drop("is_known")
     accepted, rejected = side_by_side(

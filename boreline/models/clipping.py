@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boreline.operators.joins import lookup_join
 from boreline.schemas import SECTION_KEY
 from boreline.settings import task_rows
 from boreline.sources.scratch import checkpointed, stored
@@ -82,7 +83,7 @@ def _clip_across_tasks(samples: DataFrame, keys: list[str], sigmas: float, max_p
         if not state.measures["going_on"]:
             break
         remaining = (
-            samples.join(state.for_join().where(goes_on), keys)
+            lookup_join(samples, state.where(goes_on), keys)
             .where("rop BETWEEN min_rop AND max_rop AND abs(rop - mean_rop) <= reach")
             .select(*keys, "rop", "sample_count")
         )

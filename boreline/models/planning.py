@@ -9,6 +9,7 @@ from boreline.analytics.assembly_runs import sized_metrics
 from boreline.functions.clock import in_hours, period_start, timestamp
 from boreline.functions.depth import floor_to
 from boreline.functions.readings import is_above, is_good, on_bottom
+from boreline.operators.joins import lookup_join
 from boreline.operators.percentiles import aggregate_with_percentiles
 from boreline.operators.samples import Windows, section_samples
 from boreline.schemas import SECTION_KEY, WELL
@@ -26,24 +27,23 @@ def predict_run_rop(
     section's mean as if by ``prior_runs`` more runs. An unseen section gets the overall mean.
     """
     recent = wellbore.where(F.col("updated_at") >= timestamp(updated_from)).selectExpr("well_uid", "true AS is_recent")
+    runs = lookup_join(bha, recent.distinct(), ["well_uid"], "left")
     examples = checkpointed(
-        sized_metrics(bha, documents, "effective_rop")
+        sized_metrics(runs, documents, "effective_rop")
         .where("effective_rop > 0 AND hole_section <> 'all'")
-        .groupBy("bha_id", "hole_section", "hole_size", "well_uid")
-        .agg(F.avg("effective_rop").alias("effective_rop"))
-        .join(recent.distinct(), "well_uid", "left"),
+        .groupBy("bha_id", "hole_section", "hole_size", "is_recent")
+        .agg(F.avg("effective_rop").alias("effective_rop")),
         overall=F.expr("avg(if(is_recent, NULL, ln(effective_rop)))"),
     )
-    training = examples.frame.where("is_recent IS NULL").withColumn("level", F.log("effective_rop"))
-    by_section = training.groupBy("hole_section").agg(F.avg("level").alias("section_level"))
-    by_size = training.groupBy("hole_section", "hole_size").agg(F.sum("level").alias("total"), F.count("*").alias("runs"))
+    training = examples.frame.where("is_recent IS NULL").groupBy("hole_section", "hole_size")
+    by_size = checkpointed(training.agg(F.expr("sum(ln(effective_rop)) AS total"), F.expr("count(*) AS runs")))
+    by_section = by_size.frame.groupBy("hole_section").agg(F.expr("sum(total) / sum(runs) AS section_level"))
+    held_out = lookup_join(examples.frame.where("is_recent"), by_section, ["hole_section"], "left")
+
     shrunk = (F.col("total") + prior_runs * F.col("section_level")) / (F.col("runs") + prior_runs)
     predicted = F.exp(F.coalesce(shrunk, "section_level", F.lit(examples.measures["overall"])))
-    return (
-        examples.frame.where("is_recent")
-        .join(by_section, "hole_section", "left")
-        .join(by_size, ["hole_section", "hole_size"], "left")
-        .select("bha_id", "hole_section", "hole_size", "effective_rop", predicted.alias("predicted_rop"))
+    return lookup_join(held_out, by_size, ["hole_section", "hole_size"], "left").select(
+        "bha_id", "hole_section", "hole_size", "effective_rop", predicted.alias("predicted_rop")
     )
 
 
@@ -85,13 +85,14 @@ def finish_forecast(traces: DataFrame, windows: DataFrame, catalog: DataFrame) -
     )
     done = "least(footage / usual_footage, 1)"
     by_footage = f"greatest(usual_footage - footage, usual_footage / 10) / ({done} * pace + (1 - {done}) * usual_pace)"
+    by_duration = "greatest(usual_hours - hours, usual_hours / 10)"
     return (
         sections.where("is_open AND is_latest")
         .join(catalog.select(WELL, "rig_release"), WELL)
         .where("rig_release IS NULL OR rig_release > end_ts")
         .join(usual, "hole_section", "left")
         .withColumn("has_footage", F.expr("footage IS NOT NULL AND usual_footage IS NOT NULL"))
-        .withColumn("remaining", F.expr(f"if(has_footage, {by_footage}, greatest(usual_hours - hours, usual_hours / 10))"))
+        .withColumn("remaining", F.expr(f"if(has_footage, {by_footage}, {by_duration})"))
         .selectExpr(
             *SECTION_KEY,
             "start_ts",
@@ -139,7 +140,7 @@ def parameter_advice(traces: DataFrame, windows: Windows, band_ft: int = 500, fa
     fractions = {"usual_rop": 0.5, "fast_rop": 1 - fastest_share}
     fleet = aggregate_with_percentiles(wells, band, "rop", fractions, F.count("*").alias("well_count"))
     return (
-        wells.join(checkpointed(fleet).for_join(), band)
+        lookup_join(wells, fleet, band)
         .where("rop >= fast_rop")
         .groupBy(*band, "well_count", "usual_rop")
         .agg(F.count("*").alias("advised_from"), *(F.avg(name).alias(name) for name in ("rop", *SETTINGS)))

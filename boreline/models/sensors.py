@@ -152,8 +152,9 @@ def anomaly_scores(traces: DataFrame, windows: Windows, threshold: float = ANOMA
         *(f"mean_{name}" for name in CHANNELS),
         *(f"weights[{n}] AS weight_{axis}_{CHANNELS[channel]}" for n, (axis, channel) in enumerate(cells)),
     )
-    centred = samples.join(models, "hole_section").withColumns({name: F.expr(f"{name} - mean_{name}") for name in CHANNELS})
-    axes = [" + ".join(f"weight_{axis}_{name} * {name}" for name in CHANNELS[: axis + 1]) for axis in range(len(CHANNELS))]
+    offsets = {name: F.expr(f"{name} - mean_{name}") for name in CHANNELS}
+    centred = samples.join(models, "hole_section").withColumns(offsets)
+    axes = [" + ".join(f"weight_{n}_{name} * {name}" for name in CHANNELS[: n + 1]) for n in range(len(CHANNELS))]
     # Behind a generator the score is worked out once; Spark would otherwise copy it into the filter.
     score = f"explode(array({' + '.join(f'pow({axis}, 2)' for axis in axes)})) AS score"
     return centred.selectExpr(*SECTION_KEY, "timepoint", "hole_depth", score).where(F.col("score") > threshold)

@@ -73,7 +73,8 @@ def _simplify_long_curves(points: DataFrame, tolerance: float, limit: int) -> It
             break
         pending = _split_at_worst(_points_of(points, spans, is_long & ~F.col("was_shaved"), limit), tolerance, limit)
         if spans.measures["shaved"]:
-            peeled = stored(_peel_ends(_points_of(points, spans, is_long & F.col("was_shaved"), limit), tolerance, limit))
+            jagged = _points_of(points, spans, is_long & F.col("was_shaved"), limit)
+            peeled = stored(_peel_ends(jagged, tolerance, limit))
             yield peeled.frame.select(WELL, "time", "depth")
             pending = pending.unionByName(_span_of(peeled.frame.where("bounds_rest"), [WELL, "span"]))
 

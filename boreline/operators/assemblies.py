@@ -125,7 +125,9 @@ def section_metrics(documents: DataFrame, metrics: tuple[str, ...] = tuple(METRI
     """One row per run record and ``hole_section`` that has at least one of the ``metrics``."""
     keys = [key for name in metrics for key in METRICS if METRICS[key] == name]
     cells = [
-        cell for section in METRIC_SECTIONS for cell in (f"'{section}'", *(f"record.{key}.section.`{section}`" for key in keys))
+        cell
+        for section in METRIC_SECTIONS
+        for cell in (f"'{section}'", *(f"record.{key}.section.`{section}`" for key in keys))
     ]
     per_section = f"stack({len(METRIC_SECTIONS)}, {', '.join(cells)}) AS (hole_section, {', '.join(metrics)})"
     rows = explode_runs(documents).selectExpr("uid", "record_no", "record._id AS bha_id", per_section)

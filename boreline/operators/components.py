@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boreline.sources.scratch import stored
+from boreline.operators.joins import lookup_join
+from boreline.sources.scratch import Snapshot, stored
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -13,15 +14,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     of itself and its neighbours hashes lowest, and edges inside a merged node disappear. A constant
     share of the nodes goes each time, so even one long chain takes a logarithmic number of steps.
     """
-    merges: list[DataFrame] = []
+    merges: list[Snapshot] = []
     remaining = stored(edges.where("node <> other"))
     while remaining.row_count:
         both_ways = remaining.frame.selectExpr("stack(2, node, other, other, node) AS (node, other)")
         node, other = (f"struct(xxhash64({end}, {len(merges)}) AS draw, {end} AS id)" for end in ("node", "other"))
-        leaders = stored(both_ways.groupBy("node").agg(F.expr(f"min(least({node}, {other})).id AS leader"))).frame
+        leaders = stored(both_ways.groupBy("node").agg(F.expr(f"min(least({node}, {other})).id AS leader")))
         merges.append(leaders)
-        contracted = _follow(_follow(remaining.frame, "node", leaders), "other", leaders).where("node <> other")
-        remaining = stored(contracted.selectExpr("least(node, other) AS node", "greatest(node, other) AS other").distinct())
+        contracted = _follow(_follow(remaining.frame, "node", leaders), "other", leaders)
+        undirected = contracted.selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
+        remaining = stored(undirected.where("node <> other").distinct())
 
     labelled = nodes.withColumn("component", F.col("node"))
     if not merges:
@@ -29,11 +31,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     # Later steps have fewer nodes, so composing from the last one keeps the joins small.
     final = merges.pop()
     for earlier in reversed(merges):
-        final = _follow(earlier, "leader", final)
+        final = stored(_follow(earlier.frame, "leader", final))
     return _follow(labelled, "component", final)
 
 
-def _follow(rows: DataFrame, name: str, leaders: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, name: str, leaders: Snapshot) -> DataFrame:
     """Replace the nodes in one column by their leaders, where they have one."""
-    lookup = leaders.selectExpr(f"node AS {name}", "leader AS followed")
-    return rows.join(lookup, name, "left").withColumn(name, F.coalesce("followed", name)).drop("followed")
+    followed = lookup_join(rows, leaders.select(f"node AS {name}", "leader AS followed"), [name], "left")
+    return followed.withColumn(name, F.coalesce("followed", name)).drop("followed")

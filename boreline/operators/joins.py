@@ -1,27 +1,41 @@
-"""Joining facts about wells onto their samples."""
+"""Joining facts about a key onto rows of which that key may hold a large share."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boreline.functions.clock import period_start
-from boreline.schemas import WELL
-from boreline.sources.scratch import Snapshot
+from boreline.settings import task_rows
+from boreline.sources.scratch import Snapshot, checkpointed
 
+# A key is hot only if it holds more than one row in this many, so there are fewer hot keys than this.
+MAX_HOT_KEYS = 100_000
 
-def attach_to_samples(
-    samples: DataFrame, facts: Snapshot, on: Sequence[str] = (WELL,), columns: Sequence[str] | None = None
-) -> DataFrame:
-    """Inner-join ``facts``, or some of their ``columns``, to samples that have a ``timepoint``.
 
-    Facts of a small measured size are broadcast. Otherwise they are repeated for each hour in which
-    their key has samples and joined on key and hour, so a busy well is spread over many tasks.
+def lookup_join(rows: DataFrame, facts: DataFrame | Snapshot, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join that never gathers the ``rows`` of a hot key in one task.
+
+    Facts of a small measured size are broadcast. Otherwise the keys are counted first: a hot key's
+    rows are salted over as many tasks as they need, and its facts are repeated for each.
     """
-    on = list(on)
-    wanted = facts.frame if columns is None else facts.frame.select(*dict.fromkeys([*on, *columns]))
+    facts, on = checkpointed(facts), list(on)
     if facts.fits_broadcast():
-        return samples.join(F.broadcast(wanted), on)
-    salted = samples.withColumn("salt", period_start("timepoint", "1 hour"))
-    hourly = salted.select(*on, "salt").distinct().join(wanted, on)
-    return salted.join(hourly, [*on, "salt"]).drop("salt")
+        return rows.join(facts.for_join(), on, how)
+
+    counts = checkpointed(rows.groupBy(*on).count(), total=F.sum("count"), largest=F.max("count"))
+    limit = max(task_rows(rows.sparkSession), (counts.measures["total"] or 0) // MAX_HOT_KEYS)
+    if (counts.measures["largest"] or 0) <= limit:
+        return rows.join(facts.frame, on, how)
+
+    hot_keys = counts.frame.where(F.col("count") > limit).select(
+        F.struct(*on).alias("hot_key"), F.ceil(F.col("count") / limit).alias("salts")
+    )
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(F.broadcast(hot_keys), F.struct(*on) == F.col("hot_key"), "left")
+        return marked.withColumn("salt", F.expr(salt)).drop("hot_key", "salts")
+
+    # The input partition spreads even exact copies, and unlike a random salt survives a retry.
+    spread = salted(rows, "spark_partition_id() % coalesce(salts, 1)")
+    repeated = salted(facts.frame, "explode(sequence(0, coalesce(salts, 1) - 1))")
+    return spread.join(repeated, [*on, "salt"], how).drop("salt")

@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boreline.operators.joins import lookup_join
 from boreline.operators.ranking import top_per_group
 from boreline.sources.scratch import Snapshot, checkpointed, stored
 
@@ -45,7 +46,7 @@ def nearest_neighbours(points: DataFrame, dimensions: int, count: int, cell_poin
         found = found.unionByName(_search(visitors, placed, wanted))
         found = top_per_group(found, ["site"], ["distance", "neighbour_id"], wanted).drop("place")
 
-    shared = points.join(sites.frame.select("point", "site"), "point").join(found, "site")
+    shared = lookup_join(points, found.join(sites.for_join().select("point", "site"), "site"), ["point"])
     nearest = top_per_group(shared.where("neighbour_id <> id"), ["id"], ["distance", "neighbour_id"], count)
     return nearest.select("id", "place", "neighbour_id", "distance")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from boreline.functions.readings import ROTATING, is_present, on_bottom, present_columns
 from boreline.modes import MODES, Mode
-from boreline.operators.joins import attach_to_samples
+from boreline.operators.joins import lookup_join
 from boreline.operators.series import sample_series
 from boreline.schemas import MODE_KEY, READINGS, SECTION_KEY, SENSORS, WELL
 from boreline.sources.scratch import Snapshot, checkpointed
@@ -24,12 +24,12 @@ def cast_channels(samples: DataFrame) -> DataFrame:
     return samples.withColumns(present_columns(name for name in samples.columns if name in READINGS))
 
 
-def filter_wells(rows: DataFrame, wells: Iterable[int] | DataFrame | None) -> DataFrame:
+def filter_wells(rows: DataFrame, wells: Iterable[int] | DataFrame | Snapshot | None) -> DataFrame:
     """Keep some wells, or all for ``None``. Listed ids must be integers and reach the scan."""
     if wells is None:
         return rows
-    if isinstance(wells, DataFrame):
-        return rows.join(wells.select(WELL), WELL, "left_semi")
+    if isinstance(wells, DataFrame | Snapshot):
+        return lookup_join(rows, wells.select(WELL), [WELL], "left_semi")
     ids = list(wells)
     for well_id in ids:
         if isinstance(well_id, bool) or not isinstance(well_id, Integral):
@@ -44,7 +44,7 @@ def strictly_between(start: Column, end: Column) -> Column:
 
 def join_traces_to_windows(traces: DataFrame, windows: Windows, labels: Sequence[str] = MODE_KEY) -> DataFrame:
     """Each sample once for every window of its well that it lies strictly inside, with its labels."""
-    paired = attach_to_samples(traces, checkpointed(windows), columns=[*labels, "start_ts", "end_ts"])
+    paired = lookup_join(traces, checkpointed(windows).select(*labels, "start_ts", "end_ts"), [WELL])
     return paired.where(strictly_between(F.col("start_ts"), F.col("end_ts"))).drop("start_ts", "end_ts")
 
 
@@ -85,7 +85,6 @@ def window_samples(traces: DataFrame, windows: Windows, modes: Sequence[Mode] =
     """The numbered, labelled samples of every window; ``in_profile`` marks those that profiles use."""
     windows = checkpointed(windows)
     inside = cast_channels(join_traces_to_windows(traces.where(is_present("hole_depth")).drop("loaded_at"), windows))
-    numbered = sample_series(inside, MODE_KEY).numbered("sample_no")
+    series = sample_series(inside, MODE_KEY).knowing(windows.select(*MODE_KEY, "well_name"))
     in_profile = F.coalesce(counts_as_drilling(modes), F.lit(False)).alias("in_profile")
-    named = attach_to_samples(numbered, windows, on=MODE_KEY, columns=["well_name"])
-    return named.select(*MODE_KEY, "sample_no", "well_name", "timepoint", *SENSORS, in_profile)
+    return series.numbered("sample_no").select(*MODE_KEY, "sample_no", "well_name", "timepoint", *SENSORS, in_profile)

@@ -25,4 +25,5 @@ def standardised(rows: DataFrame, names: Sequence[str]) -> Snapshot:
         for name in names
     ]
     point_bytes = 8 * (len(names) + 3) * saved.row_count
-    return replace(saved, frame=saved.frame.withColumn("point", F.array(*scores)), size_bytes=saved.size_bytes + point_bytes)
+    points = saved.frame.withColumn("point", F.array(*scores))
+    return replace(saved, frame=points, size_bytes=saved.size_bytes + point_bytes)

@@ -113,6 +113,11 @@ class Series:
         """Add or replace census columns, working them out once per slice rather than per row."""
         return replace(self, census=self.census.withColumns(dict(columns)))
 
+    def knowing(self, facts: Snapshot) -> "Series":
+        """Add one row of facts per series to the census, through which they reach the rows."""
+        census = checkpointed(self.census.join(facts.for_join(), list(self.keys)))
+        return replace(self, census=census.frame, measured=replace(census, measures=self.measured.measures))
+
     def with_census(self, rows: DataFrame) -> DataFrame:
         """Give rows of this series the census columns of their slice."""
         return rows.join(self.measured.for_join(self.census), [*self.slicing, *self.keys])
@@ -146,7 +151,8 @@ class Series:
         # within reach, so they start no earlier than one longest slice before that.
         first_row = f"greatest(rows_before - {look_ahead} - longest_slice, 0)" if look_ahead else "rows_before"
         last_row = f"(rows_before + slice_rows - 1 + {look_back})"
-        routes = self.census.selectExpr("*", f"explode(sequence({first_row} div {size}, {last_row} div {size})) AS block")
+        served = f"sequence({first_row} div {size}, {last_row} div {size})"
+        routes = self.census.selectExpr("*", f"explode({served}) AS block")
         most_copies = 2 + (look_back + look_ahead + 2 * self.measured.measures["largest"]) // size
         rows = self.rows.join(self.measured.for_join(routes, most_copies), [*self.slicing, *self.keys])
         marked = rows.withColumn("is_own", F.expr(f"block = rows_before div {size}"))

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boreline.analytics import activity
+from boreline.analytics import activity, lost_time
 from boreline.plans.common import AS_OF, output_folder, read_section_windows, read_traces
 from boreline.sources.parquet import overwrite_table
 from boreline.sources.tables import DataLocation
@@ -20,6 +20,16 @@ def connection_times(spark: SparkSession, data: DataLocation) -> DataFrame:
     return activity.connection_times(read_traces(spark, data))
 
 
+def connection_lost_time(spark: SparkSession, data: DataLocation) -> DataFrame:
+    """The hours each well's connections took beyond those of the fleet's quickest quarter, by month."""
+    return lost_time.connection_lost_time(connection_times(spark, data))
+
+
+def slide_sheet(spark: SparkSession, data: DataLocation) -> DataFrame:
+    """Every stretch drilled by sliding, with its depths and hours: where steering slowed the well."""
+    return lost_time.slide_sheet(read_traces(spark, data))
+
+
 def section_performance(spark: SparkSession, data: DataLocation, as_of: datetime = AS_OF) -> DataFrame:
     """The assembly report's six measures, worked out from sensor samples per well and hole section."""
     return activity.section_performance(read_traces(spark, data), read_section_windows(spark, data, as_of))

@@ -18,7 +18,9 @@ from boreline.sources.tables import DataLocation, read_table, read_tables
 TRAIN_BEFORE = datetime(2024, 2, 10)
 
 
-def _profile(spark: SparkSession, data: DataLocation, mode: Mode, channels: Sequence[str], as_of: datetime) -> DataFrame:
+def _profile(
+    spark: SparkSession, data: DataLocation, mode: Mode, channels: Sequence[str], as_of: datetime
+) -> DataFrame:
     return mode_profiles(read_traces(spark, data), read_windows(spark, data, [mode], as_of), [mode], channels)
 
 

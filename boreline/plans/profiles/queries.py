@@ -96,7 +96,7 @@ def profile_append_restart(
     windows = checkpointed(read_windows(spark, data, [INTERMEDIATE], as_of))
     bins = checkpointed(profile.intermediate_profile(read_traces(spark, data), windows)).frame
     is_early = F.col("start_ts") < timestamp(split_at)
-    early, late = (filter_wells(bins, windows.for_join().where(part)) for part in (is_early, ~is_early))
+    early, late = (filter_wells(bins, windows.where(part)) for part in (is_early, ~is_early))
 
     ProfileArchive(spark, folder).append(early)
     ProfileArchive(spark, folder).stage(late)

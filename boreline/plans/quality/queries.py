@@ -1,9 +1,11 @@
 """Audits and repairs to run before relying on the data."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from boreline.analytics import record_audits, sensor_quality, sketches
-from boreline.plans.common import read_traces
+from boreline.analytics import lost_time, record_audits, sensor_quality, sketches
+from boreline.plans.common import AS_OF, read_section_windows, read_traces
 from boreline.sources.tables import DataLocation, read_table, read_tables
 
 
@@ -57,6 +59,11 @@ def phase_record_audit(spark: SparkSession, data: DataLocation) -> DataFrame:
     return record_audits.audit_phases(*read_tables(spark, data, "job_phase", "well_job"))
 
 
+def unrecorded_drilling(spark: SparkSession, data: DataLocation, as_of: datetime = AS_OF) -> DataFrame:
+    """Drilling that the sensors saw outside every recorded phase, which points to wrong phase times."""
+    return lost_time.unrecorded_drilling(read_traces(spark, data), read_section_windows(spark, data, as_of))
+
+
 def well_identity_clusters(spark: SparkSession, data: DataLocation) -> DataFrame:
     """Which records of the three systems describe the same well, by shared well numbers and names."""
     return record_audits.identity_clusters(*read_tables(spark, data, "well_info", "well_header", "wellbore"))

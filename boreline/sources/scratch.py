@@ -7,7 +7,7 @@ whole history. It also measures the result, which is what every broadcast here i
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -48,6 +48,14 @@ class Snapshot:
     size_bytes: int
     measures: Mapping[str, Any]
 
+    def select(self, *names: str) -> "Snapshot":
+        """Some of the columns. The measured size remains an upper bound."""
+        return replace(self, frame=self.frame.selectExpr(*names))
+
+    def where(self, condition: Column | str) -> "Snapshot":
+        """Some of the rows. The measured count and size remain upper bounds."""
+        return replace(self, frame=self.frame.where(condition))
+
     def fits_broadcast(self, copies: int = 1) -> bool:
         return self.size_bytes * copies <= broadcast_bytes(self.frame.sparkSession)
 

@@ -19,6 +19,9 @@ from boreline.sources.files import Location
 
 _PARTITION = "partition"
 
+# A partition that appends have spread over this many folders is rewritten into one.
+MAX_FOLDERS = 32
+
 
 def by_day(column: str) -> str:
     """A partitioning for samples, which arrive close to the time they describe."""
@@ -52,7 +55,7 @@ class VersionedTable:
     batch taken in, are published together with the rows, which makes updates safe to repeat.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partitioning: str = "0"):
+    def __init__(self, spark: SparkSession, path: str, partitioning: str):
         self._spark = spark
         self._root = Location(spark, path)
         published = [name for name in (self._root / "versions").names() if name.endswith(".json")]
@@ -111,6 +114,11 @@ class VersionedTable:
         draft.publish_as(self._root / "versions" / f"{version.number:012d}.json")
         self._version = version
 
+    def append(self, rows: DataFrame, **progress: Any) -> None:
+        """Add the rows, and in the same step compact partitions that have grown too many folders."""
+        scattered = {key for key, held in self._version.folders.items() if len(held) >= MAX_FOLDERS}
+        self.write(rows.unionByName(self.read(scattered)) if scattered else rows, scattered, **progress)
+
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **progress: Any) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(their rows and the changes)``."""
         if not self.exists:
@@ -127,3 +135,14 @@ class VersionedTable:
         touched = self.partitions_of(keys)
         kept = self.read(touched).join(keys, keys.columns, "left_anti")
         self.write(rows.unionByName(kept), touched, **progress)
+
+    def unused_folders(self) -> list[str]:
+        """Folders left by earlier versions and stopped updates, for a retention job to remove."""
+        used = {folder for held in self._version.folders.values() for folder in held}
+        written = (
+            f"data/{update}/{entry}"
+            for update in (self._root / "data").names()
+            for entry in (self._root / "data" / update).names()
+            if entry != "_SUCCESS"
+        )
+        return [(self._root / folder).path for folder in written if folder not in used]

@@ -12,7 +12,7 @@ from boreline.jobs.document_loads import (
 )
 from boreline.operators.assemblies import filter_hole_size
 from boreline.schemas import METRICS
-from boreline.sources.versioned import VersionedTable, by_hash
+from boreline.sources.versioned import VersionedTable, by_hash, by_month
 from boreline.streaming.base import StreamJob, cached, has_taken
 
 _CHANGE = ("uid", "change_id", "changed_at")
@@ -28,7 +28,7 @@ class LiveAssemblyReport(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, bha: DataFrame, low: float, high: float):
         super().__init__(spark, folder, by_hash(spark, "uid"))
         self._runs = filter_hole_size(bha, low, high).select("bha_id", "hole_size")
-        self._quarantine = VersionedTable(spark, f"{folder}/quarantine")
+        self._quarantine = VersionedTable(spark, f"{folder}/quarantine", by_month("changed_at"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream
@@ -36,7 +36,7 @@ class LiveAssemblyReport(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(parse_changes(batch)) as parsed:
             if not has_taken(self._quarantine, batch_id):
-                self._quarantine.write(unusable_changes(parsed), batch_id=batch_id)
+                self._quarantine.append(unusable_changes(parsed), batch_id=batch_id)
             deciding = deciding_changes(parsed)
             records = overall_records(deciding, *_CHANGE).join(self._runs, "bha_id")
             rows = records.unionByName(deciding.selectExpr(*_CHANGE, "0 AS record_no"), allowMissingColumns=True)

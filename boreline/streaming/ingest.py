@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boreline.functions.clock import period_start
+from boreline.operators.joins import lookup_join
 from boreline.operators.samples import cast_channels
 from boreline.schemas import READINGS, WELL
+from boreline.sources.scratch import checkpointed
 from boreline.sources.versioned import by_day
 from boreline.streaming.base import StreamJob
 
@@ -14,8 +17,8 @@ _READING = (WELL, "timepoint", *READINGS)
 class SampleIngest(StreamJob):
     """Stores every distinct reading once, with the load that first delivered it.
 
-    A batch is compared with the stored days that it touches and only ever adds files, so a repeat
-    is recognised however late it comes.
+    A batch is compared with what is stored for the wells and hours that it touches, so a repeat is
+    recognised however late it comes.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -27,10 +30,12 @@ class SampleIngest(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         readings = batch.groupBy(*_READING).agg(F.min("loaded_at").alias("loaded_at"))
         if self.table.exists:
-            known = self.table.read(self.table.partitions_of(batch))
+            hours = checkpointed(_with_hour(batch).select(WELL, "hour").distinct())
+            days = self.table.partitions_of(hours.frame.selectExpr("hour AS timepoint"))
+            known = lookup_join(_with_hour(self.table.read(days)), hours, [WELL, "hour"], "left_semi")
             is_same = F.expr(" AND ".join(f"arrived.{name} <=> known.{name}" for name in _READING))
             readings = readings.alias("arrived").join(known.alias("known"), is_same, "left_anti")
-        self.table.write(readings, batch_id=batch_id)
+        self.table.append(readings, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         """Readings, distinct timepoints and mean depth per well and date."""
@@ -43,3 +48,7 @@ class SampleIngest(StreamJob):
                 F.expr("avg(hole_depth) AS mean_depth"),
             )
         )
+
+
+def _with_hour(samples: DataFrame) -> DataFrame:
+    return samples.withColumn("hour", period_start("timepoint", "1 hour"))

@@ -31,8 +31,8 @@ class LiveProfile(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         taken = join_traces_to_windows(batch, self._windows, labels=[WELL])
         if not has_taken(self._samples, batch_id):
-            self._samples.write(taken, batch_id=batch_id)
-        wells = checkpointed(taken.select(WELL).distinct()).for_join()
-        history = self._samples.read(self._samples.partitions_of(wells))
+            self._samples.append(taken, batch_id=batch_id)
+        wells = checkpointed(taken.select(WELL).distinct())
+        history = self._samples.read(self._samples.partitions_of(wells.frame))
         profile = curve_lateral_profile(history, filter_wells(self._windows.frame, wells))
-        self.table.replace(wells, profile, batch_id=batch_id)
+        self.table.replace(wells.for_join(), profile, batch_id=batch_id)

@@ -28,8 +28,10 @@ def assert_rows(result, rows):
 
 def rename_columns(result, database):
     metrics = ["Footage Drilled", "Average ROP", "Rotating ROP", "Sliding ROP", "Effective ROP", "Sliding Percentage"]
-    labels = [f"{part} {metric}" for part in ("Overall", "Surface", "Intermediate", "Curve", "Lateral") for metric in metrics]
-    identity = ["Well Name", "Well ID", "BHA Name", "Hole Size", "Start Depth (MD)", "End Depth (MD)", "Sections Drilled"]
+    sections = ("Overall", "Surface", "Intermediate", "Curve", "Lateral")
+    labels = [f"{section} {metric}" for section in sections for metric in metrics]
+    depths = ["Start Depth (MD)", "End Depth (MD)"]
+    identity = ["Well Name", "Well ID", "BHA Name", "Hole Size", *depths, "Sections Drilled"]
     assert list(result.columns) == [*identity, "Total Footage Drilled", *labels[1:]]
     expected = database.frame("project_columns")
     assert len(result) == len(expected)
@@ -51,7 +53,8 @@ def clip(values, max_passes=10):
 
 def rop_sigma_clipping(result, database):
     rows = []
-    for key, samples in database.frame("section_samples", "on_bottom AND rop IS NOT NULL").groupby([WELL, "hole_section"]):
+    rates = database.frame("section_samples", "on_bottom AND rop IS NOT NULL")
+    for key, samples in rates.groupby([WELL, "hole_section"]):
         kept, passes = clip(samples["rop"])
         rows.append((*key, len(samples), len(kept), passes, np.mean(kept), min(kept), max(kept)))
     assert_rows(result, rows)
@@ -91,7 +94,8 @@ def profile_depth_alignment(result, database):
                 ways = [cells[way] for way in ((i - 1, j - 1), (i - 1, j), (i, j - 1)) if way in cells]
                 least = min(cost for cost, _ in ways)
                 paths = {path for cost, some in ways if cost <= least + 1e-7 for path in some}
-                cells[i, j] = (least + abs(rate - fleet_rate), {(shift + depth - fleet_depth, n + 1) for shift, n in paths})
+                extended = {(shift + depth - fleet_depth, n + 1) for shift, n in paths}
+                cells[i, j] = (least + abs(rate - fleet_rate), extended)
         cost, paths = cells[len(own) - 1, len(fleet) - 1]
         assert found.bin_count == len(own)
         assert math.isclose(found.alignment_cost, cost, abs_tol=1e-7)
@@ -259,7 +263,8 @@ def bha_rop_prediction(result, database):
     runs = database.frame("scan_relational", "isfinite(hole_size) AND hole_size > 0")
     metrics = database.frame("bha_section_metrics", "effective_rop > 0 AND hole_section <> 'all'")
     examples = metrics.groupby(["bha_id", "hole_section"], as_index=False)["effective_rop"].mean().merge(runs)
-    is_held_out = examples["well_uid"].isin(database.frame("join_wellbore_bha", "updated_at >= '2024-01-01'")["well_uid"])
+    recent = database.frame("join_wellbore_bha", "updated_at >= '2024-01-01'")
+    is_held_out = examples["well_uid"].isin(recent["well_uid"])
     known = result.drop(columns="predicted_rop")
     assert_rows(known, examples.loc[is_held_out, known.columns].itertuples(index=False))
     assert np.isfinite(result["predicted_rop"]).all() and (result["predicted_rop"] >= 0).all()
@@ -271,8 +276,10 @@ def bha_rop_prediction(result, database):
 def open_phase_finish_forecast(result, database):
     windows = database.frame("section_windows").merge(database.frame("scan_wells"))
     is_latest = windows["start_ts"] == windows.groupby(WELL)["start_ts"].transform("max")
-    is_live = windows["is_open"] & (windows["start_ts"] < windows["end_ts"]) & ~(windows["rig_release"] <= windows["end_ts"])
+    is_released = windows["rig_release"] <= windows["end_ts"]
+    is_live = windows["is_open"] & (windows["start_ts"] < windows["end_ts"]) & ~is_released
     identity = [WELL, "hole_section", "start_ts"]
     assert_rows(result[identity], windows.loc[is_latest & is_live, identity].itertuples(index=False))
     forecasts = result[result["basis"] != "unknown"]
-    assert (forecasts["remaining_hours"] > 0).all() and (forecasts["forecast_end_ts"] > pd.Timestamp("2024-03-01")).all()
+    assert (forecasts["remaining_hours"] > 0).all()
+    assert (forecasts["forecast_end_ts"] > pd.Timestamp("2024-03-01")).all()

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from boreline.schemas import TABLES
+from boreline.schemas import CHANNELS, TABLES
 
 START = datetime(2024, 1, 1)
 
@@ -18,7 +18,7 @@ def at(seconds=0.0, **offset):
 
 def sample(seconds, depth, well=1, **readings):
     """A sample of ordinary rotary drilling, but for the readings given."""
-    usual = {"rop": 100, "diff_press": 250, "pressure": 2400, "pump_rate": 600, "ctor": 8, "wt_on_bit": 25, "rotary": 70}
+    usual = dict(zip(CHANNELS, (100, 250, 2400, 600, 8, 25, 70), strict=True))
     identity = {"well_info_id": well, "timepoint": at(seconds), "loaded_at": at(seconds + 60)}
     return {**identity, "hole_depth": depth, **usual, "rsup": 1, "rsub": 1, **readings}
 

@@ -28,9 +28,11 @@ def test_only_one_complete_object_with_a_proper_array_is_valid(spark):
 
 
 def test_wrongly_typed_values_are_null_and_the_rest_stays(spark, tmp_path):
-    odd = {"_id": 5, "name": "kept", "mdStart": "12.5", "mdEnd": 3, "avgRop": [], "slidingROP": {"section": {"all": True}}}
+    odd = {"_id": 5, "name": "kept", "mdStart": "12.5", "mdEnd": 3}
+    odd |= {"avgRop": [], "slidingROP": {"section": {"all": True}}}
     sound = {"avgRop": {"section": {"all": 1.5e2}}, "_id": "b", "name": {"a": 1}, "mdStart": -0.25}
-    changes = frame(spark, [(1, at(), "u", "upsert", json.dumps({"bha": [7, odd, None, sound]}))] * 2, "bha_doc_changes")
+    text = json.dumps({"bha": [7, odd, None, sound]})
+    changes = frame(spark, [(1, at(), "u", "upsert", text)] * 2, "bha_doc_changes")
     loaded = load_documents(changes, str(tmp_path))
     assert tuples(loaded, "record_no", "bha_id", "bha_name", "md_start", "md_end", "avg_rop", "sliding_rop") == [
         (2, None, "kept", None, 3.0, None, None),
@@ -54,12 +56,14 @@ def test_all_thirty_metrics_survive_a_trip_through_json(spark, data_root):
 @pytest.fixture
 def store(spark, tmp_path):
     seeded = DocumentStore(spark, str(tmp_path))
-    seeded.seed(frame(spark, [("kept", [{"_id": "k"}]), ("kept", None), ("gone", []), ("new", []), (None, [])], "bha_docs"))
+    documents = [("kept", [{"_id": "k"}]), ("kept", None), ("gone", []), ("new", []), (None, [])]
+    seeded.seed(frame(spark, documents, "bha_docs"))
     return seeded
 
 
 def test_late_and_repeated_changes_do_not_undo_newer_ones(spark, tmp_path, store):
-    first = [(5, at(days=5), "gone", "delete", None), upsert(6, "new", "a", "b", day=5), (7, at(), None, "delete", None)]
+    deletes = [(5, at(days=5), "gone", "delete", None), (7, at(), None, "delete", None)]
+    first = [*deletes, upsert(6, "new", "a", "b", day=5)]
     late = [upsert(9, "gone", "revived", day=4), upsert(4, "new", "older", day=5), upsert(8, "added", "c")]
     store.apply(frame(spark, first, "bha_doc_changes"))
     reopened = DocumentStore(spark, str(tmp_path))

@@ -12,7 +12,7 @@ DEPTHS = "well_info_id long, phase_mode string, timepoint timestamp_ntz, hole_de
 
 
 def depth_rows(spark, wells, step_seconds=1):
-    rows = [(well, "cl", at(step_seconds * n), depth) for well, depths in wells.items() for n, depth in enumerate(depths)]
+    rows = [(well, "cl", at(step_seconds * n), depth) for well in wells for n, depth in enumerate(wells[well])]
     return frame(spark, rows, DEPTHS)
 
 
@@ -57,7 +57,8 @@ def test_clock_days_match_a_search_over_all_points(spark):
     rng, day, rows, expected = random.Random(3), 86_400, [], []
     for well in range(60):
         step = rng.choice([600, 1800, 7000, 43_200])
-        readings = [(step * n, float(n // 2 + rng.randrange(12))) for n in rng.choices(range(400), k=rng.randrange(1, 300))]
+        ticks = rng.choices(range(400), k=rng.randrange(1, 300))
+        readings = [(step * tick, float(tick // 2 + rng.randrange(12))) for tick in ticks]
         rows += [(well, "cl", at(second), depth) for second, depth in readings]
         points = dict(sorted(readings))
         origins = {end: min(other for other in points if other >= end - day) for end in points}
@@ -73,7 +74,8 @@ def test_a_record_must_beat_everything_that_came_strictly_earlier(spark):
     rows = [(well, "cl", feet, at(days=day)) for well, (day, feet) in days_and_feet.items()]
     best = frame(spark, rows, "well_info_id long, phase_mode string, max_footage double, to_ts timestamp_ntz")
     board = footage_leaderboard(best, window(spark, "cl", *days_and_feet), places=2)
-    assert tuples(board, "well_info_id", "place", "is_record") == [(1, 1, True), (2, 2, False), (5, 1, True), (6, 2, True)]
+    expected = [(1, 1, True), (2, 2, False), (5, 1, True), (6, 2, True)]
+    assert tuples(board, "well_info_id", "place", "is_record") == expected
 
 
 def test_days_without_samples_keep_the_depth_reached(spark):

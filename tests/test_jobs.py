@@ -55,9 +55,18 @@ def test_a_stopped_merge_leaves_the_last_table_and_can_be_repeated(spark, tmp_pa
     assert tuples(table().read(), "hole_depth", "rop") == [(11, None), (12, 100), (20, 100)]
 
 
+def test_appends_are_compacted_and_the_folders_left_over_are_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("boreline.sources.versioned.MAX_FOLDERS", 2)
+    table = VersionedTable(spark, str(tmp_path), by_day("timepoint"))
+    for depth in (10, 20, 30):
+        table.append(frame(spark, [sample(depth, depth)], "traces"))
+    assert tuples(table.read(), "hole_depth") == [(10,), (20,), (30,)] and len(table.read().inputFiles()) == 1
+    assert tuples(spark.read.parquet(*table.unused_folders()), "hole_depth") == [(10,), (20,)]
+
+
 def test_a_table_that_was_never_published_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        VersionedTable(spark, str(tmp_path)).read()
+        VersionedTable(spark, str(tmp_path), by_day("timepoint")).read()
 
 
 def test_the_archive_holds_each_well_once_whatever_is_stopped_or_repeated(spark, tmp_path):
@@ -139,7 +148,8 @@ def test_an_extract_gives_the_same_answers_as_its_sources(spark, data_root, tmp_
     wells = Database(data).frame("label_well")["well_info_id"].unique()[:2].tolist()
     extract_tables(spark, data, str(tmp_path), well_ids=wells, hole_sizes=HOLE_SIZES, as_of=AS_OF)
     everything = window_samples(spark, data)
-    assert_same_rows(window_samples(spark, tmp_path).toArrow(), everything.where(everything.well_info_id.isin(wells)).toArrow())
+    wanted = everything.where(everything.well_info_id.isin(wells))
+    assert_same_rows(window_samples(spark, tmp_path).toArrow(), wanted.toArrow())
     assert_same_rows(bha_report(spark, tmp_path).toArrow(), Database(data).stated("bha_report"))
 
 

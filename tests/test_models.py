@@ -44,12 +44,17 @@ def test_clipping_gives_the_same_in_one_task_and_across_many(spark, strained):
         expected.append((name, len(values), len(kept), passes, np.mean(kept), min(kept), max(kept)))
     assert [row[3] for row in expected] == [0, 0, 2, 10]
     for session in (spark, strained):
-        samples = frame(session, [(name, rop) for name, rates in wells.items() for rop in rates], "name string, rop double")
+        samples = frame(session, [(name, rop) for name in wells for rop in wells[name]], "name string, rop double")
         brute_force.assert_rows(clipped_rop(samples, ["name"]).toPandas(), expected)
 
 
 def test_zones_follow_steps_and_the_shallowest_split_wins_a_tie(spark):
-    wells = {1: [50] * 4 + [None] + [150] * 3 + [90] * 5, 2: [80, 80.1] * 5, 3: [1, 500, 1, 500, 1], 4: [0, 0, 0, 9, 0, 0, 0]}
+    wells = {
+        1: [50] * 4 + [None] + [150] * 3 + [90] * 5,
+        2: [80, 80.1] * 5,
+        3: [1, 500, 1, 500, 1],
+        4: [0, 0, 0, 9, 0, 0, 0],
+    }
     assert tuples(rop_zones(profile(spark, wells)), "well_info_id", "zone_no", "first_depth", "bin_count") == [
         (1, 1, 90, 4),
         (1, 2, 540, 3),
@@ -78,7 +83,8 @@ def test_curves_too_long_for_a_task_are_simplified_exactly(strained):
         4: np.full(700, 55.5),
         5: np.array([1.0]),
     }
-    traces = frame(strained, [sample(100 * n, depth, well) for well in curves for n, depth in enumerate(curves[well])], "traces")
+    rows = [sample(100 * n, depth, well) for well in curves for n, depth in enumerate(curves[well])]
+    traces = frame(strained, rows, "traces")
     expected = [
         (well, at(100 * n), depths[n])
         for well, depths in curves.items()
@@ -165,14 +171,17 @@ def test_forecasts_for_held_out_wells_beat_the_median_duration(spark):
     durations = {well: rng.gauss(8000, 300) / pace for well, pace in paces.items()}
     known_hours = {well: hours if well < 25 else 0.6 * hours for well, hours in durations.items()}
     traces = [
-        sample(900 * n, 9000 + paces[well] * n / 4, well) for well, hours in known_hours.items() for n in range(int(4 * hours))
+        sample(900 * n, 9000 + paces[well] * n / 4, well)
+        for well, hours in known_hours.items()
+        for n in range(int(4 * hours))
     ]
     windows = [(well, "LATERAL", at(), at(hours=hours), well >= 25) for well, hours in known_hours.items()]
     windows += [(50, "LATERAL", at(), at(hours=1), True), (51, "CURVE", at(), at(hours=1), True)]
     windows += [(52, "LATERAL", at(), at(hours=9), True), (0, "CURVE", at(hours=-9), at(hours=-1), True)]
     catalog = [{"well_info_id": well, "rig_release": at(hours=5) if well == 52 else None} for well in range(53)]
     schema = "well_info_id long, hole_section string, start_ts timestamp_ntz, end_ts timestamp_ntz, is_open boolean"
-    forecast = finish_forecast(frame(spark, traces, "traces"), frame(spark, windows, schema), frame(spark, catalog, "well_info"))
+    tables = (frame(spark, traces, "traces"), frame(spark, windows, schema), frame(spark, catalog, "well_info"))
+    forecast = finish_forecast(*tables)
 
     *drilling, unsampled, unprecedented = tuples(forecast, "well_info_id", "basis", "forecast_end_ts")
     assert [row[:2] for row in drilling] == [(well, "footage") for well in range(25, 40)]
@@ -186,4 +195,5 @@ def test_advice_follows_the_fastest_wells_not_the_most_sampled(spark):
     slow = [sample(n, 9100, well, rop=50 + well) for well in (1, 2, 3) for n in range(100)]
     traces = frame(spark, [*slow, sample(0, 9499, 4, rop=200, wt_on_bit=38, rotary=95)], "traces")
     advice = parameter_advice(traces, lateral(spark, 1, 2, 3, 4))
-    assert tuples(advice, "depth_from", "wt_on_bit", "rotary", "expected_rop", "usual_rop") == [(9000, 38, 95, 200, 52.5)]
+    shown = ("depth_from", "wt_on_bit", "rotary", "expected_rop", "usual_rop")
+    assert tuples(advice, *shown) == [(9000, 38, 95, 200, 52.5)]

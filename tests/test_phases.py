@@ -29,7 +29,7 @@ def phases(spark):
         for section, *days in own
     ]
     return drill_phases(
-        frame(spark, [(well, f"A{well}", "catalog", None if well == 3 else at(), None) for well in PHASES], "well_info"),
+        frame(spark, [(well, f"A{well}", None, None if well == 3 else at(), None) for well in PHASES], "well_info"),
         frame(spark, [(f"H{well}", f"Well {well}", f"A{well}") for well in PHASES], "well_header"),
         frame(spark, [(f"J{well}", f"H{well}", "DRILLING - ORIGINAL") for well in PHASES], "well_job"),
         frame(spark, records, "job_phase"),

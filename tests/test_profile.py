@@ -25,7 +25,8 @@ def test_bins_include_their_deep_edge_and_empty_ones_stay(spark):
     depths = [100, 104, 110, 115, 118, 120, 135, 140, 143]
     rates = [10, 20, 30, None, 60, 20, 40, 100, 500]
     profile = small_profile(spark, {1: list(zip(depths, rates, strict=True))})
-    assert tuples(profile, "depth", "rop", "cum_hours") == [(10, 20, 0.5), (20, 40, 0.75), (30, None, None), (40, 50, 0.95)]
+    expected = [(10, 20, 0.5), (20, 40, 0.75), (30, None, None), (40, 50, 0.95)]
+    assert tuples(profile, "depth", "rop", "cum_hours") == expected
 
 
 def test_wells_without_a_full_or_possible_bin_give_no_rows_and_stop_nothing(spark):
@@ -41,7 +42,7 @@ def test_wells_without_a_full_or_possible_bin_give_no_rows_and_stop_nothing(spar
 
 
 def test_a_zero_rate_makes_all_later_hours_infinite(spark):
-    bins = frame(spark, [(1, 10.0 * n, rop) for n, rop in enumerate([20, 0, None, 50], 1)], "well long, depth double, rop double")
+    bins = frame(spark, [(1, 10, 20), (1, 20, 0), (1, 30, None), (1, 40, 50)], "well long, depth double, rop double")
     hours = cumulative_hours(bins, keys=["well"], bin_ft=10)
     expected = [(10, 0.5, False), (20, None, True), (30, None, False), (40, None, True)]
     assert tuples(hours, "depth", "cum_hours", "is_infinite") == expected

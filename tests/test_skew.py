@@ -8,12 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from boreline.operators.components import connected_components
-from boreline.operators.joins import attach_to_samples
+from boreline.operators.joins import lookup_join
 from boreline.operators.neighbours import nearest_neighbours
 from boreline.operators.percentiles import aggregate_with_percentiles
 from boreline.operators.series import sample_series
-from boreline.settings import task_rows
-from boreline.sources.scratch import checkpointed
+from boreline.settings import BROADCAST_BYTES, TASK_ROWS, task_rows
 from tests.support import brute_force
 from tests.support.rows import at, frame, tuples
 
@@ -45,15 +44,19 @@ def test_a_series_stays_in_order_and_in_small_pieces(strained, crowd):
     assert tuples(found) == expected
 
 
-def test_a_shuffle_join_spreads_a_busy_well(strained):
-    session = strained.newSession()
-    for key in ("spark.boreline.broadcastBytes", "spark.sql.autoBroadcastJoinThreshold"):
-        session.conf.set(key, "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    facts = checkpointed(frame(session, [(1, "Busy 1H")], "well_info_id long, name string"))
-    joined = attach_to_samples(frame(session, CROWDS["long record"], DEPTHS), facts)
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_shuffle_join_spreads_hot_keys_and_equals_a_plain_join(spark, how):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS, "64")
+    session.conf.set(BROADCAST_BYTES, "-1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(3000, numPartitions=16).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS well")
+    facts = frame(session, [(7, "Busy"), (7, "Twin"), (10, "Quiet"), (None, "Lost")], "well long, name string")
+    joined = lookup_join(rows, facts, ["well"], how)
+    assert tuples(joined) == tuples(rows.join(facts, "well", how))
     per_task = Counter(tuples(joined.select(F.spark_partition_id())))
-    assert per_task.total() == 1500 and max(per_task.values()) < 500
+    assert max(per_task.values()) < per_task.total() / 3
 
 
 def test_percentiles_of_large_groups_are_exact(strained):
@@ -65,7 +68,7 @@ def test_percentiles_of_large_groups_are_exact(strained):
         "pair": [-2.0, 1e9],
         "single": [3.5],
     }
-    rows = frame(strained, [(name, value) for name, values in groups.items() for value in values], "name string, x double")
+    rows = frame(strained, [(name, value) for name in groups for value in groups[name]], "name string, x double")
     fractions = {"least": 0.0, "low": 0.1, "middle": 0.5, "high": 0.999, "most": 1.0}
     found = tuples(aggregate_with_percentiles(rows, ["name"], "x", fractions, F.count("*")))
     assert [row[:2] for row in found] == sorted((name, len(values)) for name, values in groups.items())
@@ -79,7 +82,8 @@ def test_components_of_a_long_chain_a_star_and_a_loner(spark):
     edges = [*zip(chain, chain[1:], strict=False), *((500, leaf) for leaf in range(200, 400)), (7, 7), (500, 200)]
     nodes = frame(spark, [(node,) for node in [*chain, *range(200, 400), 500, 999]], "node long")
     members = {}
-    for node, component in tuples(connected_components(nodes, frame(spark, edges, "node long, other long")), "node", "component"):
+    labelled = connected_components(nodes, frame(spark, edges, "node long, other long"))
+    for node, component in tuples(labelled, "node", "component"):
         members.setdefault(component, []).append(node)
     assert sorted(members.values()) == [sorted(chain), [*range(200, 400), 500], [999]]
 

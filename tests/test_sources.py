@@ -47,7 +47,8 @@ def test_filters_reach_a_relational_source(spark, tmp_path):
     # Spark's bundled Derby runs embedded and in memory here: no server and no port.
     spark.sparkContext.setSystemProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     url = "jdbc:derby:memory:equipment;create=true"
-    rows = frame(spark, [(1, "u", 8.5, at()), (2, "u", 17.5, at())], "id int, wellUid string, holeSize double, seen timestamp_ntz")
+    schema = "id int, wellUid string, holeSize double, seen timestamp_ntz"
+    rows = frame(spark, [(1, "u", 8.5, at()), (2, "u", 17.5, at())], schema)
     rows.write.jdbc(url, "runs")
     source = Source.jdbc(url, "runs", renames={"id": "bha_id", "wellUid": "well_uid", "holeSize": "hole_size"})
     narrow = read_table(spark, {"bha": source}, "bha").where("hole_size < 12.25")
@@ -84,7 +85,8 @@ def test_only_results_measured_as_small_are_broadcast(spark, save):
     session.conf.set(BROADCAST_BYTES, "1000")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     for length, is_broadcast in ((1, True), (500, False)):
-        side = save(session.range(5).selectExpr("id", f"struct(repeat('x', {length}) AS text) AS note"), top=F.max("id"))
+        notes = session.range(5).selectExpr("id", f"struct(repeat('x', {length}) AS text) AS note")
+        side = save(notes, top=F.max("id"))
         assert (side.row_count, side.measures) == (5, {"top": 4})
         assert ("BroadcastExchange" in plan_of(session.range(99).join(side.for_join(), "id"))) == is_broadcast
 

@@ -85,6 +85,7 @@ def test_a_late_upsert_does_not_revive_a_deleted_document(spark, tmp_path, deliv
     text = json.dumps({"bha": [{"_id": "a"}]})
     assert deliver(job, [(1, at(1), "u", "upsert", text)], "bha_doc_changes").count() == 1
     # The cut-off text is made up for the test.
-    assert deliver(job, [(3, at(3), "u", "delete", None), (4, at(4), "u", "upsert", "{")], "bha_doc_changes").count() == 0
+    delete_then_junk = [(3, at(3), "u", "delete", None), (4, at(4), "u", "upsert", "{")]
+    assert deliver(job, delete_then_junk, "bha_doc_changes").count() == 0
     assert deliver(job, [(2, at(2), "u", "upsert", text)], "bha_doc_changes").count() == 0
     assert tuples(job.quarantined(), "change_id") == [(4,)]
