@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boreline.functions.clock import OUTAGE_SECONDS, in_hours, in_seconds, period_start, seconds
+from boreline.functions.clock import OUTAGE_SECONDS, in_hours, in_seconds, period_start, seconds, unless_outage
 from boreline.functions.depth import time_depth_point
 from boreline.functions.readings import (
     CONNECTION,
@@ -28,22 +28,21 @@ def rig_state_hours(traces: DataFrame) -> DataFrame:
     A sample lasts until the well's next one, unless an outage lies between them.
     """
     samples = cast_channels(traces.drop("loaded_at"))
-    slices = sample_series(samples, [WELL], later_ts=after(F.min, "timepoint")).slices()
-    length = F.coalesce(F.lead("timepoint").over(slices.window), "later_ts") - F.col("timepoint")
-    counted = F.when(F.col("length") <= seconds(OUTAGE_SECONDS), F.col("length")).otherwise(seconds(0))
+    slices = sample_series(samples, [WELL], later_ts=after("min", "timepoint")).slices()
+    length = F.expr(f"coalesce(lead(timepoint) {slices.over}, later_ts) - timepoint")
     return (
         slices.rows.withColumn("length", length)
         .groupBy(WELL, F.to_date("timepoint").alias("sample_date"), activity().alias("activity"))
-        .agg(F.count("*").alias("sample_count"), in_hours(F.sum(counted)).alias("total_hours"))
+        .agg(F.count("*").alias("sample_count"), in_hours(F.sum(unless_outage("length"))).alias("total_hours"))
     )
 
 
 def connection_times(traces: DataFrame) -> DataFrame:
     """Every pause between two drilling samples that holds a connection and no tripping."""
     samples = cast_channels(traces.where(is_present("rsup")).select(WELL, "timepoint", *SENSORS, "rsup"))
-    series = sample_series(samples, [WELL], later_ts=after(F.min, "timepoint"))
+    series = sample_series(samples, [WELL], later_ts=after("min", "timepoint"))
     slices = series.slices()
-    next_ts = F.coalesce(F.lead("timepoint").over(slices.window), "later_ts")
+    next_ts = F.expr(f"coalesce(lead(timepoint) {slices.over}, later_ts)")
     fragments = run_fragments(
         slices,
         slices.rows.withColumns({"in_run": F.col("rsup") != DRILLING, "next_ts": next_ts}),
@@ -75,7 +74,7 @@ def section_performance(traces: DataFrame, windows: Windows) -> DataFrame:
     A step counts for the activity of its first sample; steps across an outage are ignored.
     """
     samples = cast_channels(section_samples(traces.where(is_present("hole_depth")).drop("loaded_at"), windows))
-    slices = sample_series(samples, SECTION_KEY, later=after(F.min, time_depth_point())).slices()
+    slices = sample_series(samples, SECTION_KEY, later=after("min", time_depth_point())).slices()
 
     def change_in(name: str) -> Column:
         return F.expr(f"coalesce(lead({name}) {slices.over}, later.{name}) - {name}")

@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boreline.functions.readings import is_above
+from boreline.functions.readings import is_above, is_present
 from boreline.operators.assemblies import (
     REPORT_LIMIT,
-    distinct_wells,
-    explode_runs,
+    explode_fields,
     filter_hole_size,
     recency_order,
-    record_identity,
     section_metrics,
     semi_join_documents,
     top_recent_runs,
@@ -27,13 +25,8 @@ def recent_runs(
     """The runs that the report starts from, with how many records it will find for each."""
     chosen = top_recent_runs(wellbore, filter_hole_size(bha, low, high), limit)
     runs = checkpointed(chosen.withColumn("place", F.row_number().over(Window.orderBy(*recency_order()))))
-    records = explode_runs(semi_join_documents(documents, distinct_wells(runs.for_join())))
-    counts = (
-        records.selectExpr("record._id AS bha_id")
-        .join(runs.for_join(), "bha_id", "left_semi")
-        .groupBy("bha_id")
-        .agg(F.count("*").alias("records"))
-    )
+    records = explode_fields(semi_join_documents(documents, runs), {"bha_id": "_id"})
+    counts = records.join(runs.for_join(), "bha_id", "left_semi").groupBy("bha_id").agg(F.count("*").alias("records"))
     return runs.frame.join(counts, "bha_id", "left").selectExpr(
         "place", "bha_id", "hole_size", "well_name", "well_uid", "updated_at", "coalesce(records, 0) AS record_count"
     )
@@ -81,16 +74,15 @@ def top_runs(bha: DataFrame, documents: DataFrame, wellbore: DataFrame, places:
 
 def run_depths(documents: DataFrame) -> DataFrame:
     """The distinct, complete combinations of ``uid``, ``bha_id``, ``md_start`` and ``md_end``."""
-    return explode_runs(documents).select("uid", *record_identity()).drop("bha_name").dropna().distinct()
+    records = explode_fields(documents, {"bha_id": "_id", "md_start": "mdStart", "md_end": "mdEnd"})
+    return records.where(is_present("md_start", "md_end")).drop("record_no").dropna().distinct()
 
 
 def run_sequence(documents: DataFrame) -> DataFrame:
     """Each well's runs in depth order; ``gap_ft`` is unreported hole, or an overlap if negative."""
     runs = checkpointed(run_depths(documents).where("md_start < md_end")).frame
     order, by_depth = ["md_start", "md_end", "bha_id"], F.expr("floor(md_start / 10000)")
-    slices = cut_series(runs, ["uid"], order, by_depth, earlier_end=before(F.max, "md_end")).slices()
-    earlier_rows = slices.window.rowsBetween(Window.unboundedPreceding, -1)
-    reached = F.greatest(F.max("md_end").over(earlier_rows), "earlier_end")
+    slices = cut_series(runs, ["uid"], order, by_depth, earlier_end=before("max", "md_end")).slices()
     return slices.rows.select(
         "uid",
         slices.position.cast("int").alias("run_no"),
@@ -98,5 +90,5 @@ def run_sequence(documents: DataFrame) -> DataFrame:
         "md_start",
         "md_end",
         F.col("series_rows").alias("run_count"),
-        (F.col("md_start") - reached).alias("gap_ft"),
+        F.expr(f"md_start - greatest(max(md_end) {slices.earlier}, earlier_end) AS gap_ft"),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boreline.functions.clock import OUTAGE_SECONDS, in_hours, seconds
+from boreline.functions.clock import in_hours, unless_outage
 from boreline.functions.depth import time_depth_point
 from boreline.functions.readings import DRILLING, ROTATING, SLIDING, is_present, on_bottom
 from boreline.operators.joins import lookup_join
@@ -23,7 +23,7 @@ def slide_sheet(traces: DataFrame) -> DataFrame:
     """
     drilling = traces.where(on_bottom((ROTATING, SLIDING)) & is_present("hole_depth"))
     samples = cast_channels(drilling.select(WELL, "timepoint", *SENSORS, "rsub"))
-    series = sample_series(samples, [WELL], later=after(F.min, time_depth_point()))
+    series = sample_series(samples, [WELL], later=after("min", time_depth_point()))
     slices = series.slices()
     steps = slices.rows.withColumns(
         {
@@ -32,14 +32,13 @@ def slide_sheet(traces: DataFrame) -> DataFrame:
             "next_depth": F.expr(f"coalesce(lead(hole_depth) {slices.over}, later.hole_depth, hole_depth)"),
         }
     )
-    counted = F.when(F.col("length") <= seconds(OUTAGE_SECONDS), F.col("length")).otherwise(seconds(0))
     fragments = run_fragments(
         slices,
         steps,
         F.expr("min(timepoint) AS start_ts"),
         F.expr("min_by(hole_depth, row_no) AS start_depth"),
         F.expr("max_by(next_depth, row_no) AS end_depth"),
-        F.sum(counted).alias("length"),
+        F.sum(unless_outage("length")).alias("length"),
     )
     slides = (
         number_runs(series, fragments)

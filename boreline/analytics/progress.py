@@ -87,7 +87,7 @@ def _with_day_earlier(samples: DataFrame, keys: list[str]) -> DataFrame:
     ).where("is_point OR can_win")
     point = "if(is_point, struct(timepoint, height), NULL)"
     order, hour = ["placed_at", "is_point", "height"], period_start("placed_at", "1 hour")
-    slices = cut_series(events, keys, order, hour, later_point=after(F.min, F.expr(point))).slices()
+    slices = cut_series(events, keys, order, hour, later_point=after("min", point)).slices()
     return (
         slices.rows.withColumn("origin", F.expr(f"coalesce(lead({point}) IGNORE NULLS {slices.over}, later_point)"))
         .where("NOT is_point")

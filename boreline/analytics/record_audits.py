@@ -1,10 +1,10 @@
 """Checks of the hand-kept records, within each system and between them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boreline.functions.identifiers import api_key, name_key
-from boreline.operators.assemblies import explode_runs, record_identity, record_metrics
+from boreline.operators.assemblies import explode_fields, explode_runs, record_identity, record_metrics
 from boreline.operators.components import connected_components
 from boreline.operators.joins import lookup_join
 from boreline.operators.series import after, before, cut_series
@@ -34,8 +34,8 @@ def audit_run_records(documents: DataFrame) -> DataFrame:
 def reconcile_runs(bha: DataFrame, documents: DataFrame) -> DataFrame:
     """For every run id in either source, whether the report finds it once, never or several times."""
     filed = (
-        explode_runs(documents)
-        .groupBy(F.expr("record._id AS bha_id"), "uid")
+        explode_fields(documents, {"bha_id": "_id"})
+        .groupBy("bha_id", "uid")
         .agg(F.count("*").alias("records"))
         .where("bha_id IS NOT NULL")
     )
@@ -99,12 +99,11 @@ def audit_phases(phase: DataFrame, job: DataFrame) -> DataFrame:
         ["idrecparent"],
         ["start_ts", "end_ts"],
         F.expr("coalesce(year(start_ts), -1000000)"),
-        earlier_end=before(F.max, F.expr(end)),
-        later_start=after(F.min, F.expr(start)),
+        earlier_end=before("max", end),
+        later_start=after("min", start),
     ).slices()
-    earlier_rows = slices.window.rowsBetween(Window.unboundedPreceding, -1)
     neighbours = {
-        "earlier_end": F.greatest(F.max(F.expr(end)).over(earlier_rows), "earlier_end"),
+        "earlier_end": F.expr(f"greatest(max({end}) {slices.earlier}, earlier_end)"),
         "later_start": F.expr(f"coalesce(lead({start}) IGNORE NULLS {slices.over}, later_start)"),
     }
     counts = {

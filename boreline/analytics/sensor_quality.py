@@ -10,7 +10,7 @@ from boreline.functions.depth import time_depth_point
 from boreline.functions.readings import NO_READING, is_good, is_present, on_bottom
 from boreline.operators.runs import number_runs, run_fragments
 from boreline.operators.samples import cast_channels
-from boreline.operators.series import before, sample_series
+from boreline.operators.series import SLICE_SECONDS, before, sample_series
 from boreline.schemas import CHANNELS, SAMPLE_ORDER, SENSORS, WELL
 
 # The channels that always flicker while drilling; rotary speed and pump rate are set points.
@@ -123,9 +123,9 @@ def frozen_sensor_runs(
 def depth_reversals(traces: DataFrame, tolerance_ft: float = 2.0) -> DataFrame:
     """Episodes in which recorded depth lies more than the tolerance above the deepest point so far."""
     samples = traces.where(is_present("hole_depth")).select(WELL, "timepoint", "hole_depth")
-    series = sample_series(samples, [WELL], earlier_peak=before(F.max, "hole_depth"))
+    series = sample_series(samples, [WELL], earlier_peak=before("max", "hole_depth"))
     slices = series.slices()
-    peaks = slices.rows.withColumn("peak", F.greatest(F.max("hole_depth").over(slices.so_far), "earlier_peak"))
+    peaks = slices.rows.withColumn("peak", F.expr(f"greatest(max(hole_depth) {slices.so_far}, earlier_peak)"))
     fragments = run_fragments(
         slices,
         peaks.withColumn("in_run", F.expr("peak - hole_depth") > tolerance_ft),
@@ -149,22 +149,23 @@ def depth_reversals(traces: DataFrame, tolerance_ft: float = 2.0) -> DataFrame:
 
 def fill_dropouts(traces: DataFrame, max_age_seconds: int = OUTAGE_SECONDS) -> DataFrame:
     """Number all samples and replace bad readings by the last good one, if that is recent enough."""
+    # Only a reading from the end of its hour can still be fresh in the next one.
+    can_carry = f"(part > 0 OR timepoint >= slice + INTERVAL '{SLICE_SECONDS - max_age_seconds}' SECOND)"
 
-    def sort_key_if_good(name: str) -> Column:
+    def sort_key_if_good(name: str) -> str:
         leading = SAMPLE_ORDER[: SAMPLE_ORDER.index(name) + 1]
-        return F.expr(f"if({name} <> {NO_READING}D, struct({', '.join(leading)}), NULL)")
+        return f"if({can_carry} AND {name} <> {NO_READING}D, struct({', '.join(leading)}), NULL)"
 
     samples = cast_channels(traces.select(WELL, "timepoint", *SENSORS))
-    carries = {f"{name}_carried": before(F.max, sort_key_if_good(name)) for name in CHANNELS}
+    carries = {f"{name}_carried": before("max", sort_key_if_good(name)) for name in CHANNELS}
     series = sample_series(samples, [WELL], **carries)
     slices = series.bare_slices()
-    so_far = slices.over_last("UNBOUNDED")
 
     # For each channel, its last good value and the time of it: in the slice, or else before it.
     in_slice, carried = {}, {}
     for name in CHANNELS:
         for target, column in ((f"{name}_last", name), (f"{name}_last_ts", "timepoint")):
-            in_slice[target] = F.expr(f"last(if({name} <> {NO_READING}D, {column}, NULL)) IGNORE NULLS {so_far}")
+            in_slice[target] = F.expr(f"last(if({name} <> {NO_READING}D, {column}, NULL)) IGNORE NULLS {slices.so_far}")
             carried[f"{target}_before"] = F.expr(f"{name}_carried.{column}")
     searched = slices.rows.withColumns({"row_no": F.expr(f"row_number() {slices.over}"), **in_slice})
     sourced = series.deriving(carried).with_census(searched).withColumns(

@@ -12,14 +12,13 @@ from pyspark.sql import SparkSession
 from boreline.plans.catalog import all_queries
 from boreline.session import build_session
 from boreline.sources.csv import write_csv
-from boreline.sources.parquet import overwrite_table
 from boreline.sources.tables import Source
 
 _TIME = {"type": datetime.fromisoformat, "metavar": "TIME"}
 
 # A query is offered the options that it has a parameter for.
 _OPTIONS = {
-    "output": {"metavar": "FOLDER", "help": "where the job keeps its files (default: a new scratch folder)"},
+    "output": {"metavar": "FOLDER", "help": "the job keeps its files in a subfolder of this (default: scratch space)"},
     "as_of": {**_TIME, "help": "the time at which open phases are cut off (default: now)"},
     "modes": {"nargs": "+", "choices": ["int", "cl"], "help": "intermediate section, curve and lateral, or both"},
     "well_id": {"type": int, "help": "the well's id in the sensor catalog"},
@@ -45,7 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
         inputs = command.add_mutually_exclusive_group(required=True)
         inputs.add_argument("--data", metavar="FOLDER", help="a folder with <table>.parquet for each table")
         inputs.add_argument("--sources", dest="data", type=read_sources, metavar="FILE", help="a JSON file of sources")
-        command.add_argument("--save", metavar="FOLDER", help="overwrite this folder with the result, not showing it")
+        command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder, not showing it")
         command.add_argument("--save-format", choices=["parquet", "csv"], default="parquet")
         for parameter in inspect.signature(query).parameters:
             if parameter in _OPTIONS:
@@ -67,6 +66,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if target is None:
         result.show(truncate=False)
     elif file_format == "csv":
-        write_csv(result, target)
+        write_csv(result, target, mode="errorifexists")
     else:
-        overwrite_table(result, target)
+        result.write.parquet(target)

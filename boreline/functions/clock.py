@@ -21,6 +21,11 @@ def seconds(length: int) -> Column:
     return F.expr(f"INTERVAL '{int(length)}' SECOND")
 
 
+def unless_outage(name: str) -> Column:
+    """The interval from one sample to the next, or zero if it is unknown or spans an outage."""
+    return F.when(F.col(name) <= seconds(OUTAGE_SECONDS), F.col(name)).otherwise(seconds(0))
+
+
 def in_seconds(interval: Column) -> Column:
     """An interval as a number of seconds, fractions included."""
     return interval.cast("decimal(20, 6)").cast("double")

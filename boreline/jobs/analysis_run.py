@@ -56,7 +56,7 @@ def run_analysis(
         for mode in chosen:
             following = NEXT_COLUMNS if mode is CURVE_LATERAL else ()
             _store(best, mode, ["lag_rows", *BEST_COLUMNS, *following], f"{folder}/{mode.name}/best_footage")
-        return [depths.census.select(*MODE_KEY, "slice_rows"), best.select(*MODE_KEY, "max_footage")]
+        return [depths.census.frame.select(*MODE_KEY, "slice_rows"), best.select(*MODE_KEY, "max_footage")]
 
     findings = [
         in_modes(phases, chosen).select(*MODE_KEY, "is_stale"),

@@ -1,6 +1,7 @@
 """Runs of bottom-hole assemblies: relational rows joined to their nested performance records."""
 
 import math
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from numbers import Integral, Real
 
@@ -8,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boreline.functions.readings import present, present_columns
+from boreline.operators.joins import lookup_join
 from boreline.schemas import METRIC_SECTIONS, METRICS
-from boreline.sources.scratch import checkpointed
+from boreline.sources.scratch import Snapshot, checkpointed
 
 REPORT_LIMIT = 1000
 
@@ -79,9 +81,9 @@ def distinct_wells(runs: DataFrame) -> DataFrame:
     return runs.select("well_uid").distinct()
 
 
-def semi_join_documents(documents: DataFrame, wells: DataFrame) -> DataFrame:
+def semi_join_documents(documents: DataFrame, wells: DataFrame | Snapshot) -> DataFrame:
     """Keep the documents of some wells, before their arrays are unpacked."""
-    return documents.join(wells.selectExpr("well_uid AS uid"), "uid", "left_semi")
+    return lookup_join(documents, checkpointed(wells).select("well_uid AS uid"), ["uid"], "left_semi")
 
 
 def explode_runs(documents: DataFrame) -> DataFrame:
@@ -93,6 +95,17 @@ def explode_runs(documents: DataFrame) -> DataFrame:
     )
 
 
+def explode_fields(documents: DataFrame, paths: Mapping[str, str]) -> DataFrame:
+    """``uid``, ``record_no`` and some fields, by name and path, of every element of ``bha``.
+
+    Unlike :func:`explode_runs` this reads only those fields from storage, at the price of showing
+    a null element as a row of nulls.
+    """
+    arrays = documents.selectExpr("uid", *(f"bha.{path} AS {name}" for name, path in paths.items()))
+    zipped = arrays.selectExpr("uid", f"posexplode(arrays_zip({', '.join(paths)})) AS (position, fields)")
+    return zipped.selectExpr("uid", "position + 1 AS record_no", "fields.*")
+
+
 def record_identity() -> list[Column]:
     """A run record's id, name and depths, under our column names."""
     return [
@@ -121,16 +134,16 @@ def flatten_metrics(records: DataFrame) -> DataFrame:
     return flat.withColumns(present_columns(paths))
 
 
-def section_metrics(documents: DataFrame, metrics: tuple[str, ...] = tuple(METRICS.values())) -> DataFrame:
+def section_metrics(documents: DataFrame, metrics: Sequence[str] = tuple(METRICS.values())) -> DataFrame:
     """One row per run record and ``hole_section`` that has at least one of the ``metrics``."""
-    keys = [key for name in metrics for key in METRICS if METRICS[key] == name]
-    cells = [
-        cell
-        for section in METRIC_SECTIONS
-        for cell in (f"'{section}'", *(f"record.{key}.section.`{section}`" for key in keys))
-    ]
+    key_of = {name: key for key, name in METRICS.items()}
+    paths, cells = {"bha_id": "_id"}, []
+    for section in METRIC_SECTIONS:
+        own_paths = {f"{section}_{name}": f"{key_of[name]}.section.`{section}`" for name in metrics}
+        paths |= own_paths
+        cells += [f"'{section}'", *own_paths]
     per_section = f"stack({len(METRIC_SECTIONS)}, {', '.join(cells)}) AS (hole_section, {', '.join(metrics)})"
-    rows = explode_runs(documents).selectExpr("uid", "record_no", "record._id AS bha_id", per_section)
+    rows = explode_fields(documents, paths).selectExpr("uid", "record_no", "bha_id", per_section)
     return rows.withColumns(present_columns(metrics)).where(F.coalesce(*metrics).isNotNull())
 
 
@@ -139,13 +152,14 @@ def join_bha_performance(runs: DataFrame, records: DataFrame) -> DataFrame:
     return records.join(runs, "bha_id")
 
 
-def run_performance(runs: DataFrame, documents: DataFrame) -> DataFrame:
+def run_performance(runs: DataFrame | Snapshot, documents: DataFrame) -> DataFrame:
     """The report's columns, after ``bha_id`` and ``updated_at``, for runs paired with wellbores.
 
     Only the documents of the runs' own wells are searched. Repeated records multiply.
     """
-    records = flatten_metrics(explode_runs(semi_join_documents(documents, distinct_wells(runs))))
-    matched = join_bha_performance(runs, records).withColumn("hole_size", present("hole_size"))
+    wells, pairs = (runs, runs.for_join()) if isinstance(runs, Snapshot) else (distinct_wells(runs), runs)
+    records = flatten_metrics(explode_runs(semi_join_documents(documents, wells)))
+    matched = join_bha_performance(pairs, records).withColumn("hole_size", present("hole_size"))
     return matched.select("bha_id", "updated_at", *REPORT_LABELS)
 
 
@@ -160,7 +174,7 @@ def bha_report(
     if limit is None:
         runs = join_wellbore_bha(wellbore, sized)
     else:
-        runs = checkpointed(top_recent_runs(wellbore, sized, limit)).for_join()
+        runs = checkpointed(top_recent_runs(wellbore, sized, limit))
     return run_performance(runs, documents).drop("bha_id", "updated_at")
 
 

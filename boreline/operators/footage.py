@@ -30,7 +30,7 @@ def depth_progress(series: Series, lags: Sequence[int], look_ahead: bool = False
     if look_ahead:
         # Where looking ahead finds nothing, the block holds the end of the series.
         rows = rows.withColumns(
-            {"last_depth": F.last("hole_depth").over(blocks.whole)}
+            {"last_depth": F.expr(f"last(hole_depth) {blocks.whole}")}
             | {f"depth_after_{lag}": F.expr(f"lead(hole_depth, {lag}) {blocks.over}") for lag in lags}
         ).withColumns(
             {f"truncated_{lag}": F.expr(f"depth_after_{lag} IS NULL") for lag in lags}

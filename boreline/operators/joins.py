@@ -13,13 +13,13 @@ MAX_HOT_KEYS = 100_000
 
 
 def lookup_join(rows: DataFrame, facts: DataFrame | Snapshot, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join that never gathers the ``rows`` of a hot key in one task.
+    """An inner, left, semi or anti join that never gathers the ``rows`` of a hot key in one task.
 
     Facts of a small measured size are broadcast. Otherwise the keys are counted first: a hot key's
     rows are salted over as many tasks as they need, and its facts are repeated for each.
     """
     facts, on = checkpointed(facts), list(on)
-    if facts.fits_broadcast():
+    if facts.fits_broadcast:
         return rows.join(facts.for_join(), on, how)
 
     counts = checkpointed(rows.groupBy(*on).count(), total=F.sum("count"), largest=F.max("count"))

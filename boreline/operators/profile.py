@@ -25,13 +25,14 @@ def bounded_series(samples: DataFrame, channels: Sequence[str], keys: Sequence[s
     These are the whole feet of the first and last sample by time, not the least and greatest depth.
     """
     point = time_depth_point()
-    series = smoothable_series(samples, keys, channels, depth_in=overall(F.min, point), depth_out=overall(F.max, point))
-    return series.deriving({name: whole_feet(F.col(f"{name}.hole_depth")) for name in ("depth_in", "depth_out")})
+    ends = {"depth_in": overall("min", point), "depth_out": overall("max", point)}
+    series = smoothable_series(samples, keys, channels, **ends)
+    return series.deriving({name: whole_feet(F.col(f"{name}.hole_depth")) for name in ends})
 
 
 def depth_bounds(series: Series) -> DataFrame:
     """One row for each :func:`bounded_series`, with its ``depth_in`` and ``depth_out``."""
-    return series.census.where("rows_before = 0").select(*series.keys, "depth_in", "depth_out")
+    return series.census.frame.where("rows_before = 0").select(*series.keys, "depth_in", "depth_out")
 
 
 def bin_edges(bounds: DataFrame, bin_ft: int = STAND_FT) -> DataFrame:

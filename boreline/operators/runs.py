@@ -15,7 +15,7 @@ def run_fragments(slices: Pieces, marked: DataFrame, *aggregates: Column) -> Dat
     ``marked`` is ``slices.rows`` with that column added. A fragment has the ``first_no`` and
     ``last_no`` of its rows in the series, and the aggregates.
     """
-    breaks = F.count_if(~F.col("in_run")).over(slices.so_far)
+    breaks = F.expr(f"count_if(NOT in_run) {slices.so_far}")
     numbered = marked.withColumns({"row_no": slices.position, "breaks": breaks})
     return (
         numbered.where("in_run")

@@ -1,7 +1,6 @@
 """Putting columns of different units on one scale."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +23,4 @@ def standardised(rows: DataFrame, names: Sequence[str]) -> Snapshot:
         (F.col(name) - found[f"mean_{name}"]) / found[f"spread_{name}"] if found[f"spread_{name}"] else F.lit(0.0)
         for name in names
     ]
-    point_bytes = 8 * (len(names) + 3) * saved.row_count
-    points = saved.frame.withColumn("point", F.array(*scores))
-    return replace(saved, frame=points, size_bytes=saved.size_bytes + point_bytes)
+    return saved.grown(saved.frame.withColumn("point", F.array(*scores)), row_bytes=8 * (len(names) + 3))

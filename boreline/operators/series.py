@@ -13,10 +13,10 @@ clock or a flood of copies, is split further into ranges of the full sort order.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boreline.functions.clock import period_start
@@ -24,69 +24,77 @@ from boreline.schemas import SAMPLE_ORDER
 from boreline.settings import task_rows
 from boreline.sources.scratch import Snapshot, checkpointed, stored
 
-Merge = Callable[[Column | str], Column]
+SLICE_SECONDS = 3600
 
 
 @dataclass(frozen=True)
 class Carry:
-    """A fact about other slices of the series: ``min``, ``max`` or ``sum`` of a value over them."""
+    """A fact about other slices of the series: the ``min``, ``max`` or ``sum`` of an expression."""
 
-    merge: Merge
+    merge: str
     value: Column | str
     reach: str
     is_measured: bool = False
 
+    @property
+    def within_slice(self) -> Column:
+        return F.call_function(self.merge, F.expr(self.value) if isinstance(self.value, str) else self.value)
+
 
-def before(merge: Merge, value: Column | str) -> Carry:
+def before(merge: str, value: Column | str) -> Carry:
     """The aggregate over all earlier slices; null for the first."""
     return Carry(merge, value, "before")
 
 
-def after(merge: Merge, value: Column | str) -> Carry:
+def after(merge: str, value: Column | str) -> Carry:
     """The aggregate over all later slices; null for the last."""
     return Carry(merge, value, "after")
 
 
-def overall(merge: Merge, value: Column | str, is_measured: bool = False) -> Carry:
+def overall(merge: str, value: Column | str, is_measured: bool = False) -> Carry:
     """The aggregate over the whole series; if measured, its maximum is among the census' measures."""
     return Carry(merge, value, "overall", is_measured)
 
 
 @dataclass(frozen=True)
 class Pieces:
-    """Rows in consecutive pieces of their series, each of which is safe to open a window over."""
+    """Rows in pieces that are safe to open a window over, and the ``OVER`` clauses that do so."""
 
     rows: DataFrame
     partition: tuple[str, ...]
     order: tuple[str, ...]
 
     @property
-    def window(self) -> WindowSpec:
-        return Window.partitionBy(*self.partition).orderBy(*self.order)
+    def over(self) -> str:
+        """The piece in order, for ``lag``, ``lead`` and ``row_number``."""
+        return self._clause("")
 
     @property
-    def so_far(self) -> WindowSpec:
+    def so_far(self) -> str:
         """The piece's rows up to and including the current one."""
-        return self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return self._clause("ROWS UNBOUNDED PRECEDING")
 
     @property
-    def whole(self) -> WindowSpec:
-        """All the piece's rows, in order."""
-        return self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    def earlier(self) -> str:
+        """The piece's rows before the current one."""
+        return self._clause("ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
 
     @property
-    def over(self) -> str:
-        """:attr:`window` as an ``OVER`` clause."""
-        return f"OVER (PARTITION BY {', '.join(self.partition)} ORDER BY {', '.join(self.order)})"
+    def whole(self) -> str:
+        """All the piece's rows."""
+        return self._clause("ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
 
-    def over_last(self, preceding: int | str) -> str:
-        """An ``OVER`` clause for the current row and a number of rows, or ``UNBOUNDED``, before it."""
-        return f"{self.over.removesuffix(')')} ROWS {preceding} PRECEDING)"
+    def trailing(self, count: int) -> str:
+        """The last ``count`` rows, the current one included."""
+        return self._clause(f"ROWS {count - 1} PRECEDING")
 
     @property
     def position(self) -> Column:
         """A row's place in its whole series, from 1."""
-        return F.expr(f"min(rows_before) {self.over_last('UNBOUNDED')} + row_number() {self.over}")
+        return F.expr(f"min(rows_before) {self.so_far} + row_number() {self.over}")
+
+    def _clause(self, frame: str) -> str:
+        return f"OVER (PARTITION BY {', '.join(self.partition)} ORDER BY {', '.join(self.order)} {frame})"
 
 
 @dataclass(frozen=True)
@@ -98,35 +106,35 @@ class Series:
     """
 
     rows: DataFrame
-    census: DataFrame
-    measured: Snapshot
+    census: Snapshot
     keys: tuple[str, ...]
     slicing: tuple[str, ...]
     order: tuple[str, ...]
     is_filtered: bool = False
 
     def where(self, condition: Column) -> "Series":
-        """Keep the slices whose census row meets the condition; the others are never shuffled."""
+        """Keep the slices whose census row meets the condition; the others are never sorted."""
         return replace(self, census=self.census.where(condition), is_filtered=True)
 
     def deriving(self, columns: Mapping[str, Column]) -> "Series":
-        """Add or replace census columns, working them out once per slice rather than per row."""
-        return replace(self, census=self.census.withColumns(dict(columns)))
+        """Add or replace numbers in the census, working them out once per slice rather than per row."""
+        derived = self.census.frame.withColumns(dict(columns))
+        return replace(self, census=self.census.grown(derived, row_bytes=8 * len(columns)))
 
     def knowing(self, facts: Snapshot) -> "Series":
         """Add one row of facts per series to the census, through which they reach the rows."""
-        census = checkpointed(self.census.join(facts.for_join(), list(self.keys)))
-        return replace(self, census=census.frame, measured=replace(census, measures=self.measured.measures))
+        census = checkpointed(self.census.frame.join(facts.for_join(), list(self.keys)))
+        return replace(self, census=replace(census, measures=self.census.measures))
 
     def with_census(self, rows: DataFrame) -> DataFrame:
         """Give rows of this series the census columns of their slice."""
-        return rows.join(self.measured.for_join(self.census), [*self.slicing, *self.keys])
+        return rows.join(self.census.for_join(), [*self.slicing, *self.keys])
 
     def bare_slices(self) -> Pieces:
         """Each slice as a piece. Windows that need no census columns are cheaper without them."""
         rows, partition = self.rows, (*self.slicing, *self.keys)
         if self.is_filtered:
-            rows = rows.join(self.measured.for_join(self.census), list(partition), "left_semi")
+            rows = rows.join(self.census.for_join(), list(partition), "left_semi")
         return Pieces(rows.repartition(*partition), partition, self.order)
 
     def slices(self) -> Pieces:
@@ -137,7 +145,7 @@ class Series:
     def numbered(self, name: str) -> DataFrame:
         """The rows with their census columns and their place in the series."""
         bare = self.bare_slices()
-        counted = self.with_census(bare.rows.withColumn(name, F.expr(f"row_number() {bare.over}")))
+        counted = self.with_census(bare.rows.selectExpr("*", f"row_number() {bare.over} AS {name}"))
         return counted.withColumn(name, F.expr(f"rows_before + {name}"))
 
     def blocks(self, look_back: int, look_ahead: int = 0) -> Pieces:
@@ -151,55 +159,54 @@ class Series:
         # within reach, so they start no earlier than one longest slice before that.
         first_row = f"greatest(rows_before - {look_ahead} - longest_slice, 0)" if look_ahead else "rows_before"
         last_row = f"(rows_before + slice_rows - 1 + {look_back})"
-        served = f"sequence({first_row} div {size}, {last_row} div {size})"
-        routes = self.census.selectExpr("*", f"explode({served}) AS block")
-        most_copies = 2 + (look_back + look_ahead + 2 * self.measured.measures["largest"]) // size
-        rows = self.rows.join(self.measured.for_join(routes, most_copies), [*self.slicing, *self.keys])
-        marked = rows.withColumn("is_own", F.expr(f"block = rows_before div {size}"))
+        served = f"explode(sequence({first_row} div {size}, {last_row} div {size})) AS block"
+        most_copies = 2 + (look_back + look_ahead + 2 * self.census.measures["largest"]) // size
+        routes = self.census.grown(self.census.frame.selectExpr("*", served), copies=most_copies)
+        rows = self.rows.join(routes.for_join(), [*self.slicing, *self.keys])
+        marked = rows.selectExpr("*", f"block = rows_before div {size} AS is_own")
         return Pieces(marked, (*self.keys, "block"), self.order)
 
 
 def cut_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str], coarse: Column, **carries: Carry) -> Series:
     """Slice each key's rows, ordered ascending with nulls first, and take the census.
 
-    ``coarse`` gives the slices. It must never be null and never fall along ``order``.
+    ``coarse`` gives the column ``slice``. It must never be null and never fall along ``order``.
+    The column ``part`` is 0, except in slices that had to be split further.
     """
     keys, order, slicing = tuple(keys), tuple(order), ("slice",)
     limit = task_rows(rows.sparkSession)
-    rows = rows.withColumn("slice", coarse)
+    rows = rows.withColumns({"slice": coarse, "part": F.lit(0)})
     census = _take_census(rows, keys, slicing, carries)
     if census.measures["largest"] > limit:
         rows, slicing = _split_large_slices(rows, census.frame, keys, order, limit), ("slice", "part")
         census = _take_census(rows, keys, slicing, carries)
-    return Series(rows, census.frame, census, keys, slicing, order)
+    return Series(rows, census, keys, slicing, order)
 
 
 def sample_series(samples: DataFrame, keys: Sequence[str], **carries: Carry) -> Series:
     """Slice cleaned samples by the hour, in sample order as far as they have its columns."""
     columns = samples.columns
     order = [name for name in SAMPLE_ORDER if name in columns]
-    return cut_series(samples, keys, order, period_start("timepoint", "1 hour"), **carries)
+    return cut_series(samples, keys, order, period_start("timepoint", f"{SLICE_SECONDS} seconds"), **carries)
 
 
 def _take_census(
     rows: DataFrame, keys: tuple[str, ...], slicing: tuple[str, ...], carries: Mapping[str, Carry]
 ) -> Snapshot:
     summaries = rows.groupBy(*slicing, *keys).agg(
-        F.expr("count(*) AS slice_rows"), *(carry.merge(carry.value).alias(name) for name, carry in carries.items())
+        F.expr("count(*) AS slice_rows"), *(carry.within_slice.alias(name) for name, carry in carries.items())
     )
-
-    def other_slices(reach: str) -> WindowSpec:
-        order = [F.desc(name) for name in slicing] if reach == "after" else slicing
-        last = Window.unboundedFollowing if reach == "overall" else -1
-        return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
-
-    census = summaries.withColumns(
-        {
-            "rows_before": F.coalesce(F.sum("slice_rows").over(other_slices("before")), F.lit(0)),
-            "series_rows": F.sum("slice_rows").over(other_slices("overall")),
-            "longest_slice": F.max("slice_rows").over(other_slices("overall")),
-            **{name: carry.merge(name).over(other_slices(carry.reach)) for name, carry in carries.items()},
-        }
+    forwards = Pieces(summaries, keys, slicing)
+    backwards = Pieces(summaries, keys, tuple(f"{name} DESC" for name in slicing))
+    reaches = {"before": forwards.earlier, "after": backwards.earlier, "overall": forwards.whole}
+    census = summaries.selectExpr(
+        *slicing,
+        *keys,
+        "slice_rows",
+        f"coalesce(sum(slice_rows) {forwards.earlier}, 0) AS rows_before",
+        f"sum(slice_rows) {forwards.whole} AS series_rows",
+        f"max(slice_rows) {forwards.whole} AS longest_slice",
+        *(f"{carry.merge}({name}) {reaches[carry.reach]} AS {name}" for name, carry in carries.items()),
     )
     greatest = {name: F.max(name) for name, carry in carries.items() if carry.is_measured}
     return checkpointed(census, largest=F.expr("coalesce(max(slice_rows), 0)"), **greatest)
@@ -208,12 +215,12 @@ def _take_census(
 def _split_large_slices(
     rows: DataFrame, census: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], limit: int
 ) -> DataFrame:
-    """Add ``part``, which divides oversized slices into ranges; even exact copies are spread."""
+    """Number the ranges of oversized slices in ``part``; even exact copies are spread."""
     ids = [*keys, "slice"]
     large = checkpointed(census.where(F.col("slice_rows") > limit), total=F.sum("slice_rows"))
     large_ids = large.for_join().select(*ids)
     # Row ids and sampled range bounds differ between attempts, so each is stored before it is used.
     crowded = stored(rows.join(large_ids, ids, "left_semi").withColumn("row_id", F.monotonically_increasing_id()))
     ranges = crowded.frame.repartitionByRange(math.ceil(2 * large.measures["total"] / limit), *ids, *order, "row_id")
-    parts = stored(ranges.drop("row_id").withColumn("part", F.spark_partition_id()))
-    return rows.join(large_ids, ids, "left_anti").withColumn("part", F.lit(0)).unionByName(parts.frame)
+    parts = stored(ranges.drop("row_id").withColumn("part", F.spark_partition_id() + 1))
+    return rows.join(large_ids, ids, "left_anti").unionByName(parts.frame)

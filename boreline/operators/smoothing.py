@@ -15,8 +15,8 @@ WILD_READING = 1e7
 
 def smoothable_series(samples: DataFrame, keys: Sequence[str], channels: Sequence[str], **carries: Carry) -> Series:
     """Slice cleaned samples for :func:`rolling_mean`, noting which series have a wild reading."""
-    is_wild = F.expr(f"({' OR '.join(f'abs({name}) > {WILD_READING}D' for name in channels)}) IS TRUE")
-    return sample_series(samples, keys, is_wild=overall(F.max, is_wild, is_measured=True), **carries)
+    is_wild = f"({' OR '.join(f'abs({name}) > {WILD_READING}D' for name in channels)}) IS TRUE"
+    return sample_series(samples, keys, is_wild=overall("max", is_wild, is_measured=True), **carries)
 
 
 def rolling_mean(series: Series, channels: Sequence[str], window_rows: int = SMOOTHING_ROWS) -> DataFrame:
@@ -28,18 +28,17 @@ def rolling_mean(series: Series, channels: Sequence[str], window_rows: int = SMO
     """
     if window_rows < 1:
         raise ValueError(f"window_rows must be at least 1, got {window_rows}")
-    if not series.measured.measures["is_wild"]:
+    if not series.census.measures["is_wild"]:
         return _by_running_totals(series.blocks(window_rows - 1), channels, window_rows)
     tame, wild = (series.where(F.col("is_wild") == is_wild).blocks(window_rows - 1) for is_wild in (False, True))
     return _by_running_totals(tame, channels, window_rows).unionByName(_by_frame(wild, channels, window_rows))
 
 
 def _by_running_totals(blocks: Pieces, channels: Sequence[str], window_rows: int) -> DataFrame:
-    so_far = blocks.over_last("UNBOUNDED")
-    totals = {f"{name}_total": F.expr(f"sum({name}) {so_far}") for name in channels}
+    totals = {f"{name}_total": F.expr(f"sum({name}) {blocks.so_far}") for name in channels}
 
     def mean(name: str) -> str:
-        last_missing = f"max(if({name} IS NULL, sample_no, 0)) {so_far}"
+        last_missing = f"max(if({name} IS NULL, sample_no, 0)) {blocks.so_far}"
         total = f"{name}_total - coalesce(lag({name}_total, {window_rows}) {blocks.over}, 0)"
         return f"if(sample_no - {last_missing} >= {window_rows}, ({total}) / {window_rows}, NULL)"
 
@@ -48,6 +47,6 @@ def _by_running_totals(blocks: Pieces, channels: Sequence[str], window_rows: int
 
 
 def _by_frame(blocks: Pieces, channels: Sequence[str], window_rows: int) -> DataFrame:
-    frame = blocks.over_last(window_rows - 1)
+    frame = blocks.trailing(window_rows)
     means = {name: F.expr(f"if(count({name}) {frame} = {window_rows}, avg({name}) {frame}, NULL)") for name in channels}
     return blocks.rows.withColumns({"sample_no": blocks.position, **means}).where("is_own")

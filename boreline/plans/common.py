@@ -35,6 +35,9 @@ def read_section_windows(spark: SparkSession, data: DataLocation, as_of: datetim
     return section_windows(read_phases(spark, data), as_of)
 
 
-def output_folder(spark: SparkSession, output: str | None, purpose: str) -> str:
-    """The folder that was asked for, or else a new one in the shared scratch space."""
-    return new_folder(spark, purpose) if output is None else str(output)
+def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
+    """The job's own subfolder of ``output``, or else a new folder in the shared scratch space.
+
+    A job that overwrites its result therefore never touches anything else in ``output``.
+    """
+    return new_folder(spark, name) if output is None else f"{str(output).rstrip('/')}/{name}"

@@ -9,31 +9,26 @@ from boreline.plans.common import AS_OF, HOLE_SIZES, output_folder, read_section
 from boreline.sources.tables import DataLocation, read_table
 from boreline.streaming.alerts import PressureAlerts
 from boreline.streaming.assemblies import LiveAssemblyReport
-from boreline.streaming.base import StreamJob
 from boreline.streaming.ingest import SampleIngest
 from boreline.streaming.profiles import LiveProfile
 from boreline.streaming.progress import DrillingSessions, SectionProgress, TrailingFootage, WellStatus
 from boreline.streaming.replay import replay
 
 
-def _backfill(spark: SparkSession, data: DataLocation, job: StreamJob, table: str = "traces") -> DataFrame:
-    return job.catch_up(replay(spark, data, table, landing=f"{job.folder}/landing"))
-
-
 def stream_traces_ingest(spark: SparkSession, data: DataLocation, output: str | None = None) -> DataFrame:
     """Land samples in a table, each re-sent reading only once, and count them per well and date."""
-    return _backfill(spark, data, SampleIngest(spark, output_folder(spark, output, "ingest")))
+    return replay(spark, data, SampleIngest(spark, output_folder(spark, output, "ingest")))
 
 
 def stream_well_status(spark: SparkSession, data: DataLocation, output: str | None = None) -> DataFrame:
     """A live board of where each well is now and when it last drilled."""
     catalog = read_table(spark, data, "well_info")
-    return _backfill(spark, data, WellStatus(spark, output_folder(spark, output, "status"), catalog))
+    return replay(spark, data, WellStatus(spark, output_folder(spark, output, "status"), catalog))
 
 
 def stream_trailing_24h_footage(spark: SparkSession, data: DataLocation, output: str | None = None) -> DataFrame:
     """Each well's footage over the trailing 24 hours, hour by hour, corrected by late samples."""
-    return _backfill(spark, data, TrailingFootage(spark, output_folder(spark, output, "trailing-footage")))
+    return replay(spark, data, TrailingFootage(spark, output_folder(spark, output, "trailing-footage")))
 
 
 def stream_curve_lateral_profile(
@@ -41,12 +36,12 @@ def stream_curve_lateral_profile(
 ) -> DataFrame:
     """The curve and lateral profile, kept current while wells are being drilled."""
     windows = read_windows(spark, data, [CURVE_LATERAL], as_of)
-    return _backfill(spark, data, LiveProfile(spark, output_folder(spark, output, "live-profile"), windows))
+    return replay(spark, data, LiveProfile(spark, output_folder(spark, output, "live-profile"), windows))
 
 
 def stream_drilling_sessions(spark: SparkSession, data: DataLocation, output: str | None = None) -> DataFrame:
     """Unbroken spells of drilling, to see how long rigs keep making hole."""
-    return _backfill(spark, data, DrillingSessions(spark, output_folder(spark, output, "sessions")))
+    return replay(spark, data, DrillingSessions(spark, output_folder(spark, output, "sessions")))
 
 
 def stream_section_progress(
@@ -54,12 +49,12 @@ def stream_section_progress(
 ) -> DataFrame:
     """Each day's progress per well and hole section, for the daily drilling report."""
     windows = read_section_windows(spark, data, as_of)
-    return _backfill(spark, data, SectionProgress(spark, output_folder(spark, output, "section-progress"), windows))
+    return replay(spark, data, SectionProgress(spark, output_folder(spark, output, "section-progress"), windows))
 
 
 def stream_pressure_alerts(spark: SparkSession, data: DataLocation, output: str | None = None) -> DataFrame:
     """An alert for each hour in which differential pressure spikes while drilling."""
-    return _backfill(spark, data, PressureAlerts(spark, output_folder(spark, output, "alerts")))
+    return replay(spark, data, PressureAlerts(spark, output_folder(spark, output, "alerts")))
 
 
 def stream_bha_report(
@@ -67,4 +62,4 @@ def stream_bha_report(
 ) -> DataFrame:
     """Assembly performance figures for a hole-size range, kept current from the document change feed."""
     folder, bha = output_folder(spark, output, "live-bha-report"), read_table(spark, data, "bha")
-    return _backfill(spark, data, LiveAssemblyReport(spark, folder, bha, *hole_sizes), "bha_doc_changes")
+    return replay(spark, data, LiveAssemblyReport(spark, folder, bha, *hole_sizes))

@@ -42,8 +42,8 @@ class StagedAppend:
 
 def stage_append(rows: DataFrame, folder: str) -> StagedAppend:
     """Write rows without header to a subfolder whose leading underscore hides it from readers."""
-    root, name = Location(rows.sparkSession, folder), f"run-{uuid.uuid4().hex}"
-    staged = StagedAppend(hidden=root / f"_{name}", visible=root / name)
+    root, run = Location(rows.sparkSession, folder), uuid.uuid4().hex
+    staged = StagedAppend(hidden=root / f"_staged-{run}", visible=root / f"run={run}")
     write_csv(rows, staged.hidden.path, header=False, mode="errorifexists")
     return staged
 

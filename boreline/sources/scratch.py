@@ -56,16 +56,18 @@ class Snapshot:
         """Some of the rows. The measured count and size remain upper bounds."""
         return replace(self, frame=self.frame.where(condition))
 
-    def fits_broadcast(self, copies: int = 1) -> bool:
-        return self.size_bytes * copies <= broadcast_bytes(self.frame.sparkSession)
-
-    def for_join(self, derived: DataFrame | None = None, copies: int = 1) -> DataFrame:
-        """The rows as a join side: broadcast if small enough, else left to a shuffle join.
-
-        The same goes for a frame ``derived`` from them that is at most ``copies`` times as large.
-        """
-        side = self.frame if derived is None else derived
-        return F.broadcast(side) if self.fits_broadcast(copies) else side
+    def grown(self, frame: DataFrame, row_bytes: int = 0, copies: int = 1) -> "Snapshot":
+        """A frame made from this one, with at most ``copies`` of each row and ``row_bytes`` more in it."""
+        size_bytes = copies * (self.size_bytes + row_bytes * self.row_count)
+        return replace(self, frame=frame, row_count=copies * self.row_count, size_bytes=size_bytes)
+
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.size_bytes <= broadcast_bytes(self.frame.sparkSession)
+
+    def for_join(self) -> DataFrame:
+        """The rows as a join side: broadcast if small enough, else left to a shuffle join."""
+        return F.broadcast(self.frame) if self.fits_broadcast else self.frame
 
 
 def checkpointed(rows: DataFrame | Snapshot, **measures: Column) -> Snapshot:

@@ -7,8 +7,9 @@ from boreline.functions.clock import period_start
 from boreline.functions.readings import on_bottom
 from boreline.modes import CURVE_LATERAL
 from boreline.schemas import WELL
+from boreline.sources.scratch import checkpointed
 from boreline.sources.versioned import VersionedTable, by_month
-from boreline.streaming.base import StreamJob, cached, has_taken
+from boreline.streaming.base import StreamJob, has_taken
 
 
 class PressureAlerts(StreamJob):
@@ -17,6 +18,8 @@ class PressureAlerts(StreamJob):
     Totals are kept for every hour, so later samples can raise, change or withdraw an alert.
     """
 
+    columns = (WELL, "timepoint", "diff_press", "rsup", "rsub")
+
     def __init__(self, spark: SparkSession, folder: str, factor: float = 2.0):
         super().__init__(spark, folder, by_month("hour_start"))
         self._hours = VersionedTable(spark, f"{folder}/hours", by_month("hour_start"))
@@ -33,10 +36,10 @@ class PressureAlerts(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(_hourly_totals(batch)) as changes:
-            touched = self._hours.partitions_of(changes)
-            if not has_taken(self._hours, batch_id):
-                self._hours.merge(changes, _hourly_totals, batch_id=batch_id)
+        changes = checkpointed(_hourly_totals(batch)).frame
+        if not has_taken(self._hours, batch_id):
+            self._hours.merge(changes, _hourly_totals, batch_id=batch_id)
+        touched = self._hours.partitions_of(changes)
         hours = self._hours.read(touched).selectExpr(
             WELL,
             "hour_start",

@@ -12,8 +12,9 @@ from boreline.jobs.document_loads import (
 )
 from boreline.operators.assemblies import filter_hole_size
 from boreline.schemas import METRICS
+from boreline.sources.scratch import checkpointed
 from boreline.sources.versioned import VersionedTable, by_hash, by_month
-from boreline.streaming.base import StreamJob, cached, has_taken
+from boreline.streaming.base import StreamJob, has_taken
 
 _CHANGE = ("uid", "change_id", "changed_at")
 
@@ -25,22 +26,22 @@ class LiveAssemblyReport(StreamJob):
     change. That row outlives a delete and keeps older upserts from coming back.
     """
 
+    source = "bha_doc_changes"
+    columns = (*_CHANGE, "change_type", "doc_json")
+
     def __init__(self, spark: SparkSession, folder: str, bha: DataFrame, low: float, high: float):
         super().__init__(spark, folder, by_hash(spark, "uid"))
         self._runs = filter_hole_size(bha, low, high).select("bha_id", "hole_size")
         self._quarantine = VersionedTable(spark, f"{folder}/quarantine", by_month("changed_at"))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_changes(batch)) as parsed:
-            if not has_taken(self._quarantine, batch_id):
-                self._quarantine.append(unusable_changes(parsed), batch_id=batch_id)
-            deciding = deciding_changes(parsed)
-            records = overall_records(deciding, *_CHANGE).join(self._runs, "bha_id")
-            rows = records.unionByName(deciding.selectExpr(*_CHANGE, "0 AS record_no"), allowMissingColumns=True)
-            self.table.merge(rows, _rows_of_newest_change, batch_id=batch_id)
+        parsed = checkpointed(parse_changes(batch)).frame
+        if not has_taken(self._quarantine, batch_id):
+            self._quarantine.append(unusable_changes(parsed), batch_id=batch_id)
+        deciding = deciding_changes(parsed)
+        records = overall_records(deciding, *_CHANGE).join(self._runs, "bha_id")
+        rows = records.unionByName(deciding.selectExpr(*_CHANGE, "0 AS record_no"), allowMissingColumns=True)
+        self.table.merge(checkpointed(rows).frame, _rows_of_newest_change, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         identity = ("uid", "record_no", "change_id", "bha_id", "bha_name", "hole_size", "md_start", "md_end")

@@ -1,12 +1,12 @@
 """What all streaming jobs share: a stored table that takes each micro-batch exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from boreline.sources.scratch import checkpointed
 from boreline.sources.versioned import VersionedTable
 
 
@@ -15,29 +15,23 @@ def has_taken(table: VersionedTable, batch_id: int) -> bool:
     return table.progress.get("batch_id", -1) >= batch_id
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the length of one batch. Lost blocks are recomputed from the batch's files."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 class StreamJob(ABC):
     """A streaming job whose table and stream checkpoint live together in one folder.
 
-    Starting a job on the same folder again resumes where it stopped.
+    Starting a job on the same folder again resumes where it stopped. ``columns`` are those it needs
+    of the table ``source``; Spark cannot see into a batch function to prune them by itself.
     """
 
+    source: ClassVar[str] = "traces"
+    columns: ClassVar[tuple[str, ...]]
+
     def __init__(self, spark: SparkSession, folder: str, partitioning: str):
         self.folder = folder
         self.table = VersionedTable(spark, f"{folder}/table", partitioning)
 
-    @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The row-by-row part. It also picks the columns, which a batch function cannot push down."""
+        """The row-by-row part of the job."""
+        return stream
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -49,7 +43,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or with ``every='1 minute'`` keep running."""
-        writer = self.prepare(stream).writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+        prepared = self.prepare(stream.select(*self.columns))
+        writer = prepared.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
         writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
         return writer.foreachBatch(self._apply_once).start()
 
@@ -75,5 +70,4 @@ class SummaryJob(StreamJob):
         """Merge rows of the table that describe the same thing."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self.summarize(batch)) as changes:
-            self.table.merge(changes, self.combine, batch_id=batch_id)
+        self.table.merge(checkpointed(self.summarize(batch)).frame, self.combine, batch_id=batch_id)

@@ -21,6 +21,8 @@ class SampleIngest(StreamJob):
     recognised however late it comes.
     """
 
+    columns = (*_READING, "loaded_at")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, by_day("timepoint"))
 

@@ -6,7 +6,7 @@ from boreline.functions.readings import is_present, on_bottom
 from boreline.modes import CURVE_LATERAL
 from boreline.operators.profile import curve_lateral_profile
 from boreline.operators.samples import Windows, filter_wells, join_traces_to_windows
-from boreline.schemas import WELL
+from boreline.schemas import READINGS, WELL
 from boreline.sources.scratch import checkpointed
 from boreline.sources.versioned import VersionedTable, by_hash
 from boreline.streaming.base import StreamJob, has_taken
@@ -19,6 +19,8 @@ class LiveProfile(StreamJob):
     count are kept, and each batch recomputes exactly the wells to which it adds some.
     """
 
+    columns = (WELL, "timepoint", *READINGS)
+
     def __init__(self, spark: SparkSession, folder: str, windows: Windows):
         super().__init__(spark, folder, by_hash(spark, WELL))
         self._samples = VersionedTable(spark, f"{folder}/samples", by_hash(spark, WELL))
@@ -26,7 +28,7 @@ class LiveProfile(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         counts = is_present("hole_depth") & on_bottom(min_diff_press=CURVE_LATERAL.min_diff_press)
-        return stream.where(counts).drop("loaded_at")
+        return stream.where(counts)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         taken = join_traces_to_windows(batch, self._windows, labels=[WELL])

@@ -26,6 +26,8 @@ def _merged(*totals: str) -> list[Column]:
 class WellStatus(SummaryJob):
     """Each well's last sample, deepest point and last time on bottom."""
 
+    columns = (WELL, "timepoint", *READINGS)
+
     def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame):
         super().__init__(spark, folder, by_hash(spark, WELL))
         self._names = catalog.select(WELL, "well_name")
@@ -54,6 +56,8 @@ class WellStatus(SummaryJob):
 class TrailingFootage(SummaryJob):
     """Each well's depth range over the 24 hours that end at every whole hour."""
 
+    columns = (WELL, "timepoint", "hole_depth")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, by_month("period_end"))
 
@@ -76,6 +80,8 @@ class TrailingFootage(SummaryJob):
 class DrillingSessions(SummaryJob):
     """Spells of drilling without a break of over ``gap_seconds``. Late samples can join two spells."""
 
+    columns = (WELL, "timepoint", "hole_depth", "rop", "rsup")
+
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = OUTAGE_SECONDS):
         super().__init__(spark, folder, by_hash(spark, WELL))
         self._gap_seconds = gap_seconds
@@ -107,6 +113,7 @@ class DrillingSessions(SummaryJob):
 class SectionProgress(SummaryJob):
     """Each day's depth range and on-bottom rate per well and hole section."""
 
+    columns = (WELL, "timepoint", "hole_depth", "rop", "rsup", "rsub")
     _KEY = (*SECTION_KEY, "sample_date")
 
     def __init__(self, spark: SparkSession, folder: str, windows: Windows):

@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from boreline.schemas import TABLES
 from boreline.sources.files import Location
 from boreline.sources.tables import DataLocation, is_stored_as_declared, read_table, source_of
+from boreline.streaming.base import StreamJob
+
+# A copied batch gets a file for every core, unless its files would be smaller than this.
+_MIN_FILE_ROWS = 100_000
 
 
 def read_stream(spark: SparkSession, table: str, folder: str, batch_bytes: int | None = None) -> DataFrame:
@@ -17,17 +21,25 @@ def read_stream(spark: SparkSession, table: str, folder: str, batch_bytes: int |
     return reader.parquet(folder)
 
 
-def replay(spark: SparkSession, data: DataLocation, table: str, landing: str, batches: int = 3) -> DataFrame:
-    """Stream a stored table in about ``batches`` batches.
+def replay(spark: SparkSession, data: DataLocation, job: StreamJob, batches: int = 3) -> DataFrame:
+    """Feed a stored table to a job in about ``batches`` batches, and return the job's result.
 
     A table that consists of enough Parquet files is streamed where it lies. Any other is first
-    copied, once, into files under ``landing``, because a file cannot be divided between batches.
+    copied, once, into files in the job's folder, because a file cannot be divided between batches.
     """
-    source, rows = source_of(data, table), read_table(spark, data, table)
-    if is_stored_as_declared(spark, source, table) and len(rows.inputFiles()) >= batches:
+    source, rows = source_of(data, job.source), read_table(spark, data, job.source)
+    if is_stored_as_declared(spark, source, job.source) and len(rows.inputFiles()) >= batches:
         files = Location(spark, source.plain_parquet_path)
     else:
-        files = Location(spark, landing)
+        files = Location(spark, job.folder) / "landing"
         if not (files / "_SUCCESS").exists():
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(landing, mode="overwrite")
-    return read_stream(spark, table, files.path, batch_bytes=math.ceil(files.size_bytes() / (batches - 0.8)))
+            _copy_in_pieces(rows.select(*job.columns), files.path, batches)
+    # A batch ends before the file that would overfill it, so an even share would leave a remainder.
+    batch_bytes = math.ceil(1.35 * files.size_bytes() / batches)
+    return job.catch_up(read_stream(spark, job.source, files.path, batch_bytes))
+
+
+def _copy_in_pieces(rows: DataFrame, folder: str, batches: int) -> None:
+    batch_rows, cores = math.ceil(rows.count() / batches), rows.sparkSession.sparkContext.defaultParallelism
+    file_rows = min(batch_rows, max(math.ceil(batch_rows / cores), _MIN_FILE_ROWS))
+    rows.write.option("maxRecordsPerFile", file_rows).parquet(folder, mode="overwrite")

@@ -20,12 +20,14 @@ def spark():
 def strained(spark):
     """A session whose limits are so low that small inputs take the paths meant for huge ones.
 
-    Its time zone has daylight saving and a half-hour offset, neither of which may show in a result.
+    It refuses Cartesian products. Its time zone has daylight saving and a half-hour offset, neither
+    of which may show in a result.
     """
     session = spark.newSession()
     session.conf.set(TASK_ROWS, "64")
     session.conf.set(BROADCAST_BYTES, "-1")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.crossJoin.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
     return session

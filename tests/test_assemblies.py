@@ -78,4 +78,4 @@ def test_the_csv_is_overwritten_and_readable_by_other_tools(tables, tmp_path):
 def test_one_hole_size_of_the_stored_report_can_be_read_alone(spark, tmp_path):
     report = bha_report_all_sizes(spark, write_tables(tmp_path / "in", **TABLES), output=tmp_path / "out")
     assert tuples(report.where("hole_size IS NULL"), "bha_id") == [("nan",), ("unsized",)]
-    assert tuples(spark.read.parquet(str(tmp_path / "out" / "hole_size=8.75")), "bha_id") == [("b",)]
+    assert tuples(spark.read.parquet(str(tmp_path / "out/bha-report-all/hole_size=8.75")), "bha_id") == [("b",)]

@@ -111,8 +111,10 @@ def test_an_analysis_run_from_the_command_line_stores_each_modes_results(spark,
     data, database = data_root / "sf0.001", Database(data_root / "sf0.001")
     options = ["--output", str(tmp_path), "--as-of", "2024-03-01", "--modes", "cl", "--save", str(tmp_path / "copy")]
     main(["well_analysis_run", "--data", str(data), *options], spark)
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["cl", "copy", "log"]
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/cl/profile").toArrow(), database.stated("curve_lateral_profile"))
+    assert sorted(path.name for path in (tmp_path / "analysis").iterdir()) == ["cl", "log"]
+    profile, log, copy = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("*/cl/profile", "*/log", "copy"))
+    assert_same_rows(profile.toArrow(), database.stated("curve_lateral_profile"))
+    assert_same_rows(copy.toArrow(), log.toArrow())
 
 
 def test_an_analysis_run_takes_wells_and_a_lag(spark, data_root, tmp_path):

@@ -35,7 +35,7 @@ def test_a_series_stays_in_order_and_in_small_pieces(strained, crowd):
     for pieces, most in ((slices, task_rows(strained)), (blocks, 4 * task_rows(strained))):
         assert max(Counter(tuples(pieces.rows, *pieces.partition)).values()) <= most
 
-    around = [F.lag("hole_depth", offset).over(blocks.window) for offset in (10, -5)]
+    around = [F.expr(f"lag(hole_depth, {offset}) {blocks.over}") for offset in (10, -5)]
     found = blocks.rows.select("well_info_id", blocks.position, "hole_depth", *around, "is_own").where("is_own")
     expected = []
     for well in (1, 2):

@@ -37,7 +37,7 @@ def test_a_stream_stopped_in_its_second_batch_resumes(spark, data_root, tmp_path
     with stopped_before_publishing("/table/versions/", after=1):
         STREAMS[name](spark, data, output=tmp_path)
     assert_same_rows(STREAMS[name](spark, data, output=tmp_path).toArrow(), Database(data).stated(name))
-    assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]*"))) >= 3
+    assert len(list(tmp_path.glob("*/checkpoint/commits/[0-9]*"))) >= 3
 
 
 def test_a_batch_that_spark_delivers_again_is_not_counted_twice(spark, tmp_path, deliver):
