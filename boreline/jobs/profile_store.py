@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from boreline.functions.clock import timestamp
 from boreline.modes import INTERMEDIATE
 from boreline.operators.profile import curve_lateral_profile
-from boreline.operators.samples import filter_wells
+from boreline.operators.samples import filter_wells, narrowed_to
 from boreline.schemas import WELL
 from boreline.sources.csv import StagedAppend, append_csv, read_csv, stage_append
 from boreline.sources.files import Location
@@ -74,8 +74,9 @@ def refresh_profiles(
     )
     if table.exists and not changed.row_count:
         return
-    profile = curve_lateral_profile(traces, filter_wells(windows, changed)).withColumn("refreshed", F.lit(table.exists))
-    table.replace(changed.for_join().select(WELL), profile, loaded_through=changed.measures["newest"])
+    profile = curve_lateral_profile(*narrowed_to(traces, filter_wells(windows, changed)))
+    marked = profile.withColumn("refreshed", F.lit(table.exists))
+    table.replace(changed.for_join().select(WELL), marked, loaded_through=changed.measures["newest"])
 
 
 def _in_reading_order(profile: DataFrame) -> DataFrame:

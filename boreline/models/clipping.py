@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boreline.operators.joins import lookup_join
+from boreline.operators.joins import lookup_join, set_apart
 from boreline.schemas import SECTION_KEY
 from boreline.settings import task_rows
 from boreline.sources.scratch import checkpointed, stored
@@ -41,9 +41,9 @@ def clipped_rop(
     if counted.row_count > limit:
         large = checkpointed(counted.frame.groupBy(*keys).count().where(F.col("count") > limit))
         if large.row_count:
-            small = small.join(large.for_join(), keys, "left_anti")
-            crowded = stored(samples.select(*keys, "rop").join(large.for_join(), keys, "left_semi"))
-            clipped = _clip_across_tasks(crowded.frame, keys, sigmas, max_passes)
+            _, small = set_apart(small, large, keys)
+            crowded, _ = set_apart(samples.select(*keys, "rop"), large, keys)
+            clipped = _clip_across_tasks(stored(crowded).frame, keys, sigmas, max_passes)
     schema = ", ".join(f"{name} {kind}" for name, kind in [*small.select(*keys).dtypes, *_RESULT.items()])
     in_tasks = small.groupBy(*keys).applyInPandas(
         lambda key, rates: _clip_in_task(key, rates, sigmas, max_passes), schema

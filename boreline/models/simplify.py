@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from boreline.functions.clock import from_micros, to_micros
 from boreline.functions.readings import is_present
+from boreline.operators.joins import set_apart
 from boreline.operators.series import cut_series
 from boreline.schemas import WELL
 from boreline.settings import task_rows
@@ -44,9 +45,9 @@ def simplify_depth_curves(traces: DataFrame, tolerance_ft: float = 10.0) -> Data
     long_wells = checkpointed(traces.groupBy(WELL).count().where(F.col("count") > limit))
     kept = []
     if long_wells.row_count:
-        points = _numbered_points(readings.join(long_wells.for_join(), WELL, "left_semi"))
-        kept.append(reduce(DataFrame.unionByName, _simplify_long_curves(points, tolerance_ft, limit)).distinct())
-        readings = readings.join(long_wells.for_join(), WELL, "left_anti")
+        long_curves, readings = set_apart(readings, long_wells, [WELL])
+        pieces = _simplify_long_curves(_numbered_points(long_curves), tolerance_ft, limit)
+        kept.append(reduce(DataFrame.unionByName, pieces).distinct())
     kept.append(_simplify_each(readings, [WELL], tolerance_ft))
     curve = reduce(DataFrame.unionByName, kept)
     return curve.select(WELL, from_micros("time").alias("timepoint"), F.col("depth").alias("hole_depth"))

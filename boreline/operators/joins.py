@@ -15,27 +15,35 @@ MAX_HOT_KEYS = 100_000
 def lookup_join(rows: DataFrame, facts: DataFrame | Snapshot, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join that never gathers the ``rows`` of a hot key in one task.
 
-    Facts of a small measured size are broadcast. Otherwise the keys are counted first: a hot key's
-    rows are salted over as many tasks as they need, and its facts are repeated for each.
+    Facts of a small measured size are broadcast. Otherwise the keys of ``rows`` are counted, and
+    facts about absent keys dropped, as most catalog wells have no samples. If the rest is still
+    large, each hot key's rows are salted over as many tasks as they need.
     """
     facts, on = checkpointed(facts), list(on)
     if facts.fits_broadcast:
         return rows.join(facts.for_join(), on, how)
 
     counts = checkpointed(rows.groupBy(*on).count(), total=F.sum("count"), largest=F.max("count"))
+    facts = checkpointed(facts.frame.join(counts.for_join(), on, "left_semi"))
     limit = max(task_rows(rows.sparkSession), (counts.measures["total"] or 0) // MAX_HOT_KEYS)
-    if (counts.measures["largest"] or 0) <= limit:
-        return rows.join(facts.frame, on, how)
-
-    hot_keys = counts.frame.where(F.col("count") > limit).select(
-        F.struct(*on).alias("hot_key"), F.ceil(F.col("count") / limit).alias("salts")
-    )
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.join(F.broadcast(hot_keys), F.struct(*on) == F.col("hot_key"), "left")
-        return marked.withColumn("salt", F.expr(salt)).drop("hot_key", "salts")
+    if facts.fits_broadcast or (counts.measures["largest"] or 0) <= limit:
+        return rows.join(facts.for_join(), on, how)
 
+    hot_keys = counts.frame.where(F.col("count") > limit)
+    salts = hot_keys.select(F.struct(*on).alias("hot_key"), F.ceil(F.col("count") / limit).alias("salts"))
     # The input partition spreads even exact copies, and unlike a random salt survives a retry.
-    spread = salted(rows, "spark_partition_id() % coalesce(salts, 1)")
-    repeated = salted(facts.frame, "explode(sequence(0, coalesce(salts, 1) - 1))")
+    spread = _salted(rows, on, salts, "spark_partition_id() % coalesce(salts, 1)")
+    repeated = _salted(facts.frame, on, salts, "explode(sequence(0, coalesce(salts, 1) - 1))")
     return spread.join(repeated, [*on, "salt"], how).drop("salt")
+
+
+def _salted(side: DataFrame, on: list[str], salts: DataFrame, salt: str) -> DataFrame:
+    """Add ``salt``. ``salts`` has fewer than :data:`MAX_HOT_KEYS` rows, so it is safe to broadcast."""
+    marked = side.join(F.broadcast(salts), F.struct(*on) == F.col("hot_key"), "left")
+    return marked.withColumn("salt", F.expr(salt)).drop("hot_key", "salts")
+
+
+def set_apart(rows: DataFrame, listed: Snapshot, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is among the distinct ones ``listed``, and the others."""
+    marked = lookup_join(rows, listed.select(*on, "true AS is_listed"), on, "left")
+    return marked.where("is_listed").drop("is_listed"), marked.where("is_listed IS NULL").drop("is_listed")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from boreline.sources.scratch import Snapshot, checkpointed
 
 # A variance below this share of the squared mean has lost too many digits to plain sums of products.
-_CANCELLATION = 1e-5
+_CANCELLATION = 1e-4
 
 
 def covariance_name(first: str, second: str) -> str:

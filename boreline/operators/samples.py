@@ -48,6 +48,23 @@ def join_traces_to_windows(traces: DataFrame, windows: Windows, labels: Sequence
     return paired.where(strictly_between(F.col("start_ts"), F.col("end_ts"))).drop("start_ts", "end_ts")
 
 
+def narrowed_to(traces: DataFrame, windows: DataFrame) -> tuple[DataFrame, Snapshot]:
+    """The samples within the range of wells and times that the windows span, and the saved windows.
+
+    Unlike the join to the windows this filter reaches the scan, which pays when the windows are few.
+    """
+    saved = checkpointed(
+        windows,
+        first_well=F.min(WELL),
+        last_well=F.max(WELL),
+        start=F.min("start_ts").cast("string"),
+        end=F.max("end_ts").cast("string"),
+    )
+    start, end = (F.lit(saved.measures[name]).cast("timestamp_ntz") for name in ("start", "end"))
+    is_wanted_well = F.col(WELL).between(F.lit(saved.measures["first_well"]), F.lit(saved.measures["last_well"]))
+    return traces.where(is_wanted_well & strictly_between(start, end)), saved
+
+
 def section_samples(traces: DataFrame, windows: Windows) -> DataFrame:
     """Samples labelled with the hole section, or sections, being drilled at the time."""
     return join_traces_to_windows(traces, windows, SECTION_KEY)

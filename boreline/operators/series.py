@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boreline.functions.clock import period_start
+from boreline.operators.joins import set_apart
 from boreline.schemas import SAMPLE_ORDER
 from boreline.settings import task_rows
 from boreline.sources.scratch import Snapshot, checkpointed, stored
@@ -217,10 +218,9 @@ def _split_large_slices(
 ) -> DataFrame:
     """Number the ranges of oversized slices in ``part``; even exact copies are spread."""
     ids = [*keys, "slice"]
-    large = checkpointed(census.where(F.col("slice_rows") > limit), total=F.sum("slice_rows"))
-    large_ids = large.for_join().select(*ids)
+    large = checkpointed(census.where(F.col("slice_rows") > limit))
+    crowded, others = set_apart(rows, large, ids)
     # Row ids and sampled range bounds differ between attempts, so each is stored before it is used.
-    crowded = stored(rows.join(large_ids, ids, "left_semi").withColumn("row_id", F.monotonically_increasing_id()))
-    ranges = crowded.frame.repartitionByRange(math.ceil(2 * large.measures["total"] / limit), *ids, *order, "row_id")
-    parts = stored(ranges.drop("row_id").withColumn("part", F.spark_partition_id() + 1))
-    return rows.join(large_ids, ids, "left_anti").unionByName(parts.frame)
+    identified = stored(crowded.withColumn("row_id", F.monotonically_increasing_id()))
+    ranges = identified.frame.repartitionByRange(math.ceil(2 * identified.row_count / limit), *ids, *order, "row_id")
+    return others.unionByName(stored(ranges.drop("row_id").withColumn("part", F.spark_partition_id() + 1)).frame)

@@ -6,7 +6,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from boreline.functions.readings import is_present, on_bottom
-from boreline.models import alignment, clipping, planning, sensors, similarity, simplify, zones
+from boreline.models import (
+    alignment,
+    anomalies,
+    clipping,
+    forecast,
+    parameters,
+    prediction,
+    similarity,
+    simplify,
+    zones,
+)
 from boreline.modes import CURVE_LATERAL, INTERMEDIATE, Mode
 from boreline.operators.profile import mode_profiles
 from boreline.operators.samples import section_samples
@@ -57,37 +67,37 @@ def drilling_regime_clusters(spark: SparkSession, data: DataLocation, as_of: dat
 
 def well_rop_response(spark: SparkSession, data: DataLocation, as_of: datetime = AS_OF) -> DataFrame:
     """How strongly the rate responds to weight on bit and rotary speed, per well and section."""
-    return sensors.rop_response(read_traces(spark, data), read_section_windows(spark, data, as_of))
+    return parameters.rop_response(read_traces(spark, data), read_section_windows(spark, data, as_of))
 
 
 def rop_prediction(spark: SparkSession, data: DataLocation, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
     """The rate to expect from depth and drilling settings, next to the rate achieved, for later drilling."""
-    return sensors.predict_rop(read_traces(spark, data), train_before)
+    return prediction.predict_rop(read_traces(spark, data), train_before)
 
 
 def rig_state_classifier(spark: SparkSession, data: DataLocation, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
     """The rig's activity as told by its sensors, so that samples without state codes need not be lost."""
-    return sensors.classify_rig_state(read_traces(spark, data), train_before)
+    return prediction.classify_rig_state(read_traces(spark, data), train_before)
 
 
 def sensor_anomaly_scores(spark: SparkSession, data: DataLocation, as_of: datetime = AS_OF) -> DataFrame:
     """The samples that depart from their hole section's normal mix of readings, such as stalls and faults."""
-    return sensors.anomaly_scores(read_traces(spark, data), read_section_windows(spark, data, as_of))
+    return anomalies.anomaly_scores(read_traces(spark, data), read_section_windows(spark, data, as_of))
 
 
 def bha_rop_prediction(
     spark: SparkSession, data: DataLocation, updated_from: datetime = datetime(2024, 1, 1)
 ) -> DataFrame:
     """The effective rate to expect of each run of recently updated wells, learnt from older runs."""
-    return planning.predict_run_rop(*read_tables(spark, data, "bha", "bha_docs", "wellbore"), updated_from)
+    return prediction.predict_run_rop(*read_tables(spark, data, "bha", "bha_docs", "wellbore"), updated_from)
 
 
 def open_phase_finish_forecast(spark: SparkSession, data: DataLocation, as_of: datetime = AS_OF) -> DataFrame:
     """When each well that is still drilling will finish its section, from its progress and finished wells."""
     windows = read_section_windows(spark, data, as_of)
-    return planning.finish_forecast(read_traces(spark, data), windows, read_table(spark, data, "well_info"))
+    return forecast.finish_forecast(read_traces(spark, data), windows, read_table(spark, data, "well_info"))
 
 
 def drilling_parameter_advice(spark: SparkSession, data: DataLocation, as_of: datetime = AS_OF) -> DataFrame:
     """Weight on bit, rotary speed and pump rate to run per section and depth: those of the fastest wells."""
-    return planning.parameter_advice(read_traces(spark, data), read_section_windows(spark, data, as_of))
+    return parameters.parameter_advice(read_traces(spark, data), read_section_windows(spark, data, as_of))

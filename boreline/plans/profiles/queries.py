@@ -12,7 +12,7 @@ from boreline.jobs.profile_store import ProfileArchive, append_profile_csv, refr
 from boreline.modes import CURVE_LATERAL, INTERMEDIATE
 from boreline.operators import profile
 from boreline.operators.phases import phase_windows
-from boreline.operators.samples import filter_wells, strictly_between
+from boreline.operators.samples import filter_wells, narrowed_to
 from boreline.plans.common import AS_OF, output_folder, read_traces, read_windows
 from boreline.schemas import WELL
 from boreline.sources.scratch import checkpointed
@@ -63,9 +63,7 @@ def selected_well_profile(
     else:
         well_ids = [well_id]
     windows = phase_windows(read_phases(spark, data, well_ids=well_ids), [CURVE_LATERAL], as_of)
-    window = checkpointed(windows, start=F.min("start_ts").cast("string"), end=F.max("end_ts").cast("string"))
-    start, end = (F.lit(window.measures[bound]).cast("timestamp_ntz") for bound in ("start", "end"))
-    return profile.curve_lateral_profile(filter_wells(traces, well_ids).where(strictly_between(start, end)), window)
+    return profile.curve_lateral_profile(*narrowed_to(traces, windows))
 
 
 def well_analysis_run(

@@ -66,8 +66,15 @@ class Snapshot:
         return self.size_bytes <= broadcast_bytes(self.frame.sparkSession)
 
     def for_join(self) -> DataFrame:
-        """The rows as a join side: broadcast if small enough, else left to a shuffle join."""
-        return F.broadcast(self.frame) if self.fits_broadcast else self.frame
+        """The rows as a join side: broadcast if small enough, else left to a shuffle join.
+
+        If each shuffle partition's share is that small, it is hashed, which spares the other side a sort.
+        """
+        if self.fits_broadcast:
+            return F.broadcast(self.frame)
+        spark = self.frame.sparkSession
+        share = self.size_bytes / int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return self.frame.hint("shuffle_hash") if share <= broadcast_bytes(spark) else self.frame
 
 
 def checkpointed(rows: DataFrame | Snapshot, **measures: Column) -> Snapshot:

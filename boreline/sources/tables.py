@@ -12,9 +12,6 @@ from pyspark.sql.types import ArrayType, StructType
 from boreline.schemas import TABLES
 from boreline.sources.files import Location
 
-# Formats that carry no types of their own and are parsed straight into the declared ones.
-TEXT_FORMATS = ("csv", "json")
-
 
 class MissingColumnError(ValueError):
     """An input lacks a column of its declared schema."""
@@ -67,11 +64,14 @@ def read_table(spark: SparkSession, data: DataLocation, table: str) -> DataFrame
     """Read a table with exactly its declared columns and types.
 
     Other numeric types, such as a warehouse's decimals, are cast. An absent column raises
-    :class:`MissingColumnError`, where Spark alone would read it as nulls.
+    :class:`MissingColumnError`, where Spark alone would read it as nulls. CSV needs a header.
+    JSON has no fixed columns, so it is parsed straight into the declared ones.
     """
     source, declared = source_of(data, table), TABLES[table]
     reader = spark.read.format(source.format).options(**source.options)
-    if source.format in TEXT_FORMATS:
+    if source.format == "csv":
+        reader = reader.option("header", True)
+    if source.format == "json":
         own_names = {ours: theirs for theirs, ours in source.renames.items()}
         as_written = StructType()
         for column in declared:

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from boreline.analytics.activity import stratified_sample
 from boreline.models.alignment import align_to_fleet
+from boreline.models.anomalies import anomaly_scores
 from boreline.models.clipping import clipped_rop
-from boreline.models.planning import finish_forecast, parameter_advice, predict_run_rop
-from boreline.models.sensors import anomaly_scores, classify_rig_state, predict_rop, rop_response
+from boreline.models.forecast import finish_forecast
+from boreline.models.parameters import parameter_advice, rop_response
+from boreline.models.prediction import classify_rig_state, predict_rop, predict_run_rop
 from boreline.models.similarity import drilling_regimes
 from boreline.models.simplify import simplify_depth_curves
 from boreline.models.zones import rop_zones
@@ -136,7 +138,7 @@ def test_anomaly_scores_ignore_units_and_need_an_invertible_covariance(spark):
     rows[7]["ctor"] = 400
     traces, windows = frame(spark, rows, "traces"), lateral(spark, 1)
     ((moment, score),) = tuples(anomaly_scores(traces, windows), "timepoint", "score")
-    rescaled = traces.withColumn("pressure", F.col("pressure") * 6894.76)
+    rescaled = traces.withColumns({"pressure": F.col("pressure") * 6894.76, "rop": F.col("rop") + 1e9})
     assert moment == at(7) and tuples(anomaly_scores(rescaled, windows), "score") == [(pytest.approx(score),)]
     for degenerate in (F.lit(70.1), F.expr("2 * rop - pressure")):
         assert anomaly_scores(traces.withColumn("rotary", degenerate), windows).count() == 0

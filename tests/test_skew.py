@@ -14,6 +14,7 @@ from boreline.operators.percentiles import aggregate_with_percentiles
 from boreline.operators.series import sample_series
 from boreline.settings import BROADCAST_BYTES, TASK_ROWS, task_rows
 from tests.support import brute_force
+from tests.support.plans import plan_of
 from tests.support.rows import at, frame, tuples
 
 DEPTHS = "well_info_id long, timepoint timestamp_ntz, hole_depth double"
@@ -59,6 +60,16 @@ def test_a_shuffle_join_spreads_hot_keys_and_equals_a_plain_join(spark, how):
     assert max(per_task.values()) < per_task.total() / 3
 
 
+def test_facts_are_broadcast_once_those_about_absent_keys_are_dropped(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES, "1000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    catalog = session.range(5000).selectExpr("id AS well", "-id AS fact")
+    joined = lookup_join(session.range(90).selectExpr("id % 3 AS well"), catalog, ["well"])
+    assert "BroadcastHashJoin" in plan_of(joined)
+    assert Counter(tuples(joined)) == {(0, 0): 30, (1, -1): 30, (2, -2): 30}
+
+
 def test_percentiles_of_large_groups_are_exact(strained):
     rng = random.Random(4)
     groups = {

@@ -84,11 +84,11 @@ def test_only_results_measured_as_small_are_broadcast(spark, save):
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTES, "1000")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    for length, is_broadcast in ((1, True), (500, False)):
+    for length, join in ((1, "BroadcastHashJoin"), (500, "ShuffledHashJoin"), (5000, "SortMergeJoin")):
         notes = session.range(5).selectExpr("id", f"struct(repeat('x', {length}) AS text) AS note")
         side = save(notes, top=F.max("id"))
         assert (side.row_count, side.measures) == (5, {"top": 4})
-        assert ("BroadcastExchange" in plan_of(session.range(99).join(side.for_join(), "id"))) == is_broadcast
+        assert join in plan_of(session.range(99).join(side.for_join(), "id"))
 
 
 def session_on(master, configured=None):
