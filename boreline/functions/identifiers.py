@@ -1,5 +1,7 @@
 """Keys under which differently typed well names and well numbers compare equal."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ API_DIGITS = 10
 
 def name_key(name: str) -> Column:
     """A well name reduced to its ASCII letters and digits, upper-cased."""
-    return F.upper(F.regexp_replace(name, "[^A-Za-z0-9]", ""))
+    return F.translate(F.regexp_replace(name, "[^A-Za-z0-9]", ""), ascii_lowercase, ascii_uppercase)
 
 
 def api_key(name: str) -> Column:

@@ -10,6 +10,7 @@ from boreline.operators.scaling import standardised
 from boreline.schemas import CHANNELS, WELL
 from boreline.sources.scratch import checkpointed
 
+_MIN_TASKS = 8
 _BINS_PER_TASK = 200_000
 
 
@@ -27,7 +28,7 @@ def drilling_regimes(profile: DataFrame, regimes: int = 5, seed: int = 0) -> Dat
     """
     bins = standardised(profile.select(WELL, "depth", *CHANNELS).dropna(), CHANNELS)
     # The starting centres depend on how rows are laid out, so the layout is fixed by the data alone.
-    laid_out = bins.frame.repartition(1 + bins.row_count // _BINS_PER_TASK, WELL, "depth")
+    laid_out = bins.frame.repartition(_MIN_TASKS + bins.row_count // _BINS_PER_TASK, WELL, "depth")
     saved = checkpointed(
         laid_out.sortWithinPartitions(WELL, "depth").select(WELL, "depth", "point"),
         # The sketch counts exactly as long as there are only a handful of different points.

@@ -36,5 +36,5 @@ class LiveProfile(StreamJob):
             self._samples.append(taken, batch_id=batch_id)
         wells = checkpointed(taken.select(WELL).distinct())
         history = self._samples.read(self._samples.partitions_of(wells.frame))
-        profile = curve_lateral_profile(history, filter_wells(self._windows.frame, wells))
+        profile = curve_lateral_profile(filter_wells(history, wells), self._windows)
         self.table.replace(wells.for_join(), profile, batch_id=batch_id)

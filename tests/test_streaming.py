@@ -10,7 +10,7 @@ from boreline.streaming.assemblies import LiveAssemblyReport
 from boreline.streaming.ingest import SampleIngest
 from boreline.streaming.profiles import LiveProfile
 from boreline.streaming.progress import DrillingSessions, WellStatus
-from boreline.streaming.replay import read_stream
+from boreline.streaming.replay import read_stream, replay
 from tests.support.compare import Database, assert_same_rows
 from tests.support.faults import stopped_before_publishing
 from tests.support.rows import at, frame, sample, tuples, window, write_file
@@ -40,6 +40,14 @@ def test_a_stream_stopped_in_its_second_batch_resumes(spark, data_root, tmp_path
     assert len(list(tmp_path.glob("*/checkpoint/commits/[0-9]*"))) >= 3
 
 
+def test_a_table_of_several_files_is_streamed_without_a_copy(spark, tmp_path):
+    rows = [sample(600 * n, n) for n in range(12)]
+    frame(spark, rows, "traces").repartition(6).write.parquet(str(tmp_path / "traces.parquet"))
+    job = DrillingSessions(spark, str(tmp_path / "job"))
+    assert tuples(replay(spark, tmp_path, job), "sample_count", "footage") == [(12, 11)]
+    assert job.table.progress["batch_id"] >= 2 and not (tmp_path / "job" / "landing").exists()
+
+
 def test_a_batch_that_spark_delivers_again_is_not_counted_twice(spark, tmp_path, deliver):
     class StoppedAfterWriting(WellStatus):
         def apply(self, batch, batch_id):
