@@ -1,17 +1,26 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from boreline.session import build_session
 from boreline.settings import BROADCAST_BYTES, TASK_ROWS
+from tests.support.awkward import awkward_tables
+from tests.support.rows import write_tables
+from tests.support.runner import Runner, selected_names
 
-pytest.register_assert_rewrite("tests.support")
+OPTIONS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "8g",
+    # On inputs this small, the optimising JIT compiler costs more than it saves.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
+    session = build_session("local[*]", OPTIONS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -36,3 +45,34 @@ def strained(spark):
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def pool():
+    threads = ThreadPoolExecutor(5)
+    yield threads
+    threads.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="session")
+def ordinary(request, pool, spark, data_root):
+    return Runner(pool, spark, data_root / "sf0.01", selected_names(request))
+
+
+@pytest.fixture(scope="session")
+def awkward(request, pool, strained, tmp_path_factory):
+    folder = write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+    return Runner(pool, strained, folder, selected_names(request))
+
+
+@pytest.fixture(scope="session")
+def empty(request, pool, spark, tmp_path_factory):
+    return Runner(pool, spark, write_tables(tmp_path_factory.mktemp("empty")), selected_names(request))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def start_queries_early(request):
+    """Let the runs of all queries proceed while the other tests take their turns."""
+    for name in ("ordinary", "awkward", "empty"):
+        if any(name in item.fixturenames for item in request.session.items):
+            request.getfixturevalue(name)

@@ -1,6 +1,7 @@
 """Stopping a job at a chosen moment."""
 
 from contextlib import contextmanager
+from fnmatch import fnmatch
 from itertools import count
 from unittest.mock import patch
 
@@ -10,12 +11,12 @@ from boreline.sources.files import Location
 
 
 @contextmanager
-def stopped_before_publishing(path_part="", after=0):
-    """Expect the block to die with its files written, once ``after`` matching updates got through."""
+def stopped_before_publishing(pattern, after=0):
+    """Expect the block to die with its files written, once ``after`` updates under a path got through."""
     publish, matches = Location.publish_as, count()
 
     def failing(draft, target):
-        if path_part in target.path and next(matches) >= after:
+        if fnmatch(target.path, f"{pattern}/*") and next(matches) >= after:
             raise OSError("stopped for the test")
         publish(draft, target)
 

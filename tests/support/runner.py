@@ -1,7 +1,5 @@
 """Running many queries over one folder and checking their results."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 from boreline.plans.catalog import all_queries, has_statement
 from tests.support import brute_force
 from tests.support.compare import Database, assert_same_rows
@@ -10,18 +8,11 @@ QUERIES = all_queries()
 
 
 class Runner:
-    """Runs queries a few at a time; on small tables one alone would leave most cores idle."""
+    """Starts queries on a pool of threads; on small tables one alone would leave most cores idle."""
 
-    def __init__(self, spark, folder, names, workers=5):
+    def __init__(self, pool, spark, folder, names):
         self._database = Database(folder)
-        self._pool = ThreadPoolExecutor(workers)
-        self._results = {name: self._pool.submit(self._run, spark, folder, name) for name in names}
-
-    def __enter__(self):
-        return self
-
-    def __exit__(self, *_):
-        self._pool.shutdown(cancel_futures=True)
+        self._results = {name: pool.submit(self._run, spark, folder, name) for name in names}
 
     def check(self, name):
         """Compare a result with the query's SQL statement or, if it has none, its brute-force check."""

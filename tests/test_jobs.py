@@ -44,7 +44,7 @@ def test_a_stopped_merge_leaves_the_last_table_and_can_be_repeated(spark, tmp_pa
     correction = frame(spark, [sample(0, 11, rop=None, loaded_at=at(days=9)), sample(1, 12)], "traces")
     upsert_samples(table(), original)
     untouched_files = table().read({"2024-01-02"}).inputFiles()
-    with stopped_before_publishing():
+    with stopped_before_publishing(tmp_path):
         upsert_samples(table(), correction)
     assert tuples(table().read(), "hole_depth", "rop") == [(10, 100), (20, 100)]
 
@@ -73,7 +73,7 @@ def test_the_archive_holds_each_well_once_whatever_is_stopped_or_repeated(spark,
     bins = frame(spark, [(well, 90.0 * n, 1.0, None, 3.0, f" W,{well} ") for well in (1, 2) for n in (1, 2)], PROFILE)
     archive = ProfileArchive(spark, str(tmp_path))
     archive.append(bins.where("well_info_id = 1"))
-    with stopped_before_publishing():
+    with stopped_before_publishing(tmp_path):
         archive.append(bins)
     assert tuples(archive.read(), "well_info_id") == [(1,), (1,)]
     for _ in range(2):
@@ -102,7 +102,7 @@ def test_a_refresh_replaces_exactly_the_wells_with_new_samples(spark, tmp_path):
     assert refresh(first) == [(1, 90, False), (2, 90, False)]
     # Well 1 is left out from here on: it keeps its bin only if it is not recomputed.
     later = first[2:] + [sample(500, 50, well=2), sample(500, 0, well=3), sample(501, 90, well=3)]
-    with stopped_before_publishing():
+    with stopped_before_publishing(tmp_path):
         refresh(later)
     assert refresh(later) == refresh(later) == [(1, 90, False), (3, 90, True)]
 

@@ -34,7 +34,7 @@ def deliver(spark, tmp_path):
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_stopped_in_its_second_batch_resumes(spark, data_root, tmp_path, name):
     data = data_root / "sf0.001"
-    with stopped_before_publishing("/table/versions/", after=1):
+    with stopped_before_publishing(tmp_path / "*" / "table", after=1):
         STREAMS[name](spark, data, output=tmp_path)
     assert_same_rows(STREAMS[name](spark, data, output=tmp_path).toArrow(), Database(data).stated(name))
     assert len(list(tmp_path.glob("*/checkpoint/commits/[0-9]*"))) >= 3
