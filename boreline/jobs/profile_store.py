@@ -62,7 +62,8 @@ def refresh_profiles(
     """Bring stored curve and lateral profiles up to date with the samples loaded since the last run.
 
     Only wells with a newly loaded sample are recomputed, and ``refreshed`` marks those that a run
-    after the first has written. The newest load taken in is published together with the rows.
+    after the first has written. The newest load taken in is published together with the rows,
+    so samples must not turn up later with a ``loaded_at`` at or before it.
     """
     if loaded_before is not None:
         traces = traces.where(F.col("loaded_at") < timestamp(loaded_before))

@@ -111,11 +111,11 @@ class Series:
     keys: tuple[str, ...]
     slicing: tuple[str, ...]
     order: tuple[str, ...]
-    is_filtered: bool = False
+    condition: Column | None = None
 
     def where(self, condition: Column) -> "Series":
         """Keep the slices whose census row meets the condition; the others are never sorted."""
-        return replace(self, census=self.census.where(condition), is_filtered=True)
+        return replace(self, condition=self._is_wanted & condition)
 
     def deriving(self, columns: Mapping[str, Column]) -> "Series":
         """Add or replace numbers in the census, working them out once per slice rather than per row."""
@@ -129,13 +129,13 @@ class Series:
 
     def with_census(self, rows: DataFrame) -> DataFrame:
         """Give rows of this series the census columns of their slice."""
-        return rows.join(self.census.for_join(), [*self.slicing, *self.keys])
+        return rows.join(self.census.where(self._is_wanted).for_join(), [*self.slicing, *self.keys])
 
     def bare_slices(self) -> Pieces:
         """Each slice as a piece. Windows that need no census columns are cheaper without them."""
         rows, partition = self.rows, (*self.slicing, *self.keys)
-        if self.is_filtered:
-            rows = rows.join(self.census.for_join(), list(partition), "left_semi")
+        if self.condition is not None:
+            rows = rows.join(self.census.where(self._is_wanted).for_join(), list(partition), "left_semi")
         return Pieces(rows.repartition(*partition), partition, self.order)
 
     def slices(self) -> Pieces:
@@ -154,6 +154,7 @@ class Series:
 
         Every row has ``is_own`` in exactly one block, and finds there the ``look_back`` rows before
         and the ``look_ahead`` rows after it. Filter on ``is_own`` once the windows are computed.
+        Only carries and conditions that hold for a whole series make sense here.
         """
         size = max(task_rows(self.rows.sparkSession) // 8, 2 * (look_back + look_ahead), 1)
         # A slice belongs to the block of its first row. Earlier slices that look ahead into it end
@@ -163,10 +164,38 @@ class Series:
         served = f"explode(sequence({first_row} div {size}, {last_row} div {size})) AS block"
         most_copies = 2 + (look_back + look_ahead + 2 * self.census.measures["largest"]) // size
         routes = self.census.grown(self.census.frame.selectExpr("*", served), copies=most_copies)
-        rows = self.rows.join(routes.for_join(), [*self.slicing, *self.keys])
+        if routes.fits_broadcast:
+            rows = self.rows.join(routes.where(self._is_wanted).for_join(), [*self.slicing, *self.keys])
+        else:
+            rows = self._route_only_long_series(routes.frame)
         marked = rows.selectExpr("*", f"block = rows_before div {size} AS is_own")
         return Pieces(marked, (*self.keys, "block"), self.order)
 
+    def _route_only_long_series(self, routes: DataFrame) -> DataFrame:
+        """Make each series that fits a task a single block, which needs no route.
+
+        The routes that remain can usually be broadcast, so that rows are still shuffled only once.
+        """
+        ids, piece = [*self.slicing, *self.keys], [*self.keys, "block"]
+        is_long = F.col("series_rows") > task_rows(self.rows.sparkSession)
+        needed = routes.where(is_long).select(*ids, "block", "rows_before", self._is_wanted.alias("is_wanted"))
+        routed = (
+            self.rows.join(checkpointed(needed).for_join(), ids, "left")
+            .where("is_wanted IS NOT FALSE")
+            .fillna(0, ["block", "rows_before"])
+        )
+        per_block = (
+            routes.where(self._is_wanted)
+            .withColumn("block", F.when(is_long, F.col("block")).otherwise(0))
+            .drop(*self.slicing, "slice_rows", "rows_before")
+            .dropDuplicates(piece)
+        )
+        return routed.drop("is_wanted").repartition(*piece).join(checkpointed(per_block).for_join(), piece)
+
+    @property
+    def _is_wanted(self) -> Column:
+        return F.lit(True) if self.condition is None else self.condition
+
 
 def cut_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str], coarse: Column, **carries: Carry) -> Series:
     """Slice each key's rows, ordered ascending with nulls first, and take the census.

@@ -45,6 +45,23 @@ def test_a_series_stays_in_order_and_in_small_pieces(strained, crowd):
     assert tuples(found) == expected
 
 
+def test_rows_are_shuffled_once_even_if_the_census_is_too_large_to_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS, "64")
+    session.conf.set(BROADCAST_BYTES, "5000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    lengths = {0: 200, 1: 100} | dict.fromkeys(range(2, 300), 4)
+    rows = [(well, at((100 if well < 2 else 2000) * n), float(n)) for well in lengths for n in range(lengths[well])]
+    series = sample_series(frame(session, rows, DEPTHS), ["well_info_id"])
+    blocks = series.where(~F.col("well_info_id").isin(1, 2)).blocks(look_back=3)
+    lagged = blocks.rows.select("*", blocks.position.alias("no"), F.expr(f"lag(hole_depth, 3) {blocks.over} AS lagged"))
+
+    assert tuples(lagged.where("is_own"), "well_info_id", "no", "lagged") == [
+        (well, n + 1, n - 3 if n >= 3 else None) for well in lengths if well not in (1, 2) for n in range(lengths[well])
+    ]
+    assert len([node for node in plan_of(lagged).split("\n\n") if ") Exchange" in node and "hole_depth" in node]) == 1
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_shuffle_join_spreads_hot_keys_and_equals_a_plain_join(spark, how):
     session = spark.newSession()

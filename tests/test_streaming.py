@@ -48,6 +48,20 @@ def test_a_table_of_several_files_is_streamed_without_a_copy(spark, tmp_path):
     assert job.table.progress["batch_id"] >= 2 and not (tmp_path / "job" / "landing").exists()
 
 
+def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    job = DrillingSessions(spark, str(tmp_path / "job"))
+    running = job.start(read_stream(spark, "traces", str(tmp_path / "landing")), every="1 second")
+    try:
+        for number in (1, 2):
+            write_file(tmp_path / "upload", "traces", [sample(number, number)])
+            (tmp_path / "upload").rename(tmp_path / "landing" / f"{number}.parquet")
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert tuples(job.result(), "sample_count") == [(2,)]
+
+
 def test_a_batch_that_spark_delivers_again_is_not_counted_twice(spark, tmp_path, deliver):
     class StoppedAfterWriting(WellStatus):
         def apply(self, batch, batch_id):
