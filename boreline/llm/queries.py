@@ -3,13 +3,19 @@
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from boreline.llm.columns import in_fold, whole_text
+from boreline.llm.columns import in_fold, whole_text, words
+from boreline.llm.embedding_dedup import find_similar
 from boreline.llm.exact_dedup import find_copies
+from boreline.llm.html_extraction import extract_main_text
 from boreline.llm.language_id import fit_language_filters
 from boreline.llm.mixing import mix_sources
 from boreline.llm.piece_coding import PieceCodec
 from boreline.llm.simhash import find_near_copies
+from boreline.llm.substring_dedup import remove_repeats
+from boreline.llm.toxicity import fit_toxicity
+from boreline.operators.joins import lookup_join
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -67,3 +73,27 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sentencepiece_tokens(spark: SparkSession, sf_dir: str, model_path: str | None = None) -> DataFrame:
     """Every document's token ids, decoded again and compared with SentencePiece's own."""
     return default_codec(model_path).encode(read_corpus(spark, sf_dir), round_trip=True, parity=True)
+
+
+def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of each document's words lie in repeated 20-word passages, and a digest of the rest."""
+    kept = F.sha2(F.array_join(words(F.col("text")), " "), 256).alias("kept_sha256")
+    return remove_repeats(read_corpus(spark, sf_dir), window=20).select("doc_id", "n_words", "n_removed", kept)
+
+
+def embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's links at a cosine of 0.9 or more, and its group."""
+    return find_similar(read_corpus(spark, sf_dir, "embeddings"), threshold=0.9)
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every web page's main text."""
+    return extract_main_text(read_corpus(spark, sf_dir, "pages"))
+
+
+def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that never saw the labels of the held-out fifth of them."""
+    documents = read_corpus(spark, sf_dir).select("doc_id", "text", in_fold(5, 0).alias("held_out"))
+    labels = read_corpus(spark, sf_dir, "labels").where(~in_fold(5, 0)).select("doc_id", "toxic").distinct()
+    model = fit_toxicity(lookup_join(documents, labels, ["doc_id"]))
+    return model.score(documents, keep=("doc_id", "held_out"))
