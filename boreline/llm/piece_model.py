@@ -62,8 +62,12 @@ class PieceModel:
         if self.dummy_prefix:
             cleaning.append(normalizers.Prepend(MARKER))
             restoring.append(decoders.Strip(" ", 1, 0))
+        marking = [pre_tokenizers.Metaspace(MARKER, "never", split=False)]
+        if self.algorithm == UNIGRAM and self.byte_fallback:
+            # A text that spells the name of a byte piece is cut there, so that it is not taken for that byte.
+            marking.append(pre_tokenizers.Split(Regex("<(?=0x[0-9A-F]{2}>)"), "merged_with_previous"))
         tokenizer.normalizer = normalizers.Sequence(cleaning)
-        tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(MARKER, "never", split=False)
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(marking)
         tokenizer.decoder = decoders.Sequence(restoring)
         return tokenizer
 
