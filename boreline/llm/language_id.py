@@ -114,7 +114,8 @@ def fit_language_filters(
 def identified_documents(documents: DataFrame, model: LanguageFilters, min_score: float = 0.2) -> DataFrame:
     """The documents, with all their columns, that are in some learned language with at least ``min_score``."""
     judged = documents.select(F.struct("*").alias("row"), model.identify(whole_text()).alias("found"))
-    return judged.where((F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= min_score)).select("row.*")
+    is_identified = (F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= min_score)
+    return judged.where(is_identified).select("row.*")
 
 
 def letter_grams(texts: pa.Array, orders: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -145,7 +146,8 @@ def _count_grams(orders: tuple[int, ...], batches: Iterator[pa.RecordBatch]) ->
             found = [np.unique_counts(grams) for part in parts for grams, _ in letter_grams(part["text"], orders)]
             grams, numbers = np.unique_inverse(np.concatenate([each.values for each in found]))
             counts = np.bincount(numbers, np.concatenate([each.counts for each in found])).astype(np.int64)
-            yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams.view(np.int64), "count": counts})
+            labels = pa.repeat(language, len(grams))
+            yield pa.record_batch({"lang": labels, "gram": grams.view(np.int64), "count": counts})
 
 
 def _filter_words(grams: DataFrame, cell_count: int) -> DataFrame:

@@ -175,7 +175,8 @@ def _cut_repeats(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 def _places(records: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({name: records[name] for name in ("rank", "variant", "start") if name in records.dtype.names})
+    names = [name for name in ("rank", "variant", "start") if name in records.dtype.names]
+    return pa.record_batch({name: records[name] for name in names})
 
 
 def _as_marks(places: DataFrame) -> Snapshot:

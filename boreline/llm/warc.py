@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boreline.sources.files import Location
 from boreline.sources.scratch import stored
 
 # How a record begins, plain and as a gzip member of its own, and what ends its header and its block.
@@ -50,6 +51,8 @@ def write_archives(pages: DataFrame, folder: str, fetched_at: datetime, file_byt
     an empty record and a null ``url`` is ``about:blank``. Record ids follow from ``page_id`` and ``url``.
     A file gets its name only once it is complete, so a repeated task leaves the same files.
     """
+    if Location(pages.sparkSession, folder).names():
+        raise FileExistsError(f"{folder} is not empty, and archives are never overwritten")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.columns, strict=True))

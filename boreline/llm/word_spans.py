@@ -1,6 +1,6 @@
 """The words of a batch of texts, for hashing and cutting out runs of them."""
 
-from functools import cached_property
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,12 +42,16 @@ class Words:
         to_origin = powers[len(content) - begins] * np.uint64(pow(_BASE, -len(content), 1 << 64))
         return scramble((sums[ends] - sums[begins]) * to_origin)
 
-    def digests(self, texts: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-        """128-bit digests of runs of words, as two rows of 64-bit halves."""
+    def joined(self, texts: np.ndarray, starts: np.ndarray, length: int | np.ndarray) -> Iterator[bytes]:
+        """Runs of words, with one space between the words of each."""
         content, begins, ends = self._spans(texts, starts, length)
         data = content.tobytes()
-        found = [xxhash.xxh3_128_digest(data[begin:end]) for begin, end in zip(begins.tolist(), ends.tolist())]
-        return np.frombuffer(b"".join(found), "<u8").reshape(-1, 2).T
+        return (data[begin:end] for begin, end in zip(begins.tolist(), (ends - 1).tolist(), strict=True))
+
+    def digests(self, texts: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+        """128-bit digests of runs of words, as two rows of 64-bit halves."""
+        found = b"".join(map(xxhash.xxh3_128_digest, self.joined(texts, starts, length)))
+        return np.frombuffer(found, "<u8").reshape(-1, 2).T
 
     def without(self, texts: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
         """The texts with disjoint runs of words cut out, each with the white space after it."""
@@ -60,12 +64,11 @@ class Words:
         offsets = pa.py_buffer(offsets_of(left).astype(np.int32))
         return pa.StringArray.from_buffers(len(left), offsets, pa.py_buffer(self._bytes[stays]))
 
-    def _spans(self, texts: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-        content, edges = self._single_spaced
+    def _spans(self, texts: np.ndarray, starts: np.ndarray, length: int | np.ndarray) -> tuple[np.ndarray, ...]:
+        content, edges = self._single_spaced()
         first = self.firsts[texts] + starts
         return content, edges[first], edges[first + length]
 
-    @cached_property
     def _single_spaced(self) -> tuple[np.ndarray, np.ndarray]:
         """All words with one space after each, and where each begins."""
         stays = self._in_word.copy()

@@ -12,8 +12,8 @@ SYLLABLES = {
 }
 
 # Names that the operators use for columns of their own.
-CLASHING_NAMES = """block blocks content cut draw epoch fingerprint found held_out kept margin marks n_tokens node rank row
-row_key score vector weight""".split()
+CLASHING_NAMES = """block blocks content cut draw epoch fingerprint found held_out kept margin marks n_tokens node
+rank row row_key score vector weight""".split()
 
 
 def prose(seed, word_count, lang="en"):

@@ -41,7 +41,8 @@ def test_crowds_and_chains_match_brute_force(spark, spread):
     close = vectors @ vectors.T >= 0.96
     groups = smallest_reachable(range(len(vectors)), np.argwhere(close).tolist())
 
-    found = by_id(find_similar(embeddings(spark, enumerate(vectors)), 0.96, PivotIndex(pivots=256, nearest=8, **spread)))
+    index = PivotIndex(pivots=256, nearest=8, **spread)
+    found = by_id(find_similar(embeddings(spark, enumerate(vectors)), 0.96, index), "vec_id")
     assert {key: row[1:] for key, row in found.items()} == {
         key: (close[key].sum() - 1, group, key == group) for key, group in groups.items()
     }

@@ -45,6 +45,8 @@ def test_written_pages_read_back(spark, tmp_path):
     pages = table(spark, rows, 1, page_id=pa.int64(), url=pa.string(), html=pa.string())
     written = write_archives(pages, str(tmp_path), FETCHED, file_bytes=1000).collect()
     assert len(written) > 1 and sum(row.records for row in written) == 4
+    with pytest.raises(FileExistsError):
+        write_archives(pages, str(tmp_path), FETCHED)
 
     found = []
     for row in written:
@@ -61,8 +63,8 @@ def test_written_pages_read_back(spark, tmp_path):
 def test_spans_cover_a_damaged_file_exactly(records, span):
     at = starts(records)
     content = flipped(records, 0, at[7] + 1, at[20] - 30)[:-9]
-    spans = (extents(io.BytesIO(content), records is ZIPPED, begin, begin + span) for begin in range(0, len(content), span))
-    found = [each for part in spans for each in part]
+    source, begins = io.BytesIO(content), range(0, len(content), span)
+    found = [each for begin in begins for each in extents(source, records is ZIPPED, begin, begin + span)]
     assert [each.offset for each in found] == at[:-1]
     assert sum(each.length for each in found) == len(content)
     assert [number for number, each in enumerate(found) if not each.sound] == [0, 7, 19, 59]

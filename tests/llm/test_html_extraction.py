@@ -16,6 +16,7 @@ from tests.llm.support import by_id, prose, table
 BLOCKS = [prose(seed, 60) for seed in range(4)]
 PARAGRAPHS = "".join(f"<p>{block}</p>" for block in BLOCKS)
 LINKS = "".join(f'<li><a href="/{number}">Section {number}</a></li>' for number in range(8))
+FRAGMENTS = "<p> </p> <div> </div> <a\nhref=x> </a> <li> <td> <nav> <svg> </svg> <b> </b> x".split(" ")
 
 
 def test_corpus_pages_give_exactly_their_articles(spark, data_root):
@@ -81,7 +82,7 @@ def test_pathological_pages_take_linear_time(unit):
     assert time.process_time() - started < 20
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a\nhref=x> </a> <li> <td> <nav> <svg> </svg> <b> </b> x".split(" "))))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_nesting_fails(parts):
     assert set(main_text("".join(parts))) <= set("x\n")
 

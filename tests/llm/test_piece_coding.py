@@ -11,7 +11,8 @@ from boreline.llm import queries
 from boreline.llm.piece_model import BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, PieceModel
 from tests.llm.support import by_id, documents, prose, table
 
-ODD_TEXTS = [None, "", " ", "  a   b  ", "\n\ttab", "<s> </s> <unk> <0x41>", "日本語 🙂 é\x00", " " * 99, prose(0, 80_000)]
+ODD_TEXTS = [None, "", " ", "  a   b  ", "\n\ttab", "<s> </s> <unk> <0x41>", "日本語 🙂 é\x00"]
+ODD_TEXTS += [" " * 99, prose(0, 80_000)]
 
 
 @pytest.fixture(scope="module")
@@ -42,9 +43,10 @@ def unigram_file(byte_fallback, dummy_prefix, squeeze_spaces, algorithm=UNIGRAM)
     pieces = [("<unk>", 0.0, UNKNOWN), ("<s>", 0.0, CONTROL), ("</s>", 0.0, CONTROL)]
     pieces += [(f"<0x{byte:02X}>", 0.0, BYTE) for byte in range(256 * byte_fallback)]
     pieces += [(piece, -chance.uniform(2, 9), NORMAL) for piece in spelled]
-    listed = b"".join(field(1, field(1, text.encode()) + field(2, score) + field(3, kind)) for text, score, kind in pieces)
-    trainer, normaliser = field(3, algorithm) + field(35, byte_fallback), field(3, dummy_prefix) + field(4, squeeze_spaces)
-    return listed + field(2, trainer) + field(3, normaliser)
+    listed = [field(1, field(1, text.encode()) + field(2, score) + field(3, kind)) for text, score, kind in pieces]
+    trainer = field(3, algorithm) + field(35, byte_fallback)
+    normaliser = field(3, dummy_prefix) + field(4, squeeze_spaces)
+    return b"".join([*listed, field(2, trainer), field(3, normaliser)])
 
 
 def test_corpus_has_parity_and_round_trips(spark, data_root):
@@ -88,7 +90,7 @@ def test_unigram_models_have_parity(options):
         assert rebuilt.encode(text).ids == original.encode(text), text
 
 
-@pytest.mark.parametrize("content", [b"\xff\xff", b"", unigram_file(0, 1, 1, algorithm=3)], ids=["junk", "empty", "word"])
+@pytest.mark.parametrize("content", [b"\xff", b"", unigram_file(0, 1, 1, algorithm=3)], ids=["junk", "empty", "word"])
 def test_unusable_files_are_refused(content):
     with pytest.raises(ValueError):
         PieceModel.parse(content)

@@ -19,7 +19,8 @@ def stage_results(spark, docs, folder):
 def test_each_stage_takes_effect_on_odd_rows_with_clashing_columns(spark, tmp_path):
     long = prose(0, 5000)
     ordinary = [(at, prose(at, 1000), "en", "web" if at % 5 else None) for at in range(10, 50)]
-    odd = [(1, None), (2, "123"), (3, long), (4, long.upper()), (4, long.upper()), (5, f"{long} th"), (None, prose(1, 50), None)]
+    odd = [(1, None), (2, "123"), (3, long), (4, long.upper()), (4, long.upper()), (5, f"{long} th")]
+    odd.append((None, prose(1, 50), None))
     docs = documents(spark, ordinary + odd).withColumns({name: F.lit(name) for name in CLASHING_NAMES})
     results = stage_results(spark, docs, tmp_path)
     ids = {name: sorted(row.doc_id or 0 for row in rows.select("doc_id").collect()) for name, rows in results.items()}

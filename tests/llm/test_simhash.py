@@ -40,7 +40,8 @@ def test_shelves_and_crowded_tiles_lose_no_link(spark):
     chance, values = random.Random(1), set()
     for size in (150, 40, 2, 2, 2, 2, *[1] * 100):
         centre = chance.getrandbits(64)
-        values |= {centre ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, 4))) for _ in range(size)}
+        for _ in range(size):
+            values.add(centre ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, 4))))
     close = [pair for pair in combinations(values, 2) if (pair[0] ^ pair[1]).bit_count() <= 3]
     signed = np.array(list(values), np.uint64).view(np.int64)
 

@@ -33,7 +33,8 @@ def assert_matches_brute_force(spark, texts, window):
 def test_query_matches_brute_force(spark, data_root):
     texts = {row.doc_id: row.text for row in queries.read_corpus(spark, data_root / "sf0.01").collect()}
     found = by_id(queries.substring_dedup(spark, str(data_root / "sf0.01")))
-    digests = {key: hashlib.sha256(" ".join(words).encode()).hexdigest() for key, words in kept_words(texts, 20).items()}
+    kept = kept_words(texts, 20)
+    digests = {doc_id: hashlib.sha256(" ".join(words).encode()).hexdigest() for doc_id, words in kept.items()}
     assert {doc_id: row.kept_sha256 for doc_id, row in found.items()} == digests
 
 

@@ -61,7 +61,8 @@ def test_held_out_accuracy(spark, data_root):
 
 
 def test_disguised_insults_are_caught_and_clean_texts_left_alone(spark, model):
-    disguises = ["DIMWIT!", "d.i.m.w.i.t", "d i m w i t", "dimmwit", "numb-skull", "nuxmbskull", "blockheads", "er,dimwit"]
+    disguises = ["DIMWIT!", "d.i.m.w.i.t", "d i m w i t", "er,dimwit", "numb-skull"]
+    disguises += ["dimmwit", "nuxmbskull", "blockheads"]
     found = scores(spark, model, [f"the ing {word} shou" for word in disguises])
     assert [word for word, row in zip(disguises, found, strict=True) if not row.predicted] == []
     assert found[1].worst_word == "dimwit"
