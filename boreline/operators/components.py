@@ -23,7 +23,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         merges.append(leaders)
         contracted = _follow(_follow(remaining.frame, "node", leaders), "other", leaders)
         undirected = contracted.selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
-        remaining = stored(undirected.where("node <> other").distinct())
+        remaining = remaining.superseded_by(undirected.where("node <> other").distinct())
 
     labelled = nodes.withColumn("component", F.col("node"))
     if not merges:
@@ -31,7 +31,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     # Later steps have fewer nodes, so composing from the last one keeps the joins small.
     final = merges.pop()
     for earlier in reversed(merges):
-        final = stored(_follow(earlier.frame, "leader", final))
+        final = final.superseded_by(_follow(earlier.frame, "leader", final))
+        earlier.release()
     return _follow(labelled, "component", final)
 
 

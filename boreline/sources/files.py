@@ -42,6 +42,9 @@ class Location:
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
+    def delete(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path)
         try:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from boreline.settings import broadcast_bytes
+from boreline.sources.files import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -47,6 +48,7 @@ class Snapshot:
     row_count: int
     size_bytes: int
     measures: Mapping[str, Any]
+    own_folder: Location | None = None
 
     def select(self, *names: str) -> "Snapshot":
         """Some of the columns. The measured size remains an upper bound."""
@@ -61,6 +63,17 @@ class Snapshot:
         size_bytes = copies * (self.size_bytes + row_bytes * self.row_count)
         return replace(self, frame=frame, row_count=copies * self.row_count, size_bytes=size_bytes)
 
+    def release(self) -> None:
+        """Remove the scratch table that :func:`stored` wrote. Nothing may read the rows afterwards."""
+        if self.own_folder is not None:
+            self.own_folder.delete()
+
+    def superseded_by(self, rows: DataFrame, **measures: Column) -> "Snapshot":
+        """Store the next step of a loop, and then :meth:`release` this one."""
+        following = stored(rows, **measures)
+        self.release()
+        return following
+
     @property
     def fits_broadcast(self) -> bool:
         return self.size_bytes <= broadcast_bytes(self.frame.sparkSession)
@@ -92,13 +105,13 @@ def stored(rows: DataFrame, **measures: Column) -> Snapshot:
     estimates start afresh from the files instead of compounding.
     """
     spark = rows.sparkSession
+    folder = new_folder(spark, "step")
 
     def write(observed: DataFrame) -> DataFrame:
-        folder = new_folder(spark, "step")
         observed.write.parquet(folder)
         return spark.read.schema(rows.schema).parquet(folder)
 
-    return _measured(rows, measures, write)
+    return replace(_measured(rows, measures, write), own_folder=Location(spark, folder))
 
 
 def _measured(rows: DataFrame, measures: Mapping[str, Column], save: Callable[[DataFrame], DataFrame]) -> Snapshot:
