@@ -14,8 +14,12 @@ from boreline.sources.scratch import Snapshot
 # One normal sample in a thousand has a larger squared distance: chi-squared with seven degrees.
 ANOMALY_SCORE = 24.32
 
-# A correlation matrix with an eigenvalue below this has no inverse worth the name.
-_SINGULAR = 1e-8
+# Sums of products cannot resolve an eigenvalue of a correlation matrix below this.
+_UNRESOLVED = 1e-7
+_MAX_REFINEMENTS = 6
+
+# A coordinate whose spread is within this share of the numbers it was made from holds only rounding errors.
+_ROUNDING = 16 * np.finfo(float).eps
 
 # The whitening matrix is triangular: its n-th axis mixes only the first n channels.
 _AXES = {axis: CHANNELS[: axis + 1] for axis in range(len(CHANNELS))}
@@ -27,7 +31,7 @@ def anomaly_scores(traces: DataFrame, windows: Windows, threshold: float = ANOMA
     A section whose covariance has no inverse gives no rows.
     """
     samples = section_samples(traces.where(on_bottom() & is_clean()), windows)
-    models = _section_models(moments_of(samples, ["hole_section"], CHANNELS))
+    models = _section_models(samples)
     offsets = {name: F.expr(f"{name} - mean_{name}") for name in CHANNELS}
     centred = lookup_join(samples, models, ["hole_section"]).withColumns(offsets)
 
@@ -38,23 +42,44 @@ def anomaly_scores(traces: DataFrame, windows: Windows, threshold: float = ANOMA
     return scored.where(F.col("score") > threshold)
 
 
-def _section_models(sections: Snapshot) -> Snapshot:
-    """Add the whitening weights to the moments of the four sections; null where there are none."""
+def _section_models(samples: DataFrame) -> Snapshot:
+    """The moments and whitening weights of the four sections; the weights are null where there are none."""
+    sections = moments_of(samples, ["hole_section"], CHANNELS)
     weights = F.lit(None).cast("array<array<double>>")
     for section in sections.frame.collect():
-        whitening = _whitening(Moments.from_row(section, CHANNELS))
+        is_section = F.col("hole_section") == section.hole_section
+        whitening = _whitening(samples.where(is_section), Moments.from_row(section, CHANNELS))
         if whitening is not None:
             rows = (f"array({', '.join(f'{weight!r}D' for weight in row)})" for row in whitening.tolist())
-            is_section = F.col("hole_section") == section.hole_section
             weights = F.when(is_section, F.expr(f"array({', '.join(rows)})")).otherwise(weights)
     named = [f"weights[{axis}][{n}] AS weight_{axis}_{name}" for axis in _AXES for n, name in enumerate(_AXES[axis])]
     models = sections.frame.withColumn("weights", weights).selectExpr("* EXCEPT (weights)", *named)
     return sections.grown(models, row_bytes=8 * len(named))
 
 
-def _whitening(moments: Moments) -> np.ndarray | None:
-    """The lower triangular matrix that turns centred samples into uncorrelated unit variables."""
-    correlation = moments.correlation
-    if not np.isfinite(correlation).all() or np.linalg.eigvalsh(correlation)[0] < _SINGULAR:
-        return None
-    return np.linalg.inv(np.linalg.cholesky(correlation)) / moments.scale
+def _whitening(samples: DataFrame, moments: Moments) -> np.ndarray | None:
+    """The lower triangular matrix that turns a section's centred samples into uncorrelated unit variables.
+
+    One huge spike in two channels makes them look as dependent as a true identity would. The samples are
+    then measured again along roughly whitened axes, until what is left of each axis shows which it is.
+    """
+    mean, magnitude = moments.mean, np.hypot(moments.mean, moments.scale)
+    whitening = np.eye(len(CHANNELS))
+    for _ in range(_MAX_REFINEMENTS):
+        noise = _ROUNDING * np.abs(whitening) @ magnitude
+        if not np.isfinite(moments.correlation).all() or (np.diag(moments.covariance) <= noise**2).any():
+            return None
+        is_resolved = np.linalg.eigvalsh(moments.correlation)[0] >= _UNRESOLVED
+        padded = moments.correlation + (0 if is_resolved else _UNRESOLVED) * np.eye(len(CHANNELS))
+        whitening = np.tril(np.linalg.inv(np.linalg.cholesky(padded))) / moments.scale @ whitening
+        if is_resolved:
+            return whitening
+        moments = _moments_along(samples, mean, whitening)
+    return None
+
+
+def _moments_along(samples: DataFrame, origin: np.ndarray, axes: np.ndarray) -> Moments:
+    offsets = [F.col(name) - centre for name, centre in zip(CHANNELS, origin.tolist(), strict=True)]
+    coordinates = [sum(weight * offset for weight, offset in zip(axis, offsets, strict=True)) for axis in axes.tolist()]
+    turned = samples.withColumns(dict(zip(CHANNELS, coordinates, strict=True)))
+    return Moments.from_row(moments_of(turned, ["hole_section"], CHANNELS).frame.first(), CHANNELS)

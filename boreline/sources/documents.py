@@ -16,8 +16,10 @@ def parse_documents(rows: DataFrame, text: str = "doc_json") -> DataFrame:
     """Add ``is_valid`` and the typed ``bha`` array, which is null for invalid text.
 
     Text is valid if it is one complete JSON object whose ``bha`` is an array, null or absent.
-    Array elements that are not objects become null and keep their place.
+    Array elements that are not objects become null and keep their place. Of a repeated key the last
+    value counts; Spark offers that only as a setting of the session, which is switched on here.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value. Placing the text in an array, followed by its own
     # checksum, makes it read to the end: the checksum comes second only after exactly one value.
     checksum = f"xxhash64({text})"

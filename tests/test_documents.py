@@ -72,3 +72,11 @@ def test_late_and_repeated_changes_do_not_undo_newer_ones(spark, tmp_path, store
         summary = tuples(reopened.summary(), "uid", "change_id", "document_count", "run_count")
         assert summary == [("added", 8, 1, 1), ("kept", None, 2, 1), ("new", 6, 1, 2)]
         assert tuples(reopened.quarantine.read(), "change_id") == [(7,)]
+
+
+def test_of_a_repeated_key_the_last_value_counts_and_its_change_decides(spark, tmp_path, store):
+    text = '{"x": 1, "x": 2, "bha": [{"_id": "first", "_id": "last"}]}'
+    changes = frame(spark, [upsert(1, "new", "older"), (2, at(days=2), "new", "upsert", text)], "bha_doc_changes")
+    assert tuples(load_documents(changes, str(tmp_path / "load")), "outcome", "bha_id")[0] == ("ok", "last")
+    store.apply(changes)
+    assert tuples(store.documents().where("uid = 'new'"), "change_id", "bha._id") == [(2, ["last"])]
