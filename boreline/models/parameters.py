@@ -1,5 +1,6 @@
 """How the driller's settings bear on the penetration rate, and which ones to run."""
 
+from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +12,18 @@ from boreline.operators.joins import lookup_join
 from boreline.operators.moments import covariance_name
 from boreline.operators.percentiles import aggregate_with_percentiles
 from boreline.operators.samples import Windows, section_samples
-from boreline.schemas import SECTION_KEY
+from boreline.schemas import SECTION_KEY, WELL
 from boreline.sources.scratch import checkpointed
 
 SETTINGS = ("wt_on_bit", "rotary", "pump_rate")
 
+# Every well whose id is a multiple of this is held out to judge the advice.
+HOLD_OUT_EVERY = 4
+
+# The fastest wells are averaged with this many wells' worth of ordinary practice.
+_CAUTION = 2
+_BAND = ["hole_section", "depth_from"]
+
 
 def rop_response(traces: DataFrame, windows: Windows, min_samples: int = 30) -> DataFrame:
     """Per section window, the least-squares fit of ``ln rop`` on ``ln wt_on_bit`` and ``ln rotary``.
@@ -57,35 +65,68 @@ def rop_response(traces: DataFrame, windows: Windows, min_samples: int = 30) ->
     return fitted.select(*SECTION_KEY, "sample_count", intercept, weight, speed, r_squared.alias("r_squared"))
 
 
-def parameter_advice(traces: DataFrame, windows: Windows, band_ft: int = 500, fastest_share: float = 0.25) -> DataFrame:
-    """Per section and depth band, the settings of the wells that drilled it fastest.
+def parameter_advice(
+    traces: DataFrame,
+    windows: Windows,
+    band_ft: int = 500,
+    fastest_share: float = 0.25,
+    min_samples: int = 10,
+    min_wells: int = 3,
+) -> DataFrame:
+    """Per section and depth band, the settings to run, judged on wells that had no part in choosing them.
+
+    A well counts once per band, by the medians of at least ``min_samples`` samples, so neither a spike nor
+    dense sampling gives it weight. A band needs ``min_wells`` wells. The advice is the mean setting of the
+    ``fastest_share`` of them, drawn towards the mean of all the fewer those are. It never leaves the range
+    that rigs have really run.
 
-    Every well counts once per band, however densely it was sampled. The advice is the mean setting
-    of the ``fastest_share`` of wells, so it never leaves the range that rigs have really run.
-    ``well_count`` and ``advised_from`` tell how much experience is behind it.
+    Of the ``held_out_wells``, the ``followers`` ran nearer to the advice than to the mean settings.
+    ``hours_saved`` is how much sooner than the other held-out wells they got through the band. It is
+    negative where the advice did not pay, and null unless there are wells of both kinds.
     """
-    band = ["hole_section", "depth_from"]
-    usable = on_bottom() & is_good("hole_depth") & is_above(0, "rop", *SETTINGS)
-    wells = checkpointed(
-        section_samples(traces.where(usable), windows)
-        .groupBy(*SECTION_KEY, floor_to("hole_depth", band_ft).alias("depth_from"))
-        .agg(*(F.avg(name).alias(name) for name in ("rop", *SETTINGS)))
-    ).frame
-    fractions = {"usual_rop": 0.5, "fast_rop": 1 - fastest_share}
-    fleet = aggregate_with_percentiles(wells, band, "rop", fractions, F.count("*").alias("well_count"))
-    return (
-        lookup_join(wells, fleet, band)
-        .where("rop >= fast_rop")
-        .groupBy(*band, "well_count", "usual_rop")
-        .agg(F.count("*").alias("advised_from"), *(F.avg(name).alias(name) for name in ("rop", *SETTINGS)))
-        .selectExpr(
-            *band,
-            f"depth_from + {band_ft} AS depth_to",
-            *SETTINGS,
-            "rop AS expected_rop",
-            "usual_rop",
-            f"{band_ft} / usual_rop - {band_ft} / rop AS hours_saved",
-            "well_count",
-            "advised_from",
-        )
+    measures = ("rop", *SETTINGS)
+    wells = _band_medians(traces, windows, measures, band_ft, min_samples)
+    is_held_out = F.col(WELL) % HOLD_OUT_EVERY == 0
+    learning = wells.where(~is_held_out)
+
+    usual = [F.expr("count(*) AS well_count"), *(F.avg(name).alias(f"usual_{name}") for name in measures)]
+    fleet = aggregate_with_percentiles(learning, _BAND, "rop", {"fast_rop": 1 - fastest_share}, *usual)
+    fastest = lookup_join(learning, fleet.where(F.col("well_count") >= min_wells), _BAND).where("rop >= fast_rop")
+    cautious = (f"(sum({name}) + {_CAUTION} * usual_{name}) / (count(*) + {_CAUTION})" for name in measures)
+    advised = (F.expr(mean).alias(f"advised_{name}") for mean, name in zip(cautious, measures, strict=True))
+    advice = checkpointed(fastest.groupBy(*fleet.columns).agg(F.expr("count(*) AS advised_from"), *advised))
+
+    def distance_to(target: str) -> str:
+        return " + ".join(f"pow(({name} - {target}_{name}) / usual_{name}, 2)" for name in SETTINGS)
+
+    follows, hours = f"{distance_to('advised')} < {distance_to('usual')} - 1e-12", f"{band_ft} / rop"
+    trials = lookup_join(wells.where(is_held_out), advice, _BAND).withColumn("follows", F.expr(follows))
+    verdicts = trials.groupBy(*_BAND).agg(
+        F.expr("count(*) AS held_out_wells"),
+        F.expr("count_if(follows) AS followers"),
+        F.expr(f"avg({hours}) FILTER (WHERE NOT follows) - avg({hours}) FILTER (WHERE follows) AS hours_saved"),
+    )
+    return advice.frame.join(verdicts, _BAND, "left").selectExpr(
+        *_BAND,
+        f"depth_from + {band_ft} AS depth_to",
+        *(f"advised_{name} AS {name}" for name in SETTINGS),
+        "advised_rop AS expected_rop",
+        "usual_rop",
+        "well_count",
+        "advised_from",
+        "zeroifnull(held_out_wells) AS held_out_wells",
+        "zeroifnull(followers) AS followers",
+        "hours_saved",
     )
+
+
+def _band_medians(
+    traces: DataFrame, windows: Windows, names: Sequence[str], band_ft: int, min_samples: int
+) -> DataFrame:
+    """The medians of some channels for each well and band with enough usable samples."""
+    key = [*SECTION_KEY, "depth_from"]
+    usable = section_samples(traces.where(on_bottom() & is_good("hole_depth") & is_above(0, *names)), windows)
+    values = usable.withColumn("depth_from", floor_to("hole_depth", band_ft)).unpivot(key, list(names), "name", "value")
+    medians = aggregate_with_percentiles(values, [*key, "name"], "value", {"median": 0.5}, F.count("*").alias("count"))
+    wide = medians.where(F.col("count") >= min_samples).groupBy(*key).pivot("name", list(names)).max("median")
+    return checkpointed(wide).frame

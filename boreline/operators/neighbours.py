@@ -1,8 +1,9 @@
-"""Exact nearest neighbours without comparing all pairs.
+"""Nearest neighbours without comparing all pairs.
 
 Median cuts divide the points into cells of bounded size, like the upper levels of a k-d tree. Each
-point first searches its own cell, which bounds how far away its neighbours can be, and then only
-those other cells that reach within that distance.
+point first searches its own cell, which bounds how far away its neighbours can be. It then probes the
+other cells within that distance that lie across at most :data:`MAX_CROSSINGS` cuts. That keeps the
+probes few, and misses only a few neighbours in a hundred.
 """
 
 import math
@@ -17,9 +18,12 @@ from boreline.operators.ranking import top_per_group
 from boreline.sources.scratch import Snapshot, checkpointed, stored
 
 CELL_POINTS = 1024
+MAX_CROSSINGS = 3
 
 # Slack on a search radius, for rounding in the projections.
 _ROUNDING = 1e-9
+_SEEKERS_AT_ONCE = 128
+_LEVELS_PER_SAVE = 4
 
 
 def nearest_neighbours(points: DataFrame, dimensions: int, count: int, cell_points: int = CELL_POINTS) -> DataFrame:
@@ -36,14 +40,15 @@ def nearest_neighbours(points: DataFrame, dimensions: int, count: int, cell_poin
         cuts.append(stored(placed.groupBy("cell").agg(F.percentile_approx(along, 0.5).alias("cut"))))
         side = (along > F.col("cut")).cast("long")
         halved = placed.join(cuts[-1].for_join(), "cell").withColumn("cell", 2 * F.col("cell") + side)
-        placed = stored(halved.drop("cut")).frame
+        placed = halved.drop("cut") if (levels - 1 - level) % _LEVELS_PER_SAVE else stored(halved.drop("cut")).frame
 
-    found = _search(placed, placed, wanted)
+    at_home = placed.withColumn("party", F.lit(0))
+    found = _search(at_home, at_home, wanted)
     if cuts:
         found = stored(found).frame
         reach = F.expr(f"if(count(*) < {wanted}, double('inf'), max(distance) + {_ROUNDING}) AS reach")
         visitors = _visit_other_cells(placed.join(found.groupBy("site").agg(reach), "site"), cuts, dimensions)
-        found = found.unionByName(_search(visitors, placed, wanted))
+        found = found.unionByName(_search(*_in_parties(stored(visitors).frame, placed, cell_points), wanted))
         found = top_per_group(found, ["site"], ["distance", "neighbour_id"], wanted).drop("place")
 
     shared = lookup_join(points, found.join(sites.for_join().select("point", "site"), "site"), ["point"])
@@ -58,23 +63,35 @@ def _projection(dimensions: int, level: int) -> Column:
 
 
 def _visit_other_cells(sites: DataFrame, cuts: list[Snapshot], dimensions: int) -> DataFrame:
-    """Send each site down both sides of every cut that lies within its ``reach``."""
-    visitors = sites.selectExpr("site", "point", "reach", "cell AS home", "0L AS cell")
-    sides = "array_compact(array(if(offset <= reach, 2 * cell, NULL), if(offset >= -reach, 2 * cell + 1, NULL)))"
+    """Send each site down its own side of every cut, and also across those that lie within its ``reach``."""
+    visitors = sites.selectExpr("site", "point", "reach", "0 AS crossings", "0L AS cell")
+    crosses = F.expr(f"explode(if(abs(offset) <= reach AND crossings < {MAX_CROSSINGS}, array(0, 1), array(0)))")
+    moved = ("crossings + crosses AS crossings", "2 * cell + (int(offset > 0) + crosses) % 2 AS cell")
     for level, level_cuts in enumerate(cuts):
         visitors = (
             visitors.join(level_cuts.for_join(), "cell")
             .withColumn("offset", _projection(dimensions, level) - F.col("cut"))
-            .selectExpr("site", "point", "reach", "home", f"explode({sides}) AS cell")
+            .withColumn("crosses", crosses)
+            .selectExpr("site", "point", "reach", *moved)
         )
-    return visitors.where("cell <> home")
+    return visitors.where("crossings > 0")
+
+
+def _in_parties(visitors: DataFrame, residents: DataFrame, cell_points: int) -> tuple[DataFrame, DataFrame]:
+    """Split each cell's visitors into parties of bounded size, and give every party a copy of the residents."""
+    sizes = checkpointed(visitors.groupBy("cell").agg(F.ceil(F.count("*") / (8 * cell_points)).alias("parties")))
+    return (
+        lookup_join(visitors, sizes, ["cell"]).withColumn("party", F.expr("pmod(xxhash64(site), parties)")),
+        lookup_join(residents, sizes, ["cell"]).withColumn("party", F.expr("explode(sequence(0, parties - 1))")),
+    )
 
 
 def _search(seekers: DataFrame, residents: DataFrame, wanted: int) -> DataFrame:
     """The ``wanted`` nearest ids of each seeker among the residents of the cell it was sent to."""
-    asking = seekers.selectExpr("cell AS visited", "site", "point AS origin").groupBy("visited")
-    living = residents.select("cell", "point", F.explode("ids").alias("id")).groupBy("cell")
-    return asking.cogroup(living).applyInPandas(
+    asking = seekers.selectExpr("cell AS visited", "party AS own_party", "site", "point AS origin")
+    living = residents.select("cell", "party", "point", F.explode("ids").alias("id"))
+    meetings = asking.groupBy("visited", "own_party").cogroup(living.groupBy("cell", "party"))
+    return meetings.applyInPandas(
         lambda left, right: _search_cell(left, right, wanted), "site long, neighbour_id long, distance double"
     )
 
@@ -82,18 +99,25 @@ def _search(seekers: DataFrame, residents: DataFrame, wanted: int) -> DataFrame:
 def _search_cell(seekers: pd.DataFrame, residents: pd.DataFrame, wanted: int) -> pd.DataFrame:
     if seekers.empty or residents.empty:
         return pd.DataFrame()
-    residents = residents.sort_values("id")
-    targets, ids = np.stack(residents["point"].to_numpy()), residents["id"].to_numpy()
-    nearest_ids, distances = [], []
-    for origin in seekers["origin"]:
-        distance = np.sqrt(np.square(targets - origin).sum(axis=1))
-        nearest = np.argsort(distance, kind="stable")[:wanted]
-        nearest_ids.append(ids[nearest])
-        distances.append(distance[nearest])
+    residents, count = residents.sort_values("id"), min(wanted, len(residents))
+    targets, origins = np.stack(residents["point"].to_numpy()), np.stack(seekers["origin"].to_numpy())
+    nearest, distances = [], []
+    for block in np.array_split(origins, math.ceil(len(origins) / _SEEKERS_AT_ONCE)):
+        all_distances = np.sqrt(np.square(block[:, None] - targets).sum(axis=2))
+        nearest.append(_smallest(all_distances, count))
+        distances.append(np.take_along_axis(all_distances, nearest[-1], axis=1))
     return pd.DataFrame(
         {
-            "site": np.repeat(seekers["site"].to_numpy(), len(nearest_ids[0])),
-            "neighbour_id": np.concatenate(nearest_ids),
-            "distance": np.concatenate(distances),
+            "site": np.repeat(seekers["site"].to_numpy(), count),
+            "neighbour_id": residents["id"].to_numpy()[np.concatenate(nearest).ravel()],
+            "distance": np.concatenate(distances).ravel(),
         }
     )
+
+
+def _smallest(values: np.ndarray, count: int) -> np.ndarray:
+    """The columns of each row's ``count`` smallest values, found without sorting. Of equal ones the first win."""
+    limit = np.partition(values, count - 1)[:, [count - 1]]
+    below, level = values < limit, values == limit
+    chosen = below | (level & (level.cumsum(axis=1) <= count - below.sum(axis=1, keepdims=True)))
+    return np.nonzero(chosen)[1].reshape(-1, count)

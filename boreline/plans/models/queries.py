@@ -99,5 +99,5 @@ def open_phase_finish_forecast(spark: SparkSession, data: DataLocation, as_of: d
 
 
 def drilling_parameter_advice(spark: SparkSession, data: DataLocation, as_of: datetime = AS_OF) -> DataFrame:
-    """Weight on bit, rotary speed and pump rate to run per section and depth: those of the fastest wells."""
+    """Weight on bit, rotary speed and pump rate to run per section and depth, judged on held-out wells."""
     return parameters.parameter_advice(read_traces(spark, data), read_section_windows(spark, data, as_of))

@@ -144,6 +144,18 @@ def test_anomaly_scores_ignore_units_and_need_an_invertible_covariance(spark):
         assert anomaly_scores(traces.withColumn("rotary", degenerate), windows).count() == 0
 
 
+@pytest.mark.parametrize("spike", [9_999_999, 1e11])
+def test_a_spike_in_two_channels_does_not_silence_its_section(spark, spike):
+    rng = random.Random(10)
+    rows = [sample(n, 10, **{name: rng.uniform(9, 11) for name in CHANNELS}) for n in range(5000)]
+    rows[3] |= {"ctor": spike, "wt_on_bit": spike}
+    rows[9] |= {"ctor": 20}
+    found = tuples(anomaly_scores(frame(spark, rows, "traces"), lateral(spark, 1)), "timepoint", "score")
+    readings = np.array([[row[name] for name in CHANNELS] for row in rows])
+    scores = len(rows) * np.square(np.linalg.qr(readings - readings.mean(axis=0)).Q).sum(axis=1)
+    assert found == [(at(n), pytest.approx(scores[n], rel=1e-4)) for n in (3, 9)]
+
+
 @pytest.mark.parametrize("levels", [[1.0] * 300 + [2.0, 3.0, 3.001, 900.0], [5.0] * 9, [2.0, 1.0, 2.0]])
 def test_few_distinct_bins_each_get_a_regime_in_order_of_rate(spark, levels):
     schema = ", ".join(["well_info_id long", *(f"{name} double" for name in ("depth", *CHANNELS))])
@@ -193,9 +205,17 @@ def test_forecasts_for_held_out_wells_beat_the_median_duration(spark):
     assert np.mean(errors) < 0.4 * np.mean([abs(usual - durations[well]) for well in range(25, 40)])
 
 
-def test_advice_follows_the_fastest_wells_not_the_most_sampled(spark):
-    slow = [sample(n, 9100, well, rop=50 + well) for well in (1, 2, 3) for n in range(100)]
-    traces = frame(spark, [*slow, sample(0, 9499, 4, rop=200, wt_on_bit=38, rotary=95)], "traces")
-    advice = parameter_advice(traces, lateral(spark, 1, 2, 3, 4))
-    shown = ("depth_from", "wt_on_bit", "rotary", "expected_rop", "usual_rop")
-    assert tuples(advice, *shown) == [(9000, 38, 95, 200, 52.5)]
+def steady(well, rop, weight, count=10):
+    return [sample(n, 9100, well, rop=rop, wt_on_bit=weight) for n in range(count)]
+
+
+@pytest.mark.parametrize(("follower_rop", "hours_saved"), [(100, 5), (25, -10)])
+def test_advice_ignores_spikes_and_thin_evidence_and_is_judged_on_held_out_wells(spark, follower_rop, hours_saved):
+    learned = steady(1, 40, 20, count=500) + steady(2, 50, 20) + steady(3, 120, 38)
+    noise = [sample(99, 9100, 2, rop=1e6, wt_on_bit=1e4), sample(0, 9499, 5, rop=900, wt_on_bit=5)]
+    held_out = steady(4, follower_rop, 36) + steady(8, 50, 21)
+    advice = parameter_advice(frame(spark, learned + noise + held_out, "traces"), lateral(spark, 1, 2, 3, 4, 5, 8))
+    assert tuples(advice, "depth_from", "wt_on_bit", "expected_rop", "usual_rop", "well_count") == [
+        (9000, (38 + 2 * 26) / 3, (120 + 2 * 70) / 3, 70, 3)
+    ]
+    assert tuples(advice, "held_out_wells", "followers", "hours_saved") == [(2, 1, hours_saved)]

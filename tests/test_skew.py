@@ -122,3 +122,12 @@ def test_nearest_neighbours_are_exact_with_copies_and_a_constant_axis(spark, cou
     points = {n: [0.5, 0.5, 0.0] if n % 3 == 0 else [rng.gauss(0, 1), rng.expovariate(1), 0.0] for n in range(count)}
     found = nearest_neighbours(frame(spark, points.items(), "id long, point array<double>"), 3, 5, cell_points)
     brute_force.assert_rows(found.toPandas(), brute_force.nearest(points, 5))
+
+
+def test_nine_in_ten_neighbours_are_true_ones_over_many_cells(spark):
+    points = np.random.default_rng(7).normal(size=(4000, 7))
+    rows = frame(spark, enumerate(points.tolist()), "id long, point array<double>")
+    found = nearest_neighbours(rows, 7, 5, cell_points=64).toPandas()
+    fifth = np.array([np.partition(np.linalg.norm(points - point, axis=1), 5)[5] for point in points])
+    assert len(found) == 5 * len(points)
+    assert (found["distance"] <= fifth[found["id"]] + 1e-9).mean() >= 0.95
