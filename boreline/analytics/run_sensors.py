@@ -82,16 +82,32 @@ def specific_energy(traces: DataFrame, runs: DataFrame, bha: DataFrame) -> DataF
 def _match_stretches(samples: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The samples labelled with each stretch they lie in, and the runs with each stretch they cover."""
     samples = samples.withColumn("depth_from", floor_to("hole_depth", STAND_FT))
-    stands = samples.select(WELL, "depth_from").distinct()
-    covered = checkpointed(
-        runs.join(stands, WELL)
-        .where(f"md_start < depth_from + {STAND_FT} AND md_end >= depth_from")
-        .withColumns(
-            {
-                "above": F.expr("if(md_start < depth_from, double('-inf'), md_start)"),
-                "through": F.expr(f"least(md_end, depth_from + {STAND_FT})"),
-            }
-        )
-    )
+    ends = {
+        "above": F.expr("if(md_start < depth_from, double('-inf'), md_start)"),
+        "through": F.expr(f"least(md_end, depth_from + {STAND_FT})"),
+    }
+    covered = checkpointed(_covered_stands(runs, samples.select(WELL, "depth_from").distinct()).withColumns(ends))
     matched = lookup_join(samples, covered.frame.select(*_STRETCH).distinct(), [WELL, "depth_from"])
     return matched.where("hole_depth > above AND hole_depth <= through"), covered.for_join()
+
+
+def _covered_stands(runs: DataFrame, stands: DataFrame) -> DataFrame:
+    """Pair runs with the stands that they reach into, joining on well and depth tile.
+
+    A run is filed under tiles about as long as itself, so it touches at most three however long it is.
+    A stand is filed once for each tile length in use in its well.
+    """
+
+    def tile(depth: str) -> str:
+        return f"floor(({depth}) / tile_ft)"
+
+    half_length = f"greatest(md_end / 2 - md_start / 2, 0) + {STAND_FT}"
+    sized = checkpointed(runs.withColumn("tile_ft", F.expr(f"pow(2, ceil(log2({half_length})))"))).frame
+    tiles = F.expr(f"explode(sequence({tile(f'md_start - {STAND_FT}')}, {tile('greatest(md_start, md_end)')}))")
+    filed = lookup_join(stands, sized.select(WELL, "tile_ft").distinct(), [WELL])
+    return (
+        sized.withColumn("tile", tiles)
+        .join(filed.withColumn("tile", F.expr(tile("depth_from"))), [WELL, "tile_ft", "tile"])
+        .where(f"md_start < depth_from + {STAND_FT} AND md_end >= depth_from")
+        .drop("tile_ft", "tile")
+    )

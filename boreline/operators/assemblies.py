@@ -1,5 +1,6 @@
 """Runs of bottom-hole assemblies: relational rows joined to their nested performance records."""
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from boreline.functions.readings import present, present_columns
 from boreline.operators.joins import lookup_join
 from boreline.schemas import METRIC_SECTIONS, METRICS
-from boreline.sources.scratch import Snapshot, checkpointed
+from boreline.sources.requests import is_listed
+from boreline.sources.scratch import checkpointed
 
 REPORT_LIMIT = 1000
 
@@ -76,12 +78,12 @@ def top_recent_runs(wellbore: DataFrame, bha: DataFrame, limit: int = REPORT_LIM
     return join_wellbore_bha(wellbore, contenders).orderBy(by_edit, by_run, by_name).limit(int(limit))
 
 
-def distinct_wells(runs: DataFrame) -> DataFrame:
-    """The wells that the runs belong to."""
-    return runs.select("well_uid").distinct()
+def distinct_wells(wellbore: DataFrame, bha: DataFrame) -> DataFrame:
+    """The wells that have both a wellbore row and a run, found without pairing those."""
+    return bha.select("well_uid").distinct().join(wellbore.select("well_uid").distinct(), "well_uid", "left_semi")
 
 
-def semi_join_documents(documents: DataFrame, wells: DataFrame | Snapshot) -> DataFrame:
+def semi_join_documents(documents: DataFrame, wells: DataFrame) -> DataFrame:
     """Keep the documents of some wells, before their arrays are unpacked."""
     return lookup_join(documents, checkpointed(wells).select("well_uid AS uid"), ["uid"], "left_semi")
 
@@ -152,13 +154,18 @@ def join_bha_performance(runs: DataFrame, records: DataFrame) -> DataFrame:
     return records.join(runs, "bha_id")
 
 
-def run_performance(runs: DataFrame | Snapshot, documents: DataFrame) -> DataFrame:
-    """The report's columns, after ``bha_id`` and ``updated_at``, for runs paired with wellbores.
+def run_performance(wellbore: DataFrame, bha: DataFrame, documents: DataFrame, limit: int | None = None) -> DataFrame:
+    """The report's columns, after ``bha_id`` and ``updated_at``, for all pairs or the :func:`top_recent_runs`.
 
-    Only the documents of the runs' own wells are searched. Repeated records multiply.
+    Only the documents of the runs' own wells are searched, and with a limit the source is asked for just
+    those, by name. Repeated records multiply.
     """
-    wells, pairs = (runs, runs.for_join()) if isinstance(runs, Snapshot) else (distinct_wells(runs), runs)
-    records = flatten_metrics(explode_runs(semi_join_documents(documents, wells)))
+    if limit is None:
+        pairs, wanted = join_wellbore_bha(wellbore, bha), semi_join_documents(documents, distinct_wells(wellbore, bha))
+    else:
+        latest = checkpointed(top_recent_runs(wellbore, bha, limit), wells=F.to_json(F.collect_set("well_uid")))
+        pairs, wanted = latest.for_join(), documents.where(is_listed("uid", json.loads(latest.measures["wells"])))
+    records = flatten_metrics(explode_runs(wanted))
     matched = join_bha_performance(pairs, records).withColumn("hole_size", present("hole_size"))
     return matched.select("bha_id", "updated_at", *REPORT_LABELS)
 
@@ -170,12 +177,7 @@ def bha_report(
 
     The limit applies before records are looked up, so the report can be shorter. ``None`` lifts it.
     """
-    sized = filter_hole_size(bha, low, high)
-    if limit is None:
-        runs = join_wellbore_bha(wellbore, sized)
-    else:
-        runs = checkpointed(top_recent_runs(wellbore, sized, limit))
-    return run_performance(runs, documents).drop("bha_id", "updated_at")
+    return run_performance(wellbore, filter_hole_size(bha, low, high), documents, limit).drop("bha_id", "updated_at")
 
 
 def with_report_labels(report: DataFrame) -> DataFrame:

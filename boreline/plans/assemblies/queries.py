@@ -34,7 +34,7 @@ def bha_performance_report(
 def bha_report_all_sizes(spark: SparkSession, data: DataLocation, output: str | None = None) -> DataFrame:
     """The performance report on all runs, stored so that one hole size can be read alone."""
     wellbore, bha, documents = read_tables(spark, data, "wellbore", "bha", "bha_docs")
-    report = assemblies.run_performance(assemblies.join_wellbore_bha(wellbore, bha), documents)
+    report = assemblies.run_performance(wellbore, bha, documents)
     return overwrite_table(report, output_folder(spark, output, "bha-report-all"), partition_by="hole_size")
 
 

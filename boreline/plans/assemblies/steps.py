@@ -9,6 +9,11 @@ from boreline.sources.csv import read_csv
 from boreline.sources.tables import DataLocation, read_table, read_tables
 
 
+def _equipment(spark: SparkSession, data: DataLocation) -> tuple[DataFrame, DataFrame]:
+    wellbore, bha = read_tables(spark, data, "wellbore", "bha")
+    return wellbore, assemblies.filter_hole_size(bha, *HOLE_SIZES)
+
+
 def scan_relational(spark: SparkSession, data: DataLocation) -> DataFrame:
     """The runs as the equipment database, or its export, lists them."""
     return read_table(spark, data, "bha")
@@ -31,13 +36,12 @@ def filter_hole_size(spark: SparkSession, data: DataLocation) -> DataFrame:
 
 def top_recent_runs(spark: SparkSession, data: DataLocation) -> DataFrame:
     """The 1000 most recently edited of those pairs."""
-    wellbore, bha = read_tables(spark, data, "wellbore", "bha")
-    return assemblies.top_recent_runs(wellbore, assemblies.filter_hole_size(bha, *HOLE_SIZES))
+    return assemblies.top_recent_runs(*_equipment(spark, data))
 
 
 def distinct_wells(spark: SparkSession, data: DataLocation) -> DataFrame:
     """The wells that have a run between the default hole sizes."""
-    return assemblies.distinct_wells(filter_hole_size(spark, data))
+    return assemblies.distinct_wells(*_equipment(spark, data))
 
 
 def semi_join_documents(spark: SparkSession, data: DataLocation) -> DataFrame:
@@ -58,7 +62,7 @@ def flatten_metrics(spark: SparkSession, data: DataLocation) -> DataFrame:
 
 def join_bha_performance(spark: SparkSession, data: DataLocation) -> DataFrame:
     """All pairs between the default hole sizes, matched to their flattened records."""
-    return assemblies.run_performance(filter_hole_size(spark, data), scan_documents(spark, data))
+    return assemblies.run_performance(*_equipment(spark, data), scan_documents(spark, data))
 
 
 def project_columns(spark: SparkSession, data: DataLocation) -> DataFrame:
