@@ -36,12 +36,15 @@ def profile_benchmark(profiles: DataFrame, channels: Sequence[str] = BENCHMARK_C
 
 
 def composite_best_well(profiles: DataFrame) -> DataFrame:
-    """Per mode and depth, the fastest well and its settings, and the hours such a well would take."""
-    settings = ", ".join(COMPOSITE_CHANNELS)
+    """Per mode and depth, the fastest well and its settings, and the hours such a well would take.
+
+    Rates that agree in eleven digits, as means of equal readings do, are a tie, which the smallest id wins.
+    """
+    ranked = f"struct(-rint(1e11 * ln(rop)) AS slowness, {WELL}, {', '.join(COMPOSITE_CHANNELS)})"
     fastest = (
         checkpointed(profiles.where("rop > 0"))
         .frame.groupBy(*_MODE_DEPTH)
-        .agg(F.expr("count(*) AS well_count"), F.expr(f"min(struct(-rop AS slowness, {WELL}, {settings})) AS best"))
+        .agg(F.expr("count(*) AS well_count"), F.expr(f"min({ranked}) AS best"))
         .select(*_MODE_DEPTH, "well_count", "best.*")
         .drop("slowness")
     )

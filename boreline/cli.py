@@ -19,13 +19,15 @@ _TIME = {"type": datetime.fromisoformat, "metavar": "TIME"}
 # A query is offered the options that it has a parameter for.
 _OPTIONS = {
     "output": {"metavar": "FOLDER", "help": "the job keeps its files in a subfolder of this (default: scratch space)"},
-    "as_of": {**_TIME, "help": "the time at which open phases are cut off (default: now)"},
+    "as_of": {**_TIME, "default": None, "help": "the time at which open phases are cut off (default: now)"},
     "modes": {"nargs": "+", "choices": ["int", "cl"], "help": "intermediate section, curve and lateral, or both"},
     "well_id": {"type": int, "help": "the well's id in the sensor catalog"},
     "well_ids": {"type": int, "nargs": "+", "metavar": "ID", "help": "only these wells (default: all)"},
     "lag_rows": {"type": int, "nargs": "+", "metavar": "N", "help": "how many samples make a day"},
     "hole_sizes": {"type": float, "nargs": 2, "metavar": ("LOW", "HIGH"), "help": "strict bounds in inches"},
     "limit": {"type": int, "help": "how many of the latest runs to take"},
+    "max_bins": {"type": int, "metavar": "N", "help": "leave out, and name, wells with more bins (default: keep all)"},
+    "rehearse_stop": {"action": "store_true", "default": False, "help": "stop the second run once and restart it"},
     "size": {"type": int, "help": "how many samples to draw per well and activity"},
     "seed": {"type": int, "help": "the seed of the draw"},
     "train_before": {**_TIME, "help": "learn from samples before this time"},
@@ -48,8 +50,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save-format", choices=["parquet", "csv"], default="parquet")
         for parameter in inspect.signature(query).parameters:
             if parameter in _OPTIONS:
-                default = None if parameter == "as_of" else argparse.SUPPRESS
-                command.add_argument(f"--{parameter.replace('_', '-')}", default=default, **_OPTIONS[parameter])
+                option = {"default": argparse.SUPPRESS, **_OPTIONS[parameter]}
+                command.add_argument(f"--{parameter.replace('_', '-')}", **option)
     return parser
 
 

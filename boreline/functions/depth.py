@@ -13,8 +13,8 @@ def time_depth_point() -> Column:
 
 
 def whole_feet(depth: Column) -> Column:
-    """A depth truncated towards zero; null if no integer can hold it."""
-    return depth.try_cast("long")
+    """A depth truncated towards zero, still as a double, so that no reading overflows."""
+    return depth - depth % 1
 
 
 def depth_bucket(depth: Column, depth_in: Column, bin_ft: int = STAND_FT) -> Column:

@@ -7,17 +7,25 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boreline.functions.readings import is_present
 from boreline.jobs.concurrency import side_by_side
 from boreline.jobs.inputs import read_phases
 from boreline.modes import CURVE_LATERAL, Mode, modes_named
 from boreline.operators.footage import BEST_COLUMNS, DAY_ROWS, NEXT_COLUMNS, argmax_progress, checked_lags
-from boreline.operators.phases import in_modes, phase_windows
-from boreline.operators.profile import cumulative_hours, mode_profiles
-from boreline.operators.samples import depth_samples, filter_wells, label_well
-from boreline.operators.series import sample_series
+from boreline.operators.phases import close_open_phase, phase_bounds, phase_outlines
+from boreline.operators.profile import bounded_series, cumulative_hours, depth_ends, depth_profile
+from boreline.operators.samples import (
+    counts_as_drilling,
+    depth_samples,
+    drilling_samples,
+    filter_wells,
+    join_traces_to_windows,
+    label_well,
+)
+from boreline.operators.series import sample_census, sample_series
 from boreline.schemas import MODE_KEY, WELL
 from boreline.sources.parquet import overwrite_table
-from boreline.sources.scratch import checkpointed
+from boreline.sources.scratch import Snapshot, checkpointed
 from boreline.sources.tables import DataLocation, read_tables
 
 
@@ -32,26 +40,27 @@ def run_analysis(
 ) -> DataFrame:
     """Write ``<mode>/profile``, ``<mode>/best_footage`` and ``log`` under ``folder``; return the log.
 
-    Arguments and input columns are checked before anything is written. All modes share each pass
-    over the samples. A well that cannot be analysed gets the reason as its ``outcome``.
+    Arguments and input columns are checked before anything is written. All modes share the three passes
+    over the samples: a census, the profiles and the footage. A well that cannot be analysed gets the
+    reason as its ``outcome``.
     """
     chosen, lags = modes_named(modes), checked_lags([lag_rows])
     catalog, traces = (filter_wells(table, well_ids) for table in read_tables(spark, data, "well_info", "traces"))
-    phases = read_phases(spark, data, well_ids=well_ids)
-
-    windows = checkpointed(phase_windows(phases, chosen, as_of))
+    outlines = checkpointed(phase_outlines(read_phases(spark, data, well_ids=well_ids), chosen))
+    windows = outlines.grown(phase_bounds(outlines.frame).withColumn("end_ts", close_open_phase(as_of)))
+    census_of_all, census_of_drilling = _take_censuses(traces, windows, chosen)
     channels = list(dict.fromkeys(name for mode in chosen for name in mode.channels))
 
     def store_profiles() -> list[DataFrame]:
-        profiles = cumulative_hours(mode_profiles(traces, windows, chosen, channels))
-        bins = checkpointed(label_well(profiles, windows)).frame
+        series = bounded_series(drilling_samples(traces, windows, chosen), MODE_KEY, census_of_drilling)
+        bins = checkpointed(label_well(cumulative_hours(depth_profile(series, channels)), windows)).frame
         for mode in chosen:
             hours = ("cum_hours", "is_infinite") if mode is CURVE_LATERAL else ()
             _store(bins, mode, ["depth", *mode.channels, *hours, "well_name"], f"{folder}/{mode.name}/profile")
         return [bins.select(*MODE_KEY, "depth")]
 
     def store_footage() -> list[DataFrame]:
-        depths = sample_series(depth_samples(traces, windows), MODE_KEY)
+        depths = sample_series(depth_samples(traces, windows), MODE_KEY, census_of_all)
         best = checkpointed(argmax_progress(depths, lags, look_ahead=CURVE_LATERAL in chosen)).frame
         for mode in chosen:
             following = NEXT_COLUMNS if mode is CURVE_LATERAL else ()
@@ -59,13 +68,21 @@ def run_analysis(
         return [depths.census.frame.select(*MODE_KEY, "slice_rows"), best.select(*MODE_KEY, "max_footage")]
 
     findings = [
-        in_modes(phases, chosen).select(*MODE_KEY, "is_stale"),
-        windows.frame.selectExpr(*MODE_KEY, "true AS has_window"),
+        outlines.frame.select(*MODE_KEY, "is_stale", "is_complete"),
         *chain.from_iterable(side_by_side(spark, store_profiles, store_footage)),
     ]
     return overwrite_table(_log(catalog, chosen, findings), f"{folder}/log")
 
 
+def _take_censuses(traces: DataFrame, windows: Snapshot, modes: Sequence[Mode]) -> tuple[Snapshot, Snapshot]:
+    """The censuses of all samples with a depth and of the drilling ones among them, in one aggregation."""
+    inside = join_traces_to_windows(traces.where(is_present("hole_depth")), windows)
+    selections = F.when(counts_as_drilling(modes), F.lit([False, True])).otherwise(F.lit([False]))
+    both = sample_census(inside.withColumn("drills", F.explode(selections)), [*MODE_KEY, "drills"], **depth_ends())
+    of_all = both.where("NOT drills").select(f"* EXCEPT (drills, {', '.join(depth_ends())})")
+    return of_all, both.where("drills").select("* EXCEPT (drills)")
+
+
 def _store(results: DataFrame, mode: Mode, columns: Sequence[str], path: str) -> None:
     overwrite_table(results.where(F.col("phase_mode") == mode.name).select(WELL, *columns), path)
 
@@ -78,7 +95,7 @@ def _log(catalog: DataFrame, modes: Sequence[Mode], findings: Sequence[DataFrame
     outcome = """CASE WHEN count(api) = 0 THEN 'no_api'
                       WHEN count(is_stale) = 0 THEN 'no_phase'
                       WHEN bool_or(is_stale) THEN 'stale'
-                      WHEN count(has_window) = 0 THEN 'one_phase'
+                      WHEN NOT bool_or(is_complete) THEN 'one_phase'
                       WHEN count(slice_rows) = 0 THEN 'no_samples'
                       WHEN count(depth) = 0 THEN 'no_profile'
                       ELSE 'ok' END AS outcome"""

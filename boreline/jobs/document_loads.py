@@ -10,7 +10,7 @@ from boreline.schemas import TABLES
 from boreline.sources.documents import parse_documents
 from boreline.sources.parquet import overwrite_table
 from boreline.sources.scratch import stored
-from boreline.sources.versioned import VersionedTable, by_hash, by_month
+from boreline.sources.versioned import VersionedTable, by_hash, by_period
 
 
 def parse_changes(changes: DataFrame) -> DataFrame:
@@ -74,14 +74,16 @@ class DocumentStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = VersionedTable(spark, f"{folder}/documents", by_hash(spark, "uid"))
-        self.quarantine = VersionedTable(spark, f"{folder}/quarantine", by_month("changed_at"))
+        self._spark, self._folder = spark, folder
+        self._table = self._sized_for(0)
+        self.quarantine = VersionedTable(spark, f"{folder}/quarantine", by_period("changed_at", "month"))
 
     def seed(self, documents: DataFrame) -> None:
         """Start from an export of the documents; does nothing if the store already exists."""
         if not self._table.exists:
             no_change = ("bigint(NULL) AS change_id", "cast(NULL AS timestamp_ntz) AS changed_at")
             named = documents.where("uid IS NOT NULL")
+            self._table = self._sized_for(named.count())
             self._table.write(named.selectExpr("uid", "bha", *no_change, "false AS is_deleted"))
 
     def apply(self, changes: DataFrame) -> None:
@@ -90,10 +92,12 @@ class DocumentStore:
         self.quarantine.merge(unusable_changes(parsed), DataFrame.distinct)
         deciding = deciding_changes(parsed)
         if self._table.exists:
-            applied = self._table.read().where("change_id IS NOT NULL")
+            applied = self._table.read(self._table.partitions_of(parsed)).where("change_id IS NOT NULL")
             positions = applied.selectExpr("uid", "struct(changed_at, change_id) AS applied")
             is_newer = "applied IS NULL OR struct(changed_at, change_id) > applied"
             deciding = deciding.join(positions, "uid", "left").where(is_newer).drop("applied")
+        else:
+            self._table = self._sized_for(parsed.count())
         news = stored(deciding)
         if news.row_count or not self._table.exists:
             self._table.replace(news.frame.select("uid"), news.frame)
@@ -115,3 +119,6 @@ class DocumentStore:
                 F.sum(present("record.footageDrilled.section.all")).alias("total_footage"),
             )
         )
+
+    def _sized_for(self, document_count: int) -> VersionedTable:
+        return VersionedTable(self._spark, f"{self._folder}/documents", by_hash("uid", document_count))

@@ -1,28 +1,24 @@
 """Copying what an analysis needs out of the live systems, asking each for as little as possible."""
 
-import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boreline.functions.clock import timestamp
 from boreline.jobs.concurrency import side_by_side
 from boreline.modes import modes_named
 from boreline.operators.assemblies import filter_hole_size
-from boreline.operators.joins import lookup_join
-from boreline.operators.phases import MAKING_HOLE, ORIGINAL_DRILLING, drill_phases, phase_windows
-from boreline.operators.samples import filter_wells, strictly_between
+from boreline.operators.phases import MAKING_HOLE, ORIGINAL_DRILLING, PhaseRecords, phase_windows
+from boreline.operators.samples import filter_wells
 from boreline.schemas import WELL
 from boreline.sources.parquet import overwrite_table
-from boreline.sources.scratch import Snapshot, checkpointed
+from boreline.sources.requests import in_groups, key_requests
 from boreline.sources.tables import DataLocation, read_table
 
-# The longest list of keys, and the most ranges of wells and times, that one request carries.
-MAX_LISTED_KEYS = 1000
-MAX_RANGES = 8
+WELLS_PER_REQUEST = 100
+REQUESTS_PER_JOB = 32
 
 
 def extract_tables(
@@ -50,58 +46,48 @@ def extract_tables(
         copies[table] = overwrite_table(rows, f"{folder}/{table}.parquet")
         return copies[table]
 
-    def matching(table: str, key: str, wanted: DataFrame) -> DataFrame:
-        return _having_keys(read_table(spark, sources, table), key, wanted)
+    def ask(table: str, requests: Iterable[Column], condition: Column | str = "true") -> DataFrame:
+        rows = read_table(spark, sources, table).where(condition)
+        copies[table] = _copy_requested(rows, requests, f"{folder}/{table}.parquet")
+        return copies[table]
 
     def from_warehouse() -> None:
         catalog = copy("well_info", wanted_wells)
-        header = copy("well_header", matching("well_header", "wellida", catalog.select("api")))
-        is_original = F.col("jobtyp") == ORIGINAL_DRILLING
-        job = copy("well_job", matching("well_job", "idwell", header.select("idwell")).where(is_original))
+        header = ask("well_header", key_requests("wellida", catalog.select("api")))
+        job = ask("well_job", key_requests("idwell", header.select("idwell")), F.col("jobtyp") == ORIGINAL_DRILLING)
         sections = [section for mode in chosen for section in mode.sections]
         makes_hole = F.col("code1").isin(sections) & (F.col("code2") == MAKING_HOLE) & (F.col("code3") == MAKING_HOLE)
-        phase = copy("job_phase", matching("job_phase", "idrecparent", job.select("idrec")).where(makes_hole))
-        windows = phase_windows(drill_phases(catalog, header, job, phase), chosen, as_of)
-        copy("traces", samples_within(read_table(spark, sources, "traces"), windows))
+        phase = ask("job_phase", key_requests("idrecparent", job.select("idrec")), makes_hole)
+        windows = phase_windows(PhaseRecords.from_tables(catalog, header, job, phase), chosen, as_of)
+        ask("traces", sample_requests(windows))
 
     def from_equipment_systems() -> None:
-        wellbore = copy("wellbore", matching("wellbore", "well_uid", copy("bha", runs).select("well_uid")))
-        copy("bha_docs", matching("bha_docs", "uid", wellbore.select("well_uid")))
+        wellbore = ask("wellbore", key_requests("well_uid", copy("bha", runs).select("well_uid")))
+        ask("bha_docs", key_requests("uid", wellbore.select("well_uid")))
 
     side_by_side(spark, from_warehouse, from_equipment_systems)
     counts = (rows.selectExpr(f"'{table}' AS table_name", "count(*) AS row_count") for table, rows in copies.items())
     return reduce(DataFrame.union, counts)
 
 
-def samples_within(traces: DataFrame, windows: DataFrame) -> DataFrame:
-    """The samples inside any window of their well, each once.
+def sample_requests(windows: DataFrame) -> Iterator[Column]:
+    """Disjoint filters that together select the samples inside any window, by each well's own times."""
+    spans = F.expr("collect_list(struct(string(start_ts), string(end_ts))) AS spans")
+    wells = windows.where("start_ts < end_ts").groupBy(WELL).agg(spans).orderBy(WELL).toLocalIterator()
+    for group in in_groups(wells, WELLS_PER_REQUEST):
+        starts, ends = zip(*(span for row in group for span in row.spans), strict=True)
+        outline = f"{WELL} BETWEEN {group[0][WELL]} AND {group[-1][WELL]} AND {_during(min(starts), max(ends))}"
+        exact = " OR ".join(f"{WELL} = {row[WELL]} AND {_during(*span)}" for row in group for span in row.spans)
+        yield F.expr(f"{outline} AND ({exact})")
 
-    Spark passes plain filters on to a source, but not joins. So the source is sent a few ranges of
-    wells and times that cover the windows, and the join then discards the surplus.
-    """
-    spans = checkpointed(
-        windows.where("start_ts < end_ts").groupBy(WELL).agg(F.expr("collect_list(struct(start_ts, end_ts)) AS spans")),
-        edges=F.percentile_approx(WELL, [step / MAX_RANGES for step in range(1, MAX_RANGES)]),
-    )
-    is_inside = F.exists("spans", lambda span: strictly_between(span["start_ts"], span["end_ts"]))
-    return lookup_join(traces.where(_covering_ranges(spans)), spans, [WELL]).where(is_inside).drop("spans")
-
-
-def _covering_ranges(spans: Snapshot) -> Column:
-    if not spans.row_count:
-        return F.lit(False)
-    group = F.size(F.filter(F.lit(list(spans.measures["edges"])), lambda edge: edge < F.col(WELL)))
-    bounds = (F.min(WELL), F.max(WELL), F.min(F.array_min("spans.start_ts")), F.max(F.array_max("spans.end_ts")))
-    conditions = (
-        F.col(WELL).between(low, high) & strictly_between(timestamp(start), timestamp(end))
-        for _, low, high, start, end in spans.frame.groupBy(group).agg(*bounds).collect()
-    )
-    return reduce(operator.or_, conditions)
-
-
-def _having_keys(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """The rows whose key is wanted: asked for by name if the keys are few, else found by a join."""
-    keys = checkpointed(wanted.toDF(key).dropna().distinct())
-    if keys.row_count <= MAX_LISTED_KEYS:
-        return rows.where(F.col(key).isin([row[key] for row in keys.frame.collect()]))
-    return lookup_join(rows, keys, [key], "left_semi").select(*rows.columns)
+
+def _during(start: str, end: str) -> str:
+    return f"timepoint > TIMESTAMP_NTZ'{start}' AND timepoint < TIMESTAMP_NTZ'{end}'"
+
+
+def _copy_requested(rows: DataFrame, requests: Iterable[Column], path: str) -> DataFrame:
+    """Replace the table at ``path`` by the answers to the requests, several of which are sent side by side."""
+    rows.limit(0).write.parquet(path, mode="overwrite")
+    for group in in_groups(requests, REQUESTS_PER_JOB):
+        reduce(DataFrame.union, map(rows.where, group)).write.parquet(path, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,10 +1,10 @@
-"""Reading the operations records as phases and windows, the first step of most jobs."""
+"""Reading the catalog and the operations records, the first step of most jobs."""
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from boreline.operators.phases import drill_phases
+from boreline.operators.phases import PhaseRecords
 from boreline.operators.samples import filter_wells
 from boreline.schemas import HOLE_SECTIONS
 from boreline.sources.tables import DataLocation, read_tables
@@ -15,7 +15,7 @@ def read_phases(
     data: DataLocation,
     sections: Sequence[str] = HOLE_SECTIONS,
     well_ids: Iterable[int] | None = None,
-) -> DataFrame:
-    """The drilling phases of all catalog wells, or of some."""
+) -> PhaseRecords:
+    """All catalog wells, or some, and the drilling phases of the given sections."""
     catalog, header, job, phase = read_tables(spark, data, "well_info", "well_header", "well_job", "job_phase")
-    return drill_phases(filter_wells(catalog, well_ids), header, job, phase, sections)
+    return PhaseRecords.from_tables(filter_wells(catalog, well_ids), header, job, phase, sections)

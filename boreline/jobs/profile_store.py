@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from boreline.functions.clock import timestamp
 from boreline.modes import INTERMEDIATE
-from boreline.operators.profile import curve_lateral_profile
+from boreline.operators.profile import curve_lateral_profile, depth_chunk
 from boreline.operators.samples import filter_wells, narrowed_to
 from boreline.schemas import WELL
 from boreline.sources.csv import StagedAppend, append_csv, read_csv, stage_append
@@ -26,8 +26,8 @@ def export_columns(profile: DataFrame) -> DataFrame:
 
 def append_profile_csv(profile: DataFrame, folder: str) -> DataFrame:
     """Append a profile's :func:`export_columns` to a CSV folder, and return it without recomputing."""
-    profile = checkpointed(profile).frame
-    append_csv(export_columns(_in_reading_order(profile)), folder)
+    profile = checkpointed(_in_reading_order(profile)).frame
+    append_csv(export_columns(profile), folder)
     return profile
 
 
@@ -81,5 +81,5 @@ def refresh_profiles(
 
 
 def _in_reading_order(profile: DataFrame) -> DataFrame:
-    """Keep each well's bins together in one file, by depth."""
-    return profile.repartition(WELL).sortWithinPartitions(WELL, "depth")
+    """Keep each well's bins together in one file, by depth, unless they are too many for one task."""
+    return profile.repartition(WELL, depth_chunk()).sortWithinPartitions(WELL, "depth")

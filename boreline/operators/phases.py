@@ -1,6 +1,7 @@
 """From hand-entered operations records to the time windows in which each well made hole."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 
 from boreline.functions.clock import timestamp
 from boreline.modes import MODES, Mode
-from boreline.operators.ranking import top_per_group
+from boreline.operators.ranking import first_per_group, top_per_group
+from boreline.operators.series import after, cut_series
 from boreline.schemas import HOLE_SECTIONS, MODE_KEY, SECTION_KEY, WELL
+from boreline.sources.scratch import checkpointed
 
 # The job type and the work code under which a well's first, planned hole is recorded.
 ORIGINAL_DRILLING = "DRILLING - ORIGINAL"
@@ -18,25 +21,25 @@ MAKING_HOLE = "DRILL"
 # The order of a mode's phases: curve before lateral, as the alphabet has it, then by time.
 PHASE_ORDER = ("hole_section", "start_ts", "end_ts", "well_name")
 
+# The columns of the operations records that the analyses use, and what they are called here.
+OUR_NAMES = {
+    "wellname": "well_name",
+    "wellida": "api",
+    "idwell": "idwell",
+    "jobtyp": "jobtyp",
+    "idrec": "idrec",
+    "code1": "hole_section",
+    "code2": "code2",
+    "code3": "code3",
+    "dttmstartactual": "start_ts",
+    "dttmendactual": "end_ts",
+}
+
 
 def join_job_phases(header: DataFrame, job: DataFrame, phase: DataFrame) -> DataFrame:
     """Every phase with its job and its well's header, under our column names."""
-    return (
-        phase.join(job, F.expr("idrecparent = idrec"))
-        .join(header, "idwell")
-        .selectExpr(
-            "wellname AS well_name",
-            "wellida AS api",
-            "idwell",
-            "jobtyp",
-            "idrec",
-            "code1 AS hole_section",
-            "code2",
-            "code3",
-            "dttmstartactual AS start_ts",
-            "dttmendactual AS end_ts",
-        )
-    )
+    joined = phase.join(job, F.expr("idrecparent = idrec")).join(header, "idwell")
+    return joined.selectExpr(*(f"{theirs} AS {ours}" for theirs, ours in OUR_NAMES.items()))
 
 
 def filter_drill_phases(phases: DataFrame, sections: Sequence[str] = HOLE_SECTIONS) -> DataFrame:
@@ -55,15 +58,33 @@ def spud_cutoff(days: int = 1) -> Column:
     return F.expr(f"spud - INTERVAL '{int(days)}' DAY")
 
 
-def drill_phases(
-    catalog: DataFrame, header: DataFrame, job: DataFrame, phase: DataFrame, sections: Sequence[str] = HOLE_SECTIONS
-) -> DataFrame:
-    """The drilling phases of every catalog well; ``is_stale`` marks a start before the cutoff."""
-    phases = join_catalog(catalog, filter_drill_phases(join_job_phases(header, job, phase), sections))
-    is_stale = F.coalesce(F.col("start_ts") < spud_cutoff(), F.lit(False)).alias("is_stale")
-    return phases.select(
-        WELL, "api", "catalog_name", "well_name", "idrec", "hole_section", "start_ts", "end_ts", "spud", is_stale
-    )
+@dataclass(frozen=True)
+class PhaseRecords:
+    """The sensor ``catalog`` and the drilling ``phases`` of the operations records, which meet by ``api``.
+
+    A placeholder number may stand for thousands of wells on both sides. The two are kept apart so that
+    phases can be reduced before they are matched to wells.
+    """
+
+    catalog: DataFrame
+    phases: DataFrame
+
+    @classmethod
+    def from_tables(
+        cls,
+        catalog: DataFrame,
+        header: DataFrame,
+        job: DataFrame,
+        phase: DataFrame,
+        sections: Sequence[str] = HOLE_SECTIONS,
+    ) -> "PhaseRecords":
+        return cls(catalog, filter_drill_phases(join_job_phases(header, job, phase), sections))
+
+
+def drill_phases(records: PhaseRecords) -> DataFrame:
+    """Every catalog well paired with each of its phases; ``is_stale`` marks a start before the cutoff."""
+    names = (WELL, "api", "catalog_name", "well_name", "idrec", "hole_section", "start_ts", "end_ts", "spud")
+    return join_catalog(records.catalog, records.phases).select(*names, _is_stale("start_ts"))
 
 
 def in_modes(phases: DataFrame, modes: Sequence[Mode]) -> DataFrame:
@@ -87,34 +108,24 @@ def phase_order() -> list[Column]:
     return [F.asc_nulls_last(name) for name in PHASE_ORDER]
 
 
-def leading_phases(phases: DataFrame, count: int) -> DataFrame:
-    """The first ``count`` phases of each well and mode, numbered in ``place``.
-
-    Stale phases come first, so these few rows also tell whether the well has any.
-    """
-    return top_per_group(phases, MODE_KEY, [F.desc("is_stale"), *phase_order()], count)
+def first_phase_per_well(records: PhaseRecords) -> DataFrame:
+    """Each catalog well with its first phase in :data:`PHASE_ORDER`."""
+    return join_catalog(records.catalog, first_per_group(records.phases, ["api"], phase_order()))
 
 
-def phase_bounds(phases: DataFrame, modes: Sequence[Mode] = MODES) -> DataFrame:
-    """Per well and mode, the first phase's name and start, and the closing phase's end.
+def phase_outlines(records: PhaseRecords, modes: Sequence[Mode] = MODES) -> DataFrame:
+    """Per well and mode with any phase, the first phase's name and start, and the closing phase's end.
 
-    The closing phase is the first for the intermediate section and the second for curve and
-    lateral. Wells that lack it, or that have a stale phase in the mode, are left out.
+    The closing phase is the first for the intermediate section and the second for curve and lateral.
+    ``is_complete`` tells whether there is one, and ``is_stale`` whether any phase of the mode is stale.
     """
-    closing = " ".join(f"WHEN '{mode.name}' THEN {len(mode.sections)}" for mode in modes)
-    is_closing = f"place = CASE phase_mode {closing} END"
-    return (
-        leading_phases(in_modes(phases, modes), max(len(mode.sections) for mode in modes))
-        .groupBy(*MODE_KEY)
-        .agg(
-            F.expr("min_by(well_name, place) AS well_name"),
-            F.expr("min_by(start_ts, place) AS start_ts"),
-            F.expr(f"max(end_ts) FILTER (WHERE {is_closing}) AS end_ts"),
-            F.expr(f"bool_or({is_closing}) AND NOT bool_or(is_stale) AS is_usable"),
-        )
-        .where("is_usable")
-        .drop("is_usable")
-    )
+    outlines = join_catalog(records.catalog, _outline(records.phases, "api", modes))
+    return outlines.select(*MODE_KEY, "well_name", "start_ts", "end_ts", "is_complete", _is_stale("least_start"))
+
+
+def phase_bounds(outlines: DataFrame) -> DataFrame:
+    """The :func:`phase_outlines` that make a window, with the end still null where drilling goes on."""
+    return outlines.where("is_complete AND NOT is_stale").select(*MODE_KEY, "well_name", "start_ts", "end_ts")
 
 
 def close_open_phase(as_of: datetime | None = None) -> Column:
@@ -123,43 +134,88 @@ def close_open_phase(as_of: datetime | None = None) -> Column:
 
 
 def phase_windows(
-    phases: DataFrame,
+    records: PhaseRecords,
     modes: Sequence[Mode] = MODES,
     as_of: datetime | None = None,
     scope: str = "well",
     end: str = "closing",
 ) -> DataFrame:
-    """One time window per well and mode, from :func:`drill_phases` rows.
+    """One time window per well and mode.
 
-    ``scope='row'`` lets a well survive a stale phase. ``end='last'`` extends the window to the
-    latest end of all the mode's phases, for wells whose sections were split into several.
+    ``scope='row'`` lets a well survive a stale phase, at the price of judging all its phases one by one.
+    ``end='last'`` extends the window to the latest end of all the mode's phases, for wells whose sections
+    were split into several.
     """
     _check_choice("scope", scope, ("well", "row"))
     _check_choice("end", end, ("closing", "last"))
-    if scope == "row":
-        phases = drop_stale_phases(phases, scope)
-    windows = phase_bounds(phases, modes).withColumn("end_ts", close_open_phase(as_of))
+    if scope == "well":
+        owner, phases, outlines = "api", records.phases, phase_outlines(records, modes)
+    else:
+        owner, phases = WELL, drop_stale_phases(drill_phases(records), scope)
+        outlines = _outline(phases, WELL, modes).withColumn("is_stale", F.lit(False))
+    windows = phase_bounds(outlines).withColumn("end_ts", close_open_phase(as_of))
     if end == "closing":
         return windows
-    latest = in_modes(phases, modes).groupBy(*MODE_KEY).agg(F.max(close_open_phase(as_of)).alias("end_ts"))
-    return windows.drop("end_ts").join(latest, list(MODE_KEY))
+    latest = in_modes(phases, modes).groupBy(owner, "phase_mode").agg(F.max(close_open_phase(as_of)).alias("end_ts"))
+    per_well = latest.join(records.catalog, owner).select(*MODE_KEY, "end_ts")
+    return windows.drop("end_ts").join(per_well, list(MODE_KEY))
 
 
-def section_windows(phases: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """One window per well and hole section, spanning all its dated phases that are not stale."""
+def section_windows(records: PhaseRecords, as_of: datetime | None = None) -> DataFrame:
+    """One window per well and hole section, spanning all its dated phases that are not stale.
+
+    The wells' cutoffs are sorted in among the starts of the phases with their number. Running backwards
+    in time, each well then finds the totals of the phases from its cutoff on.
+    """
+    totals = {"start_ts": "min", "end_ts": "max", "is_open": "max", "phase_count": "sum"}
+    key = ["api", "hole_section"]
+    dated = records.phases.where("start_ts IS NOT NULL").selectExpr(
+        *key, "start_ts AS time", "start_ts", "end_ts", "end_ts IS NULL AS is_open", "1L AS phase_count"
+    )
+    cutoffs = records.catalog.select(
+        WELL, "api", F.explode(F.lit(list(HOLE_SECTIONS))).alias("hole_section"), spud_cutoff().alias("time")
+    )
+    events = dated.withColumn("end_ts", close_open_phase(as_of)).unionByName(cutoffs, allowMissingColumns=True)
+    carries = {f"later_{name}": after(merge, name) for name, merge in totals.items()}
+    year = F.expr(f"coalesce(year(time), {-(2**31)})")
+    slices = cut_series(checkpointed(events.dropna(subset="api")).frame, key, ["time", "phase_count"], year, **carries)
+    backwards = replace(slices.slices(), order=("time DESC", "phase_count DESC"))
+
+    def from_here_on(name: str, merge: str) -> str:
+        own, later = f"{merge}({name}) {backwards.so_far}", f"later_{name}"
+        both = {"min": "least({}, {})", "max": "greatest({}, {})", "sum": "zeroifnull({}) + zeroifnull({})"}[merge]
+        return f"{both.format(own, later)} AS {name}"
+
+    spans = backwards.rows.selectExpr(*SECTION_KEY, *(from_here_on(name, merge) for name, merge in totals.items()))
+    return spans.where(f"{WELL} IS NOT NULL AND phase_count > 0")
+
+
+def _outline(phases: DataFrame, owner: str, modes: Sequence[Mode]) -> DataFrame:
+    """Reduce phases to a row per owner and mode. The first few of each section hold all that is needed."""
+    count = max(len(mode.sections) for mode in modes)
+    group = [owner, "phase_mode", "hole_section"] if count > 1 else [owner, "phase_mode"]
+    leading = top_per_group(in_modes(phases, modes), group, phase_order(), count)
+    in_order = F.expr("sort_array(collect_list(struct(hole_section, place, well_name, start_ts, end_ts))) AS leading")
+    closing = " ".join(f"WHEN '{mode.name}' THEN {len(mode.sections) - 1}" for mode in modes)
     return (
-        drop_stale_phases(phases, scope="row")
-        .where("start_ts IS NOT NULL")
-        .groupBy(*SECTION_KEY)
-        .agg(
-            F.expr("min(start_ts) AS start_ts"),
-            F.max(close_open_phase(as_of)).alias("end_ts"),
-            F.expr("bool_or(end_ts IS NULL) AS is_open"),
-            F.expr("count(*) AS phase_count"),
+        leading.groupBy(owner, "phase_mode")
+        .agg(in_order)
+        .selectExpr(
+            owner,
+            "phase_mode",
+            "leading[0].well_name AS well_name",
+            "leading[0].start_ts AS start_ts",
+            f"get(leading, CASE phase_mode {closing} END).end_ts AS end_ts",
+            f"size(leading) > CASE phase_mode {closing} END AS is_complete",
+            "array_min(leading.start_ts) AS least_start",
         )
     )
 
 
+def _is_stale(start: str) -> Column:
+    return F.coalesce(F.col(start) < spud_cutoff(), F.lit(False)).alias("is_stale")
+
+
 def _check_choice(name: str, value: str, choices: Sequence[str]) -> None:
     if value not in choices:
         raise ValueError(f"{name} must be one of {list(choices)}, got {value!r}")

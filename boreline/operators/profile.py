@@ -1,5 +1,6 @@
 """Depth profiles: sensor channels smoothed along time, then averaged per stand of depth."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,24 +10,29 @@ from boreline.functions.depth import STAND_FT, depth_bucket, hours_per_bin, time
 from boreline.functions.readings import ROTATING, SLIDING
 from boreline.modes import CURVE_LATERAL, INTERMEDIATE, Mode
 from boreline.operators.samples import Windows, drilling_samples, label_well
-from boreline.operators.series import Series, overall
-from boreline.operators.smoothing import SMOOTHING_ROWS, rolling_mean, smoothable_series
+from boreline.operators.series import Carry, Series, overall, sample_series
+from boreline.operators.smoothing import SMOOTHING_ROWS, rolling_mean
 from boreline.schemas import CHANNELS, MODE_KEY, WELL
-from boreline.sources.scratch import checkpointed
+from boreline.sources.scratch import Snapshot, checkpointed
 
-# A million stands is twice the Earth's diameter. A depth range beyond it is a corrupt reading, and
-# listing its empty bins would stop the run for all wells, so such a well has no profile.
-IMPOSSIBLE_BIN_COUNT = 1_000_000
+# One corrupt first or last depth gives a well millions of empty bins. A task takes this many at a time.
+CHUNK_BINS = 65_536
 
+_log = logging.getLogger(__name__)
 
-def bounded_series(samples: DataFrame, channels: Sequence[str], keys: Sequence[str] = MODE_KEY) -> Series:
+
+def depth_ends() -> dict[str, Carry]:
+    """What a census must note of each series for :func:`bounded_series`."""
+    return {"depth_in": overall("min", time_depth_point()), "depth_out": overall("max", time_depth_point())}
+
+
+def bounded_series(samples: DataFrame, keys: Sequence[str] = MODE_KEY, census: Snapshot | None = None) -> Series:
     """Slice samples for smoothing, so that each also knows ``depth_in`` and ``depth_out`` of its series.
 
     These are the whole feet of the first and last sample by time, not the least and greatest depth.
     """
-    point = time_depth_point()
-    ends = {"depth_in": overall("min", point), "depth_out": overall("max", point)}
-    series = smoothable_series(samples, keys, channels, **ends)
+    ends = depth_ends()
+    series = sample_series(samples, keys, census, **ends)
     return series.deriving({name: whole_feet(F.col(f"{name}.hole_depth")) for name in ends})
 
 
@@ -36,9 +42,16 @@ def depth_bounds(series: Series) -> DataFrame:
 
 
 def bin_edges(bounds: DataFrame, bin_ft: int = STAND_FT) -> DataFrame:
-    """One row for each full ``bin`` between the depth bounds, numbered from 1."""
-    count = _bin_count(bin_ft)
-    return bounds.where(count >= 1).withColumn("bin", F.explode(F.sequence(F.lit(1), count)))
+    """One row for each full ``bin`` between the depth bounds, numbered from 1, however many there are."""
+    count, first = _bin_count(bin_ft), F.col("bin")
+    chunks = bounds.where(count >= 1).withColumn("bin", F.explode(F.sequence(F.lit(1), count, F.lit(CHUNK_BINS))))
+    spread = chunks.repartition(bounds.sparkSession.sparkContext.defaultParallelism, *chunks.columns)
+    return spread.withColumn("bin", F.explode(F.sequence(first, F.least(first + CHUNK_BINS - 1, count))))
+
+
+def depth_chunk(bin_ft: int = STAND_FT) -> Column:
+    """Which run of :data:`CHUNK_BINS` bins a profile's row lies in. All of a sound well lies in the first."""
+    return F.floor(F.col("depth") / (bin_ft * CHUNK_BINS))
 
 
 def assign_bins(samples: DataFrame, bin_ft: int = STAND_FT) -> DataFrame:
@@ -65,22 +78,29 @@ def bin_mean(
 
 
 def depth_profile(
-    samples: DataFrame,
+    series: Series,
     channels: Sequence[str],
-    keys: Sequence[str] = MODE_KEY,
     window_rows: int = SMOOTHING_ROWS,
     bin_ft: int = STAND_FT,
+    max_bins: int | None = None,
     extras: Sequence[Column] = (),
 ) -> DataFrame:
-    """The mean of each smoothed channel per full depth bin of cleaned samples; empty bins stay.
+    """The mean of each smoothed channel per full depth bin of a :func:`bounded_series`; empty bins stay.
 
     Samples outside all bins still feed the smoothing. ``extras`` are further aggregates per bin.
+    A corrupt end depth such as 1e15 ft asks for more bins than any run can list. A caller who fears
+    that can set ``max_bins``: wells with more are then left out, and each is named in a logged warning.
     """
     if bin_ft <= 0:
         raise ValueError(f"bin_ft must be positive, got {bin_ft}")
-    series = bounded_series(samples, channels, keys)
+    bounds = depth_bounds(series)
+    if max_bins is not None:
+        is_listed = _bin_count(bin_ft) <= max_bins
+        for well in bounds.where(~is_listed).toLocalIterator():
+            _log.warning("no profile for %s: it spans more than %d bins", well.asDict(), max_bins)
+        series, bounds = series.where(is_listed), bounds.where(is_listed)
     binned = assign_bins(rolling_mean(series, channels, window_rows), bin_ft)
-    return bin_mean(fill_bin_spine(binned, bin_edges(depth_bounds(series), bin_ft)), channels, keys, bin_ft, extras)
+    return bin_mean(fill_bin_spine(binned, bin_edges(bounds, bin_ft)), channels, series.keys, bin_ft, extras)
 
 
 def cumulative_hours(profile: DataFrame, keys: Sequence[str] = MODE_KEY, bin_ft: int = STAND_FT) -> DataFrame:
@@ -89,8 +109,10 @@ def cumulative_hours(profile: DataFrame, keys: Sequence[str] = MODE_KEY, bin_ft:
     A bin without a rate adds nothing and shows no total. A rate of zero takes forever: from there
     on, bins with a rate have ``is_infinite`` instead of a total.
     """
-    down_to_here = Window.partitionBy(*keys).orderBy("depth").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rop = F.col("rop")
+    # Only the bins with a rate need each other, so the empty ones of a corrupt depth range stay spread out.
+    piece = Window.partitionBy(*keys, F.when(rop.isNull(), depth_chunk(bin_ft)).otherwise(0))
+    down_to_here = piece.orderBy("depth").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_stalled = F.bool_or(rop == 0).over(down_to_here)
     hours = F.sum(hours_per_bin(rop, bin_ft)).over(down_to_here)
     return profile.withColumns(
@@ -100,48 +122,55 @@ def cumulative_hours(profile: DataFrame, keys: Sequence[str] = MODE_KEY, bin_ft:
 
 def mode_profiles(traces: DataFrame, windows: Windows, modes: Sequence[Mode], channels: Sequence[str]) -> DataFrame:
     """The unlabelled profiles of some channels, for all the modes' windows in one pass."""
-    return depth_profile(drilling_samples(traces, windows, modes), channels)
+    return depth_profile(bounded_series(drilling_samples(traces, windows, modes)), channels)
 
 
 def intermediate_profile(
-    traces: DataFrame, windows: Windows, window_rows: int = SMOOTHING_ROWS, bin_ft: int = STAND_FT
+    traces: DataFrame,
+    windows: Windows,
+    window_rows: int = SMOOTHING_ROWS,
+    bin_ft: int = STAND_FT,
+    max_bins: int | None = None,
 ) -> DataFrame:
     """Weight on bit, rotary speed and penetration rate per bin of each intermediate window."""
     windows = checkpointed(windows)
-    samples = drilling_samples(traces, windows, [INTERMEDIATE])
-    profile = depth_profile(samples, INTERMEDIATE.channels, [WELL], window_rows, bin_ft)
+    series = bounded_series(drilling_samples(traces, windows, [INTERMEDIATE]), [WELL])
+    profile = depth_profile(series, INTERMEDIATE.channels, window_rows, bin_ft, max_bins)
     return label_well(profile, windows, [WELL])
 
 
 def curve_lateral_profile(
-    traces: DataFrame, windows: Windows, window_rows: int = SMOOTHING_ROWS, bin_ft: int = STAND_FT
+    traces: DataFrame,
+    windows: Windows,
+    window_rows: int = SMOOTHING_ROWS,
+    bin_ft: int = STAND_FT,
+    max_bins: int | None = None,
 ) -> DataFrame:
     """All seven channels and the cumulative hours per bin of each curve and lateral window."""
     windows = checkpointed(windows)
-    samples = drilling_samples(traces, windows, [CURVE_LATERAL])
-    profile = depth_profile(samples, CURVE_LATERAL.channels, [WELL], window_rows, bin_ft)
+    series = bounded_series(drilling_samples(traces, windows, [CURVE_LATERAL]), [WELL])
+    profile = depth_profile(series, CURVE_LATERAL.channels, window_rows, bin_ft, max_bins)
     return label_well(cumulative_hours(profile, [WELL], bin_ft), windows, [WELL])
 
 
 def intermediate_profile_with_sliding(traces: DataFrame, windows: Windows) -> DataFrame:
     """The intermediate profile with sliding counted as drilling, and how much data backs each bin."""
     windows = checkpointed(windows)
-    samples = drilling_samples(traces, windows, [INTERMEDIATE], rsub=(ROTATING, SLIDING))
+    series = bounded_series(drilling_samples(traces, windows, [INTERMEDIATE], rsub=(ROTATING, SLIDING)))
     backing = {
         "bottom_md": F.expr(f"max(depth_in + bin * double({STAND_FT}))"),
         "sample_count": F.count("hole_depth"),
         "sliding_count": F.count_if(F.col("rsub") == SLIDING),
     }
-    profile = depth_profile(samples, INTERMEDIATE.channels, extras=[one.alias(name) for name, one in backing.items()])
+    profile = depth_profile(series, INTERMEDIATE.channels, extras=[one.alias(name) for name, one in backing.items()])
     return label_well(profile, windows).select(WELL, "depth", *INTERMEDIATE.channels, "well_name", *backing)
 
 
 def smoothed_traces(traces: DataFrame, windows: Windows, window_rows: int = SMOOTHING_ROWS) -> DataFrame:
     """The smoothed channels of the curve and lateral at full resolution."""
-    series = smoothable_series(drilling_samples(traces, windows, [CURVE_LATERAL]), [WELL], CHANNELS)
+    series = sample_series(drilling_samples(traces, windows, [CURVE_LATERAL]), [WELL])
     return rolling_mean(series, CHANNELS, window_rows).select(WELL, "sample_no", "timepoint", "hole_depth", *CHANNELS)
 
 
 def _bin_count(bin_ft: int) -> Column:
-    count = f"floor((double(depth_out) - depth_in) / {bin_ft})"
-    return F.expr(f"if({count} < {IMPOSSIBLE_BIN_COUNT}, {count}, 0)")
+    return F.expr(f"floor((depth_out - depth_in) / {bin_ft})")

@@ -12,7 +12,6 @@ Samples are sliced by clock hour. A slice that the census finds too large, as af
 clock or a flood of copies, is split further into ranges of the full sort order.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -35,7 +34,6 @@ class Carry:
     merge: str
     value: Column | str
     reach: str
-    is_measured: bool = False
 
     @property
     def within_slice(self) -> Column:
@@ -52,9 +50,9 @@ def after(merge: str, value: Column | str) -> Carry:
     return Carry(merge, value, "after")
 
 
-def overall(merge: str, value: Column | str, is_measured: bool = False) -> Carry:
-    """The aggregate over the whole series; if measured, its maximum is among the census' measures."""
-    return Carry(merge, value, "overall", is_measured)
+def overall(merge: str, value: Column | str) -> Carry:
+    """The aggregate over the whole series."""
+    return Carry(merge, value, "overall")
 
 
 @dataclass(frozen=True)
@@ -85,10 +83,6 @@ class Pieces:
         """All the piece's rows."""
         return self._clause("ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
 
-    def trailing(self, count: int) -> str:
-        """The last ``count`` rows, the current one included."""
-        return self._clause(f"ROWS {count - 1} PRECEDING")
-
     @property
     def position(self) -> Column:
         """A row's place in its whole series, from 1."""
@@ -203,23 +197,45 @@ def cut_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str], coars
     ``coarse`` gives the column ``slice``. It must never be null and never fall along ``order``.
     The column ``part`` is 0, except in slices that had to be split further.
     """
-    keys, order, slicing = tuple(keys), tuple(order), ("slice",)
-    limit = task_rows(rows.sparkSession)
-    rows = rows.withColumns({"slice": coarse, "part": F.lit(0)})
-    census = _take_census(rows, keys, slicing, carries)
+    sliced = _sliced(rows, coarse)
+    census = _take_census(sliced, tuple(keys), ("slice",), carries)
+    return _counted_series(sliced, census, tuple(keys), tuple(order), carries)
+
+
+def sample_census(samples: DataFrame, keys: Sequence[str], **carries: Carry) -> Snapshot:
+    """The census of samples by the hour. With a further key, one pass counts several selections of them."""
+    return _take_census(_by_hour(samples), tuple(keys), ("slice",), carries)
+
+
+def sample_series(samples: DataFrame, keys: Sequence[str], census: Snapshot | None = None, **carries: Carry) -> Series:
+    """Slice cleaned samples by the hour, in sample order as far as they have its columns.
+
+    ``census`` is their :func:`sample_census`, if that has been taken already.
+    """
+    columns = samples.columns
+    order = tuple(name for name in SAMPLE_ORDER if name in columns)
+    census = census or sample_census(samples, keys, **carries)
+    return _counted_series(_by_hour(samples), census, tuple(keys), order, carries)
+
+
+def _by_hour(samples: DataFrame) -> DataFrame:
+    return _sliced(samples, period_start("timepoint", f"{SLICE_SECONDS} seconds"))
+
+
+def _sliced(rows: DataFrame, coarse: Column) -> DataFrame:
+    return rows.withColumns({"slice": coarse, "part": F.lit(0)})
+
+
+def _counted_series(
+    rows: DataFrame, census: Snapshot, keys: tuple[str, ...], order: tuple[str, ...], carries: Mapping[str, Carry]
+) -> Series:
+    limit, slicing = task_rows(rows.sparkSession), ("slice",)
     if census.measures["largest"] > limit:
         rows, slicing = _split_large_slices(rows, census.frame, keys, order, limit), ("slice", "part")
         census = _take_census(rows, keys, slicing, carries)
     return Series(rows, census, keys, slicing, order)
 
 
-def sample_series(samples: DataFrame, keys: Sequence[str], **carries: Carry) -> Series:
-    """Slice cleaned samples by the hour, in sample order as far as they have its columns."""
-    columns = samples.columns
-    order = [name for name in SAMPLE_ORDER if name in columns]
-    return cut_series(samples, keys, order, period_start("timepoint", f"{SLICE_SECONDS} seconds"), **carries)
-
-
 def _take_census(
     rows: DataFrame, keys: tuple[str, ...], slicing: tuple[str, ...], carries: Mapping[str, Carry]
 ) -> Snapshot:
@@ -238,8 +254,7 @@ def _take_census(
         f"max(slice_rows) {forwards.whole} AS longest_slice",
         *(f"{carry.merge}({name}) {reaches[carry.reach]} AS {name}" for name, carry in carries.items()),
     )
-    greatest = {name: F.max(name) for name, carry in carries.items() if carry.is_measured}
-    return checkpointed(census, largest=F.expr("coalesce(max(slice_rows), 0)"), **greatest)
+    return checkpointed(census, largest=F.expr("coalesce(max(slice_rows), 0)"))
 
 
 def _split_large_slices(
@@ -251,5 +266,5 @@ def _split_large_slices(
     crowded, others = set_apart(rows, large, ids)
     # Row ids and sampled range bounds differ between attempts, so each is stored before it is used.
     identified = stored(crowded.withColumn("row_id", F.monotonically_increasing_id()))
-    ranges = identified.frame.repartitionByRange(math.ceil(2 * identified.row_count / limit), *ids, *order, "row_id")
+    ranges = identified.frame.repartitionByRange(1 + 2 * identified.row_count // limit, *ids, *order, "row_id")
     return others.unionByName(stored(ranges.drop("row_id").withColumn("part", F.spark_partition_id() + 1)).frame)

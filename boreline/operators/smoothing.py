@@ -5,48 +5,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boreline.operators.series import Carry, Pieces, Series, overall, sample_series
+from boreline.operators.series import Series
 
 SMOOTHING_ROWS = 90
 
-# No sensor reads this high. Such a value would blur a running total for all rows after it.
-WILD_READING = 1e7
-
-
-def smoothable_series(samples: DataFrame, keys: Sequence[str], channels: Sequence[str], **carries: Carry) -> Series:
-    """Slice cleaned samples for :func:`rolling_mean`, noting which series have a wild reading."""
-    is_wild = f"({' OR '.join(f'abs({name}) > {WILD_READING}D' for name in channels)}) IS TRUE"
-    return sample_series(samples, keys, is_wild=overall("max", is_wild, is_measured=True), **carries)
+_RADIX = 10
 
 
 def rolling_mean(series: Series, channels: Sequence[str], window_rows: int = SMOOTHING_ROWS) -> DataFrame:
     """Add ``sample_no`` and replace channels by their mean over the last ``window_rows`` samples.
 
-    A mean is null unless all its values are present. Spark adds a sliding frame up anew for every
-    row, so means are differences of running totals instead, which is many times faster. Only series
-    with a wild reading take the frame.
+    A mean is null unless all its values are present, and depends on those values alone. Spark would add a
+    sliding frame up anew for every row. Here a window is made up like a decimal number instead, of single
+    rows, sums of ten rows and so on, so that 90 rows take 17 additions.
     """
     if window_rows < 1:
         raise ValueError(f"window_rows must be at least 1, got {window_rows}")
-    if not series.census.measures["is_wild"]:
-        return _by_running_totals(series.blocks(window_rows - 1), channels, window_rows)
-    tame, wild = (series.where(F.col("is_wild") == is_wild).blocks(window_rows - 1) for is_wild in (False, True))
-    return _by_running_totals(tame, channels, window_rows).unionByName(_by_frame(wild, channels, window_rows))
-
-
-def _by_running_totals(blocks: Pieces, channels: Sequence[str], window_rows: int) -> DataFrame:
-    totals = {f"{name}_total": F.expr(f"sum({name}) {blocks.so_far}") for name in channels}
-
-    def mean(name: str) -> str:
-        last_missing = f"max(if({name} IS NULL, sample_no, 0)) {blocks.so_far}"
-        total = f"{name}_total - coalesce(lag({name}_total, {window_rows}) {blocks.over}, 0)"
-        return f"if(sample_no - {last_missing} >= {window_rows}, ({total}) / {window_rows}, NULL)"
-
-    summed = blocks.rows.withColumns({"sample_no": blocks.position, **totals})
-    return summed.withColumns({name: F.expr(mean(name)) for name in channels}).where("is_own").drop(*totals)
-
-
-def _by_frame(blocks: Pieces, channels: Sequence[str], window_rows: int) -> DataFrame:
-    frame = blocks.trailing(window_rows)
-    means = {name: F.expr(f"if(count({name}) {frame} = {window_rows}, avg({name}) {frame}, NULL)") for name in channels}
-    return blocks.rows.withColumns({"sample_no": blocks.position, **means}).where("is_own")
+    blocks = series.blocks(window_rows - 1)
+
+    def with_sum(rows: DataFrame, target: str, terms: list[tuple[str, int]]) -> DataFrame:
+        """Set ``target`` to the sum of some structs of channels, each taken some rows back."""
+        fetched = {f"{name}_{back}": F.expr(f"lag({name}, {back}) {blocks.over}") for name, back in terms if back}
+        parts = [f"{name}_{back}" if back else name for name, back in terms]
+        sums = ", ".join(f"{' + '.join(f'{part}.{name}' for part in parts)} AS {name}" for name in channels)
+        return rows.withColumns(fetched).withColumn(target, F.expr(f"struct({sums})")).drop(*fetched)
+
+    rows = blocks.rows.withColumns({"sample_no": blocks.position, "unit": F.struct(*channels)})
+    unit_rows, covered = 1, 0
+    while True:
+        units = [("unit", covered + unit_rows * step) for step in range(window_rows // unit_rows % _RADIX)]
+        if units:
+            rows = with_sum(rows, "total", [("total", 0), *units] if covered else units)
+            covered += unit_rows * len(units)
+        if covered == window_rows:
+            means = {name: F.expr(f"total.{name} / {window_rows}") for name in channels}
+            return rows.withColumns(means).where("is_own").drop("unit", "total")
+        rows = with_sum(rows, "unit", [("unit", unit_rows * step) for step in range(_RADIX)])
+        unit_rows *= _RADIX

@@ -1,5 +1,6 @@
 """Defaults and first steps that the ready-made queries share."""
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -17,6 +18,8 @@ AS_OF = datetime(2024, 3, 1)
 # The hole sizes, in inches, strictly between which assemblies are reported by default.
 HOLE_SIZES = (6.75, 12.25)
 
+_log = logging.getLogger(__name__)
+
 
 def read_traces(spark: SparkSession, data: DataLocation) -> DataFrame:
     """The raw sensor samples."""
@@ -36,8 +39,10 @@ def read_section_windows(spark: SparkSession, data: DataLocation, as_of: datetim
 
 
 def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
-    """The job's own subfolder of ``output``, or else a new folder in the shared scratch space.
+    """The job's own subfolder of ``output``, or else a new folder in the shared scratch space. It is logged.
 
     A job that overwrites its result therefore never touches anything else in ``output``.
     """
-    return new_folder(spark, name) if output is None else f"{str(output).rstrip('/')}/{name}"
+    folder = new_folder(spark, name) if output is None else f"{str(output).rstrip('/')}/{name}"
+    _log.log(logging.WARNING if output is None else logging.INFO, "the job keeps its files in %s", folder)
+    return folder

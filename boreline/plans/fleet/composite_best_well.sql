@@ -4,6 +4,6 @@ WITH fastest AS (
            well_info_id, rop, wt_on_bit, rotary, diff_press, pump_rate
     FROM curve_lateral_profile
     WHERE rop > 0
-    QUALIFY row_number() OVER (PARTITION BY depth ORDER BY rop DESC, well_info_id) = 1
+    QUALIFY row_number() OVER (PARTITION BY depth ORDER BY round(ln(rop), 11) DESC, well_info_id) = 1
 )
 SELECT *, sum(90 / rop) OVER (ORDER BY depth) AS best_cum_hours FROM fastest

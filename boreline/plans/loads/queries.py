@@ -13,7 +13,7 @@ from boreline.jobs.document_loads import DocumentStore, load_documents
 from boreline.jobs.extract import extract_tables
 from boreline.plans.common import AS_OF, HOLE_SIZES, output_folder, read_traces
 from boreline.sources.tables import DataLocation, read_table, read_tables
-from boreline.sources.versioned import VersionedTable, by_day
+from boreline.sources.versioned import VersionedTable, by_wells_and_period
 
 
 def live_source_extract(
@@ -43,7 +43,8 @@ def traces_upsert_latest(
 ) -> DataFrame:
     """Merge the samples, in batches by load time, into a table with one current row per well and timepoint."""
     traces, loaded_at = read_traces(spark, data), F.col("loaded_at")
-    table = VersionedTable(spark, output_folder(spark, output, "samples"), by_day("timepoint"))
+    partitioning = by_wells_and_period(spark, "timepoint", "week")
+    table = VersionedTable(spark, output_folder(spark, output, "samples"), partitioning)
     for start, end in pairwise([None, *sorted(batch_limits), None]):
         batch = traces if start is None else traces.where(loaded_at >= timestamp(start))
         sample_loads.upsert_samples(table, batch if end is None else batch.where(loaded_at < timestamp(end)))

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boreline.jobs.inputs import read_phases
 from boreline.modes import CURVE_LATERAL, INTERMEDIATE
+from boreline.operators import phases
 from boreline.plans.common import AS_OF, read_section_windows, read_windows
 from boreline.sources.tables import DataLocation
 
 
 def drill_phases(spark: SparkSession, data: DataLocation) -> DataFrame:
     """The original drilling phases of every catalog well, flagging those dated long before the spud."""
-    return read_phases(spark, data)
+    return phases.drill_phases(read_phases(spark, data))
 
 
 def phase_windows(spark: SparkSession, data: DataLocation, as_of: datetime = AS_OF) -> DataFrame:

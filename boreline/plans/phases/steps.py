@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from boreline.jobs.inputs import read_phases
 from boreline.modes import CURVE_LATERAL, INTERMEDIATE, MODES
 from boreline.operators import phases
-from boreline.operators.ranking import first_per_group
 from boreline.operators.series import cut_series
 from boreline.plans.common import AS_OF
 from boreline.schemas import WELL
@@ -24,8 +23,8 @@ def scan_wells(spark: SparkSession, data: DataLocation) -> DataFrame:
 
 
 def scan_phases(spark: SparkSession, data: DataLocation) -> DataFrame:
-    """The phase records as entered."""
-    return read_table(spark, data, "job_phase")
+    """Every phase with its job and well header, under the column names of the operations records."""
+    return join_job_phases(spark, data).withColumnsRenamed({ours: theirs for theirs, ours in phases.OUR_NAMES.items()})
 
 
 def join_job_phases(spark: SparkSession, data: DataLocation) -> DataFrame:
@@ -55,18 +54,18 @@ def spud_cutoff(spark: SparkSession, data: DataLocation) -> DataFrame:
 
 def drop_stale_phases(spark: SparkSession, data: DataLocation) -> DataFrame:
     """The phases of those wells and modes that have no stale phase."""
-    return phases.drop_stale_phases(phases.in_modes(read_phases(spark, data), MODES)).select(*_PHASE, "phase_mode")
+    paired = phases.drill_phases(read_phases(spark, data))
+    return phases.drop_stale_phases(phases.in_modes(paired, MODES)).select(*_PHASE, "phase_mode")
 
 
 def first_phase_per_well(spark: SparkSession, data: DataLocation) -> DataFrame:
     """Each well's earliest intermediate phase."""
-    intermediate = read_phases(spark, data, INTERMEDIATE.sections).select(*_PHASE)
-    return first_per_group(intermediate, [WELL], phases.phase_order())
+    return phases.first_phase_per_well(read_phases(spark, data, INTERMEDIATE.sections)).select(*_PHASE)
 
 
 def order_sections(spark: SparkSession, data: DataLocation) -> DataFrame:
     """Each well's curve and lateral phases, numbered in the order in which its window takes them."""
-    rows = checkpointed(read_phases(spark, data, CURVE_LATERAL.sections).select(*_PHASE)).frame
+    rows = checkpointed(phases.drill_phases(read_phases(spark, data, CURVE_LATERAL.sections)).select(*_PHASE)).frame
     nulls_last = F.struct(*(part for name in phases.PHASE_ORDER for part in (F.isnull(name), F.col(name))))
     series = cut_series(rows.withColumn("sort_key", nulls_last), [WELL], ["sort_key"], F.col("hole_section"))
     return series.numbered("phase_no").select(*_PHASE, "phase_no")
@@ -74,9 +73,10 @@ def order_sections(spark: SparkSession, data: DataLocation) -> DataFrame:
 
 def phase_bounds(spark: SparkSession, data: DataLocation) -> DataFrame:
     """Each well's window in both modes, with the end still null where drilling goes on."""
-    return phases.phase_bounds(read_phases(spark, data))
+    return phases.phase_bounds(phases.phase_outlines(read_phases(spark, data)))
 
 
 def close_open_phase(spark: SparkSession, data: DataLocation, as_of: datetime = AS_OF) -> DataFrame:
     """The drilling phases, with ``as_of`` standing in for a missing end."""
-    return read_phases(spark, data).withColumn("end_ts", phases.close_open_phase(as_of)).select(*_PHASE)
+    paired = phases.drill_phases(read_phases(spark, data))
+    return paired.withColumn("end_ts", phases.close_open_phase(as_of)).select(*_PHASE)

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boreline.functions.clock import timestamp
@@ -15,26 +15,35 @@ from boreline.operators.phases import phase_windows
 from boreline.operators.samples import filter_wells, narrowed_to
 from boreline.plans.common import AS_OF, output_folder, read_traces, read_windows
 from boreline.schemas import WELL
+from boreline.sources.csv import StagedAppend
 from boreline.sources.scratch import checkpointed
 from boreline.sources.tables import DataLocation
-from boreline.sources.versioned import VersionedTable, by_hash
+from boreline.sources.versioned import VersionedTable, by_wells
 
 
 def intermediate_profile(
-    spark: SparkSession, data: DataLocation, as_of: datetime = AS_OF, output: str | None = None
+    spark: SparkSession,
+    data: DataLocation,
+    as_of: datetime = AS_OF,
+    output: str | None = None,
+    max_bins: int | None = None,
 ) -> DataFrame:
     """Smoothed weight, rotary speed and rate per 90 ft of every intermediate section, appended to CSV."""
     windows = read_windows(spark, data, [INTERMEDIATE], as_of)
-    bins = profile.intermediate_profile(read_traces(spark, data), windows)
+    bins = profile.intermediate_profile(read_traces(spark, data), windows, max_bins=max_bins)
     return append_profile_csv(bins, output_folder(spark, output, "intermediate-profile"))
 
 
 def curve_lateral_profile(
-    spark: SparkSession, data: DataLocation, as_of: datetime = AS_OF, output: str | None = None
+    spark: SparkSession,
+    data: DataLocation,
+    as_of: datetime = AS_OF,
+    output: str | None = None,
+    max_bins: int | None = None,
 ) -> DataFrame:
     """Seven smoothed channels and drilling hours per 90 ft of every curve and lateral, appended to CSV."""
     windows = read_windows(spark, data, [CURVE_LATERAL], as_of)
-    bins = profile.curve_lateral_profile(read_traces(spark, data), windows)
+    bins = profile.curve_lateral_profile(read_traces(spark, data), windows, max_bins=max_bins)
     return append_profile_csv(bins, output_folder(spark, output, "curve-lateral-profile"))
 
 
@@ -56,13 +65,12 @@ def selected_well_profile(
 
     The well and its window are passed on to the scan, so the rest of the store is skipped.
     """
-    traces = read_traces(spark, data)
-    if well_id is None:
-        sized = filter_wells(traces.groupBy(WELL).count(), read_windows(spark, data, [CURVE_LATERAL], as_of))
-        well_ids = [row[WELL] for row in sized.orderBy(F.desc("count"), WELL).take(1)]
-    else:
-        well_ids = [well_id]
+    traces, well_ids = read_traces(spark, data), None if well_id is None else [well_id]
     windows = phase_windows(read_phases(spark, data, well_ids=well_ids), [CURVE_LATERAL], as_of)
+    if well_id is None:
+        saved = checkpointed(windows)
+        busiest = filter_wells(traces.groupBy(WELL).count(), saved).orderBy(F.desc("count"), WELL).take(1)
+        windows = filter_wells(saved.frame, [row[WELL] for row in busiest])
     return profile.curve_lateral_profile(*narrowed_to(traces, windows))
 
 
@@ -84,23 +92,25 @@ def profile_append_restart(
     split_at: datetime = datetime(2024, 2, 1),
     as_of: datetime = AS_OF,
     output: str | None = None,
+    rehearse_stop: bool = True,
 ) -> DataFrame:
-    """Build the profile archive in two runs, the second stopped once and restarted, and read it back.
+    """Build the profile archive in two runs, of which the second may be stopped and restarted, and read it back.
 
-    The first run takes the wells whose window starts before ``split_at``. The second is stopped at
-    the worst moment, with all its rows written but not yet published.
+    The first run takes the wells whose window starts before ``split_at``. With ``rehearse_stop`` the second
+    is stopped at the worst moment, with all its rows written but not yet published, and then run afresh.
     """
-    folder = output_folder(spark, output, "profile-archive")
-    windows = checkpointed(read_windows(spark, data, [INTERMEDIATE], as_of))
-    bins = checkpointed(profile.intermediate_profile(read_traces(spark, data), windows)).frame
-    is_early = F.col("start_ts") < timestamp(split_at)
-    early, late = (filter_wells(bins, windows.where(part)) for part in (is_early, ~is_early))
+    folder, is_early = output_folder(spark, output, "profile-archive"), F.col("start_ts") < timestamp(split_at)
+
+    def run_until_publishing(wanted: Column) -> StagedAppend:
+        windows = read_windows(spark, data, [INTERMEDIATE], as_of).where(wanted)
+        bins = profile.intermediate_profile(*narrowed_to(read_traces(spark, data), windows))
+        return ProfileArchive(spark, folder).stage(bins)
 
-    ProfileArchive(spark, folder).append(early)
-    ProfileArchive(spark, folder).stage(late)
-    restarted = ProfileArchive(spark, folder)
-    restarted.append(late)
-    return restarted.read()
+    run_until_publishing(is_early).publish()
+    if rehearse_stop:
+        run_until_publishing(~is_early)
+    run_until_publishing(~is_early).publish()
+    return ProfileArchive(spark, folder).read()
 
 
 def profile_incremental_refresh(
@@ -113,7 +123,7 @@ def profile_incremental_refresh(
     """Store the curve and lateral profiles of the earlier loads, then refresh the wells with later ones."""
     traces = read_traces(spark, data)
     windows = checkpointed(read_windows(spark, data, [CURVE_LATERAL], as_of)).frame
-    table = VersionedTable(spark, output_folder(spark, output, "profiles"), by_hash(spark, WELL))
+    table = VersionedTable(spark, output_folder(spark, output, "profiles"), by_wells(spark))
     refresh_profiles(table, traces, windows, loaded_before=first_load_before)
     refresh_profiles(table, traces, windows)
     return table.read()

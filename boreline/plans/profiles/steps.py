@@ -8,7 +8,7 @@ from boreline.jobs import profile_store
 from boreline.modes import CURVE_LATERAL, INTERMEDIATE, MODES
 from boreline.operators import profile, smoothing
 from boreline.operators.samples import drilling_samples
-from boreline.operators.series import Series
+from boreline.operators.series import Series, sample_series
 from boreline.plans.common import output_folder, read_traces, read_windows
 from boreline.schemas import MODE_KEY
 from boreline.sources.csv import read_csv
@@ -20,7 +20,7 @@ def _drilling(spark: SparkSession, data: DataLocation) -> DataFrame:
 
 
 def _bounded(spark: SparkSession, data: DataLocation) -> Series:
-    return profile.bounded_series(_drilling(spark, data), ["rop"])
+    return profile.bounded_series(_drilling(spark, data))
 
 
 def _binned(series: Series) -> DataFrame:
@@ -29,13 +29,14 @@ def _binned(series: Series) -> DataFrame:
 
 def rolling_mean(spark: SparkSession, data: DataLocation) -> DataFrame:
     """The smoothed penetration rate at every drilling sample."""
-    smoothed = smoothing.rolling_mean(smoothing.smoothable_series(_drilling(spark, data), MODE_KEY, ["rop"]), ["rop"])
+    smoothed = smoothing.rolling_mean(sample_series(_drilling(spark, data), MODE_KEY), ["rop"])
     return smoothed.select(*MODE_KEY, "sample_no", "hole_depth", "rop")
 
 
 def depth_bounds(spark: SparkSession, data: DataLocation) -> DataFrame:
     """The whole feet at which drilling began and ended in each window."""
-    return profile.depth_bounds(_bounded(spark, data))
+    bounds = profile.depth_bounds(_bounded(spark, data))
+    return bounds.withColumns({name: F.col(name).try_cast("long") for name in ("depth_in", "depth_out")})
 
 
 def bin_edges(spark: SparkSession, data: DataLocation) -> DataFrame:
@@ -58,22 +59,23 @@ def fill_bin_spine(spark: SparkSession, data: DataLocation) -> DataFrame:
 
 def bin_mean(spark: SparkSession, data: DataLocation) -> DataFrame:
     """The mean smoothed penetration rate per bin."""
-    return profile.depth_profile(_drilling(spark, data), ["rop"])
+    return profile.depth_profile(_bounded(spark, data), ["rop"])
 
 
 def align_channels(spark: SparkSession, data: DataLocation) -> DataFrame:
     """Weight, rotary speed and rate side by side per bin; they share their bins, so no join is needed."""
-    return profile.depth_profile(_drilling(spark, data), INTERMEDIATE.channels)
+    return profile.depth_profile(_bounded(spark, data), INTERMEDIATE.channels)
 
 
 def depth_profile(spark: SparkSession, data: DataLocation) -> DataFrame:
     """All seven smoothed channels per bin."""
-    return profile.depth_profile(_drilling(spark, data), CURVE_LATERAL.channels)
+    return profile.depth_profile(_bounded(spark, data), CURVE_LATERAL.channels)
 
 
 def hours_per_bin(spark: SparkSession, data: DataLocation) -> DataFrame:
-    """The hours that each bin took at its mean rate."""
-    return bin_mean(spark, data).withColumn("hours", depth.hours_per_bin(F.col("rop")))
+    """The hours that each bin took at its mean rate; a rate of zero gives ``is_infinite`` instead."""
+    rop = F.col("rop")
+    return bin_mean(spark, data).withColumns({"hours": depth.hours_per_bin(rop), "is_infinite": rop.eqNullSafe(0)})
 
 
 def cumulative_hours(spark: SparkSession, data: DataLocation) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 TASK_ROWS = "spark.boreline.taskRows"
 BROADCAST_BYTES = "spark.boreline.broadcastBytes"
+BATCH_BYTES = "spark.boreline.batchBytes"
+PARTITION_WELLS = "spark.boreline.partitionWells"
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -17,3 +19,13 @@ def task_rows(spark: SparkSession) -> int:
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a join side is broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """The most bytes of files that one micro-batch takes: by default 128 MiB for each core."""
+    return int(spark.conf.get(BATCH_BYTES, str(128 * 1024 * 1024 * spark.sparkContext.defaultParallelism)))
+
+
+def partition_wells(spark: SparkSession) -> int:
+    """How many consecutive well ids share a partition of a new stored table."""
+    return int(spark.conf.get(PARTITION_WELLS, "64"))

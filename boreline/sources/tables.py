@@ -7,11 +7,15 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from boreline.schemas import TABLES
+from boreline.settings import batch_bytes
 from boreline.sources.files import Location
 
+# How a format is read unless its source says otherwise. Rig times have no zone and must not pass through one.
+_FORMAT_DEFAULTS = {"csv": {"header": "true"}, "jdbc": {"preferTimestampNTZ": "true"}}
+
 
 class MissingColumnError(ValueError):
     """An input lacks a column of its declared schema."""
@@ -40,7 +44,11 @@ class Source:
     @classmethod
     def jdbc(cls, url: str, table: str, renames: Mapping[str, str] | None = None, **options: str) -> "Source":
         """A database table or parenthesised query. Spark passes filters and column lists on to it."""
-        return cls("jdbc", {"url": url, "dbtable": table, "preferTimestampNTZ": "true", **options}, renames or {})
+        return cls("jdbc", {"url": url, "dbtable": table, **options}, renames or {})
+
+    @property
+    def read_options(self) -> dict[str, str]:
+        return {**_FORMAT_DEFAULTS.get(self.format, {}), **self.options}
 
     @property
     def plain_parquet_path(self) -> str | None:
@@ -67,21 +75,33 @@ def read_table(spark: SparkSession, data: DataLocation, table: str) -> DataFrame
     :class:`MissingColumnError`, where Spark alone would read it as nulls. CSV needs a header.
     JSON has no fixed columns, so it is parsed straight into the declared ones.
     """
-    source, declared = source_of(data, table), TABLES[table]
-    reader = spark.read.format(source.format).options(**source.options)
-    if source.format == "csv":
-        reader = reader.option("header", True)
-    if source.format == "json":
-        own_names = {ours: theirs for theirs, ours in source.renames.items()}
-        as_written = StructType()
-        for column in declared:
-            as_written.add(own_names.get(column.name, column.name), column.dataType)
-        return reader.schema(as_written).load().toDF(*declared.names)
+    source = source_of(data, table)
+    reader = spark.read.format(source.format).options(**source.read_options)
     if is_stored_as_declared(spark, source, table):
-        return reader.schema(declared).load()
+        return reader.schema(TABLES[table]).load()
+    if source.format == "json":
+        reader = reader.schema(_as_written(source, table))
     return conform(reader.load().withColumnsRenamed(dict(source.renames)), table)
 
 
+def stream_table(spark: SparkSession, data: DataLocation, table: str) -> DataFrame:
+    """Like :func:`read_table`, as a stream that takes each file of the table once, however old it is."""
+    source = source_of(data, table)
+    options = source.read_options
+    if "path" not in options:
+        raise ValueError(f"only files can be streamed, so extract {table} from its {source.format} source first")
+    path = options.pop("path").rstrip("/")
+    if source.format == "json":
+        schema = _as_written(source, table)
+    else:
+        schema = spark.read.load(path, source.format, **options).schema
+    # A plain path would have to be a folder. As a pattern it may also be a single file.
+    parent, slash, name = path.rpartition("/")
+    bounds = {"maxBytesPerTrigger": batch_bytes(spark), "maxFileAge": "36500d"}
+    rows = spark.readStream.load(f"{parent}{slash}{{{name}}}", source.format, schema, **options, **bounds)
+    return conform(rows.withColumnsRenamed(dict(source.renames)), table)
+
+
 def read_tables(spark: SparkSession, data: DataLocation, *tables: str) -> list[DataFrame]:
     """Read several tables, in the order named."""
     return [read_table(spark, data, table) for table in tables]
@@ -113,6 +133,12 @@ def is_stored_as_declared(spark: SparkSession, source: Source, table: str) -> bo
     return all(types.get(column.name) == column.dataType.simpleString() for column in TABLES[table])
 
 
+def _as_written(source: Source, table: str) -> StructType:
+    """The declared schema under the source's own column names."""
+    own_names = {ours: theirs for theirs, ours in source.renames.items()}
+    return StructType([StructField(own_names.get(each.name, each.name), each.dataType) for each in TABLES[table]])
+
+
 @lru_cache(maxsize=256)
 def _parquet_types(spark: SparkSession, path: str, modified_at: int) -> dict[str, str]:
     """Column types from a footer. Reading one takes a Spark job, so it is done once per change."""

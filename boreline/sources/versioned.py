@@ -6,6 +6,7 @@ Nothing is overwritten or deleted. A table has one writer at a time.
 """
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from boreline.schemas import WELL
+from boreline.settings import partition_wells
 from boreline.sources.files import Location
 
 _PARTITION = "partition"
@@ -23,19 +26,24 @@ _PARTITION = "partition"
 MAX_FOLDERS = 32
 
 
-def by_day(column: str) -> str:
-    """A partitioning for samples, which arrive close to the time they describe."""
-    return f"to_date({column})"
+def by_wells(spark: SparkSession) -> str:
+    """A partitioning by ranges of well ids. Few wells are active at a time, so most ranges stay untouched."""
+    return f"{WELL} div {partition_wells(spark)}"
 
 
-def by_month(column: str) -> str:
-    """A partitioning for hourly and daily summaries."""
-    return f"trunc(to_date({column}), 'month')"
+def by_period(column: str, period: str) -> str:
+    """A partitioning by the ``week`` or ``month`` of a time."""
+    return f"trunc(to_date({column}), '{period}')"
 
 
-def by_hash(spark: SparkSession, column: str) -> str:
-    """A partitioning for keyed rows, with as many buckets as the cluster has cores."""
-    return f"pmod(xxhash64({column}), {spark.sparkContext.defaultParallelism})"
+def by_wells_and_period(spark: SparkSession, column: str, period: str) -> str:
+    """Both together, so that a late row touches neither other times nor the rest of the fleet."""
+    return f"concat({by_wells(spark)}, '_', {by_period(column, period)})"
+
+
+def by_hash(column: str, key_count: int) -> str:
+    """A partitioning for about ``key_count`` unordered keys, with as many buckets as keys in each."""
+    return f"pmod(xxhash64({column}), {math.isqrt(key_count) + 1})"
 
 
 @dataclass(frozen=True)
@@ -50,7 +58,7 @@ class _Version:
 class VersionedTable:
     """A stored table that is updated partition by partition.
 
-    ``partitioning`` is an expression giving a non-null date or integer with few distinct values.
+    ``partitioning`` is an expression that names each row's partition, and is never null.
     The one a table was first written with stays in force. ``progress`` values, such as the last
     batch taken in, are published together with the rows, which makes updates safe to repeat.
     """

@@ -8,7 +8,7 @@ from boreline.functions.readings import on_bottom
 from boreline.modes import CURVE_LATERAL
 from boreline.schemas import WELL
 from boreline.sources.scratch import checkpointed
-from boreline.sources.versioned import VersionedTable, by_month
+from boreline.sources.versioned import VersionedTable, by_wells_and_period
 from boreline.streaming.base import StreamJob, has_taken
 
 
@@ -21,8 +21,9 @@ class PressureAlerts(StreamJob):
     columns = (WELL, "timepoint", "diff_press", "rsup", "rsub")
 
     def __init__(self, spark: SparkSession, folder: str, factor: float = 2.0):
-        super().__init__(spark, folder, by_month("hour_start"))
-        self._hours = VersionedTable(spark, f"{folder}/hours", by_month("hour_start"))
+        partitioning = by_wells_and_period(spark, "hour_start", "month")
+        super().__init__(spark, folder, partitioning)
+        self._hours = VersionedTable(spark, f"{folder}/hours", partitioning)
         self._factor = factor
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from boreline.jobs.document_loads import (
 from boreline.operators.assemblies import filter_hole_size
 from boreline.schemas import METRICS
 from boreline.sources.scratch import checkpointed
-from boreline.sources.versioned import VersionedTable, by_hash, by_month
+from boreline.sources.versioned import VersionedTable, by_hash, by_period
 from boreline.streaming.base import StreamJob, has_taken
 
 _CHANGE = ("uid", "change_id", "changed_at")
@@ -30,9 +30,10 @@ class LiveAssemblyReport(StreamJob):
     columns = (*_CHANGE, "change_type", "doc_json")
 
     def __init__(self, spark: SparkSession, folder: str, bha: DataFrame, low: float, high: float):
-        super().__init__(spark, folder, by_hash(spark, "uid"))
+        well_count = bha.agg(F.approx_count_distinct("well_uid")).first()[0]
+        super().__init__(spark, folder, by_hash("uid", well_count))
         self._runs = filter_hole_size(bha, low, high).select("bha_id", "hole_size")
-        self._quarantine = VersionedTable(spark, f"{folder}/quarantine", by_month("changed_at"))
+        self._quarantine = VersionedTable(spark, f"{folder}/quarantine", by_period("changed_at", "month"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         parsed = checkpointed(parse_changes(batch)).frame

@@ -8,7 +8,7 @@ from boreline.operators.joins import lookup_join
 from boreline.operators.samples import cast_channels
 from boreline.schemas import READINGS, WELL
 from boreline.sources.scratch import checkpointed
-from boreline.sources.versioned import by_day
+from boreline.sources.versioned import by_wells_and_period
 from boreline.streaming.base import StreamJob
 
 _READING = (WELL, "timepoint", *READINGS)
@@ -24,7 +24,7 @@ class SampleIngest(StreamJob):
     columns = (*_READING, "loaded_at")
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, by_day("timepoint"))
+        super().__init__(spark, folder, by_wells_and_period(spark, "timepoint", "week"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return cast_channels(stream)
@@ -33,8 +33,8 @@ class SampleIngest(StreamJob):
         readings = batch.groupBy(*_READING).agg(F.min("loaded_at").alias("loaded_at"))
         if self.table.exists:
             hours = checkpointed(_with_hour(batch).select(WELL, "hour").distinct())
-            days = self.table.partitions_of(hours.frame.selectExpr("hour AS timepoint"))
-            known = lookup_join(_with_hour(self.table.read(days)), hours, [WELL, "hour"], "left_semi")
+            touched = self.table.partitions_of(hours.frame.selectExpr(WELL, "hour AS timepoint"))
+            known = lookup_join(_with_hour(self.table.read(touched)), hours, [WELL, "hour"], "left_semi")
             is_same = F.expr(" AND ".join(f"arrived.{name} <=> known.{name}" for name in _READING))
             readings = readings.alias("arrived").join(known.alias("known"), is_same, "left_anti")
         self.table.append(readings, batch_id=batch_id)

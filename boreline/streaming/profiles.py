@@ -8,7 +8,7 @@ from boreline.operators.profile import curve_lateral_profile
 from boreline.operators.samples import Windows, filter_wells, join_traces_to_windows
 from boreline.schemas import READINGS, WELL
 from boreline.sources.scratch import checkpointed
-from boreline.sources.versioned import VersionedTable, by_hash
+from boreline.sources.versioned import VersionedTable, by_wells
 from boreline.streaming.base import StreamJob, has_taken
 
 
@@ -22,8 +22,8 @@ class LiveProfile(StreamJob):
     columns = (WELL, "timepoint", *READINGS)
 
     def __init__(self, spark: SparkSession, folder: str, windows: Windows):
-        super().__init__(spark, folder, by_hash(spark, WELL))
-        self._samples = VersionedTable(spark, f"{folder}/samples", by_hash(spark, WELL))
+        super().__init__(spark, folder, by_wells(spark))
+        self._samples = VersionedTable(spark, f"{folder}/samples", by_wells(spark))
         self._windows = checkpointed(windows)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

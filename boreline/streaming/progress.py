@@ -8,7 +8,7 @@ from boreline.functions.readings import DRILLING, is_present, on_bottom, present
 from boreline.operators.samples import Windows, cast_channels, section_samples
 from boreline.schemas import READINGS, SECTION_KEY, WELL
 from boreline.sources.scratch import checkpointed
-from boreline.sources.versioned import by_hash, by_month
+from boreline.sources.versioned import by_wells, by_wells_and_period
 from boreline.streaming.base import SummaryJob
 
 # One sample as a partial result: its count and depth range, and its share of a mean rate.
@@ -29,7 +29,7 @@ class WellStatus(SummaryJob):
     columns = (WELL, "timepoint", *READINGS)
 
     def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame):
-        super().__init__(spark, folder, by_hash(spark, WELL))
+        super().__init__(spark, folder, by_wells(spark))
         self._names = catalog.select(WELL, "well_name")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ class TrailingFootage(SummaryJob):
     columns = (WELL, "timepoint", "hole_depth")
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, by_month("period_end"))
+        super().__init__(spark, folder, by_wells_and_period(spark, "period_end", "month"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         hourly = stream.where(is_present("hole_depth")).withColumn("hour", period_start("timepoint", "1 hour"))
@@ -83,7 +83,7 @@ class DrillingSessions(SummaryJob):
     columns = (WELL, "timepoint", "hole_depth", "rop", "rsup")
 
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = OUTAGE_SECONDS):
-        super().__init__(spark, folder, by_hash(spark, WELL))
+        super().__init__(spark, folder, by_wells(spark))
         self._gap_seconds = gap_seconds
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -117,7 +117,7 @@ class SectionProgress(SummaryJob):
     _KEY = (*SECTION_KEY, "sample_date")
 
     def __init__(self, spark: SparkSession, folder: str, windows: Windows):
-        super().__init__(spark, folder, by_month("sample_date"))
+        super().__init__(spark, folder, by_wells_and_period(spark, "sample_date", "month"))
         self._windows = checkpointed(windows)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -4,42 +4,39 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boreline import settings
 from boreline.schemas import TABLES
 from boreline.sources.files import Location
-from boreline.sources.tables import DataLocation, is_stored_as_declared, read_table, source_of
+from boreline.sources.tables import DataLocation, read_table, stream_table
 from boreline.streaming.base import StreamJob
 
-# A copied batch gets a file for every core, unless its files would be smaller than this.
-_MIN_FILE_ROWS = 100_000
+_MIN_BATCHES = 3
+
+# A landed batch gets a file for every core, as long as its files have between these many rows.
+_MIN_FILE_ROWS, _MAX_FILE_ROWS = 100_000, 5_000_000
 
 
 def read_stream(spark: SparkSession, table: str, folder: str, batch_bytes: int | None = None) -> DataFrame:
-    """Stream the Parquet files that land in a folder, with the table's declared schema."""
+    """Stream the Parquet files that land in a folder, with the table's declared schema, in bounded batches."""
     reader = spark.readStream.schema(TABLES[table])
-    if batch_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(folder)
+    return reader.option("maxBytesPerTrigger", batch_bytes or settings.batch_bytes(spark)).parquet(folder)
 
 
-def replay(spark: SparkSession, data: DataLocation, job: StreamJob, batches: int = 3) -> DataFrame:
-    """Feed a stored table to a job in about ``batches`` batches, and return the job's result.
+def replay(spark: SparkSession, data: DataLocation, job: StreamJob) -> DataFrame:
+    """Feed a job those files of a stored table that it has not had yet, and return its result.
 
-    A table that consists of enough Parquet files is streamed where it lies. Any other is first
-    copied, once, into files in the job's folder, because a file cannot be divided between batches.
+    A stream cannot divide a file between batches, and a table's files may have any size. So the columns
+    that the job needs are first landed, each file exactly once, as small files in the job's folder. They
+    are then taken in several batches, none of them larger than ``spark.boreline.batchBytes``.
     """
-    source, rows = source_of(data, job.source), read_table(spark, data, job.source)
-    if is_stored_as_declared(spark, source, job.source) and len(rows.inputFiles()) >= batches:
-        files = Location(spark, source.plain_parquet_path)
-    else:
-        files = Location(spark, job.folder) / "landing"
-        if not (files / "_SUCCESS").exists():
-            _copy_in_pieces(rows.select(*job.columns), files.path, batches)
-    # A batch ends before the file that would overfill it, so an even share would leave a remainder.
-    batch_bytes = math.ceil(1.35 * files.size_bytes() / batches)
-    return job.catch_up(read_stream(spark, job.source, files.path, batch_bytes))
+    landing = Location(spark, job.folder) / "landing"
+    batch_rows = math.ceil(read_table(spark, data, job.source).count() / _MIN_BATCHES)
+    rows_per_core = math.ceil(batch_rows / spark.sparkContext.defaultParallelism)
+    file_rows = min(batch_rows, max(rows_per_core, _MIN_FILE_ROWS), _MAX_FILE_ROWS)
+    writer = stream_table(spark, data, job.source).select(*job.columns).writeStream.trigger(availableNow=True)
+    options = {"checkpointLocation": f"{job.folder}/landed", "maxRecordsPerFile": file_rows}
+    writer.start(landing.path, "parquet", **options).awaitTermination()
 
-
-def _copy_in_pieces(rows: DataFrame, folder: str, batches: int) -> None:
-    batch_rows, cores = math.ceil(rows.count() / batches), rows.sparkSession.sparkContext.defaultParallelism
-    file_rows = min(batch_rows, max(math.ceil(batch_rows / cores), _MIN_FILE_ROWS))
-    rows.write.option("maxRecordsPerFile", file_rows).parquet(folder, mode="overwrite")
+    # A batch ends before the file that would overfill it, so an even share would leave a remainder.
+    share = math.ceil(1.35 * landing.size_bytes() / _MIN_BATCHES)
+    return job.catch_up(read_stream(spark, job.source, landing.path, min(share, settings.batch_bytes(spark))))

@@ -1,9 +1,48 @@
 """Looking at query plans."""
 
-from pyspark.sql import DataFrame
+from contextlib import contextmanager
+from unittest.mock import patch
+
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 
 def plan_of(rows: DataFrame) -> str:
     """The text that ``explain('formatted')`` prints."""
     explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
     return explain(rows._jdf.queryExecution(), "formatted")
+
+
+def join_output_rows(rows: DataFrame) -> int:
+    """Run a query and count the rows that all its joins produced."""
+    rows.collect()
+    total, nodes = 0, [rows._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        else:
+            nodes += [node.children().apply(at) for at in range(node.children().size())]
+        if "Join" in kind:
+            total += node.metrics().apply("numOutputRows").value()
+    return total
+
+
+@contextmanager
+def saved_plans():
+    """Gather the plans of all results that are checkpointed or written as Parquet within the block."""
+    plans, checkpoint, parquet = [], ClassicDataFrame.checkpoint, DataFrameWriter.parquet
+
+    def checkpointing(rows, *arguments):
+        plans.append(plan_of(rows))
+        return checkpoint(rows, *arguments)
+
+    def writing(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        return parquet(writer, *arguments, **options)
+
+    with patch.object(ClassicDataFrame, "checkpoint", checkpointing), patch.object(DataFrameWriter, "parquet", writing):
+        yield plans

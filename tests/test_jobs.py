@@ -2,26 +2,30 @@
 
 import csv
 import math
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from boreline.cli import main
 from boreline.jobs.analysis_run import run_analysis
-from boreline.jobs.extract import extract_tables, samples_within
+from boreline.jobs.extract import extract_tables, sample_requests
 from boreline.jobs.profile_store import ProfileArchive, append_profile_csv, refresh_profiles
 from boreline.jobs.sample_loads import upsert_samples, validated_load
 from boreline.operators.profile import curve_lateral_profile
 from boreline.plans.assemblies.queries import bha_report
-from boreline.plans.common import AS_OF, HOLE_SIZES
+from boreline.plans.common import AS_OF, HOLE_SIZES, output_folder
 from boreline.plans.profiles.queries import selected_well_profile
 from boreline.plans.samples.queries import window_samples
+from boreline.sources.requests import key_requests
 from boreline.sources.tables import MissingColumnError
-from boreline.sources.versioned import VersionedTable, by_day, by_hash
+from boreline.sources.versioned import VersionedTable, by_wells, by_wells_and_period
 from tests.support.compare import Database, assert_same_rows
 from tests.support.faults import stopped_before_publishing
-from tests.support.plans import plan_of
+from tests.support.plans import plan_of, saved_plans
 from tests.support.rows import at, frame, sample, tuples, window, write_tables
 
+BY_DAY = "to_date(timepoint)"
 PROFILE = "well_info_id long, depth double, wt_on_bit double, rotary double, rop double, well_name string"
 
 
@@ -38,7 +42,7 @@ def test_a_validated_load_cleans_what_it_accepts_and_nothing_else(spark, tmp_pat
 
 def test_a_stopped_merge_leaves_the_last_table_and_can_be_repeated(spark, tmp_path):
     def table():
-        return VersionedTable(spark, str(tmp_path), by_day("timepoint"))
+        return VersionedTable(spark, str(tmp_path), BY_DAY)
 
     original = frame(spark, [sample(0, 10), sample(90_000, 20)], "traces")
     correction = frame(spark, [sample(0, 11, rop=None, loaded_at=at(days=9)), sample(1, 12)], "traces")
@@ -57,7 +61,7 @@ def test_a_stopped_merge_leaves_the_last_table_and_can_be_repeated(spark, tmp_pa
 
 def test_appends_are_compacted_and_the_folders_left_over_are_listed(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("boreline.sources.versioned.MAX_FOLDERS", 2)
-    table = VersionedTable(spark, str(tmp_path), by_day("timepoint"))
+    table = VersionedTable(spark, str(tmp_path), BY_DAY)
     for depth in (10, 20, 30):
         table.append(frame(spark, [sample(depth, depth)], "traces"))
     assert tuples(table.read(), "hole_depth") == [(10,), (20,), (30,)] and len(table.read().inputFiles()) == 1
@@ -66,7 +70,7 @@ def test_appends_are_compacted_and_the_folders_left_over_are_listed(spark, tmp_p
 
 def test_a_table_that_was_never_published_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        VersionedTable(spark, str(tmp_path), by_day("timepoint")).read()
+        VersionedTable(spark, str(tmp_path), BY_DAY).read()
 
 
 def test_the_archive_holds_each_well_once_whatever_is_stopped_or_repeated(spark, tmp_path):
@@ -94,7 +98,7 @@ def test_the_exported_profile_has_no_header_or_ids_and_shows_infinite_hours(spar
 
 def test_a_refresh_replaces_exactly_the_wells_with_new_samples(spark, tmp_path):
     def refresh(rows):
-        table = VersionedTable(spark, str(tmp_path), by_hash(spark, "well_info_id"))
+        table = VersionedTable(spark, str(tmp_path), by_wells(spark))
         refresh_profiles(table, frame(spark, rows, "traces"), window(spark, "cl", 1, 2, 3))
         return tuples(table.read(), "well_info_id", "depth", "refreshed")
 
@@ -155,7 +159,47 @@ def test_an_extract_gives_the_same_answers_as_its_sources(spark, data_root, tmp_
     assert_same_rows(bha_report(spark, tmp_path).toArrow(), Database(data).stated("bha_report"))
 
 
-def test_wanted_wells_and_times_reach_the_sample_source(spark, data_root):
+def test_each_wells_own_times_reach_the_sample_source(spark, data_root):
     traces = spark.read.parquet(str(data_root / "sf0.001" / "traces.parquet"))
-    plan = plan_of(samples_within(traces, window(spark, "cl", 1007)))
-    assert "LessThanOrEqual(well_info_id,1007)" in plan and "GreaterThan(timepoint,2023-12-31T23:59:59)" in plan
+    windows = window(spark, "cl", *range(1000, 1250))
+    windows = windows.withColumn("end_ts", F.expr("timestampadd(HOUR, well_info_id, timestamp_ntz'2024')"))
+    answers = [traces.where(request) for request in sample_requests(windows)]
+    for first, plan in zip((1000, 1100, 1200), map(plan_of, answers), strict=True):
+        assert f"EqualTo(well_info_id,{first})" in plan
+        assert f"LessThan(timepoint,{at(hours=first):%Y-%m-%dT%H:%M})" in plan
+    inside = traces.join(windows, "well_info_id").where("timepoint < end_ts")
+    assert sum(answer.count() for answer in answers) == inside.count() > 0
+
+
+def test_any_number_of_keys_reaches_the_source(spark, tmp_path):
+    keys = spark.range(10_000).select("id", F.concat("id", F.lit("'\\${x}é")).alias("uid"))
+    keys.write.parquet(str(tmp_path / "keys"))
+    wanted = keys.where("id % 2 = 0").select("uid")
+    answers = [spark.read.parquet(str(tmp_path / "keys")).where(request) for request in key_requests("uid", wanted)]
+    assert all("In(uid, [" in plan_of(answer) for answer in answers)
+    assert sorted(row.id for answer in answers for row in answer.collect()) == list(range(0, 10_000, 2))
+
+
+def test_a_late_sample_rewrites_only_its_own_wells_and_week(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), by_wells_and_period(spark, "timepoint", "week"))
+    stored = [sample(days * 86_400, 10, well) for well in range(0, 640, 32) for days in (0, 10)]
+    upsert_samples(table, frame(spark, stored, "traces"))
+    before = set(table.read().inputFiles())
+    upsert_samples(table, frame(spark, [sample(5, 11, well=70)], "traces"))
+    assert len(before) == 20 and len(before - set(table.read().inputFiles())) == 1
+
+
+def test_an_analysis_run_passes_over_the_samples_three_times_and_over_the_phases_once(spark, tmp_path):
+    with saved_plans() as plans:
+        run_analysis(spark, write_tables(tmp_path, traces=[sample(0, 1)]), str(tmp_path / "out"), as_of=AS_OF)
+    scanned = re.findall(rf"{re.escape(str(tmp_path))}/(\w+)\.parquet", "".join(plans))
+    assert (scanned.count("traces"), scanned.count("job_phase")) == (3, 1)
+
+
+def test_a_job_without_an_output_folder_says_where_it_writes(spark, caplog):
+    assert output_folder(spark, None, "report") in caplog.text
+
+
+def test_the_command_line_abandons_no_run_of_the_archive(spark, data_root, tmp_path):
+    main(["profile_append_restart", "--data", str(data_root / "sf0.001"), "--output", str(tmp_path)], spark)
+    assert [path.name[:4] for path in (tmp_path / "profile-archive").iterdir()] == ["run="] * 2

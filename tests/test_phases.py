@@ -5,7 +5,8 @@ from datetime import UTC, datetime
 import pytest
 
 from boreline.modes import modes_named
-from boreline.operators.phases import drill_phases, phase_windows, section_windows
+from boreline.operators.phases import PhaseRecords, first_phase_per_well, phase_windows, section_windows
+from tests.support.plans import join_output_rows
 from tests.support.rows import at, frame, tuples
 
 AS_OF = at(days=50)
@@ -28,7 +29,7 @@ def phases(spark):
         for well, own in PHASES.items()
         for section, *days in own
     ]
-    return drill_phases(
+    return PhaseRecords.from_tables(
         frame(spark, [(well, f"A{well}", None, None if well == 3 else at(), None) for well in PHASES], "well_info"),
         frame(spark, [(f"H{well}", f"Well {well}", f"A{well}") for well in PHASES], "well_header"),
         frame(spark, [(f"J{well}", f"H{well}", "DRILLING - ORIGINAL") for well in PHASES], "well_job"),
@@ -86,6 +87,16 @@ def test_section_windows_span_all_phases_that_are_not_stale(phases):
     assert (sections[2, "INTERMEDIATE"], sections[4, "INTERMEDIATE"], sections[5, "CURVE"]) == ((3, 4), (2, 50), (6, 9))
 
 
+@pytest.mark.parametrize("resolve", [phase_windows, section_windows, first_phase_per_well])
+def test_a_placeholder_number_on_both_sides_does_not_pair_all_wells(spark, resolve):
+    wells = spark.range(20_000).selectExpr("id", "'0' AS api", "timestampadd(MINUTE, id, timestamp_ntz'2024') AS time")
+    catalog = wells.selectExpr("id AS well_info_id", "api", "'TBD' AS well_name", "time - INTERVAL 20 DAYS AS spud")
+    phases = wells.selectExpr("api", "'TBD' well_name", "'INTERMEDIATE' hole_section", "time start_ts", "time end_ts")
+    found = resolve(PhaseRecords(catalog, phases)).groupBy("start_ts").count()
+    assert 0 < join_output_rows(found) <= 5 * 20_000
+    assert tuples(found) == [(at(), 20_000)]
+
+
 def test_by_default_an_open_phase_ends_now(phases):
     started = datetime.now().replace(microsecond=0)
     (end,) = phase_windows(phases).where("well_info_id = 1 AND phase_mode = 'cl'").select("end_ts").first()

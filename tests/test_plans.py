@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from boreline.operators.profile import smoothed_traces
 from boreline.plans.catalog import all_queries
+from boreline.sources.tables import read_table
 from tests.support.plans import plan_of
+from tests.support.rows import sample, window, write_file
 
 
 @pytest.fixture(scope="module")
@@ -39,3 +42,12 @@ def test_a_request_for_one_well_is_passed_on_to_the_scan(plan):
 
 def test_counting_records_reads_only_their_ids(plan):
     assert "bha:array<struct<_id:string>>" in plan("recent_bha_runs")
+
+
+def test_the_limited_report_asks_for_its_documents_by_name(plan):
+    assert "In(uid, [" in plan("bha_report")
+
+
+def test_a_wild_reading_adds_no_scan_to_the_smoothing(spark, tmp_path):
+    write_file(tmp_path / "traces.parquet", "traces", [sample(0, 1, rop=1e30), sample(0, 1, well=2)])
+    assert sample_scan(plan_of(smoothed_traces(read_table(spark, tmp_path, "traces"), window(spark, "cl", 1, 2))))

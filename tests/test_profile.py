@@ -5,20 +5,25 @@ import random
 
 import pytest
 
+from boreline.analytics.fleet import composite_best_well
+from boreline.jobs.profile_store import append_profile_csv
+from boreline.modes import CURVE_LATERAL
 from boreline.operators.profile import (
     cumulative_hours,
     curve_lateral_profile,
     intermediate_profile,
+    mode_profiles,
     smoothed_traces,
 )
+from boreline.schemas import CHANNELS
 from tests.support.compare import assert_same_rows
 from tests.support.rows import frame, sample, tuples, window
 
 
-def small_profile(spark, wells):
+def small_profile(spark, wells, bin_ft=10, max_bins=None):
     """Two-sample means in 10 ft bins, from ``{well: [(depth, rop), ...]}``."""
     rows = [sample(n, depth, well, rop=rop) for well, points in wells.items() for n, (depth, rop) in enumerate(points)]
-    return curve_lateral_profile(frame(spark, rows, "traces"), window(spark, "cl", *wells), window_rows=2, bin_ft=10)
+    return curve_lateral_profile(frame(spark, rows, "traces"), window(spark, "cl", *wells), 2, bin_ft, max_bins)
 
 
 def test_bins_include_their_deep_edge_and_empty_ones_stay(spark):
@@ -29,18 +34,47 @@ def test_bins_include_their_deep_edge_and_empty_ones_stay(spark):
     assert tuples(profile, "depth", "rop", "cum_hours") == expected
 
 
-def test_wells_without_a_full_or_possible_bin_give_no_rows_and_stop_nothing(spark):
+def test_wells_without_a_full_bin_give_no_rows_and_stop_nothing(spark):
     wells = {
         1: [(100.9, 1), (105, 1), (109.9, 1)],
         2: [(200, 1), (500, 1), (150, 1)],
-        3: [(100, 1), (1e15, 1)],
-        4: [(-1e300, 1), (1e300, 1)],
+        3: [(1e300, 1), (100, 1)],
         5: [],
         6: [(100.9, 4), (1e300, 4), (110, 6)],
     }
     assert tuples(small_profile(spark, wells), "well_info_id", "depth", "rop") == [(6, 10, 5)]
 
 
+def test_a_corrupt_last_depth_gives_every_bin_and_leaves_the_sound_ones_alone(spark, tmp_path):
+    sound = [(1000 + 45 * n, 50 + n) for n in range(23)]
+    profile = append_profile_csv(small_profile(spark, {1: sound, 2: [*sound, (1e8, None)]}, bin_ft=90), str(tmp_path))
+    assert tuples(profile.groupBy("well_info_id").count()) == [(1, 11), (2, (10**8 - 1000) // 90)]
+    rated = [profile.where(f"well_info_id = {well} AND rop IS NOT NULL") for well in (1, 2)]
+    assert tuples(rated[0], "depth", "rop", "cum_hours") == tuples(rated[1], "depth", "rop", "cum_hours")
+    assert len(list(tmp_path.rglob("*.csv"))) > 2
+
+
+def test_depths_beyond_any_integer_still_have_their_bins(spark):
+    assert small_profile(spark, {1: [(1e19, 1), (1e19 + 2048, 1)]}).count() == 204
+
+
+def test_a_caller_may_leave_out_wells_with_too_many_bins_and_is_told_which(spark, caplog):
+    wells = {3: [(100, 1), (1e15, 1)], 4: [(-1e300, 1), (1e300, 1)], 6: [(100, 4), (110, 6)]}
+    assert tuples(small_profile(spark, wells, max_bins=1000), "well_info_id", "depth") == [(6, 10)]
+    assert all(f"'well_info_id': {well}," in caplog.text for well in (3, 4))
+
+
+def test_equal_readings_tie_whatever_came_before_and_the_smallest_id_wins(spark):
+    rng = random.Random(2)
+    rows = [
+        sample(n, n / (1 + well / 7), well, rop=150.1 if n >= 200 else rng.uniform(0, 3000))
+        for well in range(1, 7)
+        for n in range(900)
+    ]
+    profile = mode_profiles(frame(spark, rows, "traces"), window(spark, "cl", *range(1, 7)), [CURVE_LATERAL], CHANNELS)
+    assert tuples(composite_best_well(profile).where("depth = 450"), "well_count", "well_info_id") == [(6, 1)]
+
+
 def test_a_zero_rate_makes_all_later_hours_infinite(spark):
     bins = frame(spark, [(1, 10, 20), (1, 20, 0), (1, 30, None), (1, 40, 50)], "well long, depth double, rop double")
     hours = cumulative_hours(bins, keys=["well"], bin_ft=10)
@@ -48,7 +82,7 @@ def test_a_zero_rate_makes_all_later_hours_infinite(spark):
     assert tuples(hours, "depth", "cum_hours", "is_infinite") == expected
 
 
-@pytest.mark.parametrize("window_rows", [1, 7, 90])
+@pytest.mark.parametrize("window_rows", [1, 7, 90, 101])
 def test_a_value_affects_only_the_means_that_hold_it(strained, window_rows):
     rates = [0.1 * n for n in range(100)] + [1e300] + [0.0] * 100 + [math.nan] + [2.5] * 100 + [math.inf, 1.0]
     traces = frame(strained, [sample(200 * n, n, rop=rop) for n, rop in enumerate(rates)], "traces")

@@ -14,7 +14,7 @@ from boreline.schemas import TABLES
 from boreline.settings import BROADCAST_BYTES
 from boreline.sources.csv import append_csv, read_csv, write_csv
 from boreline.sources.scratch import CHECKPOINT_DIR, checkpointed, shared_folder, stored
-from boreline.sources.tables import MissingColumnError, Source, read_table
+from boreline.sources.tables import MissingColumnError, Source, read_table, stream_table
 from tests.support.plans import plan_of
 from tests.support.rows import at, frame, tuples
 
@@ -56,6 +56,15 @@ def test_filters_reach_a_relational_source(spark, tmp_path):
     assert "LessThan(holeSize,12.25)" in plan_of(narrow)
 
 
+def test_any_relational_source_keeps_its_times_free_of_zones():
+    assert Source("jdbc", {"url": "jdbc:example"}).read_options["preferTimestampNTZ"] == "true"
+
+
+def test_a_source_without_files_cannot_be_streamed(spark):
+    with pytest.raises(ValueError, match="only files"):
+        stream_table(spark, {"traces": Source.jdbc("jdbc:example", "traces")}, "traces")
+
+
 def test_a_source_does_not_show_its_options():
     # The password is made up for the test.
     assert "not-a-real-password" not in repr(Source.jdbc("jdbc:example", "runs", password="not-a-real-password"))
@@ -91,6 +100,13 @@ def test_only_results_measured_as_small_are_broadcast(spark, save):
         assert join in plan_of(session.range(99).join(side.for_join(), "id"))
 
 
+def test_a_loop_keeps_only_its_latest_step(spark):
+    first = stored(spark.range(3))
+    second = first.superseded_by(first.frame.where("id > 0"))
+    assert tuples(second.frame) == [(1,), (2,)]
+    assert second.own_folder.exists() and not first.own_folder.exists()
+
+
 def session_on(master, configured=None):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     return SimpleNamespace(sparkContext=context, conf={CHECKPOINT_DIR: configured})

@@ -1,10 +1,11 @@
 """Streaming jobs: corrections by late rows, and resuming after a stop."""
 
-import json
-
+import pyarrow.parquet as pq
 import pytest
 
 from boreline.plans.catalog import all_queries
+from boreline.schemas import TABLES
+from boreline.settings import BATCH_BYTES
 from boreline.streaming.alerts import PressureAlerts
 from boreline.streaming.assemblies import LiveAssemblyReport
 from boreline.streaming.ingest import SampleIngest
@@ -40,12 +41,50 @@ def test_a_stream_stopped_in_its_second_batch_resumes(spark, data_root, tmp_path
     assert len(list(tmp_path.glob("*/checkpoint/commits/[0-9]*"))) >= 3
 
 
-def test_a_table_of_several_files_is_streamed_without_a_copy(spark, tmp_path):
+@pytest.fixture(scope="module")
+def growing(spark, pool, data_root, tmp_path_factory):
+    """For each stream, its result and the batch answer after each of three files has joined its source."""
+
+    def run(name, folder):
+        source = "bha_doc_changes" if name == "stream_bha_report" else "traces"
+        for table in TABLES.keys() - {source}:
+            (folder / f"{table}.parquet").symlink_to(data_root / "sf0.001" / f"{table}.parquet")
+        rows, results = pq.read_table(data_root / "sf0.001" / f"{source}.parquet"), []
+        (folder / f"{source}.parquet").mkdir()
+        for part in range(3):
+            pq.write_table(rows[part::3], folder / f"{source}.parquet" / f"{part}.parquet")
+            found = STREAMS[name](spark, folder, output=folder / "out")
+            results.append((found.toArrow(), Database(folder).stated(name)))
+        return results
+
+    return {name: pool.submit(run, name, tmp_path_factory.mktemp("growing")) for name in STREAMS}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_follows_its_source_from_one_file_to_three(growing, name):
+    for found, expected in growing[name].result():
+        assert_same_rows(found, expected)
+
+
+def test_batches_are_bounded_in_bytes(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES, "1")
     rows = [sample(600 * n, n) for n in range(12)]
-    frame(spark, rows, "traces").repartition(6).write.parquet(str(tmp_path / "traces.parquet"))
-    job = DrillingSessions(spark, str(tmp_path / "job"))
-    assert tuples(replay(spark, tmp_path, job), "sample_count", "footage") == [(12, 11)]
-    assert job.table.progress["batch_id"] >= 2 and not (tmp_path / "job" / "landing").exists()
+    frame(session, rows, "traces").repartitionByRange(6, "timepoint").write.parquet(str(tmp_path / "traces.parquet"))
+    job = DrillingSessions(session, str(tmp_path / "job"))
+    assert tuples(replay(session, tmp_path, job), "sample_count", "footage") == [(12, 11)]
+    assert job.table.progress["batch_id"] == 5
+
+
+@pytest.mark.parametrize("kind", [LiveProfile, DrillingSessions])
+def test_a_batch_for_the_active_wells_neither_reads_nor_rewrites_the_finished_ones(spark, tmp_path, deliver, kind):
+    job = kind(spark, str(tmp_path), *([window(spark, "cl", *range(1280))] if kind is LiveProfile else []))
+    before = set(deliver(job, [sample(n, 100 * n, well) for well in range(1280) for n in range(2)]).inputFiles())
+    # Reading any file of the finished wells would now fail.
+    for path in set(tmp_path.glob("*/data/*/*/*.parquet")) - set(tmp_path.glob("*/data/*/partition=19/*")):
+        path.write_bytes(b"corrupted for the test")
+    after = set(deliver(job, [sample(2, 200, well) for well in range(1240, 1280)]).inputFiles())
+    assert len(before) == 20 and len(before - after) == 1
 
 
 def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):
@@ -104,7 +143,7 @@ def test_a_late_first_sample_moves_every_bin(spark, tmp_path, deliver):
 
 def test_a_late_upsert_does_not_revive_a_deleted_document(spark, tmp_path, deliver):
     job = LiveAssemblyReport(spark, str(tmp_path), frame(spark, [("a", "u", 8.5)], "bha"), 6.75, 12.25)
-    text = json.dumps({"bha": [{"_id": "a"}]})
+    text = '{"bha": [], "bha": [{"_id": "a"}]}'
     assert deliver(job, [(1, at(1), "u", "upsert", text)], "bha_doc_changes").count() == 1
     # The cut-off text is made up for the test.
     delete_then_junk = [(3, at(3), "u", "delete", None), (4, at(4), "u", "upsert", "{")]
