@@ -50,11 +50,13 @@ def _roots(links: DataFrame) -> Snapshot:
         trees = _flatten(stored(both_ways.groupBy("node").agg(F.expr("min(least(node, other)) AS root"))))
         steps.append(trees)
         between = _follow(_follow(remaining.frame, "node", trees), "other", trees).where("node <> other")
-        remaining = stored(between.selectExpr("least(node, other) AS node", "greatest(node, other) AS other").distinct())
+        undirected = between.selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
+        remaining = remaining.superseded_by(undirected.distinct())
 
     roots = steps.pop() if steps else remaining.select("node", "other AS root")
     for earlier in reversed(steps):
-        roots = stored(_follow(earlier.frame, "root", roots))
+        roots = roots.superseded_by(_follow(earlier.frame, "root", roots))
+        earlier.release()
     return roots
 
 
@@ -62,7 +64,7 @@ def _flatten(trees: Snapshot) -> Snapshot:
     """Point every node at the top of its tree, halving the paths in each pass."""
     while True:
         jumped = _follow(trees.frame.withColumn("before", F.col("root")), "root", trees)
-        trees = stored(jumped, moved=F.count_if(F.col("root") != F.col("before"))).select("node", "root")
+        trees = trees.superseded_by(jumped, moved=F.count_if(F.col("root") != F.col("before"))).select("node", "root")
         if not trees.measures["moved"]:
             return trees
 
