@@ -73,8 +73,7 @@ def main_text(page: str) -> str:
     articles = _enclosing_articles(nodes)
     measures = _count(nodes, articles)
     _weigh(nodes, measures)
-    # Headlines and short sections are sparse, so a choice within an article element takes all of it.
-    chosen = {articles[node] or node for node in _dense_subtrees(nodes, measures)}
+    chosen = _with_sparse_parts(_dense_subtrees(nodes, measures), nodes, measures, articles)
 
     inside, dropped = set(), set()
     for node in nodes:
@@ -160,6 +159,25 @@ def _dense_subtrees(nodes: list[Node], measures: dict[Node, _Measures]) -> set[N
     return chosen
 
 
+def _with_sparse_parts(
+    chosen: set[Node], nodes: list[Node], measures: dict[Node, _Measures], articles: dict[Node | None, Node | None]
+) -> set[Node]:
+    """Headlines and short sections have little density of their own, and are taken for where they stand.
+
+    If the best subtree lies in an article element, the choices grow to their whole articles. Otherwise it
+    gains the sections beside it, and a headline from just above it if it has none.
+    """
+    best = measures[nodes[0]].best
+    if articles[best]:
+        return {articles[node] for node in chosen if articles[node]}
+    if not best or not best.parent:
+        return chosen
+    above = () if measures[best].has_headline else (best.parent, best.parent.parent)
+    headlines = {node for node in nodes if node.tag == "h1" and node.parent in above}
+    sections = {node for node in nodes if node.tag == best.tag == "section" and node.parent is best.parent}
+    return chosen | {node for node in headlines | sections if 2 * measures[node].link_chars < measures[node].chars}
+
+
 def _is_furniture(node: Node, in_article: bool, wraps_article: bool) -> bool:
     """Forms and class names are not believed of an element around the headline and most of the text."""
     if node.tag in _FURNITURE_TAGS or (node.tag == "header" and not in_article):

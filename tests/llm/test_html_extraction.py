@@ -40,6 +40,12 @@ def test_a_second_dense_subtree_passes_the_threshold():
     assert main_text(page) == "\n\n".join([*BLOCKS, *BLOCKS, "The end."])
 
 
+def test_sparse_parts_of_an_article_stay_and_dense_boxes_outside_it_go():
+    sections = f"<div><h1>Title</h1><section>{PARAGRAPHS}</section><section><p>Note.</p></section></div><div>End</div>"
+    assert main_text(sections) == "\n\n".join(["Title", *BLOCKS, "Note."])
+    assert main_text(f"<article>{PARAGRAPHS * 2}</article><div>{PARAGRAPHS}</div>") == "\n\n".join(BLOCKS * 2)
+
+
 def test_table_layouts_and_pages_inside_a_form():
     assert main_text(f"<table><tr><td><ul>{LINKS}</ul><td>{PARAGRAPHS}<tr><td>Imprint</table>") == "\n\n".join(BLOCKS)
     wrapped = f'<form><div class="page has-sidebar"><h1>Title</h1>{PARAGRAPHS}</div></form>'
