@@ -19,8 +19,12 @@ BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def exchange(rows: DataFrame, send: BatchFunction, buckets: int, receive: BatchFunction, schema: str) -> DataFrame:
-    """Make parcels with ``send``, and give each bucket's to one call of ``receive``, ordered by kind."""
-    parcels = rows.mapInArrow(send, "bucket int, kind int, parcel binary")
+    """Make parcels with ``send``, and give each bucket's to one call of ``receive``, ordered by kind.
+
+    What is sent may depend on which rows share a batch. They are therefore put in the order of ``rank`` and
+    ``variant``, so that a task which is repeated after a lost executor sends the very same parcels.
+    """
+    parcels = rows.sortWithinPartitions("rank", "variant").mapInArrow(send, "bucket int, kind int, parcel binary")
     return parcels.repartitionById(buckets, "bucket").sortWithinPartitions("kind").mapInArrow(receive, schema)
 
 

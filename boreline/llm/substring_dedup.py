@@ -61,7 +61,7 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(least, math.ceil(size / _BYTES_PER_INDEX))
     send = partial(_send_anchors, window, buckets)
-    hits = _as_marks(exchange(texts.select("rank", "text"), send, buckets, _probe_index, "rank long, start int"))
+    hits = _as_marks(exchange(texts, send, buckets, _probe_index, "rank long, start int"))
 
     buckets = max(least, math.ceil(64 * (hits.measures["stretches"] or 0) / task_rows(spark)))
     send, schema = partial(_send_extensions, window, buckets), "rank long, variant int, start int"
