@@ -25,12 +25,13 @@ def rolling_mean(series: Series, channels: Sequence[str], window_rows: int = SMO
 
     def with_sum(rows: DataFrame, target: str, terms: list[tuple[str, int]]) -> DataFrame:
         """Set ``target`` to the sum of some structs of channels, each taken some rows back."""
-        fetched = {f"{name}_{back}": F.expr(f"lag({name}, {back}) {blocks.over}") for name, back in terms if back}
+        fetched = [f"lag({name}, {back}) {blocks.over} AS {name}_{back}" for name, back in terms if back]
         parts = [f"{name}_{back}" if back else name for name, back in terms]
         sums = ", ".join(f"{' + '.join(f'{part}.{name}' for part in parts)} AS {name}" for name in channels)
-        return rows.withColumns(fetched).withColumn(target, F.expr(f"struct({sums})")).drop(*fetched)
+        spent = ", ".join([target, *(f"{name}_{back}" for name, back in terms if back)])
+        return rows.selectExpr("*", *fetched).selectExpr(f"* EXCEPT ({spent})", f"struct({sums}) AS {target}")
 
-    rows = blocks.rows.withColumns({"sample_no": blocks.position, "unit": F.struct(*channels)})
+    rows = blocks.rows.withColumns({"sample_no": blocks.position, "unit": F.struct(*channels), "total": F.lit(None)})
     unit_rows, covered = 1, 0
     while True:
         units = [("unit", covered + unit_rows * step) for step in range(window_rows // unit_rows % _RADIX)]
