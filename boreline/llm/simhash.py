@@ -12,21 +12,25 @@ own set of shelves.
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boreline.llm.arrays import bit_totals, bounded, flat_lists, owners_of
-from boreline.llm.columns import ascii_lower, lowest_id_first, row_key, whole_text, words
+from boreline.llm.arrays import bit_totals, bounded, flat_lists, owners_of, ranges
+from boreline.llm.columns import lowest_id_first, row_key, whole_text
 from boreline.llm.components import group_labels, local_roots
+from boreline.llm.word_spans import Words
 from boreline.operators.joins import lookup_join
 from boreline.sources.scratch import Snapshot, stored
 
 _BITS = 64
-_HASHES_AT_ONCE = 1 << 18
+_SEED = 42
+_SIZE_AT_ONCE = 1 << 19
 
 
 def find_near_copies(
@@ -62,18 +66,19 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
     Shingles are taken after lower-casing A to Z, repeats included. A shorter text is one shingle.
     """
     texts = documents.select(row_key(), whole_text().alias("text"))
-    tokenised = texts.select("row_key", words(ascii_lower(F.col("text"))).alias("words"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - shingle_words + 1, F.lit(1)))
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.concat_ws(" ", F.slice("words", start, shingle_words))))
-    shingled = tokenised.select("row_key", F.when(F.size("words") > 0, hashes).alias("hashes"))
-    return shingled.mapInArrow(_majority_bits, shingled.select("row_key").schema.toDDL() + ", fingerprint long")
-
-
-def _majority_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches, "hashes", _HASHES_AT_ONCE):
-        hashes, offsets = flat_lists(batch["hashes"])
-        counts = np.diff(offsets)
-        totals = bit_totals(hashes.view(np.uint8).reshape(-1, 8), owners_of(counts), len(batch))
+    schema = texts.select("row_key").schema.toDDL() + ", fingerprint long"
+    return texts.mapInArrow(partial(_majority_bits, shingle_words), schema)
+
+
+def _majority_bits(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in bounded(batches, "text", _SIZE_AT_ONCE):
+        words = Words(pc.ascii_lower(batch["text"]))
+        lengths = np.minimum(words.counts, shingle_words)
+        counts = np.where(lengths > 0, words.counts - lengths + 1, 0)
+        texts = owners_of(counts)
+        shingles = words.joined(texts, ranges(np.zeros_like(counts), counts), lengths[texts])
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), "<u8", len(texts))
+        totals = bit_totals(hashes.view(np.uint8).reshape(-1, 8), texts, len(batch))
         majority = np.packbits(2 * totals > counts[:, None], axis=1, bitorder="little")
         yield pa.record_batch({"row_key": batch["row_key"], "fingerprint": majority.view("<i8").ravel()})
 
@@ -119,7 +124,7 @@ def shelf_masks(shelf_count: int, radius: int) -> list[int]:
 
 
 def _compare_tiles(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches, "tile", _HASHES_AT_ONCE):
+    for batch in bounded(batches, "tile", _SIZE_AT_ONCE):
         tiles, visitors = (np.split(items, offsets[1:-1]) for items, offsets in map(flat_lists, batch.columns))
         links = [_spanning_links(tile, visitor, radius) for tile, visitor in zip(tiles, visitors, strict=True)]
         yield pa.record_batch(list(np.hstack(links)), ["node", "other"])
