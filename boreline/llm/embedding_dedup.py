@@ -6,10 +6,11 @@ by their cosine. A pair counts only in the first of its lists, by the permutatio
 pairs are never gathered or de-duplicated.
 
 The pivots are seeded Gaussian points, and nearness is the inner product. The chance of retrieving a
-pair then depends on its angle alone, and not on the rest of the data: with the defaults it is above
-0.99 at a cosine of 0.9. Pivots sampled from the data would crowd into large groups of near copies.
+pair then depends on its angle alone, and not on the rest of the data: at a cosine of 0.9 it is 0.98 or
+more for the default sizes. Pivots sampled from the data would crowd into large groups of near copies.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -25,6 +26,7 @@ from boreline.operators.joins import lookup_join
 from boreline.sources.scratch import Snapshot, stored
 
 _NUMBERS_AT_ONCE = 1 << 20
+_MAX_PIVOTS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,11 @@ class PivotIndex:
         if not 2 <= self.min_shared <= self.nearest <= min(self.pivots, 255):
             raise ValueError("2 <= min_shared <= nearest <= min(pivots, 255) must hold")
 
+    @classmethod
+    def sized_for(cls, vector_count: int) -> "PivotIndex":
+        """An index with enough pivots that the list of a pair of them holds a few hundred vectors."""
+        return cls(pivots=min(max(math.isqrt(vector_count) // 2, cls.pivots), _MAX_PIVOTS))
+
     def permutations(self, vectors: np.ndarray) -> np.ndarray:
         """The numbers of each row's nearest pivots, nearest first."""
         points = np.random.default_rng(self.seed).standard_normal((vectors.shape[1], self.pivots), np.float32)
@@ -58,7 +65,7 @@ class PivotIndex:
         return np.concatenate(found)
 
 
-def find_similar(embeddings: DataFrame, threshold: float = 0.9, index: PivotIndex = PivotIndex()) -> DataFrame:
+def find_similar(embeddings: DataFrame, threshold: float = 0.9, index: PivotIndex | None = None) -> DataFrame:
     """Link the rows whose ``embedding`` has a cosine of at least ``threshold``, in double precision.
 
     Returns ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest id
@@ -66,7 +73,7 @@ def find_similar(embeddings: DataFrame, threshold: float = 0.9, index: PivotInde
     null or non-finite number, links with nothing. Nor do vectors of different lengths link. Repeated
     rows link with each other, and a null id leads a group only if the group has no other.
     """
-    vector = F.col("embedding")
+    index, vector = index or PivotIndex.sized_for(embeddings.count()), F.col("embedding")
     is_usable = F.forall(vector, lambda part: F.abs(part) < float("inf")) & F.exists(vector, lambda part: part != 0)
     rows = embeddings.select("vec_id", F.when(is_usable, vector).alias("vector"))
     equal = rows.where("vector IS NOT NULL").groupBy("vector")

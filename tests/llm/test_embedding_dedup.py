@@ -30,6 +30,15 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark):
     assert found.sum() / truth.sum() >= 0.98
 
 
+@pytest.mark.parametrize("vector_count", [10**3, 10**9, 10**11])
+def test_an_index_of_any_size_retrieves_pairs_at_the_threshold(vector_count):
+    chance, index = np.random.default_rng(2), PivotIndex.sized_for(vector_count)
+    bases = unit(chance.normal(size=(1000, 64)))
+    one, other = index.permutations(bases), index.permutations(at_cosine(chance, bases, 0.9))
+    shared = (one[:, :, None] == other[:, None, :]).sum(axis=(1, 2))
+    assert (shared >= index.min_shared).mean() > 0.97
+
+
 @pytest.mark.parametrize("spread", [{"tile_size": 16}, {"tile_size": 40, "max_list": 0}], ids=["tiles", "pivot pairs"])
 def test_crowds_and_chains_match_brute_force(spark, spread):
     chance = np.random.default_rng(1)
