@@ -101,12 +101,12 @@ def parameter_advice(
 
     follows, hours = f"{distance_to('advised')} < {distance_to('usual')} - 1e-12", f"{band_ft} / rop"
     trials = lookup_join(wells.where(is_held_out), advice, _BAND).withColumn("follows", F.expr(follows))
-    verdicts = trials.groupBy(*_BAND).agg(
+    outcomes = trials.groupBy(*_BAND).agg(
         F.expr("count(*) AS held_out_wells"),
         F.expr("count_if(follows) AS followers"),
         F.expr(f"avg({hours}) FILTER (WHERE NOT follows) - avg({hours}) FILTER (WHERE follows) AS hours_saved"),
     )
-    return advice.frame.join(verdicts, _BAND, "left").selectExpr(
+    return advice.frame.join(outcomes, _BAND, "left").selectExpr(
         *_BAND,
         f"depth_from + {band_ft} AS depth_to",
         *(f"advised_{name} AS {name}" for name in SETTINGS),
