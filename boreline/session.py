@@ -13,6 +13,8 @@ DEFAULT_OPTIONS = {
     "spark.sql.files.openCostInBytes": "1m",
     # A job is several queries that share generated classes; the default cache holds only 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Smoothing walks each block of samples many times over, which is cheapest while the block is a plain array.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "131072",
     # Recording Python call sites doubles the time needed to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
