@@ -27,6 +27,9 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._hadoop_path)
+
     def modified_at(self) -> int:
         return self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
 

@@ -95,10 +95,12 @@ def stream_table(spark: SparkSession, data: DataLocation, table: str) -> DataFra
         schema = _as_written(source, table)
     else:
         schema = spark.read.load(path, source.format, **options).schema
-    # A plain path would have to be a folder. As a pattern it may also be a single file.
-    parent, slash, name = path.rpartition("/")
+    if Location(spark, path).is_file():
+        # A stream takes a folder or a pattern, so a lone file is named by a pattern that matches only it.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
     bounds = {"maxBytesPerTrigger": batch_bytes(spark), "maxFileAge": "36500d"}
-    rows = spark.readStream.load(f"{parent}{slash}{{{name}}}", source.format, schema, **options, **bounds)
+    rows = spark.readStream.load(path, source.format, schema, **options, **bounds)
     return conform(rows.withColumnsRenamed(dict(source.renames)), table)
 
 

@@ -66,6 +66,12 @@ def test_a_stream_follows_its_source_from_one_file_to_three(growing, name):
         assert_same_rows(found, expected)
 
 
+def test_a_source_partitioned_by_well_keeps_its_wells(spark, tmp_path):
+    rows = frame(spark, [sample(0, 1, well) for well in (1, 2)], "traces")
+    rows.write.partitionBy("well_info_id").parquet(str(tmp_path / "traces.parquet"))
+    assert tuples(replay(spark, tmp_path, DrillingSessions(spark, str(tmp_path))), "well_info_id") == [(1,), (2,)]
+
+
 def test_batches_are_bounded_in_bytes(spark, tmp_path):
     session = spark.newSession()
     session.conf.set(BATCH_BYTES, "1")
