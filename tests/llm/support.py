@@ -4,6 +4,10 @@ import random
 import re
 
 import pyarrow as pa
+from hypothesis import HealthCheck, settings
+
+# Spark jobs of other tests run at the same time, so examples are not timed.
+untimed = settings(max_examples=400, deadline=None, database=None, suppress_health_check=[HealthCheck.too_slow])
 
 SYLLABLES = {
     "en": ["th", "ing", "er", "the", "wh", "ly", "and", "ou", "sh", "ed"],

@@ -34,8 +34,8 @@ def test_each_level_is_one_exchange_of_sorted_runs_without_python(spark):
     key = "struct(id AS doc_id, 0 AS text_hash) AS row_key"
     others = [f"id AS {name}" for name in ("row_no", "run", "digest", "length", "second_hash")]
     entries = spark.range(9).repartition(2).selectExpr(key, *others)
-    plan = plan_of(merge_runs(entries, run_count=64, keep="smallest", fan_in=4)).split("\n\n")[0]
-    assert (plan.count("Exchange"), plan.count("SortAggregate")) == (3, 6)
+    plan = plan_of(merge_runs(entries, run_count=64, keep="smallest", fan_in=4))
+    assert (plan.count("hashpartitioning("), plan.count(") SortAggregate")) == (3, 6)
     assert "Python" not in plan and "Arrow" not in plan
 
 

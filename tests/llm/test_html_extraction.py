@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from boreline.llm import queries
 from boreline.llm.html_extraction import composite_density, extract_main_text, main_text
-from tests.llm.support import by_id, prose, table
+from tests.llm.support import by_id, prose, table, untimed
 
 BLOCKS = [prose(seed, 60) for seed in range(4)]
 PARAGRAPHS = "".join(f"<p>{block}</p>" for block in BLOCKS)
@@ -88,6 +88,7 @@ def test_pathological_pages_take_linear_time(unit):
     assert time.process_time() - started < 20
 
 
+@untimed
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_nesting_fails(parts):
     assert set(main_text("".join(parts))) <= set("x\n")
