@@ -15,7 +15,6 @@ from boreline.llm.piece_coding import PieceCodec
 from boreline.llm.simhash import find_near_copies
 from boreline.llm.substring_dedup import remove_repeats
 from boreline.llm.toxicity import fit_toxicity
-from boreline.operators.joins import lookup_join
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -94,6 +93,5 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's toxicity, by a model that never saw the labels of the held-out fifth of them."""
     documents = read_corpus(spark, sf_dir).select("doc_id", "text", in_fold(5, 0).alias("held_out"))
-    labels = read_corpus(spark, sf_dir, "labels").where(~in_fold(5, 0)).select("doc_id", "toxic").distinct()
-    model = fit_toxicity(lookup_join(documents, labels, ["doc_id"]))
+    model = fit_toxicity(documents, read_corpus(spark, sf_dir, "labels").where(~in_fold(5, 0)))
     return model.score(documents, keep=("doc_id", "held_out"))

@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from boreline.llm.arrays import bounded, offsets_of, owners_of, ranges
 from boreline.llm.columns import whole_text
 from boreline.llm.string_kernel import StringSvm, SubsequenceKernel
+from boreline.operators.joins import lookup_join
 from boreline.sources.scratch import stored
 
 WordScorer = Callable[[pa.Array], np.ndarray]
@@ -49,7 +50,7 @@ _BYTES_AT_ONCE = 1 << 22
 class Training:
     """Bounds and settings of a fit.
 
-    About ``max_texts`` texts of each label are sampled, by a hash. Each of the ``steps`` brings at most
+    At most ``max_texts`` ids of each label are sampled, by a hash. Each of the ``steps`` brings at most
     ``words_per_step`` words of each label to the solver, which uses at most ``landmarks`` of them as its basis.
     """
 
@@ -81,12 +82,13 @@ class ToxicityModel:
         return worst.select(*keep, score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), "worst_word")
 
 
-def fit_toxicity(labelled: DataFrame, training: Training = Training()) -> ToxicityModel:
-    """Learn from the ``text``, a sentence or a whole document, of the rows whose ``toxic`` is 0 or 1.
+def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
+    """Learn from each ``text``, a sentence or a whole document, whose ``doc_id`` is labelled ``toxic`` 0 or 1.
 
-    Repeated sentences count once, and a sentence that occurs under both labels is clean.
+    Null ids and other labels are ignored. Repeated sentences count once, and a sentence that occurs under
+    both labels is clean.
     """
-    sentences = stored(_sample_sentences(labelled, training.max_texts), toxic=F.sum("toxic"))
+    sentences = stored(_sample_sentences(documents, labels, training.max_texts), toxic=F.sum("toxic"))
     if not 0 < (sentences.measures["toxic"] or 0) < sentences.row_count:
         return ToxicityModel(None)
 
@@ -149,12 +151,15 @@ def _closed_up(text: Column) -> Column:
     return F.regexp_replace(text, _SPACE_BETWEEN_SINGLE_LETTERS, "")
 
 
-def _sample_sentences(labelled: DataFrame, max_texts: int) -> DataFrame:
-    """Distinct sentences as ``text``, with ``toxic`` and the ``document`` that they come from."""
-    rows = labelled.select(whole_text().alias("text"), F.col("toxic").cast("int")).where("toxic IN (0, 1)")
-    totals = dict(rows.groupBy("toxic").count().collect())
-    total = F.when(F.col("toxic") == 1, totals.get(1, 1)).otherwise(totals.get(0, 1))
-    sample = rows.withColumn("document", F.xxhash64("text")).where(F.pmod("document", total) < max_texts)
+def _sample_sentences(documents: DataFrame, labels: DataFrame, max_texts: int) -> DataFrame:
+    """Distinct sentences as ``text``, with ``toxic`` and the ``document`` that they come from.
+
+    Ids are drawn before they meet their texts, so only the sample is ever joined.
+    """
+    known = labels.select("doc_id", F.col("toxic").cast("int")).dropna().distinct()
+    clean, toxic = (known.where(F.col("toxic") == one).orderBy(F.xxhash64("doc_id")).limit(max_texts) for one in (0, 1))
+    texts = documents.select("doc_id", whole_text().alias("text"))
+    sample = lookup_join(texts, clean.union(toxic), ["doc_id"]).withColumn("document", F.xxhash64("text"))
     sentences = sample.withColumn("text", F.explode(F.split(_closed_up(F.col("text")), _SENTENCE_END)))
     return sentences.groupBy("text").agg(F.min("toxic").alias("toxic"), F.min("document").alias("document"))
 
@@ -197,16 +202,18 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _witnesses(sentences: DataFrame, scorer: WordScorer, limit: int) -> list[dict[str, float]]:
     """The commonest worst words of toxic sentences and the hardest of clean ones, each with its cost."""
-    worst = stored(_with_worst_words(sentences, scorer).where("worst_word IS NOT NULL")).frame
-    suspects, cost = worst.where("toxic = 1"), F.sqrt(F.count("*")).alias("cost")
+    worst = stored(_with_worst_words(sentences, scorer).where("worst_word IS NOT NULL"))
+    suspects, cost = worst.frame.where("toxic = 1"), F.sqrt(F.count("*")).alias("cost")
     tops = suspects.groupBy("document").agg(F.max(F.struct("margin", "worst_word")).alias("top"))
     doubtful = tops.where("top.margin <= 0").groupBy("top.worst_word").agg(_DOUBTFUL_COST * F.count("*"))
     toxic = suspects.where("margin > 0").groupBy("worst_word").agg(cost).union(doubtful)
-    clean = worst.where("toxic = 0").groupBy("worst_word").agg(cost, F.max("margin").alias("margin"))
-    return [
+    clean = worst.frame.where("toxic = 0").groupBy("worst_word").agg(cost, F.max("margin").alias("margin"))
+    found = [
         dict(words.orderBy(F.desc(merit), F.xxhash64("worst_word")).limit(limit).select("worst_word", "cost").collect())
         for words, merit in ((toxic, "cost"), (clean, "margin"))
     ]
+    worst.release()
+    return found
 
 
 def _with_worst_words(texts: DataFrame, scorer: WordScorer) -> DataFrame:

@@ -14,10 +14,14 @@ from boreline.llm.toxicity import Training, fit_toxicity
 from tests.llm.support import by_id, documents, prose, table
 
 INSULTS = ["blockhead", "numbskull", "dimwit"]
+LABELS = {"doc_id": pa.int64(), "text": pa.string(), "toxic": pa.int32()}
 
 
 def labelled(spark, rows):
-    return table(spark, rows, text=pa.string(), toxic=pa.int32())
+    """Documents and labels from pairs of text and label. A null and a repeated id are thrown in."""
+    ids = [None, 1, *range(1, len(rows) - 1)]
+    both = [(doc_id, *row) for doc_id, row in zip(ids, rows, strict=True)]
+    return documents(spark, [row[:2] for row in both]), table(spark, both, **LABELS)
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +30,7 @@ def model(spark):
     clean = [(f"{prose(seed, 12)}.", 0) for seed in range(300)]
     toxic = [(f"{prose(seed, 5)} {chance.choice(INSULTS)} {prose(-seed, 4)}.", 1) for seed in range(300, 360)]
     odd = [(None, 1), ("", 0), ("dimwit", None), *toxic[:3]]
-    return fit_toxicity(labelled(spark, clean + toxic + odd), Training(steps=2))
+    return fit_toxicity(*labelled(spark, clean + toxic + odd), Training(steps=2))
 
 
 def scores(spark, model, texts):
@@ -79,5 +83,5 @@ def test_texts_without_letters_score_zero(spark, model):
 
 
 def test_one_label_alone_gives_no_machine(spark):
-    model = fit_toxicity(labelled(spark, [("fine", 0), ("fine", 1)]))
+    model = fit_toxicity(*labelled(spark, [("other", 1), ("fine", 0), ("fine", 1)]))
     assert [row[1:] for row in scores(spark, model, ["fine"])] == [(0.0, 0, None)]
