@@ -5,16 +5,53 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
-from boreline.llm.arrays import bounded
+from boreline.llm.arrays import bounded, flat_lists, offsets_of
 from boreline.llm.columns import whole_text
-from boreline.llm.piece_model import CONTROL, PieceModel
+from boreline.llm.piece_model import CONTROL, MARKER, PieceModel
 
 _SIZE_AT_ONCE = 1 << 19
+_BYTES_PER_VOCABULARY = 1 << 23
+_WORDS_PER_LINE = 64
+
+
+class BatchEncoder:
+    """Encodes Arrow batches of texts. Where the model allows it, each distinct word of a batch is encoded once."""
+
+    def __init__(self, model: PieceModel):
+        self._tokenizer, self._by_word = model.tokenizer(), model.encodes_by_word
+        self.batch_bytes = _BYTES_PER_VOCABULARY if self._by_word else _SIZE_AT_ONCE
+        if self._by_word:
+            self._tokenizer.normalizer, self._byte_lengths = None, np.array(model.byte_lengths())
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        if not self._by_word:
+            return self._encode_each(texts)
+        words, word_offsets = _spaced_words(texts)
+        distinct = words.dictionary_encode()
+        ids = self._encode_words(distinct.dictionary).take(distinct.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(word_offsets), ids.flatten())
+
+    def decode(self, ids: list[list[int]]) -> list[str]:
+        return self._tokenizer.decode_batch(ids, skip_special_tokens=False)
+
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """A call per word would cost more than its work, so lines of words are encoded and cut by their bytes."""
+        edges = offsets_of(pc.binary_length(words).to_numpy())
+        after_blanks = 1 + np.flatnonzero(pc.ends_with(words, " ").to_numpy(zero_copy_only=False))
+        breaks = np.union1d([*range(0, len(words), _WORDS_PER_LINE), len(words)], after_blanks)
+        lines = bounded([pa.record_batch({"text": _cut_anew(words, edges[breaks])})], "text", _SIZE_AT_ONCE)
+        ids = np.concatenate([np.empty(0, np.int32), *(flat_lists(self._encode_each(part[0]))[0] for part in lines)])
+        return pa.ListArray.from_arrays(np.searchsorted(offsets_of(self._byte_lengths[ids]), edges), ids)
 
 
 @dataclass(frozen=True)
@@ -42,18 +79,17 @@ class PieceCodec:
         checks = [name for name, wanted in (("round_trip", round_trip), ("parity", parity)) if wanted]
 
         def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tokenizer = self._tokenizer(PieceModel.parse(self.content))
+            encoder = self._encoder(PieceModel.parse(self.content))
             original = SentencePieceProcessor(model_proto=self.content) if parity else None
-            for batch in bounded(batches, "text", _SIZE_AT_ONCE):
-                texts = batch["text"].to_pylist()
-                ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-                found = {
-                    "doc_id": batch["doc_id"],
-                    "token_ids": pa.array(ids, pa.list_(pa.int32())),
-                    "n_tokens": pa.array(map(len, ids), pa.int64()),
-                }
+            large = bounded(batches, "text", encoder.batch_bytes)
+            encoded = (batch.append_column("token_ids", encoder.encode(batch["text"])) for batch in large)
+            for batch in bounded(encoded, "text", _SIZE_AT_ONCE):
+                items, offsets = flat_lists(batch["token_ids"])
+                found = {"doc_id": batch["doc_id"], "token_ids": batch["token_ids"], "n_tokens": np.diff(offsets)}
+                if checks:
+                    texts, ids = batch["text"].to_pylist(), [row.tolist() for row in np.split(items, offsets[1:-1])]
                 if round_trip:
-                    found["round_trip"] = _equal(tokenizer.decode_batch(ids, skip_special_tokens=False), texts)
+                    found["round_trip"] = _equal(encoder.decode(ids), texts)
                 if parity:
                     found["parity"] = _equal(original.encode(texts, num_threads=self.threads), ids)
                 yield pa.record_batch(found)
@@ -70,20 +106,37 @@ class PieceCodec:
 
         def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             model = PieceModel.parse(self.content)
-            tokenizer = self._tokenizer(model)
+            encoder = self._encoder(model)
             visible = {number for number, kind in enumerate(model.kinds) if kind != CONTROL}
             for batch in bounded(batches, "token_ids", _SIZE_AT_ONCE):
                 ids = [[number for number in row or () if number in visible] for row in batch["token_ids"].to_pylist()]
-                texts = pa.array(tokenizer.decode_batch(ids, skip_special_tokens=False), pa.string())
+                texts = pa.array(encoder.decode(ids), pa.string())
                 yield pa.record_batch({"doc_id": batch["doc_id"], "text": texts})
 
         rows = encoded.select("doc_id", "token_ids")
         return rows.mapInArrow(decode_batches, rows.select("doc_id").schema.toDDL() + ", text string")
 
-    def _tokenizer(self, model: PieceModel) -> Tokenizer:
+    def _encoder(self, model: PieceModel) -> BatchEncoder:
         """The library sizes its thread pool from the environment, once per worker process."""
         os.environ.setdefault("RAYON_NUM_THREADS", str(self.threads))
-        return model.tokenizer()
+        return BatchEncoder(model)
+
+
+def _spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts' words, each with the spaces before it, and each text's offset into them. A first word gains one."""
+    plain = pc.replace_substring(texts.cast(pa.string()), MARKER, " ")
+    spaced = pc.binary_join_element_wise(pc.if_else(pc.equal(plain, ""), "", " "), plain, "")
+    text_edges = offsets_of(pc.binary_length(spaced).to_numpy())
+    is_space = np.frombuffer(spaced.buffers()[2], np.uint8, text_edges[-1]) == ord(" ")
+    is_edge = np.zeros(len(is_space) + 1, bool)
+    is_edge[1:-1], is_edge[text_edges] = is_space[1:] & ~is_space[:-1], True
+    edges = np.flatnonzero(is_edge)
+    return _cut_anew(spaced, edges), np.searchsorted(edges, text_edges)
+
+
+def _cut_anew(strings: pa.Array, edges: np.ndarray) -> pa.Array:
+    """The same bytes, divided into strings at other places."""
+    return pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges.astype(np.int32)), strings.buffers()[2])
 
 
 def _equal(found: list, expected: list) -> pa.Array:

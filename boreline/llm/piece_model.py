@@ -52,6 +52,18 @@ class PieceModel:
             raise ValueError("only models that put the space marker before a word are supported")
         return model
 
+    @property
+    def encodes_by_word(self) -> bool:
+        """Whether texts are spelled out unchanged, and no piece reaches from a word into the space after it."""
+        is_lossless = self.byte_fallback and not self.character_map and not self.squeeze_spaces
+        keeps_words_apart = MARKER in self.pieces and not any(MARKER in piece.lstrip(MARKER) for piece in self.pieces)
+        return is_lossless and self.dummy_prefix and keeps_words_apart
+
+    def byte_lengths(self) -> list[int]:
+        """How many bytes of text each piece stands for."""
+        spelled = (len(piece.replace(MARKER, " ").encode()) for piece in self.pieces)
+        return [1 if kind == BYTE else length for kind, length in zip(self.kinds, spelled, strict=True)]
+
     def tokenizer(self) -> Tokenizer:
         """A tokenizer with the same ids."""
         tokenizer = Tokenizer(self._unigram() if self.algorithm == UNIGRAM else self._bpe())

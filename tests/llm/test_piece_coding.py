@@ -3,13 +3,14 @@ import struct
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from boreline.llm import queries
+from boreline.llm.piece_coding import BatchEncoder
 from boreline.llm.piece_model import BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, PieceModel
-from tests.llm.support import by_id, documents, prose, table
+from tests.llm.support import by_id, documents, prose, table, untimed
 
 ODD_TEXTS = [None, "", " ", "  a   b  ", "\n\ttab", "<s> </s> <unk> <0x41>", "日本語 🙂 é\x00"]
 ODD_TEXTS += [" " * 99, prose(0, 80_000)]
@@ -75,19 +76,30 @@ def test_decoding_skips_what_is_no_text(spark, codec, both):
     assert [found[doc_id].text for doc_id in (1, 2, 3)] == ["hello there", "", ""]
 
 
-@settings(max_examples=400, deadline=None)
+@untimed
 @given(st.text() | st.text(" -=*.\nael▁", max_size=60))
 def test_any_text_has_parity(both, text):
     assert both[0].encode(text).ids == both[1].encode(text)
 
 
-@pytest.mark.parametrize("options", [(1, 1, 1), (0, 1, 0), (1, 0, 0), (0, 0, 1)])
+@pytest.fixture(scope="module")
+def encoder(codec):
+    return BatchEncoder(PieceModel.parse(codec.content))
+
+
+@untimed
+@given(st.lists(st.text() | st.text(" -\nae▁", max_size=200), min_size=1, max_size=20))
+def test_encoding_distinct_words_once_changes_no_id(both, encoder, texts):
+    assert encoder.encode(pa.array(texts)).to_pylist() == both[1].encode(texts)
+
+
+@pytest.mark.parametrize("options", [(1, 1, 1), (0, 1, 0), (1, 0, 0), (0, 0, 1), (1, 1, 0)])
 def test_unigram_models_have_parity(options):
     content, chance = unigram_file(*options), random.Random(1)
-    rebuilt, original = PieceModel.parse(content).tokenizer(), SentencePieceProcessor(model_proto=content)
+    rebuilt, original = BatchEncoder(PieceModel.parse(content)), SentencePieceProcessor(model_proto=content)
     parts = ["a", "b", "c", " ", " ", "é", "\n", "<s>", "<0x41>"]
-    for text in ("".join(chance.choices(parts, k=chance.randint(0, 14))) for _ in range(500)):
-        assert rebuilt.encode(text).ids == original.encode(text), text
+    texts = ["".join(chance.choices(parts, k=chance.randint(0, 14))) for _ in range(500)]
+    assert rebuilt.encode(pa.array(texts)).to_pylist() == original.encode(texts)
 
 
 @pytest.mark.parametrize("content", [b"\xff", b"", unigram_file(0, 1, 1, algorithm=3)], ids=["junk", "empty", "word"])
