@@ -7,8 +7,9 @@ to the body is the threshold that other parts of the page must reach to be searc
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,10 +28,20 @@ _FURNITURE_WORDS = frozenset(
     share sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Words that make a name describe its element rather than say what it is, as in "has-sidebar" or "comments-open".
+_DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+_DESCRIBING_NAMES = re.compile(r"comments[-_](?:open|closed|enabled|disabled)")
+# Elements and words in names by which a header belongs to the article and not to the site.
+_CONTENT_TAGS = frozenset("article main section".split())
+_CONTENT_WORDS = frozenset("article entry post story".split())
+# The headings with which reader comments usually open.
+_COMMENTS_HEADING = re.compile(r"(?:\d+ |reader )?comments?(?: \(\d+\))?|leave a (?:comment|reply)", re.IGNORECASE)
 
 # A further subtree is content only if its density sum is at least this share of the largest.
 _MIN_SUM_SHARE = 0.3
 _MENU_LINK_SHARE = 0.8
+# A form with more unlinked characters than this may frame the page, unless an article or headline lies outside it.
+_MAX_FORM_CHARS = 400
 _BYTES_AT_ONCE = 1 << 22
 
 
@@ -43,6 +54,7 @@ class _Measures:
     links: int
     has_headline: bool
     tags: int = 0
+    unlinked_chars: int = 0
     furniture_chars: int = 0
     is_furniture: bool = False
     density: float = 0.0
@@ -70,8 +82,8 @@ def extract_main_text(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url
 def main_text(page: str) -> str:
     """One page's content: its blocks in page order, with a blank line between them."""
     nodes = parse(page)
-    articles = _enclosing_articles(nodes)
-    measures = _count(nodes, articles)
+    articles = _enclosing(nodes, {"article"})
+    measures = _count(nodes, _comment_boxes(nodes, articles))
     _weigh(nodes, measures)
     chosen = _with_sparse_parts(_dense_subtrees(nodes, measures), nodes, measures, articles)
 
@@ -93,28 +105,43 @@ def composite_density(chars: int, tags: int, link_chars: int, links: int, page_l
     return chars / tags * math.log(max((chars + 1) / link_chars * tags / links, 1), base)
 
 
-def _enclosing_articles(nodes: list[Node]) -> dict[Node | None, Node | None]:
-    articles: dict[Node | None, Node | None] = {None: None}
+def _enclosing(nodes: list[Node], tags: Container[str]) -> dict[Node | None, Node | None]:
+    """For each node, the outermost element with one of the tags that it is or lies in."""
+    outermost: dict[Node | None, Node | None] = {None: None}
     for node in nodes:
-        articles[node] = articles[node.parent] or (node if node.tag == "article" else None)
-    return articles
+        outermost[node] = outermost[node.parent] or (node if node.tag in tags else None)
+    return outermost
 
 
-def _count(nodes: list[Node], articles: dict[Node | None, Node | None]) -> dict[Node, _Measures]:
+def _comment_boxes(nodes: list[Node], articles: dict[Node | None, Node | None]) -> set[Node]:
+    """The elements outside any article that open with a heading such as "12 comments"."""
+    return {
+        box
+        for box, heading, block in zip(nodes[1:], nodes[2:], nodes[3:])
+        if heading.tag in ("h2", "h3", "h4") and block.parent is heading and heading.parent is box
+        if not articles[box] and _COMMENTS_HEADING.fullmatch(block.text)
+    }
+
+
+def _count(nodes: list[Node], comment_boxes: set[Node]) -> dict[Node, _Measures]:
     """Add up characters and tags from the leaves. Declared furniture counts as if it were all links."""
     measures = {
         node: _Measures(len(node.text), node.link_chars, node.links, node.tag in ("h1", "main"), tags=node.links)
         for node in nodes
     }
     page_chars = sum(len(node.text) - node.link_chars for node in nodes)
+    content, forms = _enclosing(nodes, _CONTENT_TAGS), _enclosing(nodes, {"form"})
+    has_landmark = any(node.tag in ("article", "h1", "main") and not forms[node] for node in nodes)
     for node in reversed(nodes[1:]):
         own, above = measures[node], measures[node.parent]
-        wraps_article = own.has_headline and 2 * (own.chars - own.link_chars) > page_chars
-        own.is_furniture = _is_furniture(node, articles[node.parent] is not None, wraps_article)
+        own.unlinked_chars += len(node.text) - node.link_chars
+        wraps_article = _wraps_article(own, page_chars, is_frame=node.tag == "form" and not has_landmark)
+        own.is_furniture = node in comment_boxes or _is_furniture(node, bool(content[node.parent]), wraps_article)
         if own.is_furniture:
             own.link_chars = own.furniture_chars = own.chars
             own.links, own.has_headline = own.tags + 1, False
         above.chars += own.chars
+        above.unlinked_chars += own.unlinked_chars
         above.furniture_chars += own.furniture_chars
         above.link_chars += own.link_chars
         above.tags += own.tags + bool(node.tag)
@@ -173,21 +200,43 @@ def _with_sparse_parts(
     if not best or not best.parent:
         return chosen
     above = () if measures[best].has_headline else (best.parent, best.parent.parent)
-    headlines = {node for node in nodes if node.tag == "h1" and node.parent in above}
+    headers = {node for node in nodes if node.parent in above and _is_header(node)}
+    headlines = {node for node in nodes if node.tag == "h1" and (node.parent in above or node.parent in headers)}
     sections = {node for node in nodes if node.tag == best.tag == "section" and node.parent is best.parent}
     return chosen | {node for node in headlines | sections if 2 * measures[node].link_chars < measures[node].chars}
 
 
-def _is_furniture(node: Node, in_article: bool, wraps_article: bool) -> bool:
-    """Forms and class names are not believed of an element around the headline and most of the text."""
-    if node.tag in _FURNITURE_TAGS or (node.tag == "header" and not in_article):
+def _wraps_article(own: _Measures, page_chars: int, is_frame: bool) -> bool:
+    """Whether an element with the headline, or a long frame, has more text besides its furniture than lies outside."""
+    prose = own.chars - own.link_chars
+    is_likely = own.has_headline or (is_frame and prose > _MAX_FORM_CHARS)
+    return is_likely and prose > page_chars - own.unlinked_chars
+
+
+def _is_furniture(node: Node, in_content: bool, wraps_article: bool) -> bool:
+    """Forms, roles and names are not believed of an element that wraps the article."""
+    if not node.tag:
+        return False
+    words = _name_words(node)
+    is_site_header = _is_header(node) and not in_content and _CONTENT_WORDS.isdisjoint(words | _name_words(node.parent))
+    if node.tag in _FURNITURE_TAGS or (node.tag == "header" and is_site_header):
         return True
-    if not node.attributes or wraps_article:
-        return node.tag == "form" and not wraps_article
-    names = f"{node.attributes.get('class', '')} {node.attributes.get('id', '')}"
-    words = {word.lower() for word in _NAME_WORDS.findall(names)}
-    is_named = not _FURNITURE_WORDS.isdisjoint(words) or ("header" in words and not in_article)
-    return is_named or node.tag == "form" or node.attributes.get("role") in _FURNITURE_ROLES
+    is_named = is_site_header or not _FURNITURE_WORDS.isdisjoint(words)
+    return not wraps_article and (is_named or node.tag == "form" or node.attributes.get("role") in _FURNITURE_ROLES)
+
+
+def _is_header(node: Node) -> bool:
+    return node.tag == "header" or "header" in _name_words(node)
+
+
+def _name_words(node: Node) -> set[str]:
+    """The words by which an element's classes and id say what it is."""
+    found = set()
+    for name in f"{node.attributes.get('class', '')} {node.attributes.get('id', '')}".split():
+        if not _DESCRIBING_NAMES.fullmatch(name):
+            words = map(str.lower, _NAME_WORDS.findall(name))
+            found.update(takewhile(lambda word: word not in _DESCRIBING_WORDS, words))
+    return found
 
 
 def _is_menu(node: Node, own: _Measures) -> bool:

@@ -31,6 +31,8 @@ _DECLARATION = r"<[!?/][^>]*+>?"
 _MARKUP = re.compile(f"{_TAG}|{_COMMENT}|{_DECLARATION}", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Eight digits already lie beyond Unicode, and Python refuses to convert thousands of them.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW}
 
 
@@ -112,7 +114,7 @@ class _Builder:
 
     def add_text(self, source: str) -> None:
         if self._open[-1][1]:
-            text = html.unescape(source)
+            text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", source)) if "&" in source else source
             self._pieces.append(text)
             if self._depth("a"):
                 self._counts["link_chars"] += len(" ".join(text.split()))

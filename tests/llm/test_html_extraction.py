@@ -61,6 +61,29 @@ def test_furniture_goes_even_if_it_outweighs_the_article():
     assert main_text(page) == "Title\n\nShort linked text.\n\nOne\n\nTwo"
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div class="sidebar-layout"><div><h1>Title</h1>{text}</div><div id="comments">{talk}</div></div>',
+        '<article class="post tag-social comments-open"><h1>Title</h1>{text}</article><div id="comments">{talk}</div>',
+        '<article class="category-ads withSidebar"><h2>Title</h2>{text}</article><footer>End</footer>',
+        "<form><nav>Home</nav><div><h2>Title</h2>{text}</div></form>",
+        "<div><h1>Title</h1>{text}</div><form>{talk}</form>",
+        "<header><h1>Site</h1></header><main><div><header><h1>Title</h1></header>{text}</div></main>",
+        '<div class="header"><h1>Site</h1></div><div><div class="entry-header"><h1>Title</h1></div><div>{text}</div>',
+        '<div class="post"><header><h1>Title</h1></header>{text}</div>',
+        "<div><h1>Title</h1>{text}</div><div><h3>3 Comments</h3>{talk}</div>",
+    ],
+)
+def test_the_same_article_comes_out_of_any_layout(layout):
+    talk = "".join(f"<p>{prose(seed, 60)}</p>" for seed in range(10, 22))
+    assert main_text(layout.format(text=PARAGRAPHS, talk=talk)) == "\n\n".join(["Title", *BLOCKS])
+
+
+def test_character_references_of_any_length():
+    assert main_text(f"<p>&#{'9' * 5000}; &#{'0' * 5000}65; &#{'0' * 5000};") == "\ufffd A \ufffd"
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
