@@ -52,11 +52,13 @@ def audit_replicas(
     Returns ``file``, ``replica``, ``finding``, ``offset``, ``length``, ``record_id``, ``target_uri`` and
     ``repair_from``, a replica that holds the record soundly at that offset. The findings are:
 
-    - ``intact``: nothing is wrong with this copy of the file, which then has just this row;
+    - ``intact``: this copy holds every record of the file and nothing else, and has just this row;
+    - ``reordered``: so do all copies of the file, but not in the same order;
     - ``corrupt``: the bytes are no record, or contradict the record's own digest;
     - ``differs``: a sound record that most replicas, or on a tie the first of ``replicas``, hold otherwise;
-    - ``missing``: no record starts where another replica has one, as in a lost or shortened file.
+    - ``missing``: another replica has a record here that this one lacks, as in a lost or shortened file.
 
+    Records that were only shifted by inserted or deleted bytes are known by their hashes, and are no damage.
     Rows with a null name or path, or of another replica, are ignored, and repeated ones count once.
     A task reads ``span_bytes`` of a file, so a large file is hashed in parallel.
     """
@@ -77,10 +79,9 @@ def audit_replicas(
         children = levels.pop().withColumn("parent", F.expr(f"node div {widths.pop()}"))
         suspects = lookup_join(children, mismatching, ["file", "parent"], "left_semi")
 
-    findings = stored(_judge(suspects, replicas))
-    damaged = findings.frame.select("file", "replica").distinct()
-    intact = lookup_join(files.frame, damaged, ["file", "replica"], "left_anti")
-    return findings.frame.unionByName(intact.selectExpr("file", "replica", "'intact' AS finding"), True)
+    shifted = stored(_shifted_records(suspects))
+    findings = stored(_judge(lookup_join(suspects, shifted, ["file", "hash"], "left"), replicas)).frame
+    return findings.unionByName(_undamaged(files.frame, findings, shifted.frame), allowMissingColumns=True)
 
 
 def _hash_records(files: Snapshot, span_bytes: int) -> DataFrame:
@@ -119,11 +120,33 @@ def _mismatching(nodes: DataFrame, replica_count: int) -> DataFrame:
     return nodes.groupBy("file", "node").agg(agree.alias("agree")).where("NOT agree").drop("agree")
 
 
+def _shifted_records(leaves: DataFrame) -> DataFrame:
+    """The sound records that their ``holders`` have equally often, but at different offsets."""
+    held = leaves.where("sound").groupBy("file", "hash", "replica").agg(
+        F.count("*").alias("copies"), F.bit_xor(F.xxhash64("node")).alias("places")
+    )
+    is_shifted = F.expr("min(copies) = max(copies) AND min(places) < max(places) AS is_shifted")
+    records = held.groupBy("file", "hash").agg(F.collect_set("replica").alias("holders"), is_shifted)
+    return records.where("is_shifted").drop("is_shifted")
+
+
+def _undamaged(files: DataFrame, findings: DataFrame, shifted: DataFrame) -> DataFrame:
+    """A row for each copy without findings. Shifts that no damage explains mean that records changed places."""
+    unexplained = shifted.select("file").distinct().subtract(findings.select("file").distinct())
+    whole = lookup_join(files, findings.select("file", "replica").distinct(), ["file", "replica"], "left_anti")
+    judged = lookup_join(whole, unexplained.withColumn("finding", F.lit("reordered")), ["file"], "left")
+    return judged.selectExpr("file", "replica", "coalesce(finding, 'intact') AS finding")
+
+
 def _judge(leaves: DataFrame, replicas: Sequence[str]) -> DataFrame:
-    """Compare what each replica holds at an offset with the version that is taken to be right."""
+    """Compare what each replica holds at an offset with the version that is taken to be right.
+
+    A shifted record takes part only if some replica lacks it, and then at the offset of one of its ``holders``.
+    """
     names = F.array(*map(F.lit, replicas))
-    version = F.struct("replica", "length", "hash", "sound", "record_id", "target_uri")
-    offsets = leaves.groupBy("file", F.col("node").alias("offset")).agg(F.collect_set(version).alias("versions"))
+    version = F.struct("replica", "length", "hash", "sound", "record_id", "target_uri", "holders")
+    judged = leaves.where(f"holders IS NULL OR (size(holders) < {len(replicas)} AND replica = array_min(holders))")
+    offsets = judged.groupBy("file", F.col("node").alias("offset")).agg(F.collect_set(version).alias("versions"))
 
     def merit(one: Column) -> Column:
         votes = F.size(F.filter("versions", lambda other: other["hash"] == one["hash"]))
@@ -135,7 +158,7 @@ def _judge(leaves: DataFrame, replicas: Sequence[str]) -> DataFrame:
     return compared.selectExpr(
         "file",
         "replica",
-        """CASE WHEN held IS NULL THEN if(right IS NULL, NULL, 'missing')
+        """CASE WHEN held IS NULL THEN if(right IS NULL OR array_contains(right.holders, replica), NULL, 'missing')
                 WHEN NOT held.sound THEN 'corrupt'
                 WHEN held.hash <> right.hash THEN 'differs' END AS finding""",
         "offset",

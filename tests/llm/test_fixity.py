@@ -92,6 +92,24 @@ def test_every_kind_of_damage_is_located(strained, tmp_path):
     ]
 
 
+def test_shifted_records_are_no_damage(spark, tmp_path):
+    plain, at = b"".join(PLAIN), starts(PLAIN)
+    changed = {
+        "deleted.warc": b"".join(PLAIN[:3] + PLAIN[4:]),
+        "inserted.warc": plain[: at[9]] + b"noise" + plain[at[9] :],
+        "swapped.warc": b"".join(PLAIN[::-1]),
+    }
+    whole = dict.fromkeys(changed, plain)
+    replicas = {"a": changed | {"lost.warc": b"x" + PLAIN[0]}, "b": whole | {"lost.warc": PLAIN[0]}, "c": whole}
+    assert [row for row in audit(spark, tmp_path, replicas) if row[2] != "intact"] == [
+        ("deleted.warc", "a", "missing", at[3], "b"),
+        ("inserted.warc", "a", "corrupt", at[9], None),
+        ("lost.warc", "a", "corrupt", 0, None),
+        ("lost.warc", "c", "missing", 1, "a"),
+        *[("swapped.warc", replica, "reordered", None, None) for replica in "abc"],
+    ]
+
+
 def test_only_the_mismatching_branch_is_descended(spark, tmp_path, monkeypatch):
     judge, reached = fixity._judge, []
     monkeypatch.setattr(fixity, "_judge", lambda leaves, names: reached.append(leaves.count()) or judge(leaves, names))
