@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from boreline.llm.arrays import bounded, flat_lists, offsets_of
+from boreline.llm.character_map import CharacterMap
 from boreline.llm.columns import whole_text
 from boreline.llm.piece_model import CONTROL, MARKER, PieceModel
 
@@ -25,6 +26,7 @@ class BatchEncoder:
 
     def __init__(self, model: PieceModel):
         self._tokenizer, self._by_word = model.tokenizer(), model.encodes_by_word
+        self._map_characters = CharacterMap(model.character_map).apply if model.character_map else str
         self.batch_bytes = _BYTES_PER_VOCABULARY if self._by_word else _SIZE_AT_ONCE
         if self._by_word:
             self._tokenizer.normalizer, self._byte_lengths = None, np.array(model.byte_lengths())
@@ -41,7 +43,8 @@ class BatchEncoder:
         return self._tokenizer.decode_batch(ids, skip_special_tokens=False)
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        mapped = [self._map_characters(text) for text in texts.to_pylist()]
+        encodings = self._tokenizer.encode_batch_fast(mapped, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:

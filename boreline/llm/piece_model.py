@@ -65,9 +65,9 @@ class PieceModel:
         return [1 if kind == BYTE else length for kind, length in zip(self.kinds, spelled, strict=True)]
 
     def tokenizer(self) -> Tokenizer:
-        """A tokenizer with the same ids."""
+        """A tokenizer that gives the same ids for texts to which the ``character_map`` has been applied."""
         tokenizer = Tokenizer(self._unigram() if self.algorithm == UNIGRAM else self._bpe())
-        cleaning = [normalizers.Precompiled(self.character_map)] if self.character_map else []
+        cleaning = []
         restoring = [decoders.ByteFallback(), decoders.Fuse(), decoders.Metaspace(MARKER, "never")]
         if self.squeeze_spaces:
             cleaning.append(normalizers.Replace(Regex(r"\A +| +\z|(?<= ) +"), ""))

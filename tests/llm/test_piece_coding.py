@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from boreline.llm import queries
 from boreline.llm.piece_coding import BatchEncoder
@@ -102,6 +102,15 @@ def test_unigram_models_have_parity(options):
     assert rebuilt.encode(pa.array(texts)).to_pylist() == original.encode(texts)
 
 
+@pytest.mark.parametrize("rules", ["nmt_nfkc", "nfkc_cf"])
+def test_models_with_a_character_map_have_parity(rules):
+    content = unigram_file(1, 1, 1) + SentencePieceNormalizer(rule_name=rules).serialized_model_proto()
+    rebuilt, original = BatchEncoder(PieceModel.parse(content)), SentencePieceProcessor(model_proto=content)
+    parts, chance = "abA \n\t\x01\xa0\u200bａﬁ½ｶﾞ\u0301\u0302\u0331\u1112\u1161\u11ab", random.Random(2)
+    texts = ["".join(chance.choices(parts, k=chance.randint(0, 14))) for _ in range(5000)]
+    assert rebuilt.encode(pa.array(texts)).to_pylist() == original.encode(texts)
+
+
 @pytest.mark.parametrize("content", [b"\xff", b"", unigram_file(0, 1, 1, algorithm=3)], ids=["junk", "empty", "word"])
 def test_unusable_files_are_refused(content):
     with pytest.raises(ValueError):
