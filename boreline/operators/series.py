@@ -88,6 +88,10 @@ class Pieces:
         """A row's place in its whole series, from 1."""
         return F.expr(f"min(rows_before) {self.so_far} + row_number() {self.over}")
 
+    def last(self, count: int) -> str:
+        """The current row and those just before it, ``count`` at most."""
+        return self._clause(f"ROWS {count - 1} PRECEDING")
+
     def _clause(self, frame: str) -> str:
         return f"OVER (PARTITION BY {', '.join(self.partition)} ORDER BY {', '.join(self.order)} {frame})"
 

@@ -1,5 +1,6 @@
 """Trailing means over a fixed number of samples."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,37 +10,37 @@ from boreline.operators.series import Series
 
 SMOOTHING_ROWS = 90
 
-_RADIX = 10
+# Fetching an earlier sum costs about as much as this many more rows in a sliding frame.
+_LAG_COST = 2.5
 
 
 def rolling_mean(series: Series, channels: Sequence[str], window_rows: int = SMOOTHING_ROWS) -> DataFrame:
     """Add ``sample_no`` and replace channels by their mean over the last ``window_rows`` samples.
 
-    A mean is null unless all its values are present, and depends on those values alone. Spark would add a
-    sliding frame up anew for every row. Here a window is made up like a decimal number instead, of single
-    rows, sums of ten rows and so on, so that 90 rows take 17 additions.
+    A mean is null unless all its values are present, and depends on those values alone. Spark adds a
+    sliding frame up anew for every row, so only short runs are summed that way, and a window is put
+    together from them: 90 rows are six runs of 15.
     """
     if window_rows < 1:
         raise ValueError(f"window_rows must be at least 1, got {window_rows}")
     blocks = series.blocks(window_rows - 1)
-
-    def with_sum(rows: DataFrame, target: str, terms: list[tuple[str, int]]) -> DataFrame:
-        """Set ``target`` to the sum of some structs of channels, each taken some rows back."""
-        fetched = [f"lag({name}, {back}) {blocks.over} AS {name}_{back}" for name, back in terms if back]
-        parts = [f"{name}_{back}" if back else name for name, back in terms]
-        sums = ", ".join(f"{' + '.join(f'{part}.{name}' for part in parts)} AS {name}" for name in channels)
-        spent = ", ".join([target, *(f"{name}_{back}" for name, back in terms if back)])
-        return rows.selectExpr("*", *fetched).selectExpr(f"* EXCEPT ({spent})", f"struct({sums}) AS {target}")
-
-    rows = blocks.rows.withColumns({"sample_no": blocks.position, "unit": F.struct(*channels), "total": F.lit(None)})
-    unit_rows, covered = 1, 0
-    while True:
-        units = [("unit", covered + unit_rows * step) for step in range(window_rows // unit_rows % _RADIX)]
-        if units:
-            rows = with_sum(rows, "total", [("total", 0), *units] if covered else units)
-            covered += unit_rows * len(units)
-        if covered == window_rows:
-            means = {name: F.expr(f"total.{name} / {window_rows}") for name in channels}
-            return rows.withColumns(means).where("is_own").drop("unit", "total")
-        rows = with_sum(rows, "unit", [("unit", unit_rows * step) for step in range(_RADIX)])
-        unit_rows *= _RADIX
+    run_rows = int(math.sqrt(_LAG_COST * window_rows))
+    rest = window_rows % run_rows
+
+    def sums_of_last(count: int) -> str:
+        """``sum`` would skip a null, whereas NaN spreads to every sum that holds it."""
+        sums = (f"sum(coalesce({name}, double('nan'))) {blocks.last(count)} AS {name}" for name in channels)
+        return f"struct({', '.join(sums)})"
+
+    parts = {
+        f"run_{back}": F.expr(f"lag(run, {back}) {blocks.over}" if back else "run")
+        for back in range(rest, window_rows, run_rows)
+    }
+    if rest:
+        parts["rest"] = F.expr(sums_of_last(rest))
+    totals = {name: " + ".join(f"{part}.{name}" for part in parts) for name in channels}
+    means = {name: F.expr(f"if(is_full, nanvl(({totals[name]}) / {window_rows}, NULL), NULL)") for name in channels}
+
+    is_full, run = F.expr(f"row_number() {blocks.over} >= {window_rows}"), F.expr(sums_of_last(run_rows))
+    rows = blocks.rows.withColumns({"sample_no": blocks.position, "is_full": is_full, "run": run})
+    return rows.withColumns(parts).where("is_own").withColumns(means).drop("is_full", "run", *parts)

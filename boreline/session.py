@@ -9,8 +9,9 @@ DEFAULT_OPTIONS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Sensor files hold many rows per byte, so even small ones are worth dividing between all cores.
+    # Sensor files and shuffles hold many rows per byte, so even small ones are worth dividing between all cores.
     "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A job is several queries that share generated classes; the default cache holds only 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Smoothing walks each block of samples many times over, which is cheapest while the block is a plain array.
