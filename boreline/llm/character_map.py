@@ -7,23 +7,31 @@ takes the longest. It therefore drops some combining accents and leaves Hangul a
 import re
 import struct
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 # The parts of a unit in the public double-array trie format. A unit holds either a value or a labelled edge.
 _IS_VALUE, _LABEL, _ENDS_RULE, _WIDE_OFFSET, _OFFSET_SHIFT = 1 << 31, 0xFF, 1 << 8, 1 << 9, 10
+_NOWHERE = "(?!)"
 
 
 class CharacterMap:
-    """Replaces text from left to right, always by the longest rule that fits."""
+    """Replaces text from left to right, always by the longest rule that fits. ``protected`` strings stay."""
 
-    def __init__(self, compiled: bytes):
+    def __init__(self, compiled: bytes, protected: Sequence[str] = ()):
+        longest_first = "|".join(map(re.escape, sorted(protected, key=len, reverse=True)))
+        self._protected = re.compile(f"({longest_first})" if protected else _NOWHERE)
         self._rules = dict(_read_rules(compiled))
         self._longest = max(map(len, self._rules), default=1)
         self._single = {ord(source): target for source, target in self._rules.items() if len(source) == 1}
         followers = "".join({character for source in self._rules for character in source[1:]})
-        self._cluster = re.compile(f"(.[{re.escape(followers)}]+)" if followers else "(?!)", re.DOTALL)
+        self._cluster = re.compile(f"(.[{re.escape(followers)}]+)" if followers else _NOWHERE, re.DOTALL)
 
     def apply(self, text: str) -> str:
+        parts = self._protected.split(text)
+        parts[::2] = [self._replace(part) for part in parts[::2]]
+        return "".join(parts)
+
+    def _replace(self, text: str) -> str:
         """Only the clusters in which a rule of several characters could fit are walked through."""
         parts = self._cluster.split(text)
         parts[::2] = [plain.translate(self._single) for plain in parts[::2]]

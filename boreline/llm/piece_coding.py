@@ -14,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from boreline.llm.arrays import bounded, flat_lists, offsets_of
 from boreline.llm.character_map import CharacterMap
 from boreline.llm.columns import whole_text
-from boreline.llm.piece_model import CONTROL, MARKER, PieceModel
+from boreline.llm.piece_model import BPE, CONTROL, MARKER, PieceModel
 
 _SIZE_AT_ONCE = 1 << 19
 _BYTES_PER_VOCABULARY = 1 << 23
@@ -26,7 +26,12 @@ class BatchEncoder:
 
     def __init__(self, model: PieceModel):
         self._tokenizer, self._by_word = model.tokenizer(), model.encodes_by_word
-        self._map_characters = CharacterMap(model.character_map).apply if model.character_map else str
+        self._first_steps = [CharacterMap(model.character_map, model.user_defined).apply] if model.character_map else []
+        if model.user_defined and model.algorithm == BPE:
+            # The library would normalise each stretch between added tokens as a text of its own.
+            self._first_steps += [self._tokenizer.normalizer.normalize_str, lambda text: text.replace(" ", MARKER)]
+            self._tokenizer.normalizer = None
+            self._tokenizer.add_tokens(model.user_defined)
         self.batch_bytes = _BYTES_PER_VOCABULARY if self._by_word else _SIZE_AT_ONCE
         if self._by_word:
             self._tokenizer.normalizer, self._byte_lengths = None, np.array(model.byte_lengths())
@@ -43,8 +48,10 @@ class BatchEncoder:
         return self._tokenizer.decode_batch(ids, skip_special_tokens=False)
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        mapped = [self._map_characters(text) for text in texts.to_pylist()]
-        encodings = self._tokenizer.encode_batch_fast(mapped, add_special_tokens=False)
+        prepared = texts.to_pylist()
+        for step in self._first_steps:
+            prepared = list(map(step, prepared))
+        encodings = self._tokenizer.encode_batch_fast(prepared, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:

@@ -15,6 +15,8 @@ _ALGORITHM, _MARKER_AS_SUFFIX, _BYTE_FALLBACK = 3, 24, 35
 _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
+# What a user-defined piece of a unigram model scores for each byte after its first, whatever its file states.
+_USER_DEFINED_BONUS = 0.1
 
 
 @dataclass(frozen=True)
@@ -46,18 +48,23 @@ class PieceModel:
             dummy_prefix=bool(normaliser.get(_DUMMY_PREFIX, True)),
             squeeze_spaces=bool(normaliser.get(_SQUEEZE_SPACES, True)),
         )
-        if model.algorithm not in (UNIGRAM, BPE) or UNKNOWN not in model.kinds or USER_DEFINED in model.kinds:
-            raise ValueError("only unigram and BPE models with an unknown piece and no user-defined ones are supported")
+        if model.algorithm not in (UNIGRAM, BPE) or UNKNOWN not in model.kinds:
+            raise ValueError("only unigram and BPE models with an unknown piece are supported")
         if trainer.get(_MARKER_AS_SUFFIX) or not normaliser.get(_ESCAPE_SPACES, True):
             raise ValueError("only models that put the space marker before a word are supported")
         return model
 
+    @property
+    def user_defined(self) -> list[str]:
+        """The pieces, such as markup tags, that are neither normalised nor merged with their neighbours."""
+        return [piece for piece, kind in zip(self.pieces, self.kinds, strict=True) if kind == USER_DEFINED]
+
     @property
     def encodes_by_word(self) -> bool:
         """Whether texts are spelled out unchanged, and no piece reaches from a word into the space after it."""
         is_lossless = self.byte_fallback and not self.character_map and not self.squeeze_spaces
         keeps_words_apart = MARKER in self.pieces and not any(MARKER in piece.lstrip(MARKER) for piece in self.pieces)
-        return is_lossless and self.dummy_prefix and keeps_words_apart
+        return is_lossless and self.dummy_prefix and keeps_words_apart and not self.user_defined
 
     def byte_lengths(self) -> list[int]:
         """How many bytes of text each piece stands for."""
@@ -87,7 +94,10 @@ class PieceModel:
         """No space survives the marker, so a leading one keeps a text from spelling a reserved piece."""
         lowest = min((score for score, kind in zip(self.scores, self.kinds, strict=True) if kind == NORMAL), default=0)
         vocabulary = [
-            (piece, score) if kind == NORMAL else (piece if kind == BYTE else f" {piece}", lowest)
+            (
+                piece if kind in (NORMAL, USER_DEFINED, BYTE) else f" {piece}",
+                {NORMAL: score, USER_DEFINED: _USER_DEFINED_BONUS * (len(piece.encode()) - 1)}.get(kind, lowest),
+            )
             for piece, score, kind in zip(self.pieces, self.scores, self.kinds, strict=True)
         ]
         return models.Unigram(vocabulary, self.kinds.index(UNKNOWN), self.byte_fallback)

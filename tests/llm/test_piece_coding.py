@@ -9,7 +9,7 @@ from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from boreline.llm import queries
 from boreline.llm.piece_coding import BatchEncoder
-from boreline.llm.piece_model import BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, PieceModel
+from boreline.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED, PieceModel
 from tests.llm.support import by_id, documents, prose, table, untimed
 
 ODD_TEXTS = [None, "", " ", "  a   b  ", "\n\ttab", "<s> </s> <unk> <0x41>", "日本語 🙂 é\x00"]
@@ -37,13 +37,14 @@ def field(number, value):
     return varint(number << 3) + varint(value)
 
 
-def unigram_file(byte_fallback, dummy_prefix, squeeze_spaces, algorithm=UNIGRAM):
+def model_file(byte_fallback, dummy_prefix, squeeze_spaces, algorithm=UNIGRAM, user_defined=()):
     """A small model with made-up pieces and scores."""
     chance = random.Random(0)
     spelled = "▁ a b c s < > x 0 4 1 ▁a ab bc abc ▁ab ca ▁c cab".split()
     pieces = [("<unk>", 0.0, UNKNOWN), ("<s>", 0.0, CONTROL), ("</s>", 0.0, CONTROL)]
     pieces += [(f"<0x{byte:02X}>", 0.0, BYTE) for byte in range(256 * byte_fallback)]
     pieces += [(piece, -chance.uniform(2, 9), NORMAL) for piece in spelled]
+    pieces += [(piece, 0.0, USER_DEFINED) for piece in user_defined]
     listed = [field(1, field(1, text.encode()) + field(2, score) + field(3, kind)) for text, score, kind in pieces]
     trainer = field(3, algorithm) + field(35, byte_fallback)
     normaliser = field(3, dummy_prefix) + field(4, squeeze_spaces)
@@ -95,7 +96,7 @@ def test_encoding_distinct_words_once_changes_no_id(both, encoder, texts):
 
 @pytest.mark.parametrize("options", [(1, 1, 1), (0, 1, 0), (1, 0, 0), (0, 0, 1), (1, 1, 0)])
 def test_unigram_models_have_parity(options):
-    content, chance = unigram_file(*options), random.Random(1)
+    content, chance = model_file(*options), random.Random(1)
     rebuilt, original = BatchEncoder(PieceModel.parse(content)), SentencePieceProcessor(model_proto=content)
     parts = ["a", "b", "c", " ", " ", "é", "\n", "<s>", "<0x41>"]
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 14))) for _ in range(500)]
@@ -104,14 +105,27 @@ def test_unigram_models_have_parity(options):
 
 @pytest.mark.parametrize("rules", ["nmt_nfkc", "nfkc_cf"])
 def test_models_with_a_character_map_have_parity(rules):
-    content = unigram_file(1, 1, 1) + SentencePieceNormalizer(rule_name=rules).serialized_model_proto()
+    content = model_file(1, 1, 1) + SentencePieceNormalizer(rule_name=rules).serialized_model_proto()
     rebuilt, original = BatchEncoder(PieceModel.parse(content)), SentencePieceProcessor(model_proto=content)
     parts, chance = "abA \n\t\x01\xa0\u200bａﬁ½ｶﾞ\u0301\u0302\u0331\u1112\u1161\u11ab", random.Random(2)
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 14))) for _ in range(5000)]
     assert rebuilt.encode(pa.array(texts)).to_pylist() == original.encode(texts)
 
 
-@pytest.mark.parametrize("content", [b"\xff", b"", unigram_file(0, 1, 1, algorithm=3)], ids=["junk", "empty", "word"])
+@pytest.mark.parametrize("algorithm", [UNIGRAM, BPE])
+@pytest.mark.parametrize("rules", ["identity", "nmt_nfkc_cf"])
+def test_user_defined_pieces_stay_whole(algorithm, rules):
+    content = model_file(1, 1, rules != "identity", algorithm, user_defined=["<B>", "<B>>", "\n", "▁▁"])
+    content += SentencePieceNormalizer(rule_name=rules).serialized_model_proto() if rules != "identity" else b""
+    rebuilt, original = BatchEncoder(PieceModel.parse(content)), SentencePieceProcessor(model_proto=content)
+    parts, chance = [*"abcB  \n<>é", "<B>", "<s>"], random.Random(3)
+    texts = ["".join(chance.choices(parts, k=chance.randint(0, 14))) for _ in range(2000)]
+    ids = rebuilt.encode(pa.array(texts)).to_pylist()
+    assert ids == original.encode(texts)
+    assert rebuilt.decode(ids) == [original.decode(row) for row in ids]
+
+
+@pytest.mark.parametrize("content", [b"\xff", b"", model_file(0, 1, 1, algorithm=3)], ids=["junk", "empty", "word"])
 def test_unusable_files_are_refused(content):
     with pytest.raises(ValueError):
         PieceModel.parse(content)
