@@ -85,13 +85,13 @@ def main_text(page: str) -> str:
     articles = _enclosing(nodes, {"article"})
     measures = _count(nodes, _comment_boxes(nodes, articles))
     _weigh(nodes, measures)
+    nodes = _without_furniture(nodes, measures)
     chosen = _with_sparse_parts(_dense_subtrees(nodes, measures), nodes, measures, articles)
+    chosen = _within_landmarks(chosen, nodes, articles)
 
-    inside, dropped = set(), set()
+    inside = set()
     for node in nodes:
-        if node.parent in dropped or measures[node].is_furniture:
-            dropped.add(node)
-        elif node in chosen or (node.parent in inside and not _is_menu(node, measures[node])):
+        if node in chosen or (node.parent in inside and not _is_menu(node, measures[node])):
             inside.add(node)
     return "\n\n".join(node.text for node in nodes if node.text and node in inside)
 
@@ -114,12 +114,12 @@ def _enclosing(nodes: list[Node], tags: Container[str]) -> dict[Node | None, Nod
 
 
 def _comment_boxes(nodes: list[Node], articles: dict[Node | None, Node | None]) -> set[Node]:
-    """The elements outside any article that open with a heading such as "12 comments"."""
+    """The elements that open with a heading such as "12 comments". An article may have a section "Comments"."""
     return {
         box
         for box, heading, block in zip(nodes[1:], nodes[2:], nodes[3:])
         if heading.tag in ("h2", "h3", "h4") and block.parent is heading and heading.parent is box
-        if not articles[box] and _COMMENTS_HEADING.fullmatch(block.text)
+        if _COMMENTS_HEADING.fullmatch(block.text) and not (articles[box] and block.text.isalpha())
     }
 
 
@@ -131,12 +131,14 @@ def _count(nodes: list[Node], comment_boxes: set[Node]) -> dict[Node, _Measures]
     }
     page_chars = sum(len(node.text) - node.link_chars for node in nodes)
     content, forms = _enclosing(nodes, _CONTENT_TAGS), _enclosing(nodes, {"form"})
+    words = {node: _name_words(node) for node in nodes}
     has_landmark = any(node.tag in ("article", "h1", "main") and not forms[node] for node in nodes)
     for node in reversed(nodes[1:]):
         own, above = measures[node], measures[node.parent]
         own.unlinked_chars += len(node.text) - node.link_chars
         wraps_article = _wraps_article(own, page_chars, is_frame=node.tag == "form" and not has_landmark)
-        own.is_furniture = node in comment_boxes or _is_furniture(node, bool(content[node.parent]), wraps_article)
+        in_content = bool(content[node.parent] or _CONTENT_WORDS & words[node.parent])
+        own.is_furniture = node in comment_boxes or _is_furniture(node, words[node], in_content, wraps_article)
         if own.is_furniture:
             own.link_chars = own.furniture_chars = own.chars
             own.links, own.has_headline = own.tags + 1, False
@@ -169,6 +171,14 @@ def _weigh(nodes: list[Node], measures: dict[Node, _Measures]) -> None:
                 above.best, above.best_sum = own.best, own.best_sum
 
 
+def _without_furniture(nodes: list[Node], measures: dict[Node, _Measures]) -> list[Node]:
+    dropped = set()
+    for node in nodes:
+        if node.parent in dropped or measures[node].is_furniture:
+            dropped.add(node)
+    return [node for node in nodes if node not in dropped]
+
+
 def _dense_subtrees(nodes: list[Node], measures: dict[Node, _Measures]) -> set[Node]:
     """The best node under each node that is reached from the body without falling below the threshold."""
     body = measures[nodes[0]]
@@ -200,12 +210,23 @@ def _with_sparse_parts(
     if not best or not best.parent:
         return chosen
     above = () if measures[best].has_headline else (best.parent, best.parent.parent)
-    headers = {node for node in nodes if node.parent in above and _is_header(node)}
+    headers = {node for node in nodes if node.parent in above and _is_header(node, _name_words(node))}
     headlines = {node for node in nodes if node.tag == "h1" and (node.parent in above or node.parent in headers)}
     sections = {node for node in nodes if node.tag == best.tag == "section" and node.parent is best.parent}
     return chosen | {node for node in headlines | sections if 2 * measures[node].link_chars < measures[node].chars}
 
 
+def _within_landmarks(chosen: set[Node], nodes: list[Node], articles: dict[Node | None, Node | None]) -> set[Node]:
+    """If the first unlinked headline lies in an article or main element, dense boxes outside those do not count."""
+    headline = next((node for node in nodes if node.text and node.parent.tag == "h1" and not node.links), None)
+    if articles[headline]:
+        return {articles[headline], *(node for node in chosen if articles[node])}
+    mains = _enclosing(nodes, {"main"})
+    if mains[headline]:
+        return {node for node in chosen if mains[node]} or {mains[headline]}
+    return chosen
+
+
 def _wraps_article(own: _Measures, page_chars: int, is_frame: bool) -> bool:
     """Whether an element with the headline, or a long frame, has more text besides its furniture than lies outside."""
     prose = own.chars - own.link_chars
@@ -213,20 +234,17 @@ def _wraps_article(own: _Measures, page_chars: int, is_frame: bool) -> bool:
     return is_likely and prose > page_chars - own.unlinked_chars
 
 
-def _is_furniture(node: Node, in_content: bool, wraps_article: bool) -> bool:
+def _is_furniture(node: Node, words: set[str], in_content: bool, wraps_article: bool) -> bool:
     """Forms, roles and names are not believed of an element that wraps the article."""
-    if not node.tag:
-        return False
-    words = _name_words(node)
-    is_site_header = _is_header(node) and not in_content and _CONTENT_WORDS.isdisjoint(words | _name_words(node.parent))
+    is_site_header = _is_header(node, words) and not in_content and _CONTENT_WORDS.isdisjoint(words)
     if node.tag in _FURNITURE_TAGS or (node.tag == "header" and is_site_header):
         return True
     is_named = is_site_header or not _FURNITURE_WORDS.isdisjoint(words)
     return not wraps_article and (is_named or node.tag == "form" or node.attributes.get("role") in _FURNITURE_ROLES)
 
 
-def _is_header(node: Node) -> bool:
-    return node.tag == "header" or "header" in _name_words(node)
+def _is_header(node: Node, words: set[str]) -> bool:
+    return node.tag == "header" or "header" in words
 
 
 def _name_words(node: Node) -> set[str]:

@@ -73,6 +73,10 @@ def test_furniture_goes_even_if_it_outweighs_the_article():
         '<div class="header"><h1>Site</h1></div><div><div class="entry-header"><h1>Title</h1></div><div>{text}</div>',
         '<div class="post"><header><h1>Title</h1></header>{text}</div>',
         "<div><h1>Title</h1>{text}</div><div><h3>3 Comments</h3>{talk}</div>",
+        "<article><h1>Title</h1>{text}<section><h2>2 comments</h2><article>{talk}</article></section></article>",
+        "<div>{talk}</div><article><h1>Title</h1>{text}</article>",
+        "<div>{talk}</div><main><h1>Title</h1>{text}</main><div>{talk}</div>",
+        "<div><article><h1><a href=/next>Teaser</a></h1></article></div><div><h1>Title</h1>{text}</div>",
     ],
 )
 def test_the_same_article_comes_out_of_any_layout(layout):
