@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from boreline.llm.arrays import bit_totals, bounded, code_points, scramble
 from boreline.llm.columns import whole_text
+from boreline.llm.memory import releasing
 from boreline.operators.joins import lookup_join
 from boreline.sources.scratch import checkpointed, stored
 
@@ -88,7 +89,8 @@ def fit_language_filters(
     :data:`MAX_LANGUAGES` languages, whatever the size of the corpus.
     """
     texts = labelled.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
-    partial_counts = texts.mapInArrow(partial(_count_grams, tuple(orders)), "lang string, gram long, count long")
+    count_grams = releasing(partial(_count_grams, tuple(orders)))
+    partial_counts = texts.mapInArrow(count_grams, "lang string, gram long, count long")
     counts = stored(partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))).frame
     totals = checkpointed(counts.groupBy("lang").agg(F.sum("count").alias("total")))
     if totals.row_count > MAX_LANGUAGES:

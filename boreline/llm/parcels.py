@@ -4,7 +4,7 @@ Records are numpy structured arrays whose fields include ``rank``, a document's
 ``start``, a word's place in it. A parcel holds records of one ``kind`` that go to one ``bucket``.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -14,8 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from boreline.llm.arrays import run_starts
-
-BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+from boreline.llm.memory import BatchFunction
 
 
 def exchange(rows: DataFrame, send: BatchFunction, buckets: int, receive: BatchFunction, schema: str) -> DataFrame:

@@ -14,10 +14,11 @@ from sentencepiece import SentencePieceProcessor
 from boreline.llm.arrays import bounded, flat_lists, offsets_of
 from boreline.llm.character_map import CharacterMap
 from boreline.llm.columns import whole_text
+from boreline.llm.memory import releasing
 from boreline.llm.piece_model import BPE, CONTROL, MARKER, PieceModel
 
 _SIZE_AT_ONCE = 1 << 19
-_BYTES_PER_VOCABULARY = 1 << 23
+_BYTES_PER_VOCABULARY = 1 << 21
 _WORDS_PER_LINE = 64
 
 
@@ -106,7 +107,7 @@ class PieceCodec:
 
         texts = documents.select("doc_id", whole_text().alias("text"))
         added = ["token_ids array<int>", "n_tokens long", *(f"{name} boolean" for name in checks)]
-        return texts.mapInArrow(encode_batches, ", ".join([texts.select("doc_id").schema.toDDL(), *added]))
+        return texts.mapInArrow(releasing(encode_batches), ", ".join([texts.select("doc_id").schema.toDDL(), *added]))
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """``doc_id`` and the ``text`` of each row's ``token_ids``.

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from boreline.llm.arrays import bit_totals, bounded, flat_lists, owners_of, ranges
 from boreline.llm.columns import lowest_id_first, row_key, whole_text
 from boreline.llm.components import group_labels, local_roots
+from boreline.llm.memory import releasing
 from boreline.llm.word_spans import Words
 from boreline.operators.joins import lookup_join
 from boreline.sources.scratch import Snapshot, stored
@@ -67,7 +68,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
     """
     texts = documents.select(row_key(), whole_text().alias("text"))
     schema = texts.select("row_key").schema.toDDL() + ", fingerprint long"
-    return texts.mapInArrow(partial(_majority_bits, shingle_words), schema)
+    return texts.mapInArrow(releasing(partial(_majority_bits, shingle_words)), schema)
 
 
 def _majority_bits(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
