@@ -4,22 +4,27 @@ from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boreline.jobs.concurrency import side_by_side
 from boreline.modes import modes_named
 from boreline.operators.assemblies import filter_hole_size
+from boreline.operators.joins import lookup_join
 from boreline.operators.phases import MAKING_HOLE, ORIGINAL_DRILLING, PhaseRecords, phase_windows
-from boreline.operators.samples import filter_wells
+from boreline.operators.samples import filter_wells, join_traces_to_windows, narrowed_to
 from boreline.schemas import WELL
 from boreline.sources.parquet import overwrite_table
-from boreline.sources.requests import in_groups, key_requests
-from boreline.sources.tables import DataLocation, read_table
+from boreline.sources.requests import KEYS_PER_REQUEST, in_groups, key_requests
+from boreline.sources.scratch import checkpointed
+from boreline.sources.tables import DataLocation, Source, read_table, source_of
 
 WELLS_PER_REQUEST = 100
 REQUESTS_PER_JOB = 32
 
+# Files have no index, so every request may read them all. Beyond this many, one scan and a join answer instead.
+MAX_FILE_REQUESTS = 8
+
 
 def extract_tables(
     spark: SparkSession,
@@ -46,24 +51,27 @@ def extract_tables(
         copies[table] = overwrite_table(rows, f"{folder}/{table}.parquet")
         return copies[table]
 
-    def ask(table: str, requests: Iterable[Column], condition: Column | str = "true") -> DataFrame:
+    def ask(table: str, column: str, wanted: DataFrame, condition: Column | str = "true") -> DataFrame:
         rows = read_table(spark, sources, table).where(condition)
-        copies[table] = _copy_requested(rows, requests, f"{folder}/{table}.parquet")
+        answers = _rows_of_keys(rows, source_of(sources, table), column, wanted)
+        copies[table] = _copy_answers(rows, answers, f"{folder}/{table}.parquet")
         return copies[table]
 
     def from_warehouse() -> None:
         catalog = copy("well_info", wanted_wells)
-        header = ask("well_header", key_requests("wellida", catalog.select("api")))
-        job = ask("well_job", key_requests("idwell", header.select("idwell")), F.col("jobtyp") == ORIGINAL_DRILLING)
+        header = ask("well_header", "wellida", catalog.select("api"))
+        job = ask("well_job", "idwell", header.select("idwell"), F.col("jobtyp") == ORIGINAL_DRILLING)
         sections = [section for mode in chosen for section in mode.sections]
         makes_hole = F.col("code1").isin(sections) & (F.col("code2") == MAKING_HOLE) & (F.col("code3") == MAKING_HOLE)
-        phase = ask("job_phase", key_requests("idrecparent", job.select("idrec")), makes_hole)
+        phase = ask("job_phase", "idrecparent", job.select("idrec"), makes_hole)
         windows = phase_windows(PhaseRecords.from_tables(catalog, header, job, phase), chosen, as_of)
-        ask("traces", sample_requests(windows))
+        traces = read_table(spark, sources, "traces")
+        answers = _samples_in_windows(traces, source_of(sources, "traces"), windows)
+        copies["traces"] = _copy_answers(traces, answers, f"{folder}/traces.parquet")
 
     def from_equipment_systems() -> None:
-        wellbore = ask("wellbore", key_requests("well_uid", copy("bha", runs).select("well_uid")))
-        ask("bha_docs", key_requests("uid", wellbore.select("well_uid")))
+        wellbore = ask("wellbore", "well_uid", copy("bha", runs).select("well_uid"))
+        ask("bha_docs", "uid", wellbore.select("well_uid"))
 
     side_by_side(spark, from_warehouse, from_equipment_systems)
     counts = (rows.selectExpr(f"'{table}' AS table_name", "count(*) AS row_count") for table, rows in copies.items())
@@ -85,9 +93,34 @@ def _during(start: str, end: str) -> str:
     return f"timepoint > TIMESTAMP_NTZ'{start}' AND timepoint < TIMESTAMP_NTZ'{end}'"
 
 
-def _copy_requested(rows: DataFrame, requests: Iterable[Column], path: str) -> DataFrame:
-    """Replace the table at ``path`` by the answers to the requests, several of which are sent side by side."""
+def _takes_requests(source: Source, request_count: float) -> bool:
+    return not source.is_files or request_count <= MAX_FILE_REQUESTS
+
+
+def _rows_of_keys(rows: DataFrame, source: Source, column: str, wanted: DataFrame) -> Iterable[DataFrame]:
+    """Disjoint parts of ``rows`` that together hold those whose ``column`` is among the ``wanted`` keys."""
+    keys = checkpointed(wanted.toDF(column).dropna().distinct(), least=F.min(column), greatest=F.max(column))
+    if _takes_requests(source, keys.row_count / KEYS_PER_REQUEST):
+        return map(rows.where, key_requests(column, keys.frame))
+    in_range = rows.where(F.col(column).between(keys.measures["least"], keys.measures["greatest"]))
+    return [lookup_join(in_range, keys, [column], "left_semi").select(*rows.columns)]
+
+
+def _samples_in_windows(traces: DataFrame, source: Source, windows: DataFrame) -> Iterable[DataFrame]:
+    """Disjoint parts of ``traces`` that together hold the samples inside any window."""
+    earlier = Window.partitionBy(WELL).orderBy("start_ts", "end_ts").rowsBetween(Window.unboundedPreceding, -1)
+    spans = windows.where("start_ts < end_ts").select(WELL, "start_ts", "end_ts")
+    in_range, saved = narrowed_to(traces, spans.withColumn("taken_until", F.max("end_ts").over(earlier)))
+    if _takes_requests(source, saved.row_count / WELLS_PER_REQUEST):
+        return map(traces.where, sample_requests(saved.frame))
+    # Where windows overlap, a sample goes with the one that starts first.
+    inside = join_traces_to_windows(in_range, saved, [WELL, "taken_until"])
+    return [inside.where("taken_until IS NULL OR timepoint >= taken_until").select(*traces.columns)]
+
+
+def _copy_answers(rows: DataFrame, answers: Iterable[DataFrame], path: str) -> DataFrame:
+    """Replace the table at ``path`` by some parts of ``rows``, several of which are fetched side by side."""
     rows.limit(0).write.parquet(path, mode="overwrite")
-    for group in in_groups(requests, REQUESTS_PER_JOB):
-        reduce(DataFrame.union, map(rows.where, group)).write.parquet(path, mode="append")
+    for group in in_groups(answers, REQUESTS_PER_JOB):
+        reduce(DataFrame.union, group).write.parquet(path, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

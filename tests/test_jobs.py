@@ -203,3 +203,31 @@ def test_a_job_without_an_output_folder_says_where_it_writes(spark, caplog):
 def test_the_command_line_abandons_no_run_of_the_archive(spark, data_root, tmp_path):
     main(["profile_append_restart", "--data", str(data_root / "sf0.001"), "--output", str(tmp_path)], spark)
     assert [path.name[:4] for path in (tmp_path / "profile-archive").iterdir()] == ["run="] * 2
+
+
+def test_an_extract_of_many_keys_reads_each_file_source_once(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr("boreline.sources.requests.KEYS_PER_REQUEST", 1)
+    monkeypatch.setattr("boreline.jobs.extract.KEYS_PER_REQUEST", 1, raising=False)
+    monkeypatch.setattr("boreline.jobs.extract.WELLS_PER_REQUEST", 1)
+    data = data_root / "sf0.001"
+    with saved_plans() as plans:
+        counts = extract_tables(spark, data, str(tmp_path), hole_sizes=HOLE_SIZES, as_of=AS_OF)
+    scanned = re.findall(rf"{re.escape(str(data))}/(\w+)\.parquet", "".join(plans))
+    assert len(scanned) == len(set(scanned)) == 8
+    assert_same_rows(counts.toArrow(), Database(data).stated("live_source_extract"))
+
+
+def test_an_extract_keeps_repeats_but_makes_none_where_windows_overlap(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("boreline.jobs.extract.MAX_FILE_REQUESTS", 0)
+    phases = [("INTERMEDIATE", 0, 20), ("CURVE", 10, 25), ("LATERAL", 25, 30)]
+    data = write_tables(
+        tmp_path / "in",
+        well_info=[{"well_info_id": 1, "api": "a"}],
+        well_header=[("w", "Well 1", "a")],
+        well_job=[("j", "w", "DRILLING - ORIGINAL")],
+        job_phase=[("j", section, "DRILL", "DRILL", at(start), at(end)) for section, start, end in phases],
+        traces=[sample(second, second) for second in (0, 5, 10, 15, 15, 20, 29, 30)],
+    )
+    extract_tables(spark, data, str(tmp_path), as_of=AS_OF)
+    copied = spark.read.parquet(str(tmp_path / "traces.parquet"))
+    assert tuples(copied, "hole_depth") == [(5,), (10,), (15,), (15,), (20,), (29,)]
