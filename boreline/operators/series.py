@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from boreline.functions.clock import period_start
 from boreline.operators.joins import set_apart
+from boreline.operators.shuffles import spread
 from boreline.schemas import SAMPLE_ORDER
 from boreline.settings import task_rows
 from boreline.sources.scratch import Snapshot, checkpointed, stored
@@ -134,7 +135,7 @@ class Series:
         rows, partition = self.rows, (*self.slicing, *self.keys)
         if self.condition is not None:
             rows = rows.join(self.census.where(self._is_wanted).for_join(), list(partition), "left_semi")
-        return Pieces(rows.repartition(*partition), partition, self.order)
+        return Pieces(self._spread(rows, partition), partition, self.order)
 
     def slices(self) -> Pieces:
         """Each slice as a piece, with its census columns. They are joined after the shuffle."""
@@ -190,6 +191,9 @@ class Series:
         )
         return routed.drop("is_wanted").repartition(*piece).join(checkpointed(per_block).for_join(), piece)
 
+    def _spread(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return spread(rows, self.census.measures["total"], *keys)
+
     @property
     def _is_wanted(self) -> Column:
         return F.lit(True) if self.condition is None else self.condition
@@ -258,7 +262,9 @@ def _take_census(
         f"max(slice_rows) {forwards.whole} AS longest_slice",
         *(f"{carry.merge}({name}) {reaches[carry.reach]} AS {name}" for name, carry in carries.items()),
     )
-    return checkpointed(census, largest=F.expr("coalesce(max(slice_rows), 0)"))
+    return checkpointed(
+        census, largest=F.expr("coalesce(max(slice_rows), 0)"), total=F.expr("coalesce(sum(slice_rows), 0)")
+    )
 
 
 def _split_large_slices(

@@ -12,7 +12,7 @@ from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,11 +20,14 @@ from boreline.schemas import WELL
 from boreline.settings import partition_wells
 from boreline.sources.files import Location
 
-_PARTITION = "partition"
+PARTITION = "partition"
 
 # A partition that appends have spread over this many folders is rewritten into one.
 MAX_FOLDERS = 32
 
+# The second format version stores rising times as differences.
+_FILE_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 def by_wells(spark: SparkSession) -> str:
     """A partitioning by ranges of well ids. Few wells are active at a time, so most ranges stay untouched."""
@@ -80,6 +83,11 @@ class VersionedTable:
     def progress(self) -> dict[str, Any]:
         return self._version.progress
 
+    @property
+    def partition(self) -> Column:
+        """The partition that a row belongs to."""
+        return F.expr(self._version.partitioning)
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows belong to."""
         return {row[0] for row in rows.selectExpr(f"string({self._version.partitioning})").distinct().collect()}
@@ -100,20 +108,23 @@ class VersionedTable:
         return self._spark.read.schema(schema).parquet(*paths)
 
     def write(self, rows: DataFrame, replacing: Collection[str] = (), **progress: Any) -> None:
-        """Add the rows and drop what the ``replacing`` partitions held before, in one step."""
+        """Add the rows and drop what the ``replacing`` partitions held before, in one step.
+
+        Rows that bring their :attr:`partition` as the column ``partition`` are written from the tasks they are in.
+        Others are first shuffled, so that a partition gets few files.
+        """
         name = uuid.uuid4().hex
         target = self._root / "data" / name
-        partitioned = rows.withColumn(_PARTITION, F.expr(self._version.partitioning))
-        partitioned.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(target.path)
+        self._arranged(rows).write.options(**_FILE_OPTIONS).partitionBy(PARTITION).parquet(target.path)
 
         folders = {key: list(held) for key, held in self._version.folders.items() if key not in replacing}
         for entry in target.names():
-            if entry.startswith(f"{_PARTITION}="):
-                folders.setdefault(entry.removeprefix(f"{_PARTITION}="), []).append(f"data/{name}/{entry}")
+            if entry.startswith(f"{PARTITION}="):
+                folders.setdefault(entry.removeprefix(f"{PARTITION}="), []).append(f"data/{name}/{entry}")
         version = _Version(
             self._version.partitioning,
             self._version.number + 1,
-            rows.schema.jsonValue(),
+            rows.drop(PARTITION).schema.jsonValue(),
             folders,
             {**self.progress, **progress},
         )
@@ -125,7 +136,9 @@ class VersionedTable:
     def append(self, rows: DataFrame, **progress: Any) -> None:
         """Add the rows, and in the same step compact partitions that have grown too many folders."""
         scattered = {key for key, held in self._version.folders.items() if len(held) >= MAX_FOLDERS}
-        self.write(rows.unionByName(self.read(scattered)) if scattered else rows, scattered, **progress)
+        if scattered:
+            rows = rows.drop(PARTITION).unionByName(self.read(scattered))
+        self.write(rows, scattered, **progress)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **progress: Any) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(their rows and the changes)``."""
@@ -154,3 +167,8 @@ class VersionedTable:
             if entry != "_SUCCESS"
         )
         return [(self._root / folder).path for folder in written if folder not in used]
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        if PARTITION in rows.columns:
+            return rows
+        return rows.withColumn(PARTITION, self.partition).hint("rebalance", PARTITION)

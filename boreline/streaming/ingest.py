@@ -1,13 +1,16 @@
 """Landing sensor samples."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boreline.functions.clock import period_start
 from boreline.operators.joins import lookup_join
+from boreline.operators.lots import WELL_HOUR, choose_in_lots, hourly_counts, with_hour
+from boreline.operators.ranking import first_per_group
 from boreline.operators.samples import cast_channels
+from boreline.operators.series import before, sample_series
 from boreline.schemas import READINGS, WELL
-from boreline.sources.scratch import checkpointed
 from boreline.sources.versioned import by_wells_and_period
 from boreline.streaming.base import StreamJob
 
@@ -30,27 +33,40 @@ class SampleIngest(StreamJob):
         return cast_channels(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        readings = batch.groupBy(*_READING).agg(F.min("loaded_at").alias("loaded_at"))
+        arrived = hourly_counts(batch)
+        samples, hours = batch.withColumn("is_new", F.lit(True)), arrived.frame
         if self.table.exists:
-            hours = checkpointed(_with_hour(batch).select(WELL, "hour").distinct())
-            touched = self.table.partitions_of(hours.frame.selectExpr(WELL, "hour AS timepoint"))
-            known = lookup_join(_with_hour(self.table.read(touched)), hours, [WELL, "hour"], "left_semi")
-            is_same = F.expr(" AND ".join(f"arrived.{name} <=> known.{name}" for name in _READING))
-            readings = readings.alias("arrived").join(known.alias("known"), is_same, "left_anti")
-        self.table.append(readings, batch_id=batch_id)
+            nearby = with_hour(self.table.read(self.table.partitions_of(hours)))
+            known = lookup_join(nearby, arrived.select(*WELL_HOUR), WELL_HOUR, "left_semi").drop("hour")
+            samples = samples.unionByName(known.withColumn("is_new", F.lit(False)))
+            hours = hours.union(hourly_counts(known).frame)
+        readings = choose_in_lots(self.table, samples, hours, _READING, _first_delivery)
+        self.table.append(readings.where("is_new").drop("is_new"), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         """Readings, distinct timepoints and mean depth per well and date."""
+        depths = self.table.read().select(WELL, "timepoint", "hole_depth")
+        series = sample_series(depths, [WELL], earlier_ts=before("max", "timepoint"))
+        slices = series.bare_slices()
+        per_slice = slices.rows.groupBy(*slices.partition).agg(
+            F.expr("count(*) AS readings"),
+            F.expr("count(DISTINCT timepoint) AS timepoints"),
+            F.expr("min(timepoint) AS first_ts"),
+            F.expr("sum(hole_depth) AS depth_total"),
+            F.expr("count(hole_depth) AS depth_count"),
+        )
         return (
-            self.table.read()
-            .groupBy(WELL, F.to_date("timepoint").alias("sample_date"))
+            series.with_census(per_slice)
+            .groupBy(WELL, F.to_date("first_ts").alias("sample_date"))
             .agg(
-                F.expr("count(*) AS reading_count"),
-                F.expr("count(DISTINCT timepoint) AS timepoint_count"),
-                F.expr("avg(hole_depth) AS mean_depth"),
+                F.expr("sum(readings) AS reading_count"),
+                # The parts of a crowded hour may meet within one timepoint.
+                F.expr("sum(timepoints) - count_if(first_ts = earlier_ts) AS timepoint_count"),
+                F.expr("try_divide(sum(depth_total), sum(depth_count)) AS mean_depth"),
             )
         )
 
 
-def _with_hour(samples: DataFrame) -> DataFrame:
-    return samples.withColumn("hour", period_start("timepoint", "1 hour"))
+def _first_delivery(samples: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Of equal readings the stored one, or else the one loaded first."""
+    return first_per_group(samples, key, ["is_new", F.asc_nulls_last("loaded_at")])

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from boreline.session import build_session
-from boreline.settings import BROADCAST_BYTES, TASK_ROWS
+from boreline.settings import BROADCAST_BYTES, SHUFFLE_ROWS, TASK_ROWS
 from tests.support.awkward import awkward_tables
 from tests.support.rows import write_tables
 from tests.support.runner import Runner, selected_names
@@ -42,6 +42,16 @@ def strained(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def small_tasks(spark):
+    """A session with one shuffle partition, in which a task is meant to get about a hundred rows."""
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS, "64")
+    session.conf.set(SHUFFLE_ROWS, "100")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root():
     if "TEST_DATA_DIR" not in os.environ:

@@ -1,5 +1,6 @@
 """Looking at query plans."""
 
+import re
 from contextlib import contextmanager
 from unittest.mock import patch
 
@@ -13,6 +14,11 @@ def plan_of(rows: DataFrame) -> str:
     return explain(rows._jdf.queryExecution(), "formatted")
 
 
+def nodes_of(plan: str, kind: str, column: str) -> list[str]:
+    """The steps of one kind in a :func:`plan_of` that take in the column."""
+    return [node for node in plan.split("\n\n") if re.search(rf"\) {kind}\b.*\nInput .*\b{column}#", node)]
+
+
 def join_output_rows(rows: DataFrame) -> int:
     """Run a query and count the rows that all its joins produced."""
     rows.collect()

@@ -14,6 +14,7 @@ from boreline.streaming.progress import DrillingSessions, WellStatus
 from boreline.streaming.replay import read_stream, replay
 from tests.support.compare import Database, assert_same_rows
 from tests.support.faults import stopped_before_publishing
+from tests.support.plans import nodes_of, saved_plans
 from tests.support.rows import at, frame, sample, tuples, window, write_file
 
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
@@ -156,3 +157,22 @@ def test_a_late_upsert_does_not_revive_a_deleted_document(spark, tmp_path, deliv
     assert deliver(job, delete_then_junk, "bha_doc_changes").count() == 0
     assert deliver(job, [(2, at(2), "u", "upsert", text)], "bha_doc_changes").count() == 0
     assert tuples(job.quarantined(), "change_id") == [(4,)]
+
+
+def test_arriving_readings_are_shuffled_once_on_their_way_into_the_table(spark, tmp_path):
+    job = SampleIngest(spark, str(tmp_path))
+    job.apply(frame(spark, [sample(0, 10, rop=0.0, loaded_at=at(99))], "traces"), 0)
+    later = [sample(0, 10, rop=-0.0), sample(1, 20, loaded_at=at(99)), sample(1, 20)]
+    with saved_plans() as plans:
+        job.apply(frame(spark, later, "traces"), 1)
+    assert len(nodes_of("\n\n".join(plans), "Exchange", "rotary")) == 1
+    assert tuples(job.table.read(), "hole_depth", "loaded_at") == [(10, at(99)), (20, at(61))]
+
+
+def test_copies_and_a_stuck_clock_are_ingested_by_several_tasks(small_tasks, tmp_path):
+    job = SampleIngest(small_tasks, str(tmp_path))
+    rows = [sample(5, n) for n in range(601)] + [sample(4000, 300, rop=zero) for zero in (0.0, -0.0)] * 100
+    for batch_id, batch in enumerate((rows, rows[::20])):
+        job.apply(frame(small_tasks, batch, "traces"), batch_id)
+    assert tuples(job.result(), "reading_count", "timepoint_count", "mean_depth") == [(602, 2, 300)]
+    assert len(job.table.read().inputFiles()) > 3
