@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from boreline.functions.clock import OUTAGE_SECONDS, in_seconds, period_start, seconds
 from boreline.functions.depth import time_depth_point
 from boreline.functions.readings import NO_READING, is_good, is_present, on_bottom
+from boreline.operators.joins import lookup_join
 from boreline.operators.runs import number_runs, run_fragments
 from boreline.operators.samples import cast_channels
-from boreline.operators.series import SLICE_SECONDS, before, sample_series
+from boreline.operators.series import SLICE_SECONDS, Series, before, sample_series
 from boreline.schemas import CHANNELS, SAMPLE_ORDER, SENSORS, WELL
 
 # The channels that always flicker while drilling; rotary speed and pump rate are set points.
@@ -149,16 +150,8 @@ def depth_reversals(traces: DataFrame, tolerance_ft: float = 2.0) -> DataFrame:
 
 def fill_dropouts(traces: DataFrame, max_age_seconds: int = OUTAGE_SECONDS) -> DataFrame:
     """Number all samples and replace bad readings by the last good one, if that is recent enough."""
-    # Only a reading from the end of its hour can still be fresh in the next one.
-    can_carry = f"(part > 0 OR timepoint >= slice + INTERVAL '{SLICE_SECONDS - max_age_seconds}' SECOND)"
-
-    def sort_key_if_good(name: str) -> str:
-        leading = SAMPLE_ORDER[: SAMPLE_ORDER.index(name) + 1]
-        return f"if({can_carry} AND {name} <> {NO_READING}D, struct({', '.join(leading)}), NULL)"
-
     samples = cast_channels(traces.select(WELL, "timepoint", *SENSORS))
-    carries = {f"{name}_carried": before("max", sort_key_if_good(name)) for name in CHANNELS}
-    series = sample_series(samples, [WELL], **carries)
+    series = _with_last_good_readings(sample_series(samples, [WELL]), max_age_seconds)
     slices = series.bare_slices()
 
     # For each channel, its last good value and the time of it: in the slice, or else before it.
@@ -181,3 +174,22 @@ def fill_dropouts(traces: DataFrame, max_age_seconds: int = OUTAGE_SECONDS) -> D
         *(f"if({name}_last_ts >= oldest_usable, {name}_last, NULL) AS {name}" for name in CHANNELS),
         f"{' + '.join(filled)} AS filled_count",
     )
+
+
+def _with_last_good_readings(series: Series, max_age_seconds: int) -> Series:
+    """Tell each slice, in ``<channel>_carried``, the last earlier sample whose reading may still fill its own."""
+
+    def if_good(name: str, value: str) -> str:
+        return f"if({name} <> {NO_READING}D, {value}, NULL)"
+
+    def sort_key(name: str) -> str:
+        return f"struct({', '.join(SAMPLE_ORDER[: SAMPLE_ORDER.index(name) + 1])})"
+
+    # Only a reading from the end of its hour can still be fresh in the next one.
+    fresh = series.rows.where(f"part > 0 OR timepoint >= slice + INTERVAL '{SLICE_SECONDS - max_age_seconds}' SECOND")
+    ids = [*series.slicing, *series.keys]
+    last_times = (F.max(F.expr(if_good(name, "timepoint"))) for name in CHANNELS)
+    closing = fresh.groupBy(*ids).agg(F.least(*last_times).alias("closing_ts"))
+    sources = lookup_join(fresh, closing, ids).where("timepoint >= closing_ts")
+    carries = {f"{name}_carried": before("max", if_good(name, sort_key(name))) for name in CHANNELS}
+    return series.carrying(sources, **carries)

@@ -126,6 +126,18 @@ class Series:
         census = checkpointed(self.census.frame.join(facts.for_join(), list(self.keys)))
         return replace(self, census=replace(census, measures=self.census.measures))
 
+    def carrying(self, sources: DataFrame, **carries: Carry) -> "Series":
+        """Add carries that are worked out from ``sources``, a selection of the rows.
+
+        Spark sorts all rows to find the extreme of a struct, so it pays to narrow down the candidates first.
+        """
+        ids = [*self.slicing, *self.keys]
+        summaries = sources.groupBy(*ids).agg(*(carry.within_slice.alias(name) for name, carry in carries.items()))
+        joined = self.census.frame.join(summaries, ids, "left")
+        carried = _carried(Pieces(joined, self.keys, self.slicing), carries)
+        census = checkpointed(joined.selectExpr(*self.census.frame.columns, *carried))
+        return replace(self, census=replace(census, measures=self.census.measures))
+
     def with_census(self, rows: DataFrame) -> DataFrame:
         """Give rows of this series the census columns of their slice."""
         return rows.join(self.census.where(self._is_wanted).for_join(), [*self.slicing, *self.keys])
@@ -251,8 +263,6 @@ def _take_census(
         F.expr("count(*) AS slice_rows"), *(carry.within_slice.alias(name) for name, carry in carries.items())
     )
     forwards = Pieces(summaries, keys, slicing)
-    backwards = Pieces(summaries, keys, tuple(f"{name} DESC" for name in slicing))
-    reaches = {"before": forwards.earlier, "after": backwards.earlier, "overall": forwards.whole}
     census = summaries.selectExpr(
         *slicing,
         *keys,
@@ -260,13 +270,20 @@ def _take_census(
         f"coalesce(sum(slice_rows) {forwards.earlier}, 0) AS rows_before",
         f"sum(slice_rows) {forwards.whole} AS series_rows",
         f"max(slice_rows) {forwards.whole} AS longest_slice",
-        *(f"{carry.merge}({name}) {reaches[carry.reach]} AS {name}" for name, carry in carries.items()),
+        *_carried(forwards, carries),
     )
     return checkpointed(
         census, largest=F.expr("coalesce(max(slice_rows), 0)"), total=F.expr("coalesce(sum(slice_rows), 0)")
     )
 
 
+def _carried(summaries: Pieces, carries: Mapping[str, Carry]) -> list[str]:
+    """Expressions that turn each slice's own aggregates into those of the slices within the carries' reach."""
+    backwards = replace(summaries, order=tuple(f"{name} DESC" for name in summaries.order))
+    reaches = {"before": summaries.earlier, "after": backwards.earlier, "overall": summaries.whole}
+    return [f"{carry.merge}({name}) {reaches[carry.reach]} AS {name}" for name, carry in carries.items()]
+
+
 def _split_large_slices(
     rows: DataFrame, census: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], limit: int
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Hand-worked cases for time accounting and sensor audits. All of them cross hourly slices."""
 
 import math
+from collections import Counter
 
 import pytest
 
@@ -85,3 +86,21 @@ def test_a_run_owns_its_end_depth_but_not_its_start(spark):
     energy = pytest.approx(1000 * (25 + 120 * math.pi * 70 * 8 / 100) / (math.pi * 8.5**2 / 4))
     stands = specific_energy(traces, runs, frame(spark, [("a", "u", 8.5), ("b", "u", 0.0)], "bha"))
     assert tuples(stands, "bha_id", "depth_from", "median_energy") == [("a", 90, energy), ("a", 180, energy)]
+
+
+def test_filling_takes_more_tasks_as_the_samples_grow(small_tasks):
+    rows = [sample(600 * n, n, rop=n if n % 6 else None) for n in range(1200)]
+    filled = fill_dropouts(frame(small_tasks, rows, "traces"))
+    found = tuples(filled.selectExpr("sample_no", "rop", "spark_partition_id()"))
+    assert [rop for _, rop, _ in found] == [None] + [n if n % 6 else n - 1 for n in range(1, 1200)]
+    assert max(Counter(task for *_, task in found).values()) < 300
+
+
+def test_each_channel_carries_its_own_last_good_reading_into_the_next_hour(spark):
+    rows = [
+        sample(3000, 1, rop=70, ctor=1),
+        sample(3000, 2, rop=60, ctor=2),
+        sample(3599, 3, rop=-999.25, ctor=3),
+        sample(3601, 4, rop=None, ctor=None),
+    ]
+    assert tuples(fill_dropouts(frame(spark, rows, "traces")), "sample_no", "rop", "ctor")[-1] == (4, 60, 3)
