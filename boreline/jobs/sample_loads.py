@@ -1,17 +1,22 @@
 """Loading raw sensor samples into stored tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boreline.functions.readings import is_present, present
 from boreline.jobs.concurrency import side_by_side
 from boreline.operators.joins import lookup_join
+from boreline.operators.lots import choose_in_lots, hourly_counts
 from boreline.operators.ranking import first_per_group
 from boreline.operators.samples import cast_channels
 from boreline.schemas import CHANNELS, READINGS, WELL
 from boreline.sources.parquet import overwrite_table
 from boreline.sources.versioned import VersionedTable
 
+_SAMPLE_KEY = (WELL, "timepoint")
+
 
 def validated_load(traces: DataFrame, catalog: DataFrame, folder: str) -> DataFrame:
     """Store usable samples, cleaned, in ``accepted`` and the others, unchanged, in ``quarantine``.
@@ -43,12 +48,17 @@ def load_summary(loaded: DataFrame) -> DataFrame:
     )
 
 
-def latest_samples(samples: DataFrame) -> DataFrame:
+def latest_samples(samples: DataFrame, key: Sequence[str] = _SAMPLE_KEY) -> DataFrame:
     """Of cleaned samples, the last loaded per well and timepoint; then the last in sample order."""
     newest_first = [F.desc_nulls_last(name) for name in ("loaded_at", *READINGS)]
-    return first_per_group(samples, ["timepoint", WELL], newest_first)
+    return first_per_group(samples, key, newest_first)
 
 
 def upsert_samples(table: VersionedTable, batch: DataFrame) -> None:
     """Merge new, re-sent and corrected samples in. Batches may come in any order, or twice."""
-    table.merge(cast_channels(batch), latest_samples)
+    samples, hours, touched = cast_channels(batch), hourly_counts(batch).frame, set()
+    if table.exists:
+        touched = table.partitions_of(hours)
+        held = table.read(touched)
+        samples, hours = held.unionByName(samples), hours.union(hourly_counts(held).frame)
+    table.write(choose_in_lots(table, samples, hours, _SAMPLE_KEY, latest_samples), touched)

@@ -22,7 +22,7 @@ from boreline.sources.tables import MissingColumnError
 from boreline.sources.versioned import VersionedTable, by_wells, by_wells_and_period
 from tests.support.compare import Database, assert_same_rows
 from tests.support.faults import stopped_before_publishing
-from tests.support.plans import plan_of, saved_plans
+from tests.support.plans import nodes_of, plan_of, saved_plans
 from tests.support.rows import at, frame, sample, tuples, window, write_tables
 
 BY_DAY = "to_date(timepoint)"
@@ -231,3 +231,14 @@ def test_an_extract_keeps_repeats_but_makes_none_where_windows_overlap(spark, tm
     extract_tables(spark, data, str(tmp_path), as_of=AS_OF)
     copied = spark.read.parquet(str(tmp_path / "traces.parquet"))
     assert tuples(copied, "hole_depth") == [(5,), (10,), (15,), (15,), (20,), (29,)]
+
+
+def test_a_merge_shuffles_and_sorts_its_samples_once_and_divides_a_large_partition(small_tasks, tmp_path):
+    table = VersionedTable(small_tasks, str(tmp_path), by_wells_and_period(small_tasks, "timepoint", "week"))
+    upsert_samples(table, frame(small_tasks, [sample(600 * n, n) for n in range(600)], "traces"))
+    corrections = [sample(600 * n, -n, loaded_at=at(days=9)) for n in range(0, 600, 2)]
+    with saved_plans() as plans:
+        upsert_samples(table, frame(small_tasks, corrections, "traces"))
+    assert [len(nodes_of("\n\n".join(plans), kind, "rotary")) for kind in ("Exchange", "Sort")] == [1, 1]
+    assert tuples(table.read(), "timepoint", "hole_depth") == [(at(600 * n), n if n % 2 else -n) for n in range(600)]
+    assert len(table.read().inputFiles()) > 3
