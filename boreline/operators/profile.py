@@ -87,7 +87,7 @@ def depth_profile(
 ) -> DataFrame:
     """The mean of each smoothed channel per full depth bin of a :func:`bounded_series`; empty bins stay.
 
-    Samples outside all bins still feed the smoothing. ``extras`` are further aggregates per bin.
+    Samples outside all bins still feed the smoothing. ``extras`` are further aggregates of the samples per bin.
     A corrupt end depth such as 1e15 ft asks for more bins than any run can list. A caller who fears
     that can set ``max_bins``: wells with more are then left out, and each is named in a logged warning.
     """
@@ -99,7 +99,8 @@ def depth_profile(
         for well in bounds.where(~is_listed).toLocalIterator():
             _log.warning("no profile for %s: it spans more than %d bins", well.asDict(), max_bins)
         series, bounds = series.where(is_listed), bounds.where(is_listed)
-    binned = assign_bins(rolling_mean(series, channels, window_rows), bin_ft)
+    keeping = ["hole_depth", "depth_in", "depth_out", *(series.rows.columns if extras else ())]
+    binned = assign_bins(rolling_mean(series, channels, window_rows, keeping), bin_ft)
     return bin_mean(fill_bin_spine(binned, bin_edges(bounds, bin_ft)), channels, series.keys, bin_ft, extras)
 
 

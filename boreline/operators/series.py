@@ -176,7 +176,8 @@ class Series:
         most_copies = 2 + (look_back + look_ahead + 2 * self.census.measures["largest"]) // size
         routes = self.census.grown(self.census.frame.selectExpr("*", served), copies=most_copies)
         if routes.fits_broadcast:
-            rows = self.rows.join(routes.where(self._is_wanted).for_join(), [*self.slicing, *self.keys])
+            routed = self.rows.join(routes.where(self._is_wanted).for_join(), [*self.slicing, *self.keys])
+            rows = self._spread(routed, [*self.keys, "block"])
         else:
             rows = self._route_only_long_series(routes.frame)
         marked = rows.selectExpr("*", f"block = rows_before div {size} AS is_own")
@@ -201,7 +202,7 @@ class Series:
             .drop(*self.slicing, "slice_rows", "rows_before")
             .dropDuplicates(piece)
         )
-        return routed.drop("is_wanted").repartition(*piece).join(checkpointed(per_block).for_join(), piece)
+        return self._spread(routed.drop("is_wanted"), piece).join(checkpointed(per_block).for_join(), piece)
 
     def _spread(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         return spread(rows, self.census.measures["total"], *keys)

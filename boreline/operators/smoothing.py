@@ -1,12 +1,15 @@
 """Trailing means over a fixed number of samples."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boreline.operators.series import Series
+from boreline.operators.series import Pieces, Series
 
 SMOOTHING_ROWS = 90
 
@@ -14,17 +17,24 @@ SMOOTHING_ROWS = 90
 _LAG_COST = 2.5
 
 
-def rolling_mean(series: Series, channels: Sequence[str], window_rows: int = SMOOTHING_ROWS) -> DataFrame:
+def rolling_mean(
+    series: Series, channels: Sequence[str], window_rows: int = SMOOTHING_ROWS, keeping: Sequence[str] | None = None
+) -> DataFrame:
     """Add ``sample_no`` and replace channels by their mean over the last ``window_rows`` samples.
 
     A mean is null unless all its values are present, and depends on those values alone. Spark adds a
     sliding frame up anew for every row, so only short runs are summed that way, and a window is put
     together from them: 90 rows are six runs of 15.
+
+    With ``keeping``, the result has just the keys, those columns and the means. So few columns are cheap
+    to pass through Arrow, where the same sums are added up in the same order, a whole array at a time.
     """
     if window_rows < 1:
         raise ValueError(f"window_rows must be at least 1, got {window_rows}")
     blocks = series.blocks(window_rows - 1)
     run_rows = int(math.sqrt(_LAG_COST * window_rows))
+    if keeping is not None:
+        return _array_means(blocks, [*series.keys, *keeping], list(channels), window_rows, run_rows)
     rest = window_rows % run_rows
 
     def sums_of_last(count: int) -> str:
@@ -44,3 +54,46 @@ def rolling_mean(series: Series, channels: Sequence[str], window_rows: int = SMO
     is_full, run = F.expr(f"row_number() {blocks.over} >= {window_rows}"), F.expr(sums_of_last(run_rows))
     rows = blocks.rows.withColumns({"sample_no": blocks.position, "is_full": is_full, "run": run})
     return rows.withColumns(parts).where("is_own").withColumns(means).drop("is_full", "run", *parts)
+
+
+def _array_means(blocks: Pieces, kept: list[str], channels: list[str], window_rows: int, run_rows: int) -> DataFrame:
+    """The blocks' own rows with their means. A task holds one Arrow batch and the rows just before it."""
+    block_key, reach, rest = list(blocks.partition), window_rows - 1, window_rows % run_rows
+    kept = [name for name in dict.fromkeys(kept) if name not in channels]
+
+    def sums_of(values: np.ndarray, count: int) -> np.ndarray:
+        sums = np.zeros(len(values) - count + 1)
+        for offset in range(count):
+            sums += values[offset : offset + len(sums)]
+        return sums
+
+    def window_sums(values: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(values) - reach)
+        if window_rows >= run_rows:
+            runs = sums_of(values, run_rows)
+            for start in reversed(range(0, window_rows - rest, run_rows)):
+                sums += runs[start : start + len(sums)]
+        return sums + sums_of(values[window_rows - rest :], rest) if rest else sums
+
+    def means_of(rows: pa.Table) -> list[pa.Array]:
+        means = np.full((len(channels), len(rows)), np.nan)
+        if len(rows) > reach:
+            same = [pc.equal(rows[name][reach:], rows[name][: len(rows) - reach]).to_numpy() for name in block_key]
+            with np.errstate(over="ignore", invalid="ignore"):
+                for mean, name in zip(means, channels, strict=True):
+                    mean[reach:] = window_sums(rows[name].to_numpy()) / window_rows
+            means[:, reach:][:, ~np.logical_and.reduce(same)] = np.nan
+        return [pa.array(mean, mask=np.isnan(mean)) for mean in means]
+
+    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        earlier = []
+        for batch in batches:
+            rows = pa.Table.from_batches([*earlier, batch]).combine_chunks()
+            smoothed = pa.table([*rows.select(kept).columns, *means_of(rows)], names=kept + channels)
+            yield from smoothed.slice(len(rows) - len(batch)).filter(batch["is_own"]).to_batches()
+            earlier = rows.slice(max(len(rows) - reach, 0)).to_batches()
+
+    others = dict.fromkeys([*kept, *block_key, "is_own"])
+    ordered = blocks.rows.sortWithinPartitions(*block_key, *blocks.order)
+    schema = ordered.select(*kept, *(F.lit(None).cast("double").alias(name) for name in channels)).schema
+    return ordered.select(*others, *(F.col(name).cast("double") for name in channels)).mapInArrow(smooth, schema)

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import pytest
 
@@ -15,8 +16,12 @@ from boreline.operators.profile import (
     mode_profiles,
     smoothed_traces,
 )
+from boreline.operators.series import sample_series
+from boreline.operators.smoothing import rolling_mean
 from boreline.schemas import CHANNELS
+from boreline.settings import TASK_ROWS
 from tests.support.compare import assert_same_rows
+from tests.support.plans import nodes_of, plan_of
 from tests.support.rows import frame, sample, tuples, window
 
 
@@ -116,3 +121,23 @@ def test_a_profile_depends_neither_on_other_wells_nor_on_row_order(spark):
 def test_sizes_must_be_positive(spark, options):
     with pytest.raises(ValueError):
         intermediate_profile(frame(spark, [], "traces"), window(spark, "int", 1), **options)
+
+
+@pytest.mark.parametrize("window_rows", [1, 2, 7, 90, 101])
+def test_means_by_arrays_equal_those_by_windows_to_the_last_bit(spark, window_rows):
+    session, rng = spark.newSession(), random.Random(3)
+    session.conf.set(TASK_ROWS, "64")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    rates = [{150: None, 300: 1e300}.get(n, rng.uniform(0, 300)) for n in range(500)]
+    rows = [sample(200 * n, n, well, rop=rop) for well in (1, 2) for n, rop in enumerate(rates)]
+    series = sample_series(frame(session, rows, "traces"), ["well_info_id"])
+    by_arrays = rolling_mean(series, ["rop"], window_rows, keeping=["hole_depth"])
+    assert tuples(by_arrays) == tuples(rolling_mean(series, ["rop"], window_rows), *by_arrays.columns)
+
+
+def test_a_profile_is_smoothed_by_enough_tasks_and_without_sliding_frames(small_tasks):
+    traces = frame(small_tasks, [sample(600 * n, n) for n in range(1200)], "traces")
+    plan = plan_of(mode_profiles(traces, window(small_tasks, "cl", 1), [CURVE_LATERAL], ["rop"]))
+    (shuffle,) = nodes_of(plan, "Exchange", "hole_depth")
+    assert int(re.search(r"hashpartitioning\(.*, (\d+)\)", shuffle)[1]) >= 12
+    assert not nodes_of(plan, "Window", "hole_depth")
