@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boreline.functions.readings import is_present, on_bottom
 from boreline.modes import CURVE_LATERAL
-from boreline.operators.profile import curve_lateral_profile
-from boreline.operators.samples import Windows, filter_wells, join_traces_to_windows
+from boreline.operators.profile import bounded_series, cumulative_hours
+from boreline.operators.profile_totals import profile_from_totals, updated_totals
+from boreline.operators.samples import Windows, drilling_samples, filter_wells, join_traces_to_windows, label_well
 from boreline.schemas import READINGS, WELL
 from boreline.sources.scratch import checkpointed
 from boreline.sources.versioned import VersionedTable, by_wells
@@ -15,8 +16,9 @@ from boreline.streaming.base import StreamJob, has_taken
 class LiveProfile(StreamJob):
     """Keeps the stored profile equal to that of all samples so far.
 
+    What each hour adds to each bin is stored, so a batch smooths only the hours that its samples affect.
     One late sample can move a well's first depth and with it every bin edge. So the samples that
-    count are kept, and each batch recomputes exactly the wells to which it adds some.
+    count are kept too, and such a well is worked out afresh.
     """
 
     columns = (WELL, "timepoint", *READINGS)
@@ -24,6 +26,7 @@ class LiveProfile(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, windows: Windows):
         super().__init__(spark, folder, by_wells(spark))
         self._samples = VersionedTable(spark, f"{folder}/samples", by_wells(spark))
+        self._totals = VersionedTable(spark, f"{folder}/totals", by_wells(spark))
         self._windows = checkpointed(windows)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -35,6 +38,17 @@ class LiveProfile(StreamJob):
         if not has_taken(self._samples, batch_id):
             self._samples.append(taken, batch_id=batch_id)
         wells = checkpointed(taken.select(WELL).distinct())
-        history = self._samples.read(self._samples.partitions_of(wells.frame))
-        profile = curve_lateral_profile(filter_wells(history, wells), self._windows)
+        windows = checkpointed(filter_wells(self._windows.frame, wells))
+
+        def of_wells(table: VersionedTable) -> DataFrame:
+            return filter_wells(table.read(table.partitions_of(wells.frame)), wells)
+
+        history = drilling_samples(of_wells(self._samples), windows, [CURVE_LATERAL])
+        series = bounded_series(history, [WELL])
+        if not has_taken(self._totals, batch_id):
+            known = of_wells(self._totals) if self._totals.exists else None
+            totals = updated_totals(series, CURVE_LATERAL.channels, known)
+            self._totals.replace(wells.for_join(), totals, batch_id=batch_id)
+        bins = profile_from_totals(series, CURVE_LATERAL.channels, of_wells(self._totals))
+        profile = label_well(cumulative_hours(bins, [WELL]), windows, [WELL])
         self.table.replace(wells.for_join(), profile, batch_id=batch_id)

@@ -1,8 +1,12 @@
 """Streaming jobs: corrections by late rows, and resuming after a stop."""
 
+from unittest.mock import patch
+
 import pyarrow.parquet as pq
 import pytest
 
+from boreline.operators.profile import curve_lateral_profile
+from boreline.operators.series import Series
 from boreline.plans.catalog import all_queries
 from boreline.schemas import TABLES
 from boreline.settings import BATCH_BYTES
@@ -176,3 +180,17 @@ def test_copies_and_a_stuck_clock_are_ingested_by_several_tasks(small_tasks, tmp
         job.apply(frame(small_tasks, batch, "traces"), batch_id)
     assert tuples(job.result(), "reading_count", "timepoint_count", "mean_depth") == [(602, 2, 300)]
     assert len(job.table.read().inputFiles()) > 3
+
+
+def test_a_batch_smooths_only_the_hours_around_its_samples(spark, tmp_path):
+    windows = window(spark, "cl", 1)
+    job = LiveProfile(spark, str(tmp_path), windows)
+    history = [sample(120 * n, n, rop=n * n % 211) for n in range(3000)]
+    late = [sample(120 * 1019 + 1, 1019, rop=5000), sample(120 * 3000, 3100)]
+    job.apply(frame(spark, history, "traces"), 0)
+    with patch.object(Series, "blocks", autospec=True, side_effect=Series.blocks) as blocks:
+        job.apply(frame(spark, late, "traces"), 1)
+    # An hour has 30 samples: seven hours lie around the late one, and three before the new one.
+    assert sum(call.args[0].rows.count() for call in blocks.call_args_list) == 302
+    expected = curve_lateral_profile(frame(spark, history + late, "traces"), windows)
+    assert_same_rows(job.result().toArrow(), expected.toArrow())
