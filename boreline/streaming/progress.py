@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from boreline.functions.clock import OUTAGE_SECONDS, period_start, seconds
 from boreline.functions.readings import DRILLING, is_present, on_bottom, present
+from boreline.operators.joins import lookup_join
 from boreline.operators.samples import Windows, cast_channels, section_samples
 from boreline.schemas import READINGS, SECTION_KEY, WELL
 from boreline.sources.scratch import checkpointed
@@ -33,16 +34,24 @@ class WellStatus(SummaryJob):
         self._names = catalog.select(WELL, "well_name")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return cast_channels(stream).select(
-            WELL,
-            F.struct("timepoint", *READINGS).alias("last_sample"),
-            F.expr("hole_depth AS max_depth"),
-            F.when(on_bottom(), F.col("timepoint")).alias("last_on_bottom_ts"),
-            F.expr("1L AS sample_count"),
-        )
+        return cast_channels(stream)
 
     def summarize(self, batch: DataFrame) -> DataFrame:
-        return self.combine(batch).join(self._names, WELL, "left")
+        """Spark sorts all rows to compare whole samples, so only those of a well's last timepoint are compared."""
+        totals = checkpointed(
+            batch.groupBy(WELL).agg(
+                F.expr("max(timepoint) AS last_ts"),
+                F.expr("max(hole_depth) AS max_depth"),
+                F.max(F.when(on_bottom(), F.col("timepoint"))).alias("last_on_bottom_ts"),
+                F.expr("count(*) AS sample_count"),
+            )
+        )
+        latest = lookup_join(batch, totals.select(WELL, "last_ts"), [WELL], "left")
+        last_samples = latest.where("last_ts IS NULL OR timepoint = last_ts").select(
+            WELL, F.struct("timepoint", *READINGS).alias("last_sample")
+        )
+        partials = last_samples.unionByName(totals.frame.drop("last_ts"), allowMissingColumns=True)
+        return self.combine(partials).join(self._names, WELL, "left")
 
     def combine(self, partials: DataFrame) -> DataFrame:
         greatest = [F.max(name).alias(name) for name in partials.columns if name not in (WELL, "sample_count")]

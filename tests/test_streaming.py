@@ -194,3 +194,13 @@ def test_a_batch_smooths_only_the_hours_around_its_samples(spark, tmp_path):
     assert sum(call.args[0].rows.count() for call in blocks.call_args_list) == 302
     expected = curve_lateral_profile(frame(spark, history + late, "traces"), windows)
     assert_same_rows(job.result().toArrow(), expected.toArrow())
+
+
+def test_the_status_compares_whole_samples_only_at_each_wells_last_timepoint(spark, tmp_path):
+    job = WellStatus(spark, str(tmp_path), frame(spark, [], "well_info"))
+    rows = [sample(n, n) for n in range(500)] + [sample(500, depth, rsup=2) for depth in (7, None, 9)]
+    with patch.object(job, "combine", side_effect=job.combine) as combine:
+        job.apply(job.prepare(frame(spark, rows, "traces")), 0)
+    assert max(call.args[0].count() for call in combine.call_args_list) == 4
+    status = tuples(job.result(), "last_ts", "hole_depth", "max_depth", "last_on_bottom_ts", "sample_count")
+    assert status == [(at(500), 9, 499, at(499), 503)]
