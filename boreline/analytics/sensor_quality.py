@@ -76,7 +76,9 @@ def frozen_sensor_runs(
     traces: DataFrame, channels: Sequence[str] = MEASURED_CHANNELS, min_samples: int = 10, min_seconds: int = 1800
 ) -> DataFrame:
     """Stretches of on-bottom samples over which a channel did not move at all."""
-    series = sample_series(cast_channels(traces.where(on_bottom()).select(WELL, "timepoint", *SENSORS)), [WELL])
+    # Sensors after the last examined one only settle the order of samples that look alike here.
+    sensors = SENSORS[: max(map(SENSORS.index, channels)) + 1]
+    series = sample_series(cast_channels(traces.where(on_bottom()).select(WELL, "timepoint", *sensors)), [WELL])
     slices = series.slices()
     marked = slices.rows.withColumns(
         {"row_no": slices.position}

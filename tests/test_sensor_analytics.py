@@ -1,6 +1,7 @@
 """Hand-worked cases for time accounting and sensor audits. All of them cross hourly slices."""
 
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -9,6 +10,7 @@ from boreline.analytics.activity import connection_times, rig_state_hours, secti
 from boreline.analytics.lost_time import slide_sheet
 from boreline.analytics.run_sensors import run_sensor_summary, specific_energy
 from boreline.analytics.sensor_quality import depth_reversals, fill_dropouts, frozen_sensor_runs, trace_gaps
+from tests.support.plans import nodes_of, saved_plans
 from tests.support.rows import at, frame, sample, tuples, window
 
 STATES = {"R": (1, 1), "S": (1, 2), "c": (2, 0), "w": (3, 0), "t": (4, 0), "?": (None, None)}
@@ -104,3 +106,12 @@ def test_each_channel_carries_its_own_last_good_reading_into_the_next_hour(spark
         sample(3601, 4, rop=None, ctor=None),
     ]
     assert tuples(fill_dropouts(frame(spark, rows, "traces")), "sample_no", "rop", "ctor")[-1] == (4, 60, 3)
+
+
+def test_frozen_runs_are_sought_by_enough_tasks_and_without_needless_sensors(small_tasks):
+    rows = [sample(600 * n, n, ctor=n // 600) for n in range(1200)]
+    with saved_plans() as plans:
+        runs = frozen_sensor_runs(frame(small_tasks, rows, "traces"), ["ctor"])
+    (shuffle,) = nodes_of("\n\n".join(plans), "Exchange", "ctor")
+    assert int(re.search(r"hashpartitioning\(.*, (\d+)\)", shuffle)[1]) >= 12 and "rotary" not in shuffle
+    assert tuples(runs, "stuck_value", "sample_count") == [(0, 600), (1, 600)]
