@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from boreline.functions.identifiers import api_key, name_key
 from boreline.operators.assemblies import explode_fields, explode_runs, record_identity, record_metrics
 from boreline.operators.components import connected_components
-from boreline.operators.joins import lookup_join
+from boreline.operators.joins import lookup_join, shuffle_join
 from boreline.operators.series import after, before, cut_series
 from boreline.schemas import WELL
 from boreline.sources.scratch import checkpointed, stored
@@ -139,7 +139,10 @@ def identity_clusters(catalog: DataFrame, header: DataFrame, wellbore: DataFrame
 
     # Linking each record to one holder of the key connects them all without listing their pairs.
     held = named.select("node", F.explode(keys).alias("key")).where("key IS NOT NULL")
-    edges = lookup_join(held, held.groupBy("key").agg(F.min("node").alias("other")), ["key"]).select("node", "other")
-    members = stored(connected_components(named.select("origin", "record_id", "node").distinct(), edges)).frame
-    clusters = members.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    return lookup_join(members, clusters, ["component"]).select("origin", "record_id", "cluster_id", "cluster_size")
+    edges = shuffle_join(held, held.groupBy("key").agg(F.min("node").alias("other")), ["key"]).select("node", "other")
+    members = stored(connected_components(named.select("origin", "record_id", "node").distinct(), edges))
+    clusters = members.frame.groupBy("component").agg(
+        F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
+    )
+    labelled = shuffle_join(members.frame, clusters, ["component"], row_count=members.row_count)
+    return labelled.select("origin", "record_id", "cluster_id", "cluster_size")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boreline.operators.joins import lookup_join
+from boreline.operators.joins import shuffle_join
 from boreline.sources.scratch import Snapshot, stored
 
 
@@ -21,7 +21,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         node, other = (f"struct(xxhash64({end}, {len(merges)}) AS draw, {end} AS id)" for end in ("node", "other"))
         leaders = stored(both_ways.groupBy("node").agg(F.expr(f"min(least({node}, {other})).id AS leader")))
         merges.append(leaders)
-        contracted = _follow(_follow(remaining.frame, "node", leaders), "other", leaders)
+        contracted = remaining.frame
+        for end in ("node", "other"):
+            contracted = _follow(contracted, end, leaders, remaining.row_count)
         undirected = contracted.selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
         remaining = remaining.superseded_by(undirected.where("node <> other").distinct())
 
@@ -31,12 +33,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     # Later steps have fewer nodes, so composing from the last one keeps the joins small.
     final = merges.pop()
     for earlier in reversed(merges):
-        final = final.superseded_by(_follow(earlier.frame, "leader", final))
+        final = final.superseded_by(_follow(earlier.frame, "leader", final, earlier.row_count))
         earlier.release()
     return _follow(labelled, "component", final)
 
 
-def _follow(rows: DataFrame, name: str, leaders: Snapshot) -> DataFrame:
+def _follow(rows: DataFrame, name: str, leaders: Snapshot, row_count: int | None = None) -> DataFrame:
     """Replace the nodes in one column by their leaders, where they have one."""
-    followed = lookup_join(rows, leaders.select(f"node AS {name}", "leader AS followed"), [name], "left")
+    renamed = leaders.frame.selectExpr(f"node AS {name}", "leader AS followed")
+    followed = shuffle_join(rows, renamed, [name], "left", row_count)
     return followed.withColumn(name, F.coalesce("followed", name)).drop("followed")

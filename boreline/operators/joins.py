@@ -28,13 +28,36 @@ def lookup_join(rows: DataFrame, facts: DataFrame | Snapshot, on: Sequence[str],
     limit = max(task_rows(rows.sparkSession), (counts.measures["total"] or 0) // MAX_HOT_KEYS)
     if facts.fits_broadcast or (counts.measures["largest"] or 0) <= limit:
         return rows.join(facts.for_join(), on, how)
+    return _salted_join(rows, facts.frame, on, how, counts.frame, limit)
 
-    hot_keys = counts.frame.where(F.col("count") > limit)
+
+def shuffle_join(
+    rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner", row_count: int | None = None
+) -> DataFrame:
+    """Like :func:`lookup_join`, for facts about as many as the rows. They never pass through the driver.
+
+    A ``row_count`` that fits one task spares the search for hot keys.
+    """
+    on, limit = list(on), task_rows(rows.sparkSession)
+    if row_count is None or row_count > limit:
+        counts = rows.groupBy(*on).count()
+        total, largest = counts.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+        limit = max(limit, total // MAX_HOT_KEYS)
+        if largest > limit:
+            return _salted_join(rows, facts, on, how, counts, limit, hint="merge")
+    return rows.join(facts.hint("merge"), on, how)
+
+
+def _salted_join(
+    rows: DataFrame, facts: DataFrame, on: list[str], how: str, counts: DataFrame, limit: int, hint: str | None = None
+) -> DataFrame:
+    """Join with the rows of each key whose ``count`` is above the limit spread over as many tasks as they need."""
+    hot_keys = counts.where(F.col("count") > limit)
     salts = hot_keys.select(F.struct(*on).alias("hot_key"), F.ceil(F.col("count") / limit).alias("salts"))
     # The input partition spreads even exact copies, and unlike a random salt survives a retry.
     spread = _salted(rows, on, salts, "spark_partition_id() % coalesce(salts, 1)")
-    repeated = _salted(facts.frame, on, salts, "explode(sequence(0, coalesce(salts, 1) - 1))")
-    return spread.join(repeated, [*on, "salt"], how).drop("salt")
+    repeated = _salted(facts, on, salts, "explode(sequence(0, coalesce(salts, 1) - 1))")
+    return spread.join(repeated.hint(hint) if hint else repeated, [*on, "salt"], how).drop("salt")
 
 
 def _salted(side: DataFrame, on: list[str], salts: DataFrame, salt: str) -> DataFrame:

@@ -7,14 +7,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from boreline.analytics.record_audits import identity_clusters
 from boreline.operators.components import connected_components
-from boreline.operators.joins import lookup_join
+from boreline.operators.joins import lookup_join, shuffle_join
 from boreline.operators.neighbours import nearest_neighbours
 from boreline.operators.percentiles import aggregate_with_percentiles
 from boreline.operators.series import sample_series
 from boreline.settings import BROADCAST_BYTES, TASK_ROWS, task_rows
 from tests.support import brute_force
-from tests.support.plans import plan_of
+from tests.support.plans import plan_of, saved_plans
 from tests.support.rows import at, frame, tuples
 
 DEPTHS = "well_info_id long, timepoint timestamp_ntz, hole_depth double"
@@ -131,3 +132,24 @@ def test_nine_in_ten_neighbours_are_true_ones_over_many_cells(spark):
     fifth = np.array([np.partition(np.linalg.norm(points - point, axis=1), 5)[5] for point in points])
     assert len(found) == 5 * len(points)
     assert (found["distance"] <= fifth[found["id"]] + 1e-9).mean() >= 0.95
+
+
+def test_records_are_clustered_without_passing_any_through_a_broadcast(spark):
+    catalog = frame(spark, [{"well_info_id": 1, "api": "90-001-00001", "well_name": "TBD"}], "well_info")
+    header = frame(spark, [("w", "Ash 1H", "9000100001")], "well_header")
+    wellbore = frame(spark, [("u", "ASH #1H", None), ("v", "TBD", None)], "wellbore")
+    with saved_plans() as plans:
+        clusters = identity_clusters(catalog, header, wellbore)
+    assert tuples(clusters, "record_id", "cluster_size") == [("1", 3), ("u", 3), ("v", 1), ("w", 3)]
+    assert "Broadcast" not in "".join([*plans, plan_of(clusters)])
+
+
+def test_a_join_without_broadcast_facts_still_spreads_hot_keys(spark):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS, "64")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(3000, numPartitions=16).selectExpr("if(id % 3 = 0, id, 7) AS node")
+    facts = session.range(2000).selectExpr("id AS node", "-id AS leader")
+    joined = shuffle_join(rows, facts, ["node"], "left")
+    assert tuples(joined) == tuples(rows.join(facts, "node", "left"))
+    assert max(Counter(tuples(joined.select(F.spark_partition_id()))).values()) < 1000
